@@ -32,6 +32,7 @@ from chatstrata.sinks.store import Commit, Store
 from chatstrata.sources.archive_files import scan_files
 
 MANIFEST = "manifest"
+ARCHIVE_REPORT = "archive_report"
 
 
 def export_all(archives: Archives, store: Store, run_time: datetime) -> DataFrame:
@@ -64,8 +65,8 @@ def export_requested(
 def export_from_files(files: DataFrame, term: str, selection: int, store: Store, run_time: datetime) -> DataFrame:
     """Open raw archive files, pick the ``selection``-th match of ``term`` in each and export it.
 
-    Returns the manifest. The ``archives`` table gives each file's status, the reason for a rejection, its
-    message total and what the search found in it.
+    Returns the manifest. The table ``archive_report`` gives each file's status, the reason for a rejection,
+    its message total and what the search found in it.
     """
     scratch = Location(store.spark, scratch_root(store.spark))
     with scratch.temporary_folder() as staging, store.commit("export") as commit:
@@ -80,7 +81,7 @@ def export_from_files(files: DataFrame, term: str, selection: int, store: Store,
                 "archive_id", "source_path", "status", "detail", or_zero("message_total"), "search_status", "handle_id"
             )
         )
-        chosen = commit.replace("archives", report)
+        chosen = commit.replace(ARCHIVE_REPORT, report)
         return _export(_entries(scanned.archives.only_contacts(chosen)), commit, run_time)
 
 

@@ -7,10 +7,14 @@ Where plain SQL can say what a query returns, a ``.sql`` file of the same name l
 for DuckDB with no regard for scale, and the tests hold the query to it.
 """
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chatstrata.sinks.scratch import scratch_path
 from chatstrata.sinks.store import Store
@@ -21,6 +25,22 @@ def output_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or scratch_path(spark, "output"))
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of every subject, by name."""
+    subjects = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for subject in subjects
+        for name, function in inspect.getmembers(subject, inspect.isfunction)
+        if function.__module__ == subject.__name__ and not name.startswith("_")
+    }
+
+
+def has_defining_sql(name: str) -> bool:
+    """Whether there is a ``<name>.sql``."""
+    return any(Path(__file__).parent.glob(f"*/{name}.sql"))
+
+
 def defining_sql(name: str) -> str:
     """The text of ``<name>.sql``, with each ``${other}`` in it replaced by that file as a subquery."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")

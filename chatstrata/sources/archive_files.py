@@ -82,17 +82,16 @@ def find_archive_files(
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     listed = reader.load(location.uri)
     modified_us = F.unix_micros("modificationTime")
-    source_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     described = [
         F.substring(F.sha2(F.concat_ws("@", "path", modified_us), 256), 1, 24).alias("archive_id"),
-        source_path.alias("source_path"),
+        F.col("path").alias("source_path"),
         F.timestamp_add("MICROSECOND", modified_us, F.lit("1970-01-01").cast(TIMESTAMP)).alias("copied_at"),
     ]
     if not location.uri.startswith("file:"):
         return listed.select(*described, "content")
     inline = listed.where(F.col("length") <= max_inline_bytes).select(*described, "content")
     mounted = listed.where(F.col("length") > max_inline_bytes).select(
-        *described, F.regexp_replace(source_path, "^file:/*", "/").alias("mounted_path")
+        *described, F.regexp_replace("path", "^file:/*", "/").alias("mounted_path")
     )
     return inline.unionByName(mounted, allowMissingColumns=True)
 

@@ -70,12 +70,11 @@ def _without_write_ahead_log(content: bytes) -> bytes:
 
 
 def _verify(database: sqlite3.Connection, size: int) -> None:
-    (finding,) = database.execute("PRAGMA quick_check(1)").fetchone()
+    (finding,) = database.execute("PRAGMA integrity_check(1)").fetchone()
     if finding != "ok":
         raise Rejected("unreadable", _printable(finding))
-    (expected,) = database.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size").fetchone()
-    (page_size,) = database.execute("PRAGMA page_size").fetchone()
-    if size < expected or size < page_size:
+    pages, page_size = database.execute("SELECT * FROM pragma_page_count, pragma_page_size").fetchone()
+    if size < max(pages, 1) * page_size:
         raise Rejected("unreadable", "the file ends inside a page")
 
 
