@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from chatstrata.schemas import ARCHIVE_TABLES, CONTACT_KEY
 
+# Up to this many archive ids are written into a filter on the scans.
+MAX_LISTED_ARCHIVES = 1000
+
 
 @dataclass(frozen=True)
 class Archives:
@@ -37,3 +40,8 @@ class Archives:
         """Just the named archives. The filter reaches the scans, so the files of other archives are skipped."""
         wanted = F.col("archive_id").isin(list(archive_ids))
         return Archives(**{name: table.where(wanted) for name, table in self.tables().items()})
+
+    def narrowed_to(self, requests: DataFrame) -> Archives:
+        """At least the archives that the requests name. A short list of requests leaves all others unread."""
+        named = [row[0] for row in requests.select("archive_id").take(MAX_LISTED_ARCHIVES + 1)]
+        return self if len(named) > MAX_LISTED_ARCHIVES else self.only_archives(sorted(set(named) - {None}))

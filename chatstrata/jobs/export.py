@@ -6,6 +6,7 @@ so they never collide; the manifest gives each its readable name and says which
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -34,11 +35,16 @@ from chatstrata.sources.archive_files import scan_files
 MANIFEST = "manifest"
 ARCHIVE_REPORT = "archive_report"
 
+# The bulky message columns that neither the files nor the reports show.
+_NOT_EXPORTED = ("guid", "account", "subject", "message_summary_info", "associated_message_guid", "reply_to_guid")
+
 
 def export_all(archives: Archives, store: Store, run_time: datetime) -> DataFrame:
     """Export every contact that has messages. Returns the manifest."""
+    # Slicing by archive first spares the search for long conversations all archives that are not large.
+    sliced = replace(archives, messages=slice_large_groups(archives.messages, ARCHIVE_KEY, MESSAGE_ORDER))
     with store.commit("export") as commit:
-        return _export(_entries(archives), commit, run_time)
+        return _export(_records(_entries(sliced)), commit, run_time)
 
 
 def export_requested(
@@ -51,15 +57,15 @@ def export_requested(
     """
     with store.commit("export") as commit:
         resolved = commit.replace("requests", select_contacts(archives, requests))
-        entries = _entries(archives.only_contacts(resolved))
+        entries = _entries(archives.narrowed_to(requests).only_contacts(resolved))
         if not reports:
-            return _export(entries, commit, run_time)
+            return _export(materialize(_records(entries)), commit, run_time)
 
         # Only the diagnostics need blobs, and only those of messages without stored text.
         needed_blobs = {name: F.when(~content.has_stored_text(), F.col(name)) for name in BLOB_COLUMNS}
         entries = materialize(entries.withColumns(needed_blobs))
         writes = [partial(commit.replace, name, rows) for name, rows in _reports(entries).items()]
-        return run_together(store.spark, partial(_export, entries, commit, run_time), *writes)[0]
+        return run_together(store.spark, partial(_export, _records(entries), commit, run_time), *writes)[0]
 
 
 def export_from_files(files: DataFrame, term: str, selection: int, store: Store, run_time: datetime) -> DataFrame:
@@ -82,7 +88,7 @@ def export_from_files(files: DataFrame, term: str, selection: int, store: Store,
             )
         )
         chosen = commit.replace(ARCHIVE_REPORT, report)
-        return _export(_entries(scanned.archives.only_contacts(chosen)), commit, run_time)
+        return _export(materialize(_records(_entries(scanned.archives.only_contacts(chosen)))), commit, run_time)
 
 
 def refresh_export(archives: Archives, feed: DataFrame, store: Store) -> DataFrame:
@@ -96,14 +102,13 @@ def refresh_export(archives: Archives, feed: DataFrame, store: Store) -> DataFra
     manifest = store.read(MANIFEST)
     winners = materialize(updates.winning_updates(feed))
     touched = materialize(manifest.join(updates.touched_contacts(archives, winners), CONTACT_KEY, "left_semi"))
-    records = _records(_entries(updates.apply_to_archives(archives, winners).only_contacts(touched)))
-
-    with store.commit("refresh") as commit, _file_writer(store) as write:
-        rendered = materialize(write(records))
-        emptied = touched.join(rendered, CONTACT_KEY, "left_anti")
-        no_records = emptied.withColumns({SLICE: F.lit(0), "record": F.lit("")}).to(records.schema)
-        rendered = rendered.unionByName(materialize(write(no_records)))
+    updated = updates.apply_to_archives(archives.narrowed_to(touched), winners)
+    # An empty record per contact makes sure that those left without messages are written too.
+    blanks = touched.select(*CONTACT_KEY, "contact_identifier", F.lit("").alias("record"))
+    records = _records(_entries(updated.only_contacts(touched))).unionByName(blanks, allowMissingColumns=True)
 
+    with store.commit("refresh") as commit, _written_files(materialize(records), store) as files:
+        rendered = materialize(files)
         measures = ["record_count", "byte_count", "sha256", "segments"]
         both = manifest.join(rendered.select(*CONTACT_KEY, F.struct(measures).alias("new")), CONTACT_KEY, "left")
         both = both.withColumn("new", F.coalesce("new", F.struct(measures)))
@@ -118,32 +123,32 @@ def refresh_export(archives: Archives, feed: DataFrame, store: Store) -> DataFra
             "file_path",
         )
         current = both.where(is_kept).withColumns({name: F.col("new")[name] for name in measures}).drop("new")
-        commit.replace(MANIFEST, current)
-        return commit.replace("changes", changes)
+        writes = partial(commit.replace, "changes", changes), partial(commit.replace, MANIFEST, current)
+        return run_together(store.spark, *writes)[0]
 
 
 def _entries(archives: Archives) -> DataFrame:
     """Every contact's messages, readable but not numbered: writing them in order needs no numbers."""
-    messages = with_display_text(slice_large_groups(archives.messages, ARCHIVE_KEY, MESSAGE_ORDER))
-    return links.contact_messages(archives, messages.drop("extracted_text", "text_source"), "contact_identifier")
+    messages = with_display_text(archives.messages).drop("extracted_text", *_NOT_EXPORTED)
+    return links.contact_messages(archives, messages, "contact_identifier")
 
 
 def _records(entries: DataFrame) -> DataFrame:
-    return slice_large_groups(entries, CONTACT_KEY, MESSAGE_ORDER).select(
-        *CONTACT_KEY, "contact_identifier", SLICE, *MESSAGE_ORDER, csv_record(export_values()).alias("record")
-    )
+    kept = [name for name in (*CONTACT_KEY, "contact_identifier", SLICE, *MESSAGE_ORDER) if name in entries.columns]
+    return entries.select(*kept, csv_record(export_values()).alias("record"))
 
 
 @contextmanager
-def _file_writer(store: Store) -> Iterator[partial[DataFrame]]:
+def _written_files(records: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """The files of these records, which are written when the block saves the list."""
     with (store.folder / "_staging").temporary_folder() as staging:
-        yield partial(csv_files.write_files, folder=(store.folder / "files").uri, staging=staging.uri)
+        sliced = slice_large_groups(records, CONTACT_KEY, MESSAGE_ORDER)
+        yield csv_files.write_files(sliced, (store.folder / "files").uri, staging.uri)
 
 
-def _export(entries: DataFrame, commit: Commit, run_time: datetime) -> DataFrame:
-    with _file_writer(commit.store) as write:
-        named = write(_records(entries)).withColumn("file_name", export_file_name("contact_identifier", run_time))
-        return commit.replace(MANIFEST, named)
+def _export(records: DataFrame, commit: Commit, run_time: datetime) -> DataFrame:
+    with _written_files(records, commit.store) as files:
+        return commit.replace(MANIFEST, files.withColumn("file_name", export_file_name("contact_identifier", run_time)))
 
 
 def _reports(entries: DataFrame) -> dict[str, DataFrame]:

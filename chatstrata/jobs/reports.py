@@ -30,7 +30,7 @@ def analyze_contacts(archives: Archives, requests: DataFrame, store: Store) -> D
     The full diagnostics of those contacts go to the tables ``empty_messages`` and ``recovery_summary``.
     """
     best = materialize(search_contacts(archives, requests, limit=1))
-    chosen = archives.only_contacts(best)
+    chosen = archives.narrowed_to(requests).only_contacts(best)
     with store.commit("analysis") as commit:
         empty, summary = run_together(
             store.spark,

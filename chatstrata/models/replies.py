@@ -11,7 +11,15 @@ from chatstrata.functions.content import is_outgoing
 from chatstrata.functions.dates import HOUR_NS, is_dated
 from chatstrata.functions.text import recovered_text
 from chatstrata.operators.links import chat_messages
-from chatstrata.scaling.ordering import SLICE, count_so_far, next_row, previous_row, slice_large_groups, with_running
+from chatstrata.scaling.ordering import (
+    SLICE,
+    count_so_far,
+    materialize_if_sliced,
+    next_row,
+    previous_row,
+    slice_large_groups,
+    with_running,
+)
 from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, MESSAGE_KEY, MESSAGE_ORDER
 from chatstrata.sinks.scratch import materialize
 
@@ -66,7 +74,7 @@ def _with_context(archives: Archives) -> DataFrame:
         chat_messages(archives, messages), CHAT_KEY, MESSAGE_ORDER, before=previous_row(*seen), after=next_row(*seen)
     )
     return with_running(
-        neighboured,
+        materialize_if_sliced(neighboured),
         CHAT_KEY,
         MESSAGE_ORDER,
         received=count_so_far(~F.col("outgoing")),

@@ -14,7 +14,7 @@ from chatstrata.session import parallelism
 from chatstrata.sinks.scratch import materialize, materialize_counting
 
 # Each training step looks at about this many chats, so its cost does not grow with the input.
-_CHATS_PER_STEP = 20_000
+_CHATS_PER_STEP = 4096
 _STEPS = 20
 
 

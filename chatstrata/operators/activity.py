@@ -17,7 +17,6 @@ from chatstrata.operators.links import chat_messages, contact_totals, counting
 from chatstrata.operators.recovery import with_display_zone
 from chatstrata.scaling import ordering
 from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, CONTACT_KEY, MESSAGE_KEY, MESSAGE_ORDER
-from chatstrata.sinks.scratch import materialize
 
 
 def _dated(messages: DataFrame) -> DataFrame:
@@ -130,8 +129,7 @@ def reply_latency(archives: Archives) -> DataFrame:
         )
     )
     side, by_delay = [*CHAT_KEY, "replier"], ["delay", "message_id"]
-    if ordering.has_slices(replies):
-        replies = ordering.slice_large_groups(materialize(replies), side, by_delay)
+    replies = ordering.slice_large_groups(ordering.materialize_if_sliced(replies), side, by_delay)
     ranked = ordering.with_running(replies, side, by_delay, place=ordering.position(), replies=ordering.group_size())
 
     def percentile(percent: int) -> Column:

@@ -45,7 +45,7 @@ def contact_graph(archives: Archives, archive_list: DataFrame) -> DataFrame:
     chat_pairs = _chat_pairs(archives, archive_list)
     named = archives.messages.select(*MESSAGE_KEY, "guid", is_outgoing().alias("outgoing")).dropna(subset="guid")
     traffic = (
-        skew_join(links.placed(archives, named), chat_pairs, CHAT_KEY)
+        links.to_members(archives, links.placed(archives, named), chat_pairs)
         .groupBy(*_PAIR, "guid")
         .agg(F.max("outgoing").alias("outgoing"))
         .groupBy(_PAIR)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
-from chatstrata.scaling.joins import skew_join
+from chatstrata.scaling.joins import hot_keys, salted_join, skew_join
 from chatstrata.schemas import CHAT_KEY, CONTACT_KEY, MESSAGE_KEY
 
 PATH_COLUMNS = ["archive_id", "handle_id", "chat_id", "message_id"]
@@ -43,10 +43,15 @@ def chat_messages(archives: Archives, messages: DataFrame) -> DataFrame:
     return skew_join(placements, messages, MESSAGE_KEY)
 
 
+def to_members(archives: Archives, placements: DataFrame, members: DataFrame) -> DataFrame:
+    """Copy each of these placements to every member of its chat. The busiest chats are spread over many tasks."""
+    return salted_join(placements, members, hot_keys(archives.chat_message_join, CHAT_KEY), salt="message_id")
+
+
 def paths(archives: Archives) -> DataFrame:
     """The ids along every path."""
     placements = skew_join(archives.chat_message_join, archives.messages, MESSAGE_KEY, "left_semi")
-    return skew_join(placements, memberships(archives), CHAT_KEY).select(PATH_COLUMNS)
+    return to_members(archives, placements, memberships(archives)).select(PATH_COLUMNS)
 
 
 def coverage(archives: Archives) -> DataFrame:
@@ -56,9 +61,10 @@ def coverage(archives: Archives) -> DataFrame:
     members = skew_join(archives.chat_handle_join, archives.handles, CONTACT_KEY, "left_semi")
     members = skew_join(members, chats, CHAT_KEY, "left").select(*CONTACT_KEY, F.col("found_chat").alias("chat_id"))
     placements = skew_join(archives.chat_message_join, messages, MESSAGE_KEY, "left")
+    placements = placements.select(*CHAT_KEY, F.col("found_message").alias("message_id"))
 
     # An outer join cannot be split on its optional side, where the hot chat is. So dead ends are added apart.
-    onward = skew_join(placements.select(*CHAT_KEY, F.col("found_message").alias("message_id")), members, CHAT_KEY)
+    onward = to_members(archives, placements, members)
     silent = skew_join(members, archives.chat_message_join.select(CHAT_KEY).distinct(), CHAT_KEY, "left_anti")
     chatless = archives.handles.select(CONTACT_KEY).join(
         archives.chat_handle_join.select(CONTACT_KEY).distinct(), CONTACT_KEY, "left_anti"
@@ -73,7 +79,7 @@ def contact_messages(archives: Archives, messages: DataFrame, *contact_columns:
     Repeated paths are folded into ``path_count`` while the rows are still bare ids.
     """
     reached = (
-        skew_join(archives.chat_message_join, memberships(archives, *contact_columns), CHAT_KEY)
+        to_members(archives, archives.chat_message_join, memberships(archives, *contact_columns))
         .groupBy(*CONTACT_KEY, *contact_columns, "message_id")
         .agg(F.count("*").alias("path_count"))
     )
@@ -91,26 +97,26 @@ def contact_totals(
     """
     by = dict(by or {})
     audience_key = ["archive_id", "is_shared", "audience_id"]
-    spans = archives.chat_message_join.groupBy(MESSAGE_KEY).agg(
-        F.min("chat_id").alias("first_chat"), F.max("chat_id").alias("last_chat")
+    # Led by the id, the key sorts fast, and the join with the messages reuses this aggregation's shuffle.
+    message_key = ["message_id", "archive_id"]
+    first, last = F.min("chat_id"), F.max("chat_id")
+    audiences = archives.chat_message_join.groupBy(message_key).agg(
+        (first != last).alias("is_shared"), F.when(first != last, F.col("message_id")).otherwise(first).alias("audience_id")
     )
-    is_shared = F.col("first_chat") != F.col("last_chat")
-    audience_id = F.when(is_shared, F.col("message_id")).otherwise(F.col("first_chat"))
-    audiences = spans.select(*MESSAGE_KEY, is_shared.alias("is_shared"), audience_id.alias("audience_id"))
 
-    members = memberships(archives).distinct()
-    shared = skew_join(archives.chat_message_join, audiences.where("is_shared"), MESSAGE_KEY)
+    members = memberships(archives)
+    shared = skew_join(archives.chat_message_join, audiences.where("is_shared"), MESSAGE_KEY, "left_semi")
     listeners = (
-        skew_join(shared, members, CHAT_KEY)
-        .select(*audience_key, "handle_id")
+        members.select("archive_id", F.lit(False), "chat_id", "handle_id")
+        .union(skew_join(shared, members, CHAT_KEY).select("archive_id", F.lit(True), "message_id", "handle_id"))
+        .toDF(*audience_key, "handle_id")
         .distinct()
-        .union(members.select("archive_id", F.lit(False), "chat_id", "handle_id"))
     )
 
     totals = [reduce(name).alias(name) for name, (reduce, _) in measures.items()]
     inputs = {**by, **{name: value for name, (_, value) in measures.items()}}
     per_audience = (
-        messages.join(audiences, MESSAGE_KEY)
+        messages.join(audiences.hint("merge"), message_key)
         .select(*audience_key, *(value.alias(name) for name, value in inputs.items()))
         .groupBy(*audience_key, *by)
         .agg(*totals)

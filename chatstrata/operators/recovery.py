@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.functions import content, dates
-from chatstrata.functions.text import BLOB_COLUMNS, blob_text, is_rich_text, text_from
+from chatstrata.functions.text import BLOB_COLUMNS, blob_text, is_rich_text, recovered_text, text_from
 from chatstrata.scaling.joins import skew_join
 from chatstrata.schemas import ARCHIVE_KEY, MESSAGE_KEY
 
@@ -29,8 +29,8 @@ def with_text(messages: DataFrame) -> DataFrame:
 
 
 def with_display_text(messages: DataFrame) -> DataFrame:
-    """Add the columns of ``with_text``, the ``content_kind`` and the ``display_text`` or placeholder."""
-    return with_text(messages).withColumns(
+    """Add ``extracted_text``, the ``content_kind``, and the text or its placeholder as ``display_text``."""
+    return messages.withColumn("extracted_text", recovered_text()).withColumns(
         {"content_kind": content.content_kind("extracted_text"), "display_text": content.display_text("extracted_text")}
     )
 

@@ -6,6 +6,8 @@ of that text, each with a dictionary of attributes.
 
 import re
 from contextlib import suppress
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +108,7 @@ def attributes(messages: DataFrame) -> DataFrame:
     """
     fields = "kind string, value string, span_start long, span_text string, run_text string"
     read = F.udf(_read_attributes, f"array<struct<{fields}>>", useArrow=True)
-    names_attribute = F.col("attributedbody").cast("string").rlike("|".join(ATTRIBUTE_KINDS))
+    names_attribute = reduce(or_, (F.contains("attributedbody", F.lit(key.encode())) for key in ATTRIBUTE_KINDS))
     return (
         messages.where(is_rich_text("attributedbody") & names_attribute)
         .select(*MESSAGE_KEY, F.posexplode(read("attributedbody")).alias("place", "attribute"))

@@ -82,7 +82,8 @@ def _with_search_term(requests: DataFrame) -> DataFrame:
 def _hits(archives: Archives, requests: DataFrame, limit: int | None) -> DataFrame:
     """The ranked matches of each distinct search, however many requests ask for it."""
     searches = _with_search_term(requests).select(_SEARCH_KEY).dropna().distinct()
-    return busiest(_matches(active_contacts(archives), searches, ARCHIVE_KEY), _SEARCH_KEY, limit)
+    contacts = active_contacts(archives.narrowed_to(requests))
+    return busiest(_matches(contacts, searches, ARCHIVE_KEY), _SEARCH_KEY, limit)
 
 
 def _matches(contacts: DataFrame, terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,8 @@ A timeline holds every message of every chat the contact is in, once, oldest fir
 the contact, so in group chats it is no proof of authorship; ``contacts.group_authors`` names the writer.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,20 @@ PREVIEW_LENGTH = 5
 _PAGE_LENGTH = 256
 
 
-def timelines(archives: Archives, limit: int | None = None, zone: str | None = None) -> DataFrame:
+def timelines(
+    archives: Archives, limit: int | None = None, zone: str | None = None, contact_columns: Sequence[str] = ()
+) -> DataFrame:
     """Every contact's messages numbered by ``seq``, with the stored columns and the readable ones.
 
     A positive ``limit`` keeps the oldest messages only. Dates are shown in ``zone``, by default in UTC.
+    ``contact_columns`` adds columns of the handle, such as ``uncanonicalized_id``, to its identifier.
+
     Text is recovered once per message, before it is copied to the members of its chat. Select the columns
     you need: the others, blobs above all, are then never shuffled.
     """
     messages = slice_large_groups(archives.messages, ARCHIVE_KEY, MESSAGE_ORDER)
     messages = messages.withColumn("extracted_text", recovered_text())
-    entries = links.contact_messages(archives, messages, "contact_identifier", "uncanonicalized_id")
+    entries = links.contact_messages(archives, messages, "contact_identifier", *contact_columns)
     return leading_rows(entries, CONTACT_KEY, MESSAGE_ORDER, limit if limit and limit > 0 else None, "seq").withColumns(
         {
             "display_text": content.display_text("extracted_text"),
@@ -82,6 +88,7 @@ def requested_messages(archives: Archives, requests: DataFrame) -> DataFrame:
     Each timeline is built once and joined to the requests page by page. That spreads a much-requested
     contact over many tasks, and a request for five messages never meets the rest of a long history.
     """
+    archives = archives.narrowed_to(requests)
     selected = materialize(select_contacts(archives, requests).where(F.col("status") == "selected"))
     # A contact's path count is at least its number of messages.
     wanted = F.least(F.when(F.col("message_limit") > 0, F.col("message_limit")), "message_count")
@@ -91,8 +98,8 @@ def requested_messages(archives: Archives, requests: DataFrame) -> DataFrame:
         wanted.alias("_wanted"),
         F.explode(F.sequence(F.lit(0), div(wanted, _PAGE_LENGTH))).alias("_page"),
     )
-    entries = timelines(archives.only_contacts(selected)).withColumn("_page", div("seq", _PAGE_LENGTH))
-    paired = skew_join(pages, entries, [*CONTACT_KEY, "_page"])
+    entries = timelines(archives.only_contacts(selected), contact_columns=["uncanonicalized_id"])
+    paired = skew_join(pages, entries.withColumn("_page", div("seq", _PAGE_LENGTH)), [*CONTACT_KEY, "_page"])
     return paired.where(F.col("seq") <= F.col("_wanted")).drop("_page", "_wanted")
 
 
@@ -106,7 +113,7 @@ def merged_timelines(archives: Archives) -> DataFrame:
         .dropna(subset="address")
     )
     reached = (
-        skew_join(archives.chat_message_join, members, CHAT_KEY)
+        links.to_members(archives, archives.chat_message_join, members)
         .groupBy(*address_key, "message_id")
         .agg(F.min("handle_id").alias("handle_id"))
     )

@@ -6,13 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-CHUNK_ROWS_SETTING = "spark.chatstrata.graphChunkRows"
-DEFAULT_CHUNK_ROWS = 1_000_000
+from chatstrata.session import GRAPH_CHUNK_ROWS
 
 
 def map_chunks(rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
     """Apply ``step`` to consecutive rows of each partition, never to more than the configured number at once."""
-    chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    chunk_rows = GRAPH_CHUNK_ROWS.read(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []

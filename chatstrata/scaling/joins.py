@@ -1,11 +1,26 @@
 """Joins on keys that may be hot, such as an archive, a chat or a popular address."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROUTE = "_route"
+from chatstrata.session import MIN_SPLIT_ROWS, parallelism
+
+ROUTE = "_route"
+
+# Only this many of the hottest keys are salted, which bounds their broadcast. Adaptive execution splits the rest.
+_MAX_SALTED_KEYS = 100
+_SAMPLES_PER_SPLIT = 32
+
+
+def with_route(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``ROUTE``, a hash of the keys to put in front of them in a join or window.
+
+    Spark sorts fast only if the first bytes of the first key tell most rows apart. An archive id does not.
+    """
+    return rows.withColumn(ROUTE, F.hash(*keys))
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,8 +31,31 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     Joining on a hash of the keys as well gives the join a partitioning of its own, so both conditions hold.
     Spark still broadcasts a side that it finds small enough.
     """
-    route = F.hash(*keys)
-    return left.withColumn(_ROUTE, route).join(right.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
+    return with_route(left, keys).join(with_route(right, keys), [ROUTE, *keys], how).drop(ROUTE)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hottest keys, found from a sample, each with the number of ``ways`` it is worth splitting."""
+    spark = rows.sparkSession
+    split_rows = MIN_SPLIT_ROWS.read(spark)
+    stride = math.ceil(split_rows / _SAMPLES_PER_SPLIT)
+    sizes = rows.where(F.xxhash64(*rows.columns) % stride == 0).groupBy(*keys).count()
+    ways = F.least(F.floor(F.col("count") * stride / split_rows), F.lit(2 * parallelism(spark)))
+    return sizes.where(ways > 1).orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS).select(*keys, ways.alias("ways"))
+
+
+def salted_join(left: DataFrame, right: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
+    """An inner join on the keys of ``hot`` that spreads their ``left`` rows over tasks by the column ``salt``.
+
+    Use it where the join multiplies rows. Adaptive execution judges skew by a join's input alone, and would
+    leave a key of moderate size in one task however much output it makes.
+    """
+    keys = hot.drop("ways").columns
+    ways = F.coalesce("ways", F.lit(1))
+    spread = left.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt), ways))
+    copied = right.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    # Broadcasting the hot side, as Spark would if its files are small, would undo the salting.
+    return skew_join(spread.drop("ways").hint("merge"), copied.drop("ways"), [*keys, "_salt"]).drop("_salt")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

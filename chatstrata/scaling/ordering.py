@@ -15,74 +15,92 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chatstrata.functions.basics import ColumnOrName
+from chatstrata.scaling.joins import ROUTE, with_route
 from chatstrata.scaling.ranking import MAX_EARLY_LIMIT, top_per_group
-from chatstrata.session import parallelism
+from chatstrata.session import MIN_SPLIT_ROWS, parallelism
+from chatstrata.sinks.scratch import materialize
 
 # 0 in groups that stay whole, else the number of the row's slice, from 1.
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.chatstrata.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
-
 # Over all groups together there are at most about this many cuts, whatever the size of the input.
 MAX_SLICES = 32_768
+
+# A slice is half of a task's fair share of the rows, and a group is cut if it exceeds three slices.
 _SLICES_PER_TASK = 2
+_MIN_CUTS = 3
 _SAMPLES_PER_SLICE = 32
 _CUTS = "_cuts"
 
 
 def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the ``SLICE`` column. ``order`` is ascending, nulls first, and must tell a group's rows apart.
+    """Add the ``SLICE`` column. ``order`` is ascending, nulls first, and ends in an id unique within a group.
 
     The cuts follow the data, so bursts, ties and missing dates are split like anything else. Slices stay
     valid for any finer grouping in the same order: slice messages by archive, and every contact and chat is
-    sliced too. Slicing sliced rows again, by finer keys, only examines the groups that were large before.
+    sliced too. Slicing sliced rows again, by finer keys, only samples the groups that were large before.
     """
     if SLICE not in rows.columns:
-        cuts = _find_cuts(rows, keys, order)
-    elif has_slices(rows):
-        cuts = _find_cuts(rows.where(F.col(SLICE) > 0), keys, order)
+        candidates, total = rows, rows.count()
+    elif stride := _sample_stride(rows):
+        candidates = rows.where(F.col(SLICE) > 0)
+        total = stride * _sample(candidates, keys, order, stride).count()
     else:
         return rows
-    if cuts is None:
-        return rows.withColumn(SLICE, F.lit(0)).withMetadata(SLICE, {"in_use": False})
 
-    table, most_cuts = cuts
-    located = rows.join(F.broadcast(table), list(keys), "left")
-    located = located.withColumn(SLICE, F.col(_CUTS).isNotNull().cast("int"))
-    place = F.struct(*order)
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + (1 << power)
-        has_passed = F.try_element_at(_CUTS, further - 1) <= place
-        located = located.withColumn(SLICE, F.when(has_passed, further).otherwise(F.col(SLICE)))
-    return located.drop(_CUTS).withMetadata(SLICE, {"in_use": True})
+    spark = rows.sparkSession
+    fair_slice = total // min(MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
+    slice_rows = max(fair_slice, MIN_SPLIT_ROWS.read(spark))
+    if total > _MIN_CUTS * slice_rows:
+        # The stride grows with the input, which bounds the sample and the table of cuts that is broadcast.
+        stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
+        cuts = _cuts(_sample(candidates, keys, order, stride), keys, order, math.ceil(slice_rows / stride))
+        if (found := cuts.toArrow()).num_rows:
+            with_cuts = rows.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), list(keys), "left")
+            return _locate(with_cuts, order, max(map(len, found[_CUTS]))).withMetadata(SLICE, {"stride": stride})
+    return without_slices(rows)
+
+
+def without_slices(rows: DataFrame) -> DataFrame:
+    """Add the ``SLICE`` column to rows whose groups are all known to be small."""
+    return rows.withColumn(SLICE, F.lit(0)).withMetadata(SLICE, {"stride": 0})
 
 
 def has_slices(rows: DataFrame) -> bool:
     """Whether ``slice_large_groups`` found any group worth cutting."""
-    return rows.schema[SLICE].metadata.get("in_use", True)
+    return _sample_stride(rows) > 0
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """A table of the sorted cuts of each large group and the most cuts in one; None if no group is large."""
-    spark = rows.sparkSession
-    total = rows.count()
-    slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
-    if total <= slice_rows:
-        return None
-
-    # The stride grows with the input, so the sample stays near slices * _SAMPLES_PER_SLICE rows.
-    stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
-    samples_per_cut = math.ceil(slice_rows / stride)
-    sample = rows.where(F.xxhash64(*keys, *order) % stride == 0)
+def materialize_if_sliced(rows: DataFrame) -> DataFrame:
+    """Sliced rows are read more than once, so costly ones are best computed once. Others are left lazy."""
+    return materialize(rows) if has_slices(rows) else rows
+
+
+def _sample_stride(rows: DataFrame) -> int:
+    """The stride of the sample that the cuts came from; 0 if there are no cuts."""
+    return rows.schema[SLICE].metadata.get("stride", 1)
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int) -> DataFrame:
+    """About every ``stride``-th row. A hash of the ids is repeatable, and Spark pushes it below any joins."""
+    return rows.where(F.xxhash64(keys[0], order[-1]) % stride == 0)
+
+
+def _cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str], samples_per_cut: int) -> DataFrame:
+    """The sorted places at which to cut each large group."""
     places = F.sort_array(F.collect_list(F.struct(*order)))
     cuts = F.filter(places, lambda _, index: (index > 0) & (index % samples_per_cut == 0))
-    table = sample.groupBy(*keys).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) > 0)
-    found = table.toArrow()
-    if not found.num_rows:
-        return None
-    return spark.createDataFrame(found, table.schema), max(map(len, found[_CUTS]))
+    return sample.groupBy(*keys).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) >= _MIN_CUTS)
+
+
+def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Find each row's slice by a binary search of its group's cuts, unrolled so that it compiles."""
+    rows = rows.withColumn(SLICE, F.col(_CUTS).isNotNull().cast("int"))
+    for power in reversed(range(most_cuts.bit_length())):
+        further = F.col(SLICE) + (1 << power)
+        has_passed = F.try_element_at(_CUTS, further - 1) <= F.struct(*order)
+        rows = rows.withColumn(SLICE, F.when(has_passed, further).otherwise(F.col(SLICE)))
+    return rows.drop(_CUTS)
 
 
 def _earlier_slices(group: WindowSpec) -> WindowSpec:
@@ -156,10 +174,10 @@ def next_row(*columns: str) -> Running:
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add window columns to rows that ``slice_large_groups`` has sliced in the same order."""
     slice_key = [*keys, SLICE]
-    window = Window.partitionBy(*slice_key).orderBy(*order)
-    local = rows.withColumns({name: column.within(window) for name, column in columns.items()})
+    window = Window.partitionBy(ROUTE, *slice_key).orderBy(*order)
+    local = with_route(rows, slice_key).withColumns({name: column.within(window) for name, column in columns.items()})
     if not has_slices(rows):
-        return local
+        return local.drop(ROUTE)
 
     summaries = (
         rows.where(F.col(SLICE) > 0)
@@ -168,10 +186,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     )
     group = Window.partitionBy(*keys)
     carried = [column.accumulate(name).over(column.reach(group)).alias(name) for name, column in columns.items()]
-    # The join has the window's keys, so it needs no second shuffle of the rows.
-    joined = local.join(summaries.select(*slice_key, F.struct(*carried).alias("_carried")), slice_key, "left")
+    carries = with_route(summaries.select(*slice_key, F.struct(*carried).alias("_carried")), slice_key)
     corrected = {name: column.combine(F.col(name), F.col("_carried")[name]) for name, column in columns.items()}
-    return joined.withColumns(corrected).drop("_carried")
+    # The join has the window's keys, so it needs no second shuffle or sort of the rows.
+    return local.join(carries, [ROUTE, *slice_key], "left").withColumns(corrected).drop(ROUTE, "_carried")
 
 
 def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int | None, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstrata.functions.basics import ColumnOrName
+from chatstrata.scaling.joins import ROUTE, with_route
 
 # Spark's default for spark.sql.optimizer.windowGroupLimitThreshold: larger limits are not applied early.
 MAX_EARLY_LIMIT = 1000
@@ -21,8 +22,8 @@ def top_per_group(
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``."""
     if limit > MAX_EARLY_LIMIT:
         raise ValueError(f"a limit above {MAX_EARLY_LIMIT} needs scaling.ordering.leading_rows")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= limit)
+    place = F.row_number().over(Window.partitionBy(ROUTE, *keys).orderBy(*order))
+    return with_route(rows, keys).withColumn(rank, place).where(F.col(rank) <= limit).drop(ROUTE)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chatstrata.scaling.joins import skew_join
+from chatstrata.session import MAX_DIRECT_NEEDLES
 from chatstrata.sinks.scratch import materialize
 
-# Up to this many needles are simply tried on each text. Beyond it, a gram index picks the candidates.
-MAX_DIRECT_NEEDLES_SETTING = "spark.chatstrata.maxDirectNeedles"
-DEFAULT_MAX_DIRECT_NEEDLES = 256
-
 _GRAM_LENGTHS = (0, 1, 2, 4, 8)
 
 
@@ -25,7 +22,7 @@ def join_containing(
     array ``pieces`` and no repeated rows. ``scope`` names the key columns that both sides share; a needle
     is only looked for within its scope. The result has the columns of both sides.
     """
-    most = int(texts.sparkSession.conf.get(MAX_DIRECT_NEEDLES_SETTING, str(DEFAULT_MAX_DIRECT_NEEDLES)))
+    most = MAX_DIRECT_NEEDLES.read(texts.sparkSession)
     if not scope:
         listed = [row[0] for row in needles.select(F.to_json(F.struct("*"))).take(most + 1)]
         if len(listed) > most:
@@ -36,6 +33,7 @@ def join_containing(
     crowded = needles.groupBy(*scope).count().where(F.col("count") > most).drop("count")
     if crowded.isEmpty():
         return _within_scope(texts, needles, scope)
+    texts = materialize(texts)
     direct = _within_scope(texts, skew_join(needles, crowded, scope, "left_anti"), scope)
     crowded_texts, crowded_needles = (skew_join(side, crowded, scope, "left_semi") for side in (texts, needles))
     return direct.unionByName(_through_gram_index(crowded_texts, crowded_needles, text_key, scope))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,12 +11,43 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Hot join keys are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables of ids are about thirty times their size on disk. So broadcasts and hash joins are chosen from
+    # sizes measured at run time, and hardly at all from file sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One job compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+@dataclass(frozen=True)
+class Setting:
+    """A size at which the library changes strategy. It never affects results."""
+
+    name: str
+    default: int
+
+    def read(self, spark: SparkSession) -> int:
+        """The value in this session."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# A hot group is never split into pieces smaller than this.
+MIN_SPLIT_ROWS = Setting("spark.chatstrata.minSplitRows", 50_000)
+
+# Up to this many search terms are simply tried on each text. Beyond it, a gram index picks the candidates.
+MAX_DIRECT_NEEDLES = Setting("spark.chatstrata.maxDirectNeedles", 256)
+
+# The most edges or links that a graph step holds in a task's memory at once.
+GRAPH_CHUNK_ROWS = Setting("spark.chatstrata.graphChunkRows", 1_000_000)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("chatstrata").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

@@ -15,6 +15,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -127,8 +128,10 @@ class _Writer:
 
     def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
         """Publish the file of each unsliced contact (part 0), and stage each slice of the others."""
-        for contact, stretches in itertools.groupby(_stretches(batches), key=lambda stretch: stretch[0]):
-            data = (data for _, data in stretches)
+        part_of = itemgetter(*CONTACT_KEY, "part")
+        for _, stretches in itertools.groupby(_stretches(batches), key=lambda stretch: part_of(stretch[0])):
+            contact, first = next(stretches)
+            data = itertools.chain([first], map(itemgetter(1), stretches))
             if contact["part"] == 0:
                 yield self._publish(contact, data, [])
             else:

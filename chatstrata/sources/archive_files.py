@@ -5,6 +5,8 @@ is too large for one task, named by ``mounted_path`` on storage that every execu
 split into ranges of rows that different tasks read.
 """
 
+import itertools
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -46,7 +48,9 @@ _TAGGED = schema_of(
     **{field.name: field.dataType for schema in ARCHIVE_TABLES.values() for field in schema} | _VERDICT, tag=TEXT
 )
 _TAGGED_ARROW = to_arrow_schema(_TAGGED)
+_VERDICT_ARROW = to_arrow_schema(schema_of(**_VERDICT))
 _VERDICT_TAG = "verdicts"
+_BATCH_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -126,9 +130,9 @@ def message_columns(files: DataFrame) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Databases compress so well that a scan can have too few tasks. Only then are the files shuffled."""
+    """Databases compress so well that a few Parquet files can hold thousands. Only then are they shuffled."""
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(tasks, "archive_id") if files.rdd.getNumPartitions() < tasks else files
+    return files.repartition(tasks, "archive_id") if len(files.inputFiles()) < tasks else files
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
@@ -165,29 +169,40 @@ def _split_files(batches: Iterator[pa.RecordBatch], rows_per_range: int) -> Iter
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows and the verdict of each piece. Rows are held back until their whole piece has passed."""
+    """The tagged rows and verdicts of all pieces. Most files are tiny, so many share one batch per tag."""
+    waiting, size = defaultdict(list), 0
     for piece in _one_by_one(batches):
-        verdict = {name: piece[name] for name in _FILE} | {"status": "ok", "tag": _VERDICT_TAG}
-        try:
-            yield from list(_read_piece(piece))
-        except Rejected as reason:
-            verdict.update(status=reason.status, detail=str(reason), bad_row_id=reason.row_id, content=piece["content"])
-        yield pa.RecordBatch.from_pylist([verdict], _TAGGED_ARROW)
+        for tag, rows in _judge(piece):
+            waiting[tag].append(rows)
+            size += rows.get_total_buffer_size()
+            if size >= _BATCH_BYTES:
+                yield from itertools.starmap(_tagged, waiting.items())
+                waiting, size = defaultdict(list), 0
+    yield from itertools.starmap(_tagged, waiting.items())
+
+
+def _judge(piece: dict[str, Any]) -> list[tuple[str, pa.RecordBatch]]:
+    """A piece's verdict and, only if the whole piece passes, its rows."""
+    try:
+        found, verdict = list(_read_piece(piece)), {"status": "ok", "content": None}
+    except Rejected as reason:
+        found, verdict = [], {"status": reason.status, "detail": str(reason), "bad_row_id": reason.row_id}
+    return [*found, (_VERDICT_TAG, pa.RecordBatch.from_pylist([piece | verdict], _VERDICT_ARROW))]
 
 
-def _read_piece(piece: dict[str, Any]) -> Iterator[pa.RecordBatch]:
+def _read_piece(piece: dict[str, Any]) -> Iterator[tuple[str, pa.RecordBatch]]:
     only_table = piece.get("only_table")
     row_range = None if piece.get("first_row") is None else (piece["first_row"], piece["last_row"])
+    archive_id = pa.scalar(piece["archive_id"], pa.string())
     with open_archive(piece["content"], piece.get("mounted_path"), verify=only_table is None) as database:
         for table, expressions in check_layout(database).items():
             if only_table in (None, table):
                 for rows in read_rows(database, table, expressions, row_range):
-                    yield _tagged(rows, piece["archive_id"], table)
+                    yield table, rows.append_column("archive_id", pa.repeat(archive_id, rows.num_rows))
 
 
-def _tagged(rows: pa.RecordBatch, archive_id: str, tag: str) -> pa.RecordBatch:
-    size = rows.num_rows
-    present = dict(zip(rows.schema.names, rows.columns, strict=True))
-    present.update(archive_id=pa.repeat(archive_id, size), tag=pa.repeat(tag, size))
-    arrays = [present[field.name] if field.name in present else pa.nulls(size, field.type) for field in _TAGGED_ARROW]
+def _tagged(tag: str, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(batches)
+    present = dict(zip(rows.schema.names, rows.columns, strict=True), tag=pa.repeat(tag, rows.num_rows))
+    arrays = [present.get(field.name, pa.nulls(rows.num_rows, field.type)) for field in _TAGGED_ARROW]
     return pa.record_batch(arrays, schema=_TAGGED_ARROW)

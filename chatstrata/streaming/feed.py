@@ -130,7 +130,7 @@ def _events_of(reopened: DataFrame, log: DataFrame) -> DataFrame:
 
 def _sessions(events: DataFrame) -> DataFrame:
     bucket_key = [*CHAT_KEY, "bucket"]
-    events = events.withColumn("bucket", div("captured_us", SESSION_GAP_US // 2))
+    events = events.withColumn("bucket", div("captured_us", SESSION_GAP_US))
     spans = events.groupBy(bucket_key).agg(F.min("captured_us").alias("first"), F.max("captured_us").alias("last"))
     numbers = with_session_no(spans, CHAT_KEY, "first", "last", SESSION_GAP_US)
     return (

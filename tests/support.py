@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chatstrata.plans import defining_sql
-from chatstrata.scaling.chunks import CHUNK_ROWS_SETTING
-from chatstrata.scaling.ordering import MIN_SLICE_ROWS_SETTING
-from chatstrata.scaling.substrings import MAX_DIRECT_NEEDLES_SETTING
 from chatstrata.schemas import TABLES
+from chatstrata.session import GRAPH_CHUNK_ROWS, MAX_DIRECT_NEEDLES, MIN_SPLIT_ROWS
 
 Rows = list[dict[str, Any]]
 
@@ -26,10 +24,11 @@ NEW_YEAR = 725_760_000_000_000_000
 SECOND = 1_000_000_000
 
 SCALE_OUT_SETTINGS = {
-    MIN_SLICE_ROWS_SETTING: "2",
-    MAX_DIRECT_NEEDLES_SETTING: "3",
-    CHUNK_ROWS_SETTING: "40",
+    MIN_SPLIT_ROWS.name: "2",
+    MAX_DIRECT_NEEDLES.name: "3",
+    GRAPH_CHUNK_ROWS.name: "40",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
     "spark.sql.session.timeZone": "America/New_York",
 }

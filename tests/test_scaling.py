@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from chatstrata.scaling import ordering
 from chatstrata.scaling.components import connected_components
 from chatstrata.scaling.forests import find_roots
-from chatstrata.scaling.joins import skew_join
+from chatstrata.scaling.joins import hot_keys, salted_join, skew_join
 from chatstrata.scaling.ranking import MAX_EARLY_LIMIT, top_per_group
 from chatstrata.scaling.substrings import join_containing
+from chatstrata.session import MIN_SPLIT_ROWS
 from tests.brute_force import components_of
 from tests.support import assert_same_rows, tuples
 
@@ -84,6 +85,7 @@ def test_small_limits_apply_before_the_shuffle(spark, capsys):
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
@@ -99,6 +101,20 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys)
     assert not is_split(rows.join(sizes, "key"))
 
 
+def test_salting_spreads_only_the_hot_key_and_keeps_the_result(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SPLIT_ROWS.name, "100")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = skewed_rows(session, "id")
+    partners = session.range(900).select((F.col("id") % 300).alias("key"), F.col("id").alias("partner"))
+
+    joined = salted_join(rows, partners, hot_keys(rows, ["key"]), salt="id")
+
+    assert_same_rows(joined, rows.join(partners, "key"))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert [(key, count > 4) for key, count in tuples(tasks.where("count > 1"))] == [(0, True)]
+
+
 @pytest.mark.parametrize("scope", [[], ["scope"]], ids=["global", "scoped"])
 def test_texts_meet_exactly_the_needles_they_contain(session, scope):
     chance = random.Random(1)
