@@ -4,7 +4,6 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +13,7 @@ from chatstrata.operators import search
 from chatstrata.operators.contacts import DEFAULT_HIT_LIMIT
 from chatstrata.plans import named_queries
 from chatstrata.session import build_session
+from chatstrata.sinks.scratch import scratch_scope
 from chatstrata.sinks.store import Store
 from chatstrata.sources.archive_files import find_archive_files
 from chatstrata.sources.tables import read_archives
@@ -27,6 +27,7 @@ _ARGUMENTS = {
     "--selection": {"type": int, "default": 1, "help": "which match to take, counted from the busiest (default: 1)"},
     "--limit": {"type": int, "default": DEFAULT_HIT_LIMIT, "help": "matches per archive (default: %(default)s)"},
     "--archive": {"action": "append", "help": "use only this archive; can be repeated"},
+    "--zone": {"default": "UTC", "help": "the time zone in which dates are written (default: %(default)s)"},
     "--pattern": {"default": "*.db", "help": "which files of a folder are archives (default: %(default)s)"},
     "--output": {"help": "the folder for the query's tables and for its result, as the table 'result'"},
 }
@@ -54,18 +55,20 @@ def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Export one matching contact per archive as CSV or, without --term, every contact."""
     archives, store = _archives(spark, arguments), Store(spark, arguments.output)
+    options = export.ExportOptions(zone=arguments.zone)
     if arguments.term is None:
-        manifest = export.export_all(archives, store, datetime.now())
+        manifest = export.export_all(archives, store, options)
     else:
         requests = _requests(archives, arguments.term, arguments.selection)
-        manifest = export.export_requested(archives, requests, store, datetime.now())
+        manifest = export.export_requested(archives, requests, store, options)
     return manifest.select("archive_id", "contact_identifier", "record_count", "file_path")
 
 
 def _export_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Export one matching contact straight from each raw archive file, by default the busiest."""
     files, store = find_archive_files(spark, arguments.input, arguments.pattern), Store(spark, arguments.output)
-    manifest = export.export_from_files(files, arguments.term or "", arguments.selection, store, datetime.now())
+    options = export.ExportOptions(zone=arguments.zone)
+    manifest = export.export_from_files(files, arguments.term or "", arguments.selection, store, options)
     return store.read(export.ARCHIVE_REPORT).join(manifest.select("archive_id", "file_path"), "archive_id", "left")
 
 
@@ -108,8 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     takes(command("ingest", _ingest), "input", "output", "--pattern")
     takes(command("search", _search), "data", "term", "--limit", "--archive")
     takes(command("analyze", _analyze), "data", "term", "output", "--archive")
-    takes(command("export", _export), "data", "output", "--term", "--selection", "--archive")
-    takes(command("export-files", _export_files), "input", "output", "--term", "--selection", "--pattern")
+    takes(command("export", _export), "data", "output", "--term", "--selection", "--zone", "--archive")
+    takes(command("export-files", _export_files), "input", "output", "--term", "--selection", "--zone", "--pattern")
 
     queries = named_queries()
     query = command("query", _query, "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items()))
@@ -124,7 +127,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     spark.sparkContext.setLogLevel(arguments.log_level)
     try:
-        arguments.run(spark, arguments).show(arguments.rows, truncate=False)
+        with scratch_scope(spark):
+            arguments.run(spark, arguments).show(arguments.rows, truncate=False)
     except FileNotFoundError as error:
         print(f"chatstrata: {error}", file=sys.stderr)
         return 1

@@ -49,13 +49,14 @@ def is_known(raw: ColumnOrName) -> Column:
     return (as_column(raw) != 0) & (unix_micros(raw) != 0)
 
 
-def wall_clock(raw: ColumnOrName, zone: Column | None = None) -> Column:
-    """The second that holds a raw date, as a zone-less timestamp on the clock of ``zone`` or in UTC."""
+def wall_clock(raw: ColumnOrName, zone: Column | str = "UTC") -> Column:
+    """The second that holds a raw date, as a zone-less timestamp on the clock of a zone or column of zones."""
     second = F.timestamp_add("SECOND", _whole_units(raw, 1_000_000), F.lit(EPOCH_DAY).cast("timestamp_ntz"))
-    return second if zone is None else F.convert_timezone(F.lit("UTC"), zone, second)
+    is_utc = isinstance(zone, str) and zone == "UTC"
+    return second if is_utc else F.convert_timezone(F.lit("UTC"), F.lit(zone), second)
 
 
-def readable_date(raw: ColumnOrName = "date", zone: Column | None = None) -> Column:
+def readable_date(raw: ColumnOrName = "date", zone: Column | str = "UTC") -> Column:
     """A raw date written like ``2024-01-01 00:00:00``, or ``Unknown``."""
     return F.when(is_known(raw), wall_clock(raw, zone).cast("string")).otherwise(UNKNOWN_DATE)
 

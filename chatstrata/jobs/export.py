@@ -6,7 +6,7 @@ so they never collide; the manifest gives each its readable name and says which
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -27,8 +27,7 @@ from chatstrata.scaling.ranking import top_per_group
 from chatstrata.schemas import ARCHIVE_KEY, CONTACT_KEY, MESSAGE_ORDER
 from chatstrata.session import run_together
 from chatstrata.sinks import csv_files
-from chatstrata.sinks.folders import Location
-from chatstrata.sinks.scratch import materialize, scratch_root
+from chatstrata.sinks.scratch import materialize, scratch_scope
 from chatstrata.sinks.store import Commit, Store
 from chatstrata.sources.archive_files import scan_files
 
@@ -39,44 +38,48 @@ ARCHIVE_REPORT = "archive_report"
 _NOT_EXPORTED = ("guid", "account", "subject", "message_summary_info", "associated_message_guid", "reply_to_guid")
 
 
-def export_all(archives: Archives, store: Store, run_time: datetime) -> DataFrame:
+@dataclass(frozen=True)
+class ExportOptions:
+    """The time that readable file names carry, and the time zone in which dates are written."""
+
+    run_time: datetime = field(default_factory=datetime.now)
+    zone: str = "UTC"
+
+
+def export_all(archives: Archives, store: Store, options: ExportOptions) -> DataFrame:
     """Export every contact that has messages. Returns the manifest."""
-    # Slicing by archive first spares the search for long conversations all archives that are not large.
+    # Sliced by archive first, only the large archives have to be sampled for long conversations.
     sliced = replace(archives, messages=slice_large_groups(archives.messages, ARCHIVE_KEY, MESSAGE_ORDER))
     with store.commit("export") as commit:
-        return _export(_records(_entries(sliced)), commit, run_time)
+        return _export(_entries(sliced), commit, options)
 
 
 def export_requested(
-    archives: Archives, requests: DataFrame, store: Store, run_time: datetime, reports: bool = True
+    archives: Archives, requests: DataFrame, store: Store, options: ExportOptions, reports: bool = True
 ) -> DataFrame:
     """Export, once and whole, each contact that some request selects. Returns the manifest.
 
     The ``requests`` table says what became of every request, including those that selected nobody. With
     ``reports``, the tables ``preview``, ``recovery_summary`` and ``empty_messages`` describe the contacts.
     """
-    with store.commit("export") as commit:
+    with scratch_scope(store.spark), store.commit("export") as commit:
         resolved = commit.replace("requests", select_contacts(archives, requests))
         entries = _entries(archives.narrowed_to(requests).only_contacts(resolved))
-        if not reports:
-            return _export(materialize(_records(entries)), commit, run_time)
-
         # Only the diagnostics need blobs, and only those of messages without stored text.
-        needed_blobs = {name: F.when(~content.has_stored_text(), F.col(name)) for name in BLOB_COLUMNS}
-        entries = materialize(entries.withColumns(needed_blobs))
-        writes = [partial(commit.replace, name, rows) for name, rows in _reports(entries).items()]
-        return run_together(store.spark, partial(_export, _records(entries), commit, run_time), *writes)[0]
+        is_diagnosed = F.lit(reports) & ~content.has_stored_text()
+        entries = materialize(entries.withColumns({name: F.when(is_diagnosed, F.col(name)) for name in BLOB_COLUMNS}))
+        writes = [partial(commit.replace, *report) for report in _reports(entries).items()] if reports else []
+        return run_together(store.spark, partial(_export, entries, commit, options), *writes)[0]
 
 
-def export_from_files(files: DataFrame, term: str, selection: int, store: Store, run_time: datetime) -> DataFrame:
+def export_from_files(files: DataFrame, term: str, selection: int, store: Store, options: ExportOptions) -> DataFrame:
     """Open raw archive files, pick the ``selection``-th match of ``term`` in each and export it.
 
     Returns the manifest. The table ``archive_report`` gives each file's status, the reason for a rejection,
     its message total and what the search found in it.
     """
-    scratch = Location(store.spark, scratch_root(store.spark))
-    with scratch.temporary_folder() as staging, store.commit("export") as commit:
-        scanned = scan_files(files, (staging / "rows").uri)
+    with scratch_scope(store.spark), store.commit("export") as commit:
+        scanned = scan_files(files)
         requests = same_request(scanned.verdicts.where(F.col("status") == "ok"), term, selection)
         choices = select_contacts(scanned.archives, requests).withColumnRenamed("status", "search_status")
         totals = scanned.archives.messages.groupBy(ARCHIVE_KEY).agg(F.count("*").alias("message_total"))
@@ -87,12 +90,12 @@ def export_from_files(files: DataFrame, term: str, selection: int, store: Store,
                 "archive_id", "source_path", "status", "detail", or_zero("message_total"), "search_status", "handle_id"
             )
         )
-        chosen = commit.replace(ARCHIVE_REPORT, report)
-        return _export(materialize(_records(_entries(scanned.archives.only_contacts(chosen)))), commit, run_time)
+        entries = _entries(scanned.archives.only_contacts(commit.replace(ARCHIVE_REPORT, report)))
+        return _export(materialize(entries.drop(*BLOB_COLUMNS)), commit, options)
 
 
-def refresh_export(archives: Archives, feed: DataFrame, store: Store) -> DataFrame:
-    """Bring an export of ``archives`` up to date with the update feed.
+def refresh_export(archives: Archives, feed: DataFrame, store: Store, zone: str = "UTC") -> DataFrame:
+    """Bring an export of ``archives``, made in ``zone``, up to date with the update feed.
 
     Only contacts that the feed touches are rendered again, and only files whose bytes change are replaced.
     A contact left without messages drops out of the manifest. Its file is cut down to the header, so that
@@ -100,29 +103,15 @@ def refresh_export(archives: Archives, feed: DataFrame, store: Store) -> DataFra
     Returns that table, with the ``outcome`` ``unchanged``, ``rewritten`` or ``removed`` for every contact.
     """
     manifest = store.read(MANIFEST)
-    winners = materialize(updates.winning_updates(feed))
-    touched = materialize(manifest.join(updates.touched_contacts(archives, winners), CONTACT_KEY, "left_semi"))
-    updated = updates.apply_to_archives(archives.narrowed_to(touched), winners)
-    # An empty record per contact makes sure that those left without messages are written too.
-    blanks = touched.select(*CONTACT_KEY, "contact_identifier", F.lit("").alias("record"))
-    records = _records(_entries(updated.only_contacts(touched))).unionByName(blanks, allowMissingColumns=True)
-
-    with store.commit("refresh") as commit, _written_files(materialize(records), store) as files:
-        rendered = materialize(files)
-        measures = ["record_count", "byte_count", "sha256", "segments"]
-        both = manifest.join(rendered.select(*CONTACT_KEY, F.struct(measures).alias("new")), CONTACT_KEY, "left")
-        both = both.withColumn("new", F.coalesce("new", F.struct(measures)))
-        is_kept = F.col("new.record_count") > 0
-        outcome = F.when(~is_kept, "removed").when(F.col("new.sha256") == F.col("sha256"), "unchanged")
-        changes = both.select(
-            *CONTACT_KEY,
-            outcome.otherwise("rewritten").alias("outcome"),
-            F.col("record_count").alias("old_record_count"),
-            F.col("new.record_count").alias("new_record_count"),
-            F.when(is_kept, F.col("new.sha256")).alias("sha256"),
-            "file_path",
-        )
-        current = both.where(is_kept).withColumns({name: F.col("new")[name] for name in measures}).drop("new")
+    with scratch_scope(store.spark), store.commit("refresh") as commit:
+        archives = archives.narrowed_to(manifest)
+        winners = materialize(updates.winning_updates(feed))
+        touched = materialize(manifest.join(updates.touched_contacts(archives, winners), CONTACT_KEY, "left_semi"))
+        records = _records(_entries(updates.apply_to_archives(archives, winners).only_contacts(touched)), zone)
+        # An empty record per contact makes sure that those left without messages are written too.
+        blanks = touched.select(*CONTACT_KEY, "contact_identifier", F.lit("").alias("record"))
+        with _written_files(materialize(records.unionByName(blanks, allowMissingColumns=True)), store) as files:
+            current, changes = _compare(manifest, materialize(files))
         writes = partial(commit.replace, "changes", changes), partial(commit.replace, MANIFEST, current)
         return run_together(store.spark, *writes)[0]
 
@@ -133,22 +122,23 @@ def _entries(archives: Archives) -> DataFrame:
     return links.contact_messages(archives, messages, "contact_identifier")
 
 
-def _records(entries: DataFrame) -> DataFrame:
+def _records(entries: DataFrame, zone: str) -> DataFrame:
     kept = [name for name in (*CONTACT_KEY, "contact_identifier", SLICE, *MESSAGE_ORDER) if name in entries.columns]
-    return entries.select(*kept, csv_record(export_values()).alias("record"))
+    return entries.select(*kept, csv_record(export_values(zone)).alias("record"))
 
 
 @contextmanager
 def _written_files(records: DataFrame, store: Store) -> Iterator[DataFrame]:
-    """The files of these records, which are written when the block saves the list."""
+    """The list of these records' files. They are written when the block saves the list."""
     with (store.folder / "_staging").temporary_folder() as staging:
         sliced = slice_large_groups(records, CONTACT_KEY, MESSAGE_ORDER)
         yield csv_files.write_files(sliced, (store.folder / "files").uri, staging.uri)
 
 
-def _export(records: DataFrame, commit: Commit, run_time: datetime) -> DataFrame:
-    with _written_files(records, commit.store) as files:
-        return commit.replace(MANIFEST, files.withColumn("file_name", export_file_name("contact_identifier", run_time)))
+def _export(entries: DataFrame, commit: Commit, options: ExportOptions) -> DataFrame:
+    with _written_files(_records(entries, options.zone), commit.store) as files:
+        named = files.withColumn("file_name", export_file_name("contact_identifier", options.run_time))
+        return commit.replace(MANIFEST, named)
 
 
 def _reports(entries: DataFrame) -> dict[str, DataFrame]:
@@ -164,3 +154,21 @@ def _reports(entries: DataFrame) -> dict[str, DataFrame]:
         "recovery_summary": entries.groupBy(CONTACT_KEY).agg(*counts),
         "empty_messages": empty.select(*CONTACT_KEY, "seq", *diagnostics.diagnostic_columns()),
     }
+
+
+def _compare(manifest: DataFrame, rendered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The manifest after some of its files were rendered again, and what became of each file."""
+    measures = ["record_count", "byte_count", "sha256", "segments"]
+    both = manifest.join(rendered.select(*CONTACT_KEY, F.struct(measures).alias("new")), CONTACT_KEY, "left")
+    both = both.withColumn("new", F.coalesce("new", F.struct(measures)))
+    is_kept = F.col("new.record_count") > 0
+    outcome = F.when(~is_kept, "removed").when(F.col("new.sha256") == F.col("sha256"), "unchanged")
+    changes = both.select(
+        *CONTACT_KEY,
+        outcome.otherwise("rewritten").alias("outcome"),
+        F.col("record_count").alias("old_record_count"),
+        F.col("new.record_count").alias("new_record_count"),
+        F.when(is_kept, F.col("new.sha256")).alias("sha256"),
+        "file_path",
+    )
+    return both.where(is_kept).withColumns({name: F.col("new")[name] for name in measures}).drop("new"), changes

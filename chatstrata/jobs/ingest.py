@@ -10,8 +10,7 @@ from chatstrata.archives import Archives
 from chatstrata.functions.basics import or_zero
 from chatstrata.schemas import ARCHIVE_KEY, TABLES
 from chatstrata.session import run_together
-from chatstrata.sinks.folders import Location
-from chatstrata.sinks.scratch import scratch_root
+from chatstrata.sinks.scratch import scratch_scope
 from chatstrata.sinks.store import Commit, Store
 from chatstrata.sources.archive_files import scan_files
 
@@ -50,8 +49,8 @@ def ingest(files: DataFrame, store: Store) -> DataFrame:
 def land(files: DataFrame, commit: Commit) -> Landed:
     """Add the new files among ``files`` to a commit."""
     spark = commit.store.spark
-    with Location(spark, scratch_root(spark)).temporary_folder() as staging:
-        scanned = scan_files(_not_seen(files, commit.store), (staging / "rows").uri)
+    with scratch_scope(spark):
+        scanned = scan_files(_not_seen(files, commit.store))
         is_ok = F.col("status") == "ok"
         tables = {
             **scanned.archives.tables(),

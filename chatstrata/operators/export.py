@@ -15,10 +15,10 @@ from chatstrata.schemas import CONTACT_KEY, MESSAGE_KEY
 from chatstrata.sinks.scratch import materialize
 
 
-def export_values() -> list[Column]:
+def export_values(zone: str = "UTC") -> list[Column]:
     """The six exported strings of a timeline entry, under their column names. None is ever null."""
     values = (
-        readable_date(),
+        readable_date(zone=zone),
         F.coalesce(content.sender(), F.lit("")),
         F.col("display_text"),
         content.service_name(),
@@ -28,9 +28,9 @@ def export_values() -> list[Column]:
     return [value.alias(name) for name, value in zip(EXPORT_COLUMNS, values, strict=True)]
 
 
-def export_rows(timelines: DataFrame) -> DataFrame:
+def export_rows(timelines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Timeline entries as the records of their exports."""
-    return timelines.select(*CONTACT_KEY, "seq", *export_values())
+    return timelines.select(*CONTACT_KEY, "seq", *export_values(zone))
 
 
 def planned_files(archives: Archives, run_time: datetime) -> DataFrame:

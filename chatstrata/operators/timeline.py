@@ -30,11 +30,11 @@ _PAGE_LENGTH = 256
 
 
 def timelines(
-    archives: Archives, limit: int | None = None, zone: str | None = None, contact_columns: Sequence[str] = ()
+    archives: Archives, limit: int | None = None, zone: str = "UTC", contact_columns: Sequence[str] = ()
 ) -> DataFrame:
     """Every contact's messages numbered by ``seq``, with the stored columns and the readable ones.
 
-    A positive ``limit`` keeps the oldest messages only. Dates are shown in ``zone``, by default in UTC.
+    A positive ``limit`` keeps the oldest messages only. Dates are shown in ``zone``.
     ``contact_columns`` adds columns of the handle, such as ``uncanonicalized_id``, to its identifier.
 
     Text is recovered once per message, before it is copied to the members of its chat. Select the columns
@@ -47,7 +47,7 @@ def timelines(
         {
             "display_text": content.display_text("extracted_text"),
             "sent_at": F.timestamp_micros(unix_micros("date")),
-            "readable_date": readable_date(zone=F.lit(zone) if zone else None),
+            "readable_date": readable_date(zone=zone),
             "sender": content.sender(),
         }
     )

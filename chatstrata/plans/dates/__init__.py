@@ -1,7 +1,6 @@
 """Queries that convert, repair and audit message dates."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatstrata.functions.dates import readable_date, unix_micros
 from chatstrata.jobs.maintenance import repair_dates
@@ -21,7 +20,7 @@ def timestamp_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def readable_dates(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Every message's raw date next to its reading on the clock of one time zone."""
     messages = read_table(spark, data_dir, "messages")
-    return messages.select(*MESSAGE_KEY, "date", readable_date(zone=F.lit(zone)).alias("readable_date"))
+    return messages.select(*MESSAGE_KEY, "date", readable_date(zone=zone).alias("readable_date"))
 
 
 def local_readable_dates(spark: SparkSession, data_dir: str) -> DataFrame:

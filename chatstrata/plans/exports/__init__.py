@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chatstrata.jobs import export as jobs
+from chatstrata.jobs.export import ExportOptions
 from chatstrata.operators import export, timeline
 from chatstrata.plans import output_store
 from chatstrata.schemas import CONTACT_KEY
@@ -13,7 +14,7 @@ from chatstrata.sources.archive_files import find_archive_files
 from chatstrata.sources.tables import read_archives, read_table
 
 # The run time only shows in readable file names. A fixed default keeps these queries repeatable.
-RUN_TIME = datetime(2025, 2, 1)
+OPTIONS = ExportOptions(run_time=datetime(2025, 2, 1))
 
 
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,27 +23,28 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ExportOptions = OPTIONS
 ) -> DataFrame:
     """Write the readable file name and record count of every exportable contact, flagging names that collide."""
+    planned = export.planned_files(read_archives(spark, data_dir), options.run_time)
     with output_store(spark, output_dir).commit("plan") as commit:
-        return commit.replace("export_manifest", export.planned_files(read_archives(spark, data_dir), run_time))
+        return commit.replace("export_manifest", planned)
 
 
 def csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ExportOptions = OPTIONS
 ) -> DataFrame:
     """Export every contact's conversation and list each file with its size and hash."""
-    manifest = jobs.export_all(read_archives(spark, data_dir), output_store(spark, output_dir), run_time)
+    manifest = jobs.export_all(read_archives(spark, data_dir), output_store(spark, output_dir), options)
     return manifest.select(*CONTACT_KEY, "record_count", "byte_count", "sha256", "file_path")
 
 
 def conversation_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ExportOptions = OPTIONS
 ) -> DataFrame:
     """Search, select and export a contact for every request, and return the records read back from the files."""
     archives, requests = read_archives(spark, data_dir), read_table(spark, data_dir, "search_requests")
-    return read_files(jobs.export_requested(archives, requests, output_store(spark, output_dir), run_time))
+    return read_files(jobs.export_requested(archives, requests, output_store(spark, output_dir), options))
 
 
 def archive_file_export(
@@ -51,18 +53,18 @@ def archive_file_export(
     output_dir: str | None = None,
     term: str = "",
     selection: int = 1,
-    run_time: datetime = RUN_TIME,
+    options: ExportOptions = OPTIONS,
 ) -> DataFrame:
     """Export one contact straight from each raw archive file, and return the records read back from the files."""
     files = find_archive_files(spark, data_dir)
-    return read_files(jobs.export_from_files(files, term, selection, output_store(spark, output_dir), run_time))
+    return read_files(jobs.export_from_files(files, term, selection, output_store(spark, output_dir), options))
 
 
 def incremental_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: ExportOptions = OPTIONS
 ) -> DataFrame:
     """Refresh the export of the requested contacts after the update feed, making it first if there is none."""
     archives, store = read_archives(spark, data_dir), output_store(spark, output_dir)
     if not store.has_table(jobs.MANIFEST):
-        jobs.export_requested(archives, read_table(spark, data_dir, "search_requests"), store, run_time, reports=False)
+        jobs.export_requested(archives, read_table(spark, data_dir, "search_requests"), store, options, reports=False)
     return jobs.refresh_export(archives, read_table(spark, data_dir, "message_updates"), store).drop("file_path")

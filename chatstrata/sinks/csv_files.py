@@ -40,6 +40,7 @@ _WRITTEN = schema_of(
     **_CONTACT, part=INTEGER, file_path=TEXT, record_count=INTEGER, byte_count=INTEGER, sha256=TEXT, segments=_SEGMENTS
 )
 _RECORDS = schema_of(archive_id=TEXT, handle_id=INTEGER, seq=INTEGER, **dict.fromkeys(EXPORT_COLUMNS, TEXT))
+_ARROW_SCHEMES = {"": "file", "s3a": "s3"}
 _BLOCK_BYTES = 1 << 20
 _BATCH_ROWS = 2048
 
@@ -53,7 +54,7 @@ def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
     each file's path, measures and segments. The files are written when the result is evaluated, so save it
     once. A file that already has the right bytes is left untouched.
     """
-    writer = _Writer(folder, staging)
+    writer = _Writer(folder.removeprefix("file:"), staging)
     written = (
         records.repartition(*CONTACT_KEY, SLICE)
         .sortWithinPartitions(*CONTACT_KEY, SLICE, *MESSAGE_ORDER)
@@ -86,14 +87,14 @@ class _Measures:
 
 
 class _Storage:
-    """Files named by Spark's URIs, opened from Python. Connects once per host."""
+    """Files named by Spark's URIs or by local paths, opened from Python. Connects once per host."""
 
     def __init__(self) -> None:
         self._hosts: dict[str, tuple[fs.FileSystem, str]] = {}
 
     def resolve(self, uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(/.*)", uri).groups(default="")
-        host = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+        scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(?://([^/]*))?)?(/.*)", uri).groups(default="")
+        host = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
         if host not in self._hosts:
             self._hosts[host] = fs.FileSystem.from_uri(host)
         system, root = self._hosts[host]

@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chatstrata.sinks.folders import Location
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -23,18 +30,32 @@ def scratch_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch data of a block in a new folder, and remove that folder when the block ends.
+
+    Save or consume results inside the block. Outside any scope, scratch data stays, as checkpoints do.
+    """
+    with Location(spark, scratch_root(spark)).temporary_folder() as folder:
+        token = _scope_folder.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute the rows once and read them back, for results that are used often or built in a loop.
 
     Unlike ``checkpoint()``, a Parquet table gives the planner its true size and lets it prune columns.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

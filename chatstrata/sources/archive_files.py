@@ -21,9 +21,10 @@ from pyspark.sql.types import IntegerType
 from chatstrata.archives import Archives
 from chatstrata.scaling.joins import skew_join
 from chatstrata.scaling.ranking import first_per_group
-from chatstrata.schemas import ARCHIVE_KEY, ARCHIVE_TABLES, BLOB, INTEGER, TEXT, TIMESTAMP, schema_of
+from chatstrata.schemas import ARCHIVE_KEY, ARCHIVE_TABLES, BLOB, INTEGER, TABLES, TEXT, TIMESTAMP, schema_of
 from chatstrata.session import parallelism
 from chatstrata.sinks.folders import Location
+from chatstrata.sinks.scratch import materialize
 from chatstrata.sources.sqlite import (
     SOURCE_TABLES,
     Rejected,
@@ -33,7 +34,6 @@ from chatstrata.sources.sqlite import (
     read_rows,
     row_ranges,
 )
-from chatstrata.sources.tables import read_table
 
 MAX_INLINE_BYTES = 128 * 1024 * 1024
 ROWS_PER_RANGE = 250_000
@@ -68,23 +68,25 @@ class ScannedFiles:
 def find_archive_files(
     spark: SparkSession, path: str, pattern: str = "*.db", max_inline_bytes: int = MAX_INLINE_BYTES
 ) -> DataFrame:
-    """The table of files at a path: a data folder with ``archive_files``, one database or a folder of them.
+    """The table of files at a path: a Parquet table of them, a data folder, one database or a folder of them.
 
     The id of a loose file follows from its path and modification time, so a fresh copy is a new archive.
-    Spark does not list files of zero bytes. Raises ``FileNotFoundError`` if the path does not exist.
+    Spark does not list loose files of zero bytes. Raises ``FileNotFoundError`` if there is nothing to read.
     """
     location = Location(spark, path)
+    if (location / "archive_files.parquet").exists():
+        location /= "archive_files.parquet"
     if not location.exists():
         raise FileNotFoundError(f"no archive files at {path}")
-    if (location / "archive_files.parquet").exists():
-        return read_table(spark, path, "archive_files")
-    if location.uri.endswith("/archive_files.parquet"):
-        return read_table(spark, location.uri.rpartition("/")[0], "archive_files")
+    if location.uri.endswith(".parquet"):
+        return spark.read.schema(TABLES["archive_files"]).parquet(location.uri)
 
     reader = spark.read.format("binaryFile")
     if location.is_folder():
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     listed = reader.load(location.uri)
+    if listed.isEmpty():
+        raise FileNotFoundError(f"no archive files like {pattern} at {path}")
     modified_us = F.unix_micros("modificationTime")
     described = [
         F.substring(F.sha2(F.concat_ws("@", "path", modified_us), 256), 1, 24).alias("archive_id"),
@@ -100,8 +102,8 @@ def find_archive_files(
     return inline.unionByName(mounted, allowMissingColumns=True)
 
 
-def scan_files(files: DataFrame, staging_path: str, rows_per_range: int = ROWS_PER_RANGE) -> ScannedFiles:
-    """Open and check every file once. The rows are kept at ``staging_path``, which must not exist yet."""
+def scan_files(files: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> ScannedFiles:
+    """Open and check every file once, and keep what it holds in a scratch table."""
     has_mounted = "mounted_path" in files.columns
     inline = files.where(F.col("mounted_path").isNull()) if has_mounted else files
     pieces = _spread(inline.select(*_FILE, "content"))
@@ -111,8 +113,7 @@ def scan_files(files: DataFrame, staging_path: str, rows_per_range: int = ROWS_P
         ranges = ranges.repartition(parallelism(files.sparkSession), "archive_id", "only_table", "first_row")
         pieces = pieces.unionByName(ranges, allowMissingColumns=True)
 
-    pieces.mapInArrow(_read_pieces, _TAGGED).write.partitionBy("tag").parquet(staging_path)
-    tagged = files.sparkSession.read.schema(_TAGGED).parquet(staging_path)
+    tagged = materialize(pieces.mapInArrow(_read_pieces, _TAGGED), "tag")
     verdicts = tagged.where(F.col("tag") == _VERDICT_TAG).select(*_VERDICT)
     tables = {name: tagged.where(F.col("tag") == name).select(schema.names) for name, schema in ARCHIVE_TABLES.items()}
     if has_mounted:

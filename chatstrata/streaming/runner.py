@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chatstrata.sinks.scratch import scratch_scope
 from chatstrata.sinks.store import Commit, Store
 
 # Late rows always count, so no watermark ever clears state. It has to live on disk rather than on the heap.
@@ -35,7 +36,7 @@ def start(
         if store.has_commit(label):
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as commit:
+        with scratch_scope(store.spark), store.commit(label) as commit:
             write_batch(batch, commit)
 
     writer = (

@@ -34,6 +34,11 @@ def test_export_straight_from_a_file(archive_file, tmp_path):
     assert exported(tmp_path / "new") == [ANN_CSV]
 
 
+def test_export_in_another_time_zone(archive_file, tmp_path):
+    assert main(["export-files", archive_file, str(tmp_path), "--term", "ann", "--zone", "Asia/Tokyo"]) == 0
+    assert exported(tmp_path) == [ANN_CSV.replace(b"00:00:01", b"09:00:01")]
+
+
 def test_search_prints_the_matches(landing, capsys):
     assert main(["search", landing, "555"]) == 0
 
@@ -64,3 +69,7 @@ def test_missing_input_ends_in_failure(command, tmp_path, capsys):
     assert main([command, str(tmp_path / "absent"), str(tmp_path / "output")]) == 1
     assert "absent" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_a_folder_without_archives_ends_in_failure(tmp_path):
+    assert main(["export-files", str(tmp_path), str(tmp_path / "output")]) == 1

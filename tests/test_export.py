@@ -18,10 +18,6 @@ from tests.support import assert_same_rows, numbered, run_sql, tuples, write_tab
 MEASURES = ["archive_id", "handle_id", "record_count", "byte_count", "sha256"]
 
 
-def local(uri):
-    return Path(uri.removeprefix("file:"))
-
-
 def files_in(folder):
     """Every file below the folder, with what would show that it was written again."""
     return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
@@ -39,14 +35,14 @@ def test_files_have_exactly_the_bytes_that_the_sql_states(request, tmp_path, ses
 
     assert_same_rows(listed.select(MEASURES), run_sql(folder, "file_measures"))
     on_disk = {path: hashlib.sha256(path.read_bytes()).hexdigest() for path in files_in(output / "files")}
-    assert on_disk == {local(path): digest for path, digest in tuples(listed.select("file_path", "sha256"))}
+    assert on_disk == {Path(path): digest for path, digest in tuples(listed.select("file_path", "sha256"))}
     assert not files_in(output / "_staging")
 
 
 def test_a_long_conversation_is_written_and_read_in_segments(scaled_out, awkward_dir, tmp_path):
     store = Store(scaled_out, str(tmp_path))
 
-    manifest = export.export_all(read_archives(scaled_out, awkward_dir), store, exports.RUN_TIME)
+    manifest = export.export_all(read_archives(scaled_out, awkward_dir), store, exports.OPTIONS)
 
     longest = manifest.orderBy("record_count", ascending=False).first()
     assert max(segment["record_count"] for segment in longest["segments"]) < longest["record_count"] / 2
@@ -55,12 +51,12 @@ def test_a_long_conversation_is_written_and_read_in_segments(scaled_out, awkward
 
 def test_a_rerun_repairs_damage_and_touches_nothing_else(spark, awkward_dir, tmp_path):
     first = tuples(exports.csv_export(spark, awkward_dir, str(tmp_path)))
-    damaged = local(first[0][-1])
+    damaged = Path(first[0][-1])
     intact = damaged.read_bytes()
     damaged.write_bytes(intact[:-2] + b"??")
     before = files_in(tmp_path / "files")
 
-    second = exports.csv_export(spark, awkward_dir, str(tmp_path), run_time=datetime(2026, 1, 1))
+    second = exports.csv_export(spark, awkward_dir, str(tmp_path), export.ExportOptions(datetime(2026, 1, 1)))
 
     assert_same_rows(second, first)
     assert damaged.read_bytes() == intact
@@ -120,8 +116,8 @@ def test_refresh_rewrites_only_what_changed_and_survives_a_crash(spark, store, t
     }
     folder = write_tables(tmp_path / "data", tables)
     archives, updates = read_archives(spark, folder), read_table(spark, folder, "message_updates")
-    paths = dict(tuples(export.export_all(archives, store, exports.RUN_TIME).select("handle_id", "file_path")))
-    before = files_in(local(paths[1]).parent)
+    paths = dict(tuples(export.export_all(archives, store, exports.OPTIONS).select("handle_id", "file_path")))
+    before = files_in(Path(paths[1]).parent)
 
     def crash(*_):
         raise ConnectionError
@@ -133,8 +129,8 @@ def test_refresh_rewrites_only_what_changed_and_survives_a_crash(spark, store, t
 
     outcomes = dict(tuples(changes.select("handle_id", "outcome")))
     assert outcomes == {1: "unchanged", 2: "rewritten", 3: "removed", 4: "unchanged"}
-    assert {path.stem for path, _ in files_in(local(paths[1]).parent).items() ^ before.items()} == {"2", "3"}
-    assert local(paths[3]).read_bytes() == HEADER
+    assert {path.stem for path, _ in files_in(Path(paths[1]).parent).items() ^ before.items()} == {"2", "3"}
+    assert Path(paths[3]).read_bytes() == HEADER
     current = read_files(store.read(export.MANIFEST))
     assert dict(tuples(current.select("handle_id", "message"))) == {1: "old", 2: "new", 4: "old"}
     assert set(tuples(export.refresh_export(archives, updates, store).select("outcome"))) == {("unchanged",)}

@@ -129,7 +129,7 @@ def test_loose_files_are_read_without_being_changed(spark, tmp_path, max_inline_
         (folder / name).write_bytes(content)
 
     found = find_archive_files(spark, str(tmp_path / "in"), max_inline_bytes=max_inline_bytes)
-    scanned = scan_files(found, str(tmp_path / "staging"), rows_per_range=2)
+    scanned = scan_files(found, rows_per_range=2)
 
     assert_same_rows(
         scanned.verdicts.select("source_path", "status", "bad_row_id"),

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from chatstrata.session import run_together
 from chatstrata.sinks import scratch
 from chatstrata.sinks import store as stores
 from chatstrata.sinks.folders import Location
@@ -72,6 +73,17 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(file.startswith(Path(spark.conf.get(scratch.CHECKPOINT_DIR)).as_uri()) for file in table.inputFiles())
 
 
+def test_a_scope_clears_its_own_tables_only(spark):
+    outside = scratch.materialize(spark.range(5))
+
+    with scratch.scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: scratch.materialize(spark.range(5)))
+        assert inside.count() == 5
+
+    assert outside.count() == 5
+    assert not any(Path(file.removeprefix("file://")).exists() for file in inside.inputFiles())
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
