@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,32 +92,36 @@ def _requests(archives: Archives, term: str, selection: int = 1) -> DataFrame:
     return search.same_request(archives.handles.select("archive_id").distinct(), term, selection)
 
 
+_COMMANDS = {
+    "ingest": (_ingest, ["input", "output", "--pattern"]),
+    "search": (_search, ["data", "term", "--limit", "--archive"]),
+    "analyze": (_analyze, ["data", "term", "output", "--archive"]),
+    "export": (_export, ["data", "output", "--term", "--selection", "--zone", "--archive"]),
+    "export-files": (_export_files, ["input", "output", "--term", "--selection", "--zone", "--pattern"]),
+    "query": (_query, ["name", "data", "--output"]),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chatstrata", description="Search, audit and export message archives.")
     parser.add_argument("--rows", type=int, default=50, help="how many rows to print (default: %(default)s)")
     parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: %(default)s)")
     commands = parser.add_subparsers(required=True)
-
-    def command(name: str, run: Callable[..., DataFrame], epilog: str | None = None) -> argparse.ArgumentParser:
-        layout = argparse.RawDescriptionHelpFormatter
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, epilog=epilog, formatter_class=layout)
-        added.set_defaults(run=run)
-        return added
-
-    def takes(added: argparse.ArgumentParser, *names: str) -> None:
-        for name in names:
-            added.add_argument(name, **_ARGUMENTS[name])
-
-    takes(command("ingest", _ingest), "input", "output", "--pattern")
-    takes(command("search", _search), "data", "term", "--limit", "--archive")
-    takes(command("analyze", _analyze), "data", "term", "output", "--archive")
-    takes(command("export", _export), "data", "output", "--term", "--selection", "--zone", "--archive")
-    takes(command("export-files", _export_files), "input", "output", "--term", "--selection", "--zone", "--pattern")
-
     queries = named_queries()
-    query = command("query", _query, "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items()))
-    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    takes(query, "data", "--output")
+    catalogue = "\n".join(f"{name}: {query.__doc__}" for name, query in queries.items())
+    arguments = {**_ARGUMENTS, "name": {"choices": queries, "metavar": "name", "help": "one of the queries below"}}
+
+    for name, (run, takes) in _COMMANDS.items():
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=catalogue if run is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        for argument in takes:
+            command.add_argument(argument, **arguments[argument])
     return parser
 
 

@@ -11,7 +11,7 @@ from chatstrata.operators.contacts import STAT_COLUMNS, contact_stats
 from chatstrata.operators.recovery import with_repaired_dates
 from chatstrata.schemas import CONTACT_KEY
 from chatstrata.session import run_together
-from chatstrata.sinks.scratch import materialize
+from chatstrata.sinks.scratch import materialize, scratch_scope
 from chatstrata.sinks.store import Store
 
 CONTACT_STATS = "contact_stats"
@@ -47,7 +47,7 @@ def upsert_messages(messages: DataFrame, feed: DataFrame, store: Store) -> DataF
 
 def record_text_history(messages: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Write the versions of every updated message's text as ``text_history`` and return them."""
-    with store.commit("history") as commit:
+    with scratch_scope(store.spark), store.commit("history") as commit:
         return commit.replace("text_history", updates.text_history(messages, feed))
 
 
@@ -57,20 +57,19 @@ def refresh_contact_stats(archives: Archives, feed: DataFrame, store: Store) ->
     The table is first built from ``archives`` if the store lacks it. Only contacts that the feed touches are
     counted again and only those that differ are upserted. Returns their old and new values.
     """
-
-    def build_if_absent() -> None:
-        if not store.has_table(CONTACT_STATS):
-            with store.commit("build") as commit:
-                commit.upsert(CONTACT_STATS, contact_stats(archives), CONTACT_KEY)
-
-    _, winners = run_together(store.spark, build_if_absent, partial(materialize, updates.winning_updates(feed)))
-    touched = updates.apply_to_archives(archives, winners).only_contacts(updates.touched_contacts(archives, winners))
-    recounted = contact_stats(touched)
+    if not store.has_table(CONTACT_STATS):
+        with store.commit("build") as commit:
+            commit.upsert(CONTACT_STATS, contact_stats(archives), CONTACT_KEY)
     stored = store.read_current(CONTACT_STATS, CONTACT_KEY).select(*CONTACT_KEY, F.struct(STAT_COLUMNS).alias("old"))
-    differing = recounted.join(stored, CONTACT_KEY, "left").where(~F.col("old").eqNullSafe(F.struct(STAT_COLUMNS)))
 
-    with store.commit("refresh") as commit:
-        changes = commit.replace("changes", differing)
+    with scratch_scope(store.spark), store.commit("refresh") as commit:
+        winners = materialize(updates.winning_updates(feed))
+        archives = archives.narrowed_to(winners)
+        touched = updates.touched_contacts(archives, winners)
+        recounted = contact_stats(updates.apply_to_archives(archives, winners).only_contacts(touched))
+        differs = ~F.col("old").eqNullSafe(F.struct(STAT_COLUMNS))
+        changes = commit.replace("changes", recounted.join(stored, CONTACT_KEY, "left").where(differs))
         commit.upsert(CONTACT_STATS, changes.select(recounted.columns), CONTACT_KEY)
+
     old_and_new = [(F.col("old")[name].alias(f"old_{name}"), F.col(name).alias(f"new_{name}")) for name in STAT_COLUMNS]
     return changes.select(*CONTACT_KEY, *(column for pair in old_and_new for column in pair))

@@ -11,7 +11,7 @@ from chatstrata.operators.search import search_contacts
 from chatstrata.scaling.joins import skew_join
 from chatstrata.schemas import CHAT_KEY, CONTACT_KEY
 from chatstrata.session import run_together
-from chatstrata.sinks.scratch import materialize
+from chatstrata.sinks.scratch import materialize, scratch_scope
 from chatstrata.sinks.store import Store
 
 # Spark's defaults would trim values and escape quotes with a backslash.
@@ -27,16 +27,21 @@ _FAITHFUL_CSV = {
 def analyze_contacts(archives: Archives, requests: DataFrame, store: Store) -> DataFrame:
     """For each request's busiest match: its counts, how much is readable, and its earliest empty messages.
 
-    The full diagnostics of those contacts go to the tables ``empty_messages`` and ``recovery_summary``.
+    Writes that as ``analysis`` and returns it. The full diagnostics of the same contacts go to the tables
+    ``empty_messages`` and ``recovery_summary``.
     """
-    best = materialize(search_contacts(archives, requests, limit=1))
-    chosen = archives.narrowed_to(requests).only_contacts(best)
-    with store.commit("analysis") as commit:
+    with scratch_scope(store.spark), store.commit("analysis") as commit:
+        best = materialize(search_contacts(archives, requests, limit=1))
+        chosen = archives.narrowed_to(requests).only_contacts(best)
         empty, summary = run_together(
             store.spark,
             partial(commit.replace, "empty_messages", diagnostics.empty_message_report(chosen)),
             partial(commit.replace, "recovery_summary", diagnostics.recovery_summary(chosen)),
         )
+        return commit.replace("analysis", _analysis(best, summary, empty))
+
+
+def _analysis(best: DataFrame, summary: DataFrame, empty: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("seq", "message_id")))["message_id"]
     empty_ids = empty.groupBy(CONTACT_KEY).agg(in_order.cast("array<string>").alias("empty_ids"))
     return skew_join(best, summary.join(empty_ids, CONTACT_KEY, "left"), CONTACT_KEY).select(
@@ -57,7 +62,7 @@ def export_passages(archives: Archives, phrases: DataFrame, store: Store, contex
     Read in the order of their names, the CSV files list every chat's passages in order.
     """
     order = [*CHAT_KEY, "seq"]
-    with store.commit("passages") as commit:
+    with scratch_scope(store.spark), store.commit("passages") as commit:
         passages = commit.replace("passages", keywords.passages(archives, phrases, context))
         passages.orderBy(order).write.options(**_FAITHFUL_CSV).csv((commit.folder / "passages.csv").uri)
     return passages

@@ -1,5 +1,6 @@
 """The topics that chats are about."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +19,7 @@ _CHATS_PER_STEP = 4096
 _STEPS = 20
 
 
-def chat_topics(archives: Archives, topics: int = 10, vocabulary_size: int = 2000, seed: int = 0) -> DataFrame:
+def chat_topics(archives: Archives, topics: int = 16, vocabulary_size: int = 2000, seed: int = 0) -> DataFrame:
     """Every chat's mix of topics, by latent Dirichlet allocation over the words of its recovered text.
 
     One row per chat and ``topic``, with the topic's ``weight`` in the chat and its leading ``topic_words``.
@@ -32,7 +33,8 @@ def chat_topics(archives: Archives, topics: int = 10, vocabulary_size: int = 200
 
     # Counts are damped by their logarithm. No chat drowns out the rest, and none can outgrow the vocabulary.
     repeats = F.array_repeat("word", F.log2("count").cast("int") + 1)
-    documents = usage.where(F.col("word").isin(vocabulary)).groupBy(CHAT_KEY).agg(F.flatten(F.collect_list(repeats)))
+    known = F.broadcast(usage.sparkSession.createDataFrame(pa.table({"word": vocabulary})))
+    documents = usage.join(known, "word").groupBy(CHAT_KEY).agg(F.flatten(F.collect_list(repeats)))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     chats, chat_count = materialize_counting(counter.transform(documents.toDF(*CHAT_KEY, "words")).drop("words"))
     chats = chats.repartition(parallelism(chats.sparkSession), *CHAT_KEY)

@@ -13,7 +13,7 @@ from chatstrata.archives import Archives
 from chatstrata.functions import dates
 from chatstrata.functions.basics import div
 from chatstrata.functions.content import is_outgoing
-from chatstrata.operators.links import chat_messages, contact_totals, counting
+from chatstrata.operators.links import Measure, chat_messages, contact_totals, counting
 from chatstrata.operators.recovery import with_display_zone
 from chatstrata.scaling import ordering
 from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, CONTACT_KEY, MESSAGE_KEY, MESSAGE_ORDER
@@ -95,8 +95,8 @@ def sessions(archives: Archives, max_gap_ns: int = dates.HOUR_NS) -> DataFrame:
         archives,
         _dated(archives.messages),
         by={"bucket": div("date", max_gap_ns)},
-        opener=(F.min, F.struct(*MESSAGE_ORDER, "outgoing")),
-        end_date=(F.max, F.col("date")),
+        opener=Measure(F.min, F.struct(*MESSAGE_ORDER, "outgoing")),
+        end_date=Measure(F.max, F.col("date")),
         message_count=counting(),
         outgoing_count=counting(F.col("outgoing")),
     ).withColumn("start_date", F.col("opener.date"))

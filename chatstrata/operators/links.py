@@ -6,18 +6,29 @@ join rows multiply it. Contact statistics count paths; timelines hold each messa
 """
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
+from chatstrata.functions.basics import ColumnOrName
 from chatstrata.scaling.joins import hot_keys, salted_join, skew_join
 from chatstrata.schemas import CHAT_KEY, CONTACT_KEY, MESSAGE_KEY
 
 PATH_COLUMNS = ["archive_id", "handle_id", "chat_id", "message_id"]
 
-# An aggregate that can be applied to its own partial results (sum, min or max), and the value it takes.
-Measure = tuple[Callable[[str], Column], Column]
+_AUDIENCE_KEY = ["archive_id", "is_shared", "audience_id"]
+
+# The message key in the order that sorts fast, for an aggregation and a join that share one shuffle.
+_ID_FIRST = ["message_id", "archive_id"]
+
+
+class Measure(NamedTuple):
+    """A value per message, and an aggregate that can be applied to its own results: sum, min or max."""
+
+    aggregate: Callable[[ColumnOrName], Column]
+    value: Column
 
 
 def contacts(archives: Archives) -> DataFrame:
@@ -96,34 +107,36 @@ def contact_totals(
     message is its chat; the rare message that is in several chats is an audience of its own.
     """
     by = dict(by or {})
-    audience_key = ["archive_id", "is_shared", "audience_id"]
-    # Led by the id, the key sorts fast, and the join with the messages reuses this aggregation's shuffle.
-    message_key = ["message_id", "archive_id"]
-    first, last = F.min("chat_id"), F.max("chat_id")
-    audiences = archives.chat_message_join.groupBy(message_key).agg(
-        (first != last).alias("is_shared"), F.when(first != last, F.col("message_id")).otherwise(first).alias("audience_id")
-    )
-
-    members = memberships(archives)
-    shared = skew_join(archives.chat_message_join, audiences.where("is_shared"), MESSAGE_KEY, "left_semi")
-    listeners = (
-        members.select("archive_id", F.lit(False), "chat_id", "handle_id")
-        .union(skew_join(shared, members, CHAT_KEY).select("archive_id", F.lit(True), "message_id", "handle_id"))
-        .toDF(*audience_key, "handle_id")
-        .distinct()
-    )
-
-    totals = [reduce(name).alias(name) for name, (reduce, _) in measures.items()]
-    inputs = {**by, **{name: value for name, (_, value) in measures.items()}}
+    inputs = {**by, **{name: measure.value for name, measure in measures.items()}}
+    totals = [measure.aggregate(name).alias(name) for name, measure in measures.items()]
+    audiences = _audiences(archives)
     per_audience = (
-        messages.join(audiences.hint("merge"), message_key)
-        .select(*audience_key, *(value.alias(name) for name, value in inputs.items()))
-        .groupBy(*audience_key, *by)
+        messages.join(audiences.hint("merge"), _ID_FIRST)
+        .select(*_AUDIENCE_KEY, *(value.alias(name) for name, value in inputs.items()))
+        .groupBy(*_AUDIENCE_KEY, *by)
         .agg(*totals)
     )
-    return skew_join(per_audience, listeners, audience_key).groupBy(*CONTACT_KEY, *by).agg(*totals)
+    handed_out = skew_join(per_audience, _listeners(archives, audiences), _AUDIENCE_KEY)
+    return handed_out.groupBy(*CONTACT_KEY, *by).agg(*totals)
 
 
 def counting(condition: Column | None = None) -> Measure:
     """The measure that counts the messages meeting a condition, or all."""
-    return F.sum, (F.lit(1) if condition is None else condition).cast("long")
+    return Measure(F.sum, (F.lit(1) if condition is None else condition).cast("long"))
+
+
+def _audiences(archives: Archives) -> DataFrame:
+    """The audience of each placed message."""
+    is_shared = F.min("chat_id") != F.max("chat_id")
+    audience_id = F.when(is_shared, F.col("message_id")).otherwise(F.min("chat_id"))
+    per_message = archives.chat_message_join.groupBy(_ID_FIRST)
+    return per_message.agg(is_shared.alias("is_shared"), audience_id.alias("audience_id"))
+
+
+def _listeners(archives: Archives, audiences: DataFrame) -> DataFrame:
+    """The distinct contacts in each audience."""
+    members = memberships(archives)
+    shared = skew_join(archives.chat_message_join, audiences.where("is_shared"), MESSAGE_KEY, "left_semi")
+    of_chats = members.select("archive_id", F.lit(False), "chat_id", "handle_id")
+    of_messages = skew_join(shared, members, CHAT_KEY).select("archive_id", F.lit(True), "message_id", "handle_id")
+    return of_chats.union(of_messages).toDF(*_AUDIENCE_KEY, "handle_id").distinct()

@@ -33,7 +33,7 @@ def merge_snapshots(messages: DataFrame, archive_list: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*COPY_ORDER, "message_id", "in_latest")).alias("row"), F.count("*").alias("copy_count"))
         .select("owner_id", "row.archive_id", "row.message_id", "copy_count", "row.in_latest")
     )
-    return messages.join(chosen, MESSAGE_KEY).select("owner_id", *messages.columns, "copy_count", "in_latest")
+    return skew_join(messages, chosen, MESSAGE_KEY).select("owner_id", *messages.columns, "copy_count", "in_latest")
 
 
 def diff_snapshots(messages: DataFrame, archive_list: DataFrame) -> DataFrame:
@@ -51,14 +51,14 @@ def diff_snapshots(messages: DataFrame, archive_list: DataFrame) -> DataFrame:
         "archive_id", "guid", F.struct("message_id", recovered_text().alias("text")).alias("version")
     )
     is_new = F.col("archive_id") == F.col("new_archive_id")
-    old, new = F.col("old"), F.col("new")
+    version, old, new = F.col("version"), F.col("old"), F.col("new")
     difference = (
         F.when(old.isNull(), "added").when(new.isNull(), "removed").when(~old["text"].eqNullSafe(new["text"]), "edited")
     )
     return (
         skew_join(versions, sides, ARCHIVE_KEY)
         .groupBy(*pairs.columns, "guid")
-        .agg(F.min(F.when(~is_new, F.col("version"))).alias("old"), F.min(F.when(is_new, F.col("version"))).alias("new"))
+        .agg(F.min(F.when(~is_new, version)).alias("old"), F.min(F.when(is_new, version)).alias("new"))
         .select(
             *pairs.columns,
             "guid",

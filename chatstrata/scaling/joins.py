@@ -41,7 +41,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     stride = math.ceil(split_rows / _SAMPLES_PER_SPLIT)
     sizes = rows.where(F.xxhash64(*rows.columns) % stride == 0).groupBy(*keys).count()
     ways = F.least(F.floor(F.col("count") * stride / split_rows), F.lit(2 * parallelism(spark)))
-    return sizes.where(ways > 1).orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS).select(*keys, ways.alias("ways"))
+    hottest = sizes.where(ways > 1).orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS)
+    return hottest.select(*keys, ways.alias("ways"))
 
 
 def salted_join(left: DataFrame, right: DataFrame, hot: DataFrame, salt: str) -> DataFrame:

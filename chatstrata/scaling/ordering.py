@@ -9,7 +9,7 @@ and cost nothing extra.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ _SLICES_PER_TASK = 2
 _MIN_CUTS = 3
 _SAMPLES_PER_SLICE = 32
 _CUTS = "_cuts"
+_WHOLE = {"whole": True}
 
 
 def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,33 +43,32 @@ def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     """
     if SLICE not in rows.columns:
         candidates, total = rows, rows.count()
-    elif stride := _sample_stride(rows):
-        candidates = rows.where(F.col(SLICE) > 0)
-        total = stride * _sample(candidates, keys, order, stride).count()
+    elif earlier := _slicing_of(rows):
+        candidates = earlier.sliced_part(rows)
+        total = earlier.stride * _sample(candidates, keys, order, earlier.stride).count()
     else:
         return rows
 
     spark = rows.sparkSession
     fair_slice = total // min(MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
     slice_rows = max(fair_slice, MIN_SPLIT_ROWS.read(spark))
-    if total > _MIN_CUTS * slice_rows:
-        # The stride grows with the input, which bounds the sample and the table of cuts that is broadcast.
-        stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
-        cuts = _cuts(_sample(candidates, keys, order, stride), keys, order, math.ceil(slice_rows / stride))
-        if (found := cuts.toArrow()).num_rows:
-            with_cuts = rows.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), list(keys), "left")
-            return _locate(with_cuts, order, max(map(len, found[_CUTS]))).withMetadata(SLICE, {"stride": stride})
-    return without_slices(rows)
+    if total <= _MIN_CUTS * slice_rows:
+        return _left_whole(rows)
 
-
-def without_slices(rows: DataFrame) -> DataFrame:
-    """Add the ``SLICE`` column to rows whose groups are all known to be small."""
-    return rows.withColumn(SLICE, F.lit(0)).withMetadata(SLICE, {"stride": 0})
+    # The stride grows with the input, which bounds the sample and the table of cuts that is broadcast.
+    stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
+    cuts = _cuts(_sample(candidates, keys, order, stride), keys, order, math.ceil(slice_rows / stride))
+    found = cuts.toArrow()
+    if not found.num_rows:
+        return _left_whole(rows)
+    with_cuts = rows.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), list(keys), "left")
+    slicing = _Slicing(stride, keys[0], found[keys[0]].unique().to_pylist())
+    return _locate(with_cuts, order, max(map(len, found[_CUTS]))).withMetadata(SLICE, asdict(slicing))
 
 
 def has_slices(rows: DataFrame) -> bool:
     """Whether ``slice_large_groups`` found any group worth cutting."""
-    return _sample_stride(rows) > 0
+    return _slicing_of(rows) is not None
 
 
 def materialize_if_sliced(rows: DataFrame) -> DataFrame:
@@ -76,13 +76,30 @@ def materialize_if_sliced(rows: DataFrame) -> DataFrame:
     return materialize(rows) if has_slices(rows) else rows
 
 
-def _sample_stride(rows: DataFrame) -> int:
-    """The stride of the sample that the cuts came from; 0 if there are no cuts."""
-    return rows.schema[SLICE].metadata.get("stride", 1)
+@dataclass(frozen=True)
+class _Slicing:
+    """What the ``SLICE`` column carries as metadata: the sample's stride, and where the large groups are."""
+
+    stride: int
+    leading_key: str
+    leading_values: list
+
+    def sliced_part(self, rows: DataFrame) -> DataFrame:
+        """The rows of the large groups. Naming their archives lets the scans skip all others."""
+        return rows.where(F.col(self.leading_key).isin(self.leading_values) & (F.col(SLICE) > 0))
+
+
+def _slicing_of(rows: DataFrame) -> _Slicing | None:
+    metadata = rows.schema[SLICE].metadata
+    return None if metadata == _WHOLE else _Slicing(**metadata)
+
+
+def _left_whole(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE, F.lit(0)).withMetadata(SLICE, _WHOLE)
 
 
 def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int) -> DataFrame:
-    """About every ``stride``-th row. A hash of the ids is repeatable, and Spark pushes it below any joins."""
+    """About every ``stride``-th row. A hash of the ids is repeatable, and Spark can apply it before joins."""
     return rows.where(F.xxhash64(keys[0], order[-1]) % stride == 0)
 
 

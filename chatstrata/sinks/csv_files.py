@@ -122,13 +122,15 @@ class _Storage:
 
 
 class _Writer:
+    """What a task does with sorted records. Part 0 is a whole conversation; other parts are its slices."""
+
     def __init__(self, folder: str, staging: str):
         self._folder = folder
         self._staging = staging
         self._storage = _Storage()
 
     def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-        """Publish the file of each unsliced contact (part 0), and stage each slice of the others."""
+        """Publish each whole conversation, and stage each slice."""
         part_of = itemgetter(*CONTACT_KEY, "part")
         for _, stretches in itertools.groupby(_stretches(batches), key=lambda stretch: part_of(stretch[0])):
             contact, first = next(stretches)
@@ -140,6 +142,7 @@ class _Writer:
                 yield {**contact, "file_path": staged, **asdict(self._storage.measure(staged, header_lines=0))}
 
     def join_parts(self, contact: Row) -> Row:
+        """Publish a contact's staged slices as one file. A whole conversation is published already."""
         parts = contact.pop("parts")
         if parts[0]["part"] == 0:
             return {**contact, **parts[0]}
@@ -155,14 +158,18 @@ class _Writer:
         return uri
 
     def _publish(self, contact: Row, data: Iterable[bytes], parts: list[Row]) -> Row:
+        """Stage the header and the data, and move them to the contact's file unless it has those bytes."""
         staged = self._stage(itertools.chain([HEADER], data))
         measures = self._storage.measure(staged, header_lines=1)
         uri = f"{self._folder}/{_folder_name(contact['archive_id'])}/{contact['handle_id']}.csv"
         system, path = self._storage.resolve(uri)
+        _, staged_path = self._storage.resolve(staged)
         has_size = system.get_file_info(path).size == measures.byte_count
-        if not (has_size and self._storage.measure(uri, header_lines=1) == measures):
+        if has_size and self._storage.measure(uri, header_lines=1) == measures:
+            system.delete_file(staged_path)
+        else:
             system.create_dir(path.rpartition("/")[0])
-            system.move(self._storage.resolve(staged)[1], path)
+            system.move(staged_path, path)
 
         segments, offset, seq = [], len(HEADER), 1
         for part in parts or [asdict(measures)]:

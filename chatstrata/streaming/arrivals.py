@@ -1,4 +1,4 @@
-"""Streams of arriving archive files and messages."""
+"""Streams of arriving archive files and messages. A message arrives once; edits belong in the update feed."""
 
 from dataclasses import replace
 

@@ -27,7 +27,8 @@ TEXTS = [
 ]
 BLOBS = [
     b"", b"   ", b"\xff\xfe\x00", b"\xed\xa0\x80", b"\xc0\xaf", " é ".encode(), b"x" * 199, b"\xff" * 200,
-    marked_blob("short"), marked_blob("m" * 25, "z" * 25), marked_blob("NS" + "x" * 30, "a \\x41 \"quoted\" 'run' here"),
+    marked_blob("short"), marked_blob("m" * 25, "z" * 25),
+    marked_blob("NS" + "x" * 30, "a \\x41 \"quoted\" 'run' here"),
     rich_text(("hi", {})), rich_text(("", {})), rich_text(("hello from a rich text", {})),
     rich_text(("a longer text whose length byte is printable", {})), rich_text(("résumé attached, " * 9, {})),
     rich_text(("cut short before its end is reached", {}))[:80], RICH_TEXT_HEAD, RICH_TEXT_HEAD + b"\x81\x05",
@@ -42,7 +43,9 @@ SEARCH_TERMS = [
     None, "", "%", "_", "____%____", "aNN", "a_n", "(555)", "5550100001", "555%1", "example", "École", "école", "\\",
     "b%c\\", "e_b", "_party", "+++", ".", " ", '"hi"', "nobody",
 ]
-PHRASES = ["hello", "HELLO", "aa", "café", "CAFÉ", "100%", "c:\\", "🎉", "two\nthree", "rich text", "attachment", "", None]
+PHRASES = [
+    "hello", "HELLO", "aa", "café", "CAFÉ", "100%", "c:\\", "🎉", "two\nthree", "rich text", "attachment", "", None,
+]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, Rows]:
@@ -97,7 +100,8 @@ def _archive(chance: random.Random, size: int) -> dict[str, Rows]:
         message.update(guid=f"chain-{step}", reply_to_guid=f"chain-{step - 1}")
     members = [(1, 1), (1, 1), (2, 1), (2, 2), (2, 3), (None, None), (None, None)]
     members += [(pick([*CHAT_IDS[2:], 99, None]), pick([*HANDLE_IDS, 404, None])) for _ in range(14)]
-    placements = [(pick([1] * 9 + [*CHAT_IDS[:-2], 2**34, 99, None]), pick([*message_ids, 9999, None])) for _ in messages * 2]
+    used_chats = [1] * 9 + [*CHAT_IDS[:-2], 2**34, 99, None]
+    placements = [(pick(used_chats), pick([*message_ids, 9999, None])) for _ in messages * 2]
     return {
         "messages": messages,
         "handles": [
@@ -126,16 +130,15 @@ def _archive_list() -> Rows:
         ("empty", 1, "+15550100002", datetime(2023, 1, 1), None),
         ("Odd/../Name é", 2, "ANN@example.com", datetime(2024, 1, 1), "+01:00"),
         ("wiped", 2, "ann@example.com", datetime(9999, 1, 1), "UTC"),
+        *((f"blank-{month}", 1, None, datetime(2024, month, 1), None) for month in (1, 2, 7, 8, 9)),
     ]
     return [dict(zip(names, row, strict=True)) for row in rows]
 
 
 def _archive_files() -> Rows:
     contents = [sqlite_file(), sqlite_file(), None, b"not a database", sqlite_file("DROP TABLE chat;")]
-    return [
-        {"archive_id": f"file-{place}", "source_path": "/in/a.db", "copied_at": datetime(2025, 1, 1), "content": content}
-        for place, content in enumerate(contents)
-    ]
+    found = {"source_path": "/in/a.db", "copied_at": datetime(2025, 1, 1)}
+    return [{**found, "archive_id": f"file-{place}", "content": content} for place, content in enumerate(contents)]
 
 
 def _search_requests(chance: random.Random) -> Rows:
@@ -167,7 +170,7 @@ def _message_updates(chance: random.Random) -> Rows:
         {
             "update_id": update_id,
             "archive_id": pick(["hot", "hot", "hot", *ARCHIVES, "unknown"]),
-            "message_id": pick([7, 7, chance.randrange(1, 600), chance.randrange(1, 30), pick([8, None])]),
+            "message_id": pick([7, 7, 7, 7, 7, chance.randrange(1, 600), chance.randrange(1, 30), pick([8, None])]),
             "captured_at": start + timedelta(minutes=30 * chance.randrange(90), microseconds=pick([0, 0, 1])),
             "change_kind": pick(["put"] * 8 + ["delete", "delete", "PUT", "", None]),
             "chat_id": pick([1, 1, 1, 2, 3, 99, None]),

@@ -95,7 +95,9 @@ def length_prefix(length: int) -> bytes:
     return b"\x81" + length.to_bytes(2, "little") if length < 1 << 16 else b"\x82" + length.to_bytes(4, "little")
 
 
-RICH_TEXT_HEAD = b"\x04\x0bstreamtyped\x84\x84\x84\x12NSAttributedString\x00\x92\x84\x84\x84\x08NSString\x01\x94\x84\x01+"
+RICH_TEXT_HEAD = (
+    b"\x04\x0bstreamtyped\x84\x84\x84\x12NSAttributedString\x00\x92\x84\x84\x84\x08NSString\x01\x94\x84\x01+"
+)
 
 
 def rich_text(*runs: tuple[str, Mapping[str, str]]) -> bytes:
@@ -118,6 +120,7 @@ def rich_text(*runs: tuple[str, Mapping[str, str]]) -> bytes:
     return blob + b"\x86"
 
 
+# The addresses and messages in this file are made up for the tests.
 SQLITE_LAYOUT = """
 CREATE TABLE message (ROWID INTEGER PRIMARY KEY, text TEXT, attributedBody BLOB, date INTEGER, is_from_me INTEGER);
 CREATE TABLE handle (ROWID INTEGER PRIMARY KEY, id TEXT);

@@ -8,7 +8,9 @@ from tests.support import sqlite_file, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-ANN_CSV = b"date,sender,message,service,has_attachments,message_type\r\n2024-01-01 00:00:01,Me,hello,Unknown,No,Text\r\n"
+ANN_CSV = (
+    b"date,sender,message,service,has_attachments,message_type\r\n2024-01-01 00:00:01,Me,hello,Unknown,No,Text\r\n"
+)
 
 
 @pytest.fixture(scope="module")

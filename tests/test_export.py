@@ -6,11 +6,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from chatstrata.jobs import export
 from chatstrata.plans import diagnostics, exports, keywords
 from chatstrata.sinks import store as stores
-from chatstrata.sinks.csv_files import HEADER, read_files
+from chatstrata.sinks.csv_files import HEADER, read_files, write_files
 from chatstrata.sinks.store import Store
 from chatstrata.sources.tables import read_archives, read_table
 from tests.support import assert_same_rows, numbered, run_sql, tuples, write_tables
@@ -63,11 +64,33 @@ def test_a_rerun_repairs_damage_and_touches_nothing_else(spark, awkward_dir, tmp
     assert {path for path, _ in files_in(tmp_path / "files").items() ^ before.items()} == {damaged}
 
 
+def test_tasks_that_die_after_writing_leave_the_same_files(scaled_out, awkward_dir, tmp_path, monkeypatch):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    def unreliable_write(*arguments):
+        files = write_files(*arguments)
+        return files.mapInArrow(die_on_first_attempt, files.schema)
+
+    monkeypatch.setattr(export.csv_files, "write_files", unreliable_write)
+    listed = exports.csv_export(scaled_out, awkward_dir, str(tmp_path))
+
+    assert_same_rows(listed.select(MEASURES), run_sql(awkward_dir, "file_measures"))
+    assert len(files_in(tmp_path / "files")) == listed.count()
+
+
 def test_requested_export_reports_on_requests_and_contacts(spark, awkward_dir, store):
     exported = set(tuples(exports.conversation_export(spark, awkward_dir, store.folder.uri).select(MEASURES[:2])))
 
     assert_same_rows(store.read("requests").drop("message_limit"), run_sql(awkward_dir, "best_match"))
-    tables = {"preview": "timeline_preview", "recovery_summary": "recovery_summary", "empty_messages": "empty_message_report"}
+    tables = {
+        "preview": "timeline_preview",
+        "recovery_summary": "recovery_summary",
+        "empty_messages": "empty_message_report",
+    }
     for name, sql in tables.items():
         assert_same_rows(store.read(name), of_contacts(run_sql(awkward_dir, sql), exported))
     names = run_sql(awkward_dir, "export_manifest").drop_columns("name_collides")
@@ -143,4 +166,5 @@ def test_passages_survive_as_csv(spark, awkward_dir, tmp_path):
     for path in sorted(tmp_path.glob("*/passages.csv/*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             written += [(row["archive_id"], int(row["seq"]), row["display_text"]) for row in csv.DictReader(file)]
-    assert written == tuples(passages.orderBy("archive_id", "chat_id", "seq").select("archive_id", "seq", "display_text"))
+    in_order = passages.orderBy("archive_id", "chat_id", "seq")
+    assert written == tuples(in_order.select("archive_id", "seq", "display_text"))

@@ -40,8 +40,8 @@ def test_readable_dates_ignore_the_session_zone(scaled_out):
 
 
 def test_only_exact_zone_names_count(spark):
-    cases = {"Europe/Berlin": "Europe/Berlin", "Japan": "Japan"}
-    cases |= dict.fromkeys(["europe/berlin", " Europe/Berlin", "PST", "+01:00", "UTC+1", "Local/Unknown", "", None], "UTC")
+    inexact = ["europe/berlin", " Europe/Berlin", "PST", "+01:00", "UTC+1", "Local/Unknown", "", None]
+    cases = {"Europe/Berlin": "Europe/Berlin", "Japan": "Japan"} | dict.fromkeys(inexact, "UTC")
 
     assert evaluate(spark, dates.zone_or_utc("value"), cases, "string") == cases
 

@@ -48,7 +48,11 @@ REJECTED = {
     "scrambled": (PLAIN[:4096] + b"\xff" * 4096 + PLAIN[8192:], "unreadable", None),
     "no-table": (sqlite_file("DROP TABLE handle; UPDATE message SET text = x'00';"), "bad_schema", None),
     "no-key": (sqlite_file("ALTER TABLE chat_message_join RENAME message_id TO item;"), "bad_schema", None),
-    "view": (sqlite_file("ALTER TABLE message RENAME TO m; CREATE VIEW message AS SELECT * FROM m;"), "bad_schema", None),
+    "view": (
+        sqlite_file("ALTER TABLE message RENAME TO m; CREATE VIEW message AS SELECT * FROM m;"),
+        "bad_schema",
+        None,
+    ),
     "blob-in-text": (sqlite_file("UPDATE message SET text = x'6869' WHERE ROWID = 2;"), "bad_cell", 2),
     "text-in-date": (sqlite_file("UPDATE message SET date = 'noon' WHERE ROWID = 1;"), "bad_cell", 1),
     "real-in-link": (sqlite_file("UPDATE chat_message_join SET chat_id = 1.5 WHERE ROWID = 4;"), "bad_cell", 4),

@@ -108,7 +108,8 @@ def test_segments_of_fewer_kinds_of_contact_than_segments(spark, tmp_path, kinds
 
     found = segments.contact_segments(direct_chats(spark, tmp_path, chats))
 
-    assert len(set(tuples(found.select("log_messages", "segment")))) == found.select("segment").distinct().count() == kinds
+    assigned = set(tuples(found.select("log_messages", "segment")))
+    assert len(assigned) == len({segment for _, segment in assigned}) == kinds
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])

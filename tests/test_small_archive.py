@@ -94,7 +94,8 @@ def test_search_folds_only_ascii_case_and_knows_wildcards(spark, archives):
         "%": [1, 2, 3, 4],
     }
     terms = list(expected)
-    requests = table(spark, "search_requests", [{"request_id": place, "term": term} for place, term in enumerate(terms)])
+    rows = [{"request_id": place, "term": term} for place, term in enumerate(terms)]
+    requests = table(spark, "search_requests", rows)
 
     found = {term: [] for term in terms}
     for hit in search.search_contacts(archives, requests).orderBy("rank").collect():

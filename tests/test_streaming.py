@@ -1,6 +1,6 @@
 """Streams reach the batch result however the input is cut, and wherever they are stopped."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -63,7 +63,8 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, run_in_three_part
 
     assert_same_rows(result, run_sql(awkward_dir, name))
     if name == "stream_message_state":
-        assert_same_rows(store.read(feed.QUARANTINE), rejected_updates(read_table(spark, awkward_dir, "message_updates")))
+        rejected = rejected_updates(read_table(spark, awkward_dir, "message_updates"))
+        assert_same_rows(store.read(feed.QUARANTINE), rejected)
 
 
 def test_arriving_files_land_exactly_once(run_in_three_parts, store):
@@ -81,7 +82,7 @@ def test_arriving_files_land_exactly_once(run_in_three_parts, store):
 def test_a_late_update_bridges_two_sessions_of_a_running_query(spark, store, tmp_path):
     def deliver(part, hours):
         put = {"change_kind": "put", "chat_id": 1, "message_id": 1}
-        rows = [{**put, "update_id": hour, "captured_at": datetime(1970, 1, 1) + timedelta(hours=hour)} for hour in hours]
+        rows = [{**put, "update_id": hour, "captured_at": datetime(1970, 1, 1, hour)} for hour in hours]
         return write_tables(tmp_path / "data", {"message_updates": rows}, part)
 
     def sessions():

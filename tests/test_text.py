@@ -149,12 +149,12 @@ def plist(value):
 
 
 def test_app_payloads_become_readable(spark):
+    preview = {"title": "Menu", "url": "https://example.org", "icon": b"\x00\x01"}
+    payment = {"caption": "Rent", "detail": {"amount": 12, "note": "May"}}
     fallback = "[App Message: com.example.pay]"
     cases = {
-        plist({"title": "Menu", "url": "https://example.org", "icon": b"\x00\x01"}): (
-            "plist", "link_preview", "Menu - https://example.org",
-        ),
-        plist({"caption": "Rent", "detail": {"amount": 12, "note": "May"}}): ("plist", "payment", "Rent - amount 12 - May"),
+        plist(preview): ("plist", "link_preview", "Menu - https://example.org"),
+        plist(payment): ("plist", "payment", "Rent - amount 12 - May"),
         plist({"move": [1, b"abc"]}): ("plist", "card", '{"move": [1, "<3 bytes>"]}'),
         b'{"question": "Tea?", "votes": 3}': ("json", "poll", "Tea? - 3 votes"),
         b'{"question": "cut': ("text", "text", '{"question": "cut'),
