@@ -41,7 +41,7 @@ class Archives:
         wanted = F.col("archive_id").isin(list(archive_ids))
         return Archives(**{name: table.where(wanted) for name, table in self.tables().items()})
 
-    def narrowed_to(self, requests: DataFrame) -> Archives:
-        """At least the archives that the requests name. A short list of requests leaves all others unread."""
-        named = [row[0] for row in requests.select("archive_id").take(MAX_LISTED_ARCHIVES + 1)]
+    def narrowed_to(self, rows: DataFrame) -> Archives:
+        """At least the archives that these rows name. If the rows are few, all other archives stay unread."""
+        named = [row[0] for row in rows.select("archive_id").take(MAX_LISTED_ARCHIVES + 1)]
         return self if len(named) > MAX_LISTED_ARCHIVES else self.only_archives(sorted(set(named) - {None}))

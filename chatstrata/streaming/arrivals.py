@@ -43,9 +43,7 @@ def append_timelines(
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         arrived = materialize(batch)
-        placements = skew_join(archives.chat_message_join, arrived, MESSAGE_KEY, "left_semi")
-        concerned = replace(archives, chat_message_join=placements)
-        entries = links.contact_messages(concerned, arrived, "contact_identifier").select(
+        entries = links.contact_messages(_concerned_with(arrived, archives), arrived, "contact_identifier").select(
             *CONTACT_KEY,
             "message_id",
             "date",
@@ -81,8 +79,10 @@ def maintain_inbox(
         )
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        per_chat = fold(links.placed(archives, batch), CHAT_KEY)
-        news = fold(skew_join(links.memberships(archives), per_chat, CHAT_KEY), CONTACT_KEY)
+        arrived = materialize(batch)
+        concerned = archives.narrowed_to(arrived.select(ARCHIVE_KEY).distinct())
+        per_chat = fold(links.placed(concerned, arrived), CHAT_KEY)
+        news = fold(skew_join(links.memberships(concerned), per_chat, CHAT_KEY), CONTACT_KEY)
         if store.has_table(INBOX):
             news = materialize(news)
             known = store.read_current(INBOX, CONTACT_KEY).join(news, CONTACT_KEY, "left_semi")
@@ -115,3 +115,9 @@ def pair_placements(
         .select(*CHAT_KEY, "message_id", readable_date().alias("readable_date"), "display_text")
     )
     return start(pairs, store, lambda batch, commit: commit.append(PLACED_MESSAGES, batch), interval)
+
+
+def _concerned_with(arrived: DataFrame, archives: Archives) -> Archives:
+    """The archives cut down to the placements of a batch, so that no others are copied to chat members."""
+    archives = archives.narrowed_to(arrived.select(ARCHIVE_KEY).distinct())
+    return replace(archives, chat_message_join=skew_join(archives.chat_message_join, arrived, MESSAGE_KEY, "left_semi"))
