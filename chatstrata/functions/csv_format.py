@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ RECORD_END = "\r\n"
 FILE_NAME = "messages_%s_%s.csv"
 RUN_TIME_FORMAT = "%Y%m%d_%H%M%S"
 
-_NEEDS_QUOTES = '[,"\r\n]'
+_QUOTED_CHARACTERS = ',"\r\n'
 
 
 def csv_field(value: ColumnOrName) -> Column:
@@ -23,7 +25,7 @@ def csv_field(value: ColumnOrName) -> Column:
     text = F.coalesce(value, F.lit(""))
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+    return F.when(reduce(or_, map(text.contains, _QUOTED_CHARACTERS)), quoted).otherwise(text)
 
 
 def csv_record(values: Iterable[ColumnOrName]) -> Column:

@@ -17,14 +17,14 @@ from chatstrata.archives import Archives
 from chatstrata.functions import content
 from chatstrata.functions.basics import or_zero
 from chatstrata.functions.csv_format import csv_record, export_file_name
-from chatstrata.functions.text import BLOB_COLUMNS
+from chatstrata.functions.text import TEXT_SOURCES
 from chatstrata.operators import diagnostics, links, timeline, updates
 from chatstrata.operators.export import export_values
 from chatstrata.operators.recovery import with_display_text
 from chatstrata.operators.search import same_request, select_contacts
 from chatstrata.scaling.ordering import SLICE, slice_large_groups
 from chatstrata.scaling.ranking import top_per_group
-from chatstrata.schemas import ARCHIVE_KEY, CONTACT_KEY, MESSAGE_ORDER
+from chatstrata.schemas import ARCHIVE_KEY, CONTACT_KEY, MESSAGE_KEY, MESSAGE_ORDER
 from chatstrata.session import run_together
 from chatstrata.sinks import csv_files
 from chatstrata.sinks.scratch import materialize, scratch_scope
@@ -34,8 +34,8 @@ from chatstrata.sources.archive_files import scan_files
 MANIFEST = "manifest"
 ARCHIVE_REPORT = "archive_report"
 
-# The bulky message columns that neither the files nor the reports show.
-_NOT_EXPORTED = ("guid", "account", "subject", "message_summary_info", "associated_message_guid", "reply_to_guid")
+# The small message columns that the files and the reports show.
+_SHOWN = ("date", "is_from_me", "service", "cache_has_attachments", "balloon_bundle_id", "associated_message_type")
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,9 @@ def export_requested(
     with scratch_scope(store.spark), store.commit("export") as commit:
         resolved = commit.replace("requests", select_contacts(archives, requests))
         entries = _entries(archives.narrowed_to(requests).only_contacts(resolved))
-        # Only the diagnostics need blobs, and only those of messages without stored text.
-        is_diagnosed = F.lit(reports) & ~content.has_stored_text()
-        entries = materialize(entries.withColumns({name: F.when(is_diagnosed, F.col(name)) for name in BLOB_COLUMNS}))
-        writes = [partial(commit.replace, *report) for report in _reports(entries).items()] if reports else []
+        entries = materialize(entries if reports else entries.drop("undecoded"))
+        tables = _reports(entries, options.zone) if reports else {}
+        writes = [partial(commit.replace, name, rows) for name, rows in tables.items()]
         return run_together(store.spark, partial(_export, entries, commit, options), *writes)[0]
 
 
@@ -91,7 +90,7 @@ def export_from_files(files: DataFrame, term: str, selection: int, store: Store,
             )
         )
         entries = _entries(scanned.archives.only_contacts(commit.replace(ARCHIVE_REPORT, report)))
-        return _export(materialize(entries.drop(*BLOB_COLUMNS)), commit, options)
+        return _export(materialize(entries.drop("undecoded")), commit, options)
 
 
 def refresh_export(archives: Archives, feed: DataFrame, store: Store, zone: str = "UTC") -> DataFrame:
@@ -117,14 +116,27 @@ def refresh_export(archives: Archives, feed: DataFrame, store: Store, zone: str
 
 
 def _entries(archives: Archives) -> DataFrame:
-    """Every contact's messages, readable but not numbered: writing them in order needs no numbers."""
-    messages = with_display_text(archives.messages).drop("extracted_text", *_NOT_EXPORTED)
+    """Every contact's messages, readable but not numbered: writing them in order needs no numbers.
+
+    Only messages without stored text keep their blobs, in the struct ``undecoded``, for the diagnostics.
+    """
+    undecoded = F.when(~content.has_stored_text(), F.struct(*TEXT_SOURCES)).alias("undecoded")
+    messages = with_display_text(archives.messages).select(
+        *MESSAGE_KEY, *_slice_of(archives.messages), *_SHOWN, "content_kind", "display_text", undecoded
+    )
     return links.contact_messages(archives, messages, "contact_identifier")
 
 
 def _records(entries: DataFrame, zone: str) -> DataFrame:
-    kept = [name for name in (*CONTACT_KEY, "contact_identifier", SLICE, *MESSAGE_ORDER) if name in entries.columns]
-    return entries.select(*kept, csv_record(export_values(zone)).alias("record"))
+    # Quoting looks at a value several times, so each is computed into a column first.
+    values = {f"value_{place}": value for place, value in enumerate(export_values(zone))}
+    return entries.withColumns(values).select(
+        *CONTACT_KEY, "contact_identifier", *_slice_of(entries), *MESSAGE_ORDER, csv_record(values).alias("record")
+    )
+
+
+def _slice_of(rows: DataFrame) -> list[str]:
+    return [SLICE] if SLICE in rows.columns else []
 
 
 @contextmanager
@@ -141,16 +153,16 @@ def _export(entries: DataFrame, commit: Commit, options: ExportOptions) -> DataF
         return commit.replace(MANIFEST, named)
 
 
-def _reports(entries: DataFrame) -> dict[str, DataFrame]:
+def _reports(entries: DataFrame, zone: str) -> dict[str, DataFrame]:
     first = top_per_group(entries, CONTACT_KEY, MESSAGE_ORDER, timeline.PREVIEW_LENGTH, "seq")
     counts = [total(value).alias(name) for name, (total, value) in diagnostics.kind_counts().items()]
 
     limit = diagnostics.DEFAULT_EMPTY_LIMIT
     each_path = F.explode(F.sequence(F.lit(1), F.least("path_count", F.lit(limit))))
-    empty = diagnostics.without_stored_text(entries).withColumn("path_no", each_path)
+    empty = entries.where(F.col("undecoded").isNotNull()).select("*", "undecoded.*", each_path)
     empty = top_per_group(empty, CONTACT_KEY, MESSAGE_ORDER, limit, "seq")
     return {
-        "preview": timeline.preview_lines(first),
+        "preview": timeline.preview_lines(first, zone),
         "recovery_summary": entries.groupBy(CONTACT_KEY).agg(*counts),
         "empty_messages": empty.select(*CONTACT_KEY, "seq", *diagnostics.diagnostic_columns()),
     }

@@ -11,12 +11,15 @@ from chatstrata.functions.text import recovered_text, words
 from chatstrata.schemas import MESSAGE_KEY
 from chatstrata.sinks.scratch import materialize
 
-# Every fifth message is kept out of training, so that the scores can be judged on unseen verdicts.
+# Every fifth message is kept out of training, so that the scores can be measured on unseen verdicts.
 HOLD_OUT_EVERY = 5
 
 _HASHED_FEATURES = 1 << 16
 _SMOOTHING = 0.1
 
+# Every training task sends a whole vector of counts to be merged, so their number is kept bounded.
+_MAX_TRAINING_TASKS = 1000
+
 
 def agreed_labels(verdicts: DataFrame) -> DataFrame:
     """The ``label`` of each message whose verdicts all agree."""
@@ -44,7 +47,8 @@ def junk_scores(messages: DataFrame, verdicts: DataFrame) -> DataFrame:
     if lowest == highest:
         return examples.select(*MESSAGE_KEY, "label", "held_out", F.lit(0.5).alias("junk_score"))
 
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", F.col("label").cast("double")))
+    training = training.withColumn("label", F.col("label").cast("double")).coalesce(_MAX_TRAINING_TASKS)
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(training)
     log_likelihood = vector_to_array(F.col("rawPrediction"))
     # Words are not independent, so raw odds would saturate at 0 and 1 for long texts. They are damped by length.
     log_odds = (log_likelihood[1] - log_likelihood[0]) / F.sqrt(F.size("tokens"))

@@ -15,8 +15,8 @@ from chatstrata.session import parallelism
 from chatstrata.sinks.scratch import materialize, materialize_counting
 
 # Each training step looks at about this many chats, so its cost does not grow with the input.
-_CHATS_PER_STEP = 4096
-_STEPS = 20
+_CHATS_PER_STEP = 1024
+_STEPS = 30
 
 
 def chat_topics(archives: Archives, topics: int = 16, vocabulary_size: int = 2000, seed: int = 0) -> DataFrame:

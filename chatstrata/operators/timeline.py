@@ -69,10 +69,10 @@ def earliest_messages(archives: Archives, messages: DataFrame, limit: int | None
     return skew_join(chosen.drop("date"), messages.drop("handle_id"), MESSAGE_KEY)
 
 
-def preview_lines(entries: DataFrame) -> DataFrame:
+def preview_lines(entries: DataFrame, zone: str = "UTC") -> DataFrame:
     """Show numbered timeline entries as ``[date] sender: text``."""
     sender = F.coalesce(content.sender(), F.lit(content.MISSING_NAME))
-    line = F.concat(F.lit("["), readable_date(), F.lit("] "), sender, F.lit(": "), "display_text")
+    line = F.concat(F.lit("["), readable_date(zone=zone), F.lit("] "), sender, F.lit(": "), "display_text")
     return entries.select(*CONTACT_KEY, F.col("seq").cast("int"), "message_id", line.alias("line"))
 
 

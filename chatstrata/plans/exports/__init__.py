@@ -67,4 +67,5 @@ def incremental_export(
     archives, store = read_archives(spark, data_dir), output_store(spark, output_dir)
     if not store.has_table(jobs.MANIFEST):
         jobs.export_requested(archives, read_table(spark, data_dir, "search_requests"), store, options, reports=False)
-    return jobs.refresh_export(archives, read_table(spark, data_dir, "message_updates"), store).drop("file_path")
+    feed = read_table(spark, data_dir, "message_updates")
+    return jobs.refresh_export(archives, feed, store, options.zone).drop("file_path")

@@ -48,7 +48,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def salted_join(left: DataFrame, right: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
     """An inner join on the keys of ``hot`` that spreads their ``left`` rows over tasks by the column ``salt``.
 
-    Use it where the join multiplies rows. Adaptive execution judges skew by a join's input alone, and would
+    Use it where the join multiplies rows. Adaptive execution measures skew by a join's input alone, and would
     leave a key of moderate size in one task however much output it makes.
     """
     keys = hot.drop("ways").columns

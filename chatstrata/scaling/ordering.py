@@ -4,7 +4,7 @@ A plain window sorts each group in one task, which fails when one contact owns a
 ``slice_large_groups`` cuts such groups into consecutive slices of about equal size. ``with_running`` then
 runs the window inside each slice and corrects it with a one-row summary of every other slice. The result
 equals that of the plain window; only where the cuts fall is estimated. Groups of ordinary size stay whole
-and cost nothing extra.
+and are read only once.
 """
 
 import math
@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chatstrata.functions.basics import ColumnOrName
 from chatstrata.scaling.joins import ROUTE, with_route
@@ -20,7 +21,7 @@ from chatstrata.scaling.ranking import MAX_EARLY_LIMIT, top_per_group
 from chatstrata.session import MIN_SPLIT_ROWS, parallelism
 from chatstrata.sinks.scratch import materialize
 
-# 0 in groups that stay whole, else the number of the row's slice, from 1.
+# 0 in groups that stay whole, else a positive number that rises from one slice to the next.
 SLICE = "_slice"
 
 # Over all groups together there are at most about this many cuts, whatever the size of the input.
@@ -30,7 +31,6 @@ MAX_SLICES = 32_768
 _SLICES_PER_TASK = 2
 _MIN_CUTS = 3
 _SAMPLES_PER_SLICE = 32
-_CUTS = "_cuts"
 _WHOLE = {"whole": True}
 
 
@@ -55,15 +55,18 @@ def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     if total <= _MIN_CUTS * slice_rows:
         return _left_whole(rows)
 
-    # The stride grows with the input, which bounds the sample and the table of cuts that is broadcast.
+    # The stride grows with the input, which bounds the sample and the number of cuts.
     stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
     cuts = _cuts(_sample(candidates, keys, order, stride), keys, order, math.ceil(slice_rows / stride))
-    found = cuts.toArrow()
-    if not found.num_rows:
+    found = cuts.agg(F.count("*"), F.to_json(F.collect_list(F.struct("*"))), F.collect_set(keys[0]))
+    cut_count, listed, leading_values = found.first()
+    if not cut_count:
         return _left_whole(rows)
-    with_cuts = rows.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), list(keys), "left")
-    slicing = _Slicing(stride, keys[0], found[keys[0]].unique().to_pylist())
-    return _locate(with_cuts, order, max(map(len, found[_CUTS]))).withMetadata(SLICE, asdict(slicing))
+
+    # As a constant, the cuts are shared by all rows of a task. Joined to the rows, they would be copied into each.
+    constant = F.sort_array(F.from_json(F.lit(listed), ArrayType(cuts.schema)))
+    located = F.when(F.col(keys[0]).isin(leading_values), _locate(constant, cut_count, keys, order)).otherwise(0)
+    return rows.withColumn(SLICE, located).withMetadata(SLICE, asdict(_Slicing(stride, keys[0], leading_values)))
 
 
 def has_slices(rows: DataFrame) -> bool:
@@ -104,20 +107,27 @@ def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride:
 
 
 def _cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str], samples_per_cut: int) -> DataFrame:
-    """The sorted places at which to cut each large group."""
+    """The keys and order values of the rows at which the large groups are cut."""
     places = F.sort_array(F.collect_list(F.struct(*order)))
     cuts = F.filter(places, lambda _, index: (index > 0) & (index % samples_per_cut == 0))
-    return sample.groupBy(*keys).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) >= _MIN_CUTS)
+    large = sample.groupBy(*keys).agg(cuts.alias("cuts")).where(F.size("cuts") >= _MIN_CUTS)
+    return large.select(*keys, F.inline("cuts"))
+
+
+def _locate(cuts: Column, cut_count: int, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """One more than the number of cuts up to the row, by binary search; 0 if its own group has no cuts."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= F.struct(*keys, *order), passed + step).otherwise(passed)
+
+    def is_own(index: Column) -> Column:
+        return F.struct(*(F.get(cuts, index)[key] for key in keys)) == F.struct(*keys)
 
+    def number(passed: Column) -> Column:
+        return F.when(is_own(passed - 1) | is_own(passed), passed + 1).otherwise(0)
 
-def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Find each row's slice by a binary search of its group's cuts, unrolled so that it compiles."""
-    rows = rows.withColumn(SLICE, F.col(_CUTS).isNotNull().cast("int"))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col(SLICE) + (1 << power)
-        has_passed = F.try_element_at(_CUTS, further - 1) <= F.struct(*order)
-        rows = rows.withColumn(SLICE, F.when(has_passed, further).otherwise(F.col(SLICE)))
-    return rows.drop(_CUTS)
+    steps = [1 << power for power in reversed(range(cut_count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance, number)
 
 
 def _earlier_slices(group: WindowSpec) -> WindowSpec:

@@ -15,6 +15,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from operator import itemgetter
 from typing import Any
 
@@ -54,12 +55,12 @@ def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
     each file's path, measures and segments. The files are written when the result is evaluated, so save it
     once. A file that already has the right bytes is left untouched.
     """
-    writer = _Writer(folder.removeprefix("file:"), staging)
+    writer = partial(_Writer, folder.removeprefix("file:"), staging)
     written = (
         records.repartition(*CONTACT_KEY, SLICE)
         .sortWithinPartitions(*CONTACT_KEY, SLICE, *MESSAGE_ORDER)
         .select(*_CONTACT, F.col(SLICE).alias("part"), F.col("record").cast("binary"))
-        .mapInArrow(lambda batches: _batched(writer.write_parts(batches), _WRITTEN), _WRITTEN)
+        .mapInArrow(lambda batches: _batched(writer().write_parts(batches), _WRITTEN), _WRITTEN)
     )
     if has_slices(records):
         parts = F.sort_array(F.collect_list(F.struct(*_WRITTEN.names[len(_CONTACT) :])))
@@ -67,7 +68,7 @@ def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
             written.repartition(parallelism(records.sparkSession), *CONTACT_KEY)
             .groupBy(*_CONTACT)
             .agg(parts.alias("parts"))
-            .mapInArrow(lambda batches: _batched(map(writer.join_parts, _rows(batches)), _WRITTEN), _WRITTEN)
+            .mapInArrow(lambda batches: _batched(map(writer().join_parts, _rows(batches)), _WRITTEN), _WRITTEN)
         )
     return written.drop("part")
 
@@ -126,8 +127,11 @@ class _Writer:
 
     def __init__(self, folder: str, staging: str):
         self._folder = folder
-        self._staging = staging
         self._storage = _Storage()
+        # Tasks that create files in the same folder would wait for its lock.
+        self._staging = f"{staging}/{uuid.uuid4().hex}"
+        system, path = self._storage.resolve(self._staging)
+        system.create_dir(path)
 
     def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
         """Publish each whole conversation, and stage each slice."""

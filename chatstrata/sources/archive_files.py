@@ -74,10 +74,10 @@ def find_archive_files(
     Spark does not list loose files of zero bytes. Raises ``FileNotFoundError`` if there is nothing to read.
     """
     location = Location(spark, path)
-    if (location / "archive_files.parquet").exists():
-        location /= "archive_files.parquet"
     if not location.exists():
         raise FileNotFoundError(f"no archive files at {path}")
+    if location.is_folder() and (location / "archive_files.parquet").exists():
+        location /= "archive_files.parquet"
     if location.uri.endswith(".parquet"):
         return spark.read.schema(TABLES["archive_files"]).parquet(location.uri)
 
@@ -173,7 +173,7 @@ def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tagged rows and verdicts of all pieces. Most files are tiny, so many share one batch per tag."""
     waiting, size = defaultdict(list), 0
     for piece in _one_by_one(batches):
-        for tag, rows in _judge(piece):
+        for tag, rows in _examine(piece):
             waiting[tag].append(rows)
             size += rows.get_total_buffer_size()
             if size >= _BATCH_BYTES:
@@ -182,7 +182,7 @@ def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from itertools.starmap(_tagged, waiting.items())
 
 
-def _judge(piece: dict[str, Any]) -> list[tuple[str, pa.RecordBatch]]:
+def _examine(piece: dict[str, Any]) -> list[tuple[str, pa.RecordBatch]]:
     """A piece's verdict and, only if the whole piece passes, its rows."""
     try:
         found, verdict = list(_read_piece(piece)), {"status": "ok", "content": None}

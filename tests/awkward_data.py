@@ -19,6 +19,8 @@ ADDRESSES = [
     "+15550100001", "+1 (555) 010-0001", "+15550100002", "+15550100003", "Ann@Example.com", "ann@example.com",
     "École@example.com", "école@example.com", "a_b%c\\d", "line\nbreak", 'Say, "Hi" ', "🎉party", "+++", "", None,
 ]
+# Every archive knows these two, and one of them is an owner, so the graph has a triangle whatever the seed.
+COMMON_CONTACTS = {2: "Ann@Example.com", 3: "+15550100003"}
 TEXTS = [
     "hello", "Hello HELLO hello", "  padded\t\n", "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}", "aaaa aaa", "CAFÉ café",
     "\N{OBJECT REPLACEMENT CHARACTER}", "\N{ZERO WIDTH NO-BREAK SPACE}mark", 'say "hi", ok', "one\r\ntwo\nthree\rfour",
@@ -107,7 +109,7 @@ def _archive(chance: random.Random, size: int) -> dict[str, Rows]:
         "handles": [
             {
                 "handle_id": handle_id,
-                "id": pick(ADDRESSES),
+                "id": COMMON_CONTACTS.get(handle_id, pick(ADDRESSES)),
                 "uncanonicalized_id": pick([None] * 8 + [pick(ADDRESSES), f"({chance.randrange(9)}) 555"]),
                 "service": pick(["IM", "SMS", "", None]),
                 "person_centric_id": pick([None] * 9 + ["", "", "card"]),

@@ -10,11 +10,12 @@ from pyspark import TaskContext
 
 from chatstrata.jobs import export
 from chatstrata.plans import diagnostics, exports, keywords
+from chatstrata.schemas import ARCHIVE_TABLES
 from chatstrata.sinks import store as stores
 from chatstrata.sinks.csv_files import HEADER, read_files, write_files
 from chatstrata.sinks.store import Store
 from chatstrata.sources.tables import read_archives, read_table
-from tests.support import assert_same_rows, numbered, run_sql, tuples, write_tables
+from tests.support import NEW_YEAR, assert_same_rows, numbered, run_sql, tuples, write_tables
 
 MEASURES = ["archive_id", "handle_id", "record_count", "byte_count", "sha256"]
 
@@ -159,6 +160,18 @@ def test_refresh_rewrites_only_what_changed_and_survives_a_crash(spark, store, t
     assert set(tuples(export.refresh_export(archives, updates, store).select("outcome"))) == {("unchanged",)}
 
 
+def test_refresh_keeps_the_time_zone_of_the_export(spark, tmp_path):
+    message = {"message_id": 1, "chat_id": 1, "handle_id": 1, "text": "same", "date": NEW_YEAR}
+    put = {**message, "update_id": 1, "change_kind": "put", "captured_at": datetime(2025, 1, 1)}
+    tables = dict.fromkeys(ARCHIVE_TABLES, [message])
+    tables |= {"search_requests": [{"request_id": 1}], "message_updates": [put]}
+
+    options = export.ExportOptions(zone="Asia/Tokyo")
+    changes = exports.incremental_export(spark, write_tables(tmp_path, tables), options=options)
+
+    assert tuples(changes.select("outcome")) == [("unchanged",)]
+
+
 def test_passages_survive_as_csv(spark, awkward_dir, tmp_path):
     passages = keywords.keyword_context_export(spark, awkward_dir, str(tmp_path))
 

@@ -37,12 +37,12 @@ def test_upsert_quarantines_invalid_updates_and_is_idempotent(spark, awkward_dir
 
     assert_same_rows(once, run_sql(awkward_dir, "updated_messages"))
     assert_same_rows(twice, once)
-    judged = tuples(run_sql(awkward_dir, "distinct_updates").select(["update_id", "message_id", "is_valid"]))
+    classified = tuples(run_sql(awkward_dir, "distinct_updates").select(["update_id", "message_id", "is_valid"]))
     assert_same_rows(
         store.read("quarantine").select("update_id", "reason"),
         [
             (update_id, "missing_message_id" if message_id is None else "unknown_change_kind")
-            for update_id, message_id, is_valid in judged
+            for update_id, message_id, is_valid in classified
             if not is_valid
         ],
     )

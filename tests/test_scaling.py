@@ -68,6 +68,20 @@ def test_a_hot_group_is_cut_into_small_slices(scaled_out, time):
     assert {key for key, number, _ in sizes if number} == {0}
 
 
+def test_thousands_of_slices_as_on_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SPLIT_ROWS.name, "1")
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    rows = session.range(200_000).select("id", (F.col("id") % 2).alias("key"), F.lit(0).alias("time"))
+
+    sliced = ordering.slice_large_groups(rows, ["key"], ORDER)
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    numbered = ordering.with_running(sliced, ["key"], ORDER, place=ordering.position())
+
+    slices, wrong = numbered.agg(F.count_distinct(ordering.SLICE), F.expr("count_if(place <> id div 2 + 1)")).first()
+    assert slices > 30_000 and wrong == 0
+
+
 def test_ordinary_groups_are_not_sliced(spark):
     assert not ordering.has_slices(ordering.slice_large_groups(skewed_rows(spark, "id"), ["key"], ORDER))
 
