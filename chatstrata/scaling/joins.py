@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatstrata.session import MIN_SPLIT_ROWS, parallelism
+from chatstrata.session import MAX_BROADCAST_ROWS, MIN_SPLIT_ROWS, parallelism
 
 ROUTE = "_route"
 
@@ -15,6 +15,11 @@ _MAX_SALTED_KEYS = 100
 _SAMPLES_PER_SPLIT = 32
 
 
+def broadcast_if_small(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Ask for a broadcast if the counted rows are few enough. Otherwise a join shuffles them as usual."""
+    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS.read(narrow_rows.sparkSession) else narrow_rows
+
+
 def with_route(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``ROUTE``, a hash of the keys to put in front of them in a join or window.
 

@@ -45,6 +45,9 @@ MIN_SPLIT_ROWS = Setting("spark.chatstrata.minSplitRows", 50_000)
 # Up to this many search terms are simply tried on each text. Beyond it, a gram index picks the candidates.
 MAX_DIRECT_NEEDLES = Setting("spark.chatstrata.maxDirectNeedles", 256)
 
+# The most rows of a few ids or numbers that are sent to every executor. Larger tables are shuffled.
+MAX_BROADCAST_ROWS = Setting("spark.chatstrata.maxBroadcastRows", 500_000)
+
 # The most edges or links that a graph step holds in a task's memory at once.
 GRAPH_CHUNK_ROWS = Setting("spark.chatstrata.graphChunkRows", 1_000_000)
 

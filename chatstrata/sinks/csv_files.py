@@ -17,21 +17,20 @@ from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from operator import itemgetter
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from chatstrata.functions.csv_format import EXPORT_COLUMNS, RECORD_END
 from chatstrata.scaling.ordering import SLICE, has_slices
 from chatstrata.schemas import CONTACT_KEY, INTEGER, MESSAGE_ORDER, TEXT, schema_of
 from chatstrata.session import parallelism
+from chatstrata.sinks.task_files import Row, Storage, batches_of, rows_of
 
 HEADER = (",".join(EXPORT_COLUMNS) + RECORD_END).encode()
 
@@ -41,12 +40,8 @@ _WRITTEN = schema_of(
     **_CONTACT, part=INTEGER, file_path=TEXT, record_count=INTEGER, byte_count=INTEGER, sha256=TEXT, segments=_SEGMENTS
 )
 _RECORDS = schema_of(archive_id=TEXT, handle_id=INTEGER, seq=INTEGER, **dict.fromkeys(EXPORT_COLUMNS, TEXT))
-_ARROW_SCHEMES = {"": "file", "s3a": "s3"}
-_BLOCK_BYTES = 1 << 20
 _BATCH_ROWS = 2048
 
-Row = dict[str, Any]
-
 
 def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
     """Write each contact's ``record`` strings in message order to ``<folder>/<archive>/<handle_id>.csv``.
@@ -60,7 +55,7 @@ def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
         records.repartition(*CONTACT_KEY, SLICE)
         .sortWithinPartitions(*CONTACT_KEY, SLICE, *MESSAGE_ORDER)
         .select(*_CONTACT, F.col(SLICE).alias("part"), F.col("record").cast("binary"))
-        .mapInArrow(lambda batches: _batched(writer().write_parts(batches), _WRITTEN), _WRITTEN)
+        .mapInArrow(lambda batches: batches_of(writer().write_parts(batches), _WRITTEN), _WRITTEN)
     )
     if has_slices(records):
         parts = F.sort_array(F.collect_list(F.struct(*_WRITTEN.names[len(_CONTACT) :])))
@@ -68,7 +63,7 @@ def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
             written.repartition(parallelism(records.sparkSession), *CONTACT_KEY)
             .groupBy(*_CONTACT)
             .agg(parts.alias("parts"))
-            .mapInArrow(lambda batches: _batched(map(writer().join_parts, _rows(batches)), _WRITTEN), _WRITTEN)
+            .mapInArrow(lambda batches: batches_of(map(writer().join_parts, rows_of(batches)), _WRITTEN), _WRITTEN)
         )
     return written.drop("part")
 
@@ -87,29 +82,7 @@ class _Measures:
     sha256: str
 
 
-class _Storage:
-    """Files named by Spark's URIs or by local paths, opened from Python. Connects once per host."""
-
-    def __init__(self) -> None:
-        self._hosts: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def resolve(self, uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(?://([^/]*))?)?(/.*)", uri).groups(default="")
-        host = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-        if host not in self._hosts:
-            self._hosts[host] = fs.FileSystem.from_uri(host)
-        system, root = self._hosts[host]
-        return system, root.rstrip("/") + path
-
-    def open(self, uri: str) -> pa.NativeFile:
-        system, path = self.resolve(uri)
-        return system.open_input_file(path)
-
-    def blocks(self, uri: str) -> Iterator[bytes]:
-        with self.open(uri) as file:
-            for offset in range(0, file.size(), _BLOCK_BYTES):
-                yield file.read(min(_BLOCK_BYTES, file.size() - offset))
-
+class _Storage(Storage):
     def measure(self, uri: str, header_lines: int) -> _Measures:
         """Read a file to count its records, which end at the line feeds outside quotes, and to hash it."""
         digest, size, lines, quoted = hashlib.sha256(), 0, 0, 0
@@ -207,7 +180,7 @@ def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     schema = to_arrow_schema(_RECORDS)
     storage = _Storage()
     csv.field_size_limit(sys.maxsize)
-    records = itertools.chain.from_iterable(_read_segment(storage, segment) for segment in _rows(batches))
+    records = itertools.chain.from_iterable(_read_segment(storage, segment) for segment in rows_of(batches))
     while chunk := list(itertools.islice(records, _BATCH_ROWS)):
         yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
 
@@ -218,13 +191,3 @@ def _read_segment(storage: _Storage, segment: Row) -> Iterator[tuple]:
         records = csv.reader(io.TextIOWrapper(file, encoding="utf-8", newline=""))
         for seq, record in enumerate(itertools.islice(records, segment["record_count"]), segment["first_seq"]):
             yield segment["archive_id"], segment["handle_id"], seq, *record
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-    return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-
-
-def _batched(rows: Iterator[Row], schema: StructType) -> Iterator[pa.RecordBatch]:
-    arrow_schema = to_arrow_schema(schema)
-    while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(chunk, arrow_schema)

@@ -39,6 +39,11 @@ class Location:
         """Create an empty file here. Fails if one exists."""
         self._file_system.create(self._path, False).close()
 
+    def move_to(self, target: Location) -> None:
+        """Give what is here a new name. Fails if that name is taken."""
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self.uri} to {target.uri}")
+
     @contextmanager
     def temporary_folder(self) -> Iterator[Location]:
         """A new folder inside this one, removed again when the block ends."""
