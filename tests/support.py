@@ -1,6 +1,7 @@
 """Builders of test input and comparisons of results."""
 
 import sqlite3
+import tempfile
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import closing
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from chatstrata.plans import defining_sql
 from chatstrata.schemas import TABLES
-from chatstrata.session import GRAPH_CHUNK_ROWS, MAX_DIRECT_NEEDLES, MIN_SPLIT_ROWS
+from chatstrata.session import GRAPH_CHUNK_ROWS, MAX_BROADCAST_ROWS, MAX_DIRECT_NEEDLES, MIN_SPLIT_ROWS
 
 Rows = list[dict[str, Any]]
 
@@ -27,6 +28,7 @@ SCALE_OUT_SETTINGS = {
     MIN_SPLIT_ROWS.name: "2",
     MAX_DIRECT_NEEDLES.name: "3",
     GRAPH_CHUNK_ROWS.name: "40",
+    MAX_BROADCAST_ROWS.name: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
@@ -100,7 +102,7 @@ RICH_TEXT_HEAD = (
 )
 
 
-def rich_text(*runs: tuple[str, Mapping[str, str]]) -> bytes:
+def rich_text(*runs: tuple[str, Mapping[str, str]], unit: str = "utf-16-le") -> bytes:
     """Serialized rich text from runs of (text, attributes). Equal attributes are written once and then reused."""
 
     def string(text: str) -> bytes:
@@ -112,7 +114,8 @@ def rich_text(*runs: tuple[str, Mapping[str, str]]) -> bytes:
         blob += b"\x97" if written else b"\x84\x02iI"
         is_new = attributes not in written
         written += [attributes] * is_new
-        blob += length_prefix(written.index(attributes) + 1) + length_prefix(len(text.encode("utf-16-le")) // 2)
+        blob += length_prefix(written.index(attributes) + 1)
+        blob += length_prefix(len(text.encode(unit)) // len("x".encode(unit)))
         if is_new:
             pairs = {"__kIMMessagePartAttributeName": "0", **attributes}.items()
             entries = b"".join(b"\x92\x84\x96\x96" + string(item) + b"\x86" for pair in pairs for item in pair)
@@ -141,3 +144,15 @@ def sqlite_file(changes: str = "", settings: str = "") -> bytes:
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(settings + SQLITE_LAYOUT + changes)
         return database.serialize()
+
+
+def live_files(*transactions: str, start: bytes | None = None) -> tuple[bytes, bytes]:
+    """An archive file and its write-ahead log, copied while the database was open after these transactions."""
+    with tempfile.TemporaryDirectory() as folder:
+        path = Path(folder) / "live.db"
+        path.write_bytes(sqlite_file() if start is None else start)
+        with closing(sqlite3.connect(path)) as database:
+            database.executescript("PRAGMA journal_mode = WAL; PRAGMA wal_autocheckpoint = 0;")
+            for transaction in transactions:
+                database.executescript(f"BEGIN; {transaction} COMMIT;")
+            return path.read_bytes(), Path(f"{path}-wal").read_bytes()
