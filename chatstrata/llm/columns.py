@@ -18,12 +18,11 @@ def stowed_name(given: DataFrame, name: str) -> str:
 
 def unstow(rows: DataFrame, given: DataFrame, **results: Column) -> DataFrame:
     """The given columns under their own names, and the results, which take the place of namesakes."""
-    restored = [
-        results[name.lower()].alias(name.lower()) if name.lower() in results else F.col(stowed).alias(name)
-        for name, stowed in zip(given.columns, _stowed_names(given), strict=True)
-    ]
-    replaced = {name.lower() for name in given.columns}
-    return rows.select(*restored, *(column.alias(name) for name, column in results.items() if name not in replaced))
+    pairs = zip(given.columns, _stowed_names(given), strict=True)
+    restored = [results.get(name.lower(), F.col(stowed)) for name, stowed in pairs]
+    added = {name: column for name, column in results.items() if name not in map(str.lower, given.columns)}
+    # Names are given last. Within the select, a result could take a restored column for a working one.
+    return rows.select(*restored, *added.values()).toDF(*given.columns, *added)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

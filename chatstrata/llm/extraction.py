@@ -29,6 +29,8 @@ _MARKUP_ODDS = {UNMARKED: 0, LIKELY_CONTENT: 3, ARTICLE: 6, FURNITURE: -16, APAR
 _OUTSIDE_ODDS, _FAIR_SHARE = -6, 0.15
 # Looks alone never outweigh explicit markup; only links can.
 _MAX_TEXT_ODDS, _MAX_LINK_ODDS = 4, 5
+# The shorter a block without links, the less its looks count, and the more its neighbours do.
+_TELLING_CHARS = 100
 _NEIGHBOUR_ODDS, _SIBLING_ODDS = 3, 1
 _UNITS_PER_ODDS = 10
 
@@ -44,9 +46,9 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 5000) -> tuple[fl
     """
 
     def labelled_blocks(batch: pa.Array) -> pa.Array:
-        explicit = (ARTICLE, FURNITURE, APART)
+        labels = {ARTICLE: 1, FURNITURE: 0, APART: 0}
         rows = [
-            [[int(block.region == ARTICLE), *_features(block)] for block in read_blocks(page) if block.region in explicit]
+            [[labels[block.region], *_features(block)] for block in read_blocks(page) if block.region in labels]
             for page in batch.to_pylist()
         ]
         return pa.array(rows, pa.list_(pa.list_(pa.int32())))
@@ -152,7 +154,8 @@ def _features(block: Block) -> tuple[int, ...]:
 def _text_odds(block: Block, weights: Sequence[float]) -> float:
     odds = sum(weight * feature for weight, feature in zip(weights, _features(block), strict=True))
     link_share = 0 if block.heading else min(block.link_chars / len(block.text), 1)
-    return min(max(odds, -_MAX_TEXT_ODDS - _MAX_LINK_ODDS * link_share), _MAX_TEXT_ODDS)
+    trust = max(min(len(block.text) / _TELLING_CHARS, 1) ** 0.5, link_share)
+    return trust * min(max(odds, -_MAX_TEXT_ODDS - _MAX_LINK_ODDS * link_share), _MAX_TEXT_ODDS)
 
 
 def _smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:

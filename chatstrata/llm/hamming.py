@@ -62,7 +62,8 @@ def nearest_codes(
         .applyInArrow(search, "query_id long, query binary, ids array<long>, distances array<long>")
         .select("query_id", "query", F.inline(F.arrays_zip("ids", "distances")).alias("id", "distance"))
     )
-    return top_per_group(found, ["query_id", "query"], ["distance", "id"], k).select("query_id", "rank", "id", "distance")
+    nearest = top_per_group(found, ["query_id", "query"], ["distance", "id"], k)
+    return nearest.select("query_id", "rank", "id", "distance")
 
 
 class MultiIndex:

@@ -122,7 +122,7 @@ class _Reader:
         region = self._stack[-1].region
         if region == HIDDEN:
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
         if text and not text.isspace():
             if region != self._region:
                 self.end_block()

@@ -186,7 +186,7 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -
 
 
 def _open_blocks(members: DataFrame, stars: DataFrame, tile_shingles: int) -> DataFrame:
-    """The members of the neighbourhoods that are not settled, each with its ``block`` and its number of ``partners``."""
+    """The members of the neighbourhoods that are not settled, each with its ``block`` and number of ``partners``."""
     hubs = skew_join(members, stars.toDF("set", "hub"), ["set"], "left")
     hubs = skew_join(hubs, stars.toDF("pivot", "pivot_hub"), ["pivot"], "left")
     settled = F.coalesce(F.arrays_overlap(F.array("set", "hub"), F.array("pivot", "pivot_hub")), F.lit(False))

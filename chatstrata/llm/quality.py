@@ -119,7 +119,8 @@ def choose_cutoffs(
         counts = zip(failures.to_pylist(), sizes.to_pylist(), strict=True)
         return pa.array([binomial_upper_bound(k, n, error) for k, n in counts], pa.float64())
 
-    certified = trials.withColumn("bound", bound("good_rejected", "n_good")).where(F.col("bound") <= max_false_rejection)
+    bounded = trials.withColumn("bound", bound("good_rejected", "n_good"))
+    certified = bounded.where(F.col("bound") <= max_false_rejection)
     cutoffs = F.struct(*((F.col("limits")[place] / _GRID).alias(rule) for place, rule in enumerate(rules)))
     outcome = F.struct(cutoffs.alias("cutoffs"), "bound", "n_good", "good_rejected", "n_bad", "bad_rejected")
     best = F.min_by(outcome, F.struct(F.col("good_rejected") - F.col("bad_rejected"), "rung"))

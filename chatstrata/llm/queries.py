@@ -5,6 +5,7 @@ Those that tokenize take a ``tokenizer_dir``, which defaults to the environment
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from chatstrata.sinks.scratch import materialize, scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+# What ``near_duplicate_groups`` returns, written for DuckDB with no regard for scale.
+NEAR_DUPLICATE_GROUPS_SQL = resources.files(__package__).joinpath("near_duplicate_groups.sql").read_text()
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``pages`` or ``embeddings`` of a data folder."""
@@ -64,7 +68,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models that never saw the third of the documents marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     predicted = identify_language(documents, train_language_models(documents.where(~F.col("held_out"))))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
 

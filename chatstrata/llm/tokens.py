@@ -88,7 +88,7 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     """Whether every kind of ASCII white space ends a token and leaves no trace, next to every kind of character."""
     if any(token.content.split() != [token.content] for token in tokenizer.get_added_tokens_decoder().values()):
         return False
-    samples = ["of", "the", "New", "York", "'s", "12", ".", "é", "́", "世界"]
+    samples = ["of", "the", "New", "York", "'s", "12", ".", "é", "\N{COMBINING ACUTE ACCENT}", "世界"]
     probes = (f"{gap}{a}{gap}{b}{gap}{gap}" for gap in string.whitespace for a in samples for b in samples)
     return all(
         _ids(tokenizer, probe) == [token for word in probe.split() for token in _ids(tokenizer, word)]
