@@ -12,22 +12,26 @@ from chatstrata.llm.jaccard import jaccard_components, keep_representatives
 from chatstrata.llm.line_chunks import remove_repeated_chunks
 from chatstrata.llm.mixing import mix_sources
 from chatstrata.llm.packing import pack_documents
-from chatstrata.llm.quality import choose_cutoffs, with_measures, with_verdicts
+from chatstrata.llm.quality import MIN_WORDS, choose_cutoffs, with_measures, with_verdicts
 from chatstrata.llm.queries import corpus_encoder, read_corpus_table
 from chatstrata.sinks.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules, as null and empty ones do, or the cutoffs certified by ``labels``."""
+    """Drop the documents that fail the base rules, as null and empty ones do, or the cutoffs from ``labels``."""
     measured = with_measures(_with_inputs(docs, "doc_id", "text", "lang"))
     cutoffs = choose_cutoffs(measured, read_corpus_table(spark, sf_dir, "labels"))
     return unstow(with_verdicts(measured, cutoffs).where("kept"), docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines that occurred before and update ``n_chars``. A document that this leaves blank goes."""
+    """Cut out chunks of lines that occurred before and update ``n_chars``.
+
+    A document that this leaves too short for the quality rules, as it does with a copy, goes altogether.
+    """
     inputs = _with_inputs(docs, "doc_id", "text").drop(stowed_name(docs, "text"))
-    remaining = remove_repeated_chunks(inputs).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    remaining = remove_repeated_chunks(inputs).where((F.col("n_removed_lines") == 0) | long_enough)
     return unstow(remaining, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
