@@ -44,8 +44,7 @@ def reply_scores(archives: Archives, cutoff_date: int) -> DataFrame:
             *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()),
         )
     )
-    # The outcome of a message in the last hour before the cutoff would reveal what came after it.
-    training = examples.where(F.col("date") < cutoff_date - PROMPT_REPLY_NS)
+    training = examples.where(F.col("date") < cutoff_date)
     return examples.where(F.col("date") >= cutoff_date).select(
         *CHAT_KEY, "message_id", "replied", _fit(training, list(features)).alias("reply_score")
     )

@@ -1,68 +1,86 @@
 """The topics that chats are about."""
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
-from chatstrata.functions.text import recovered_text, words
+from chatstrata.functions.text import recovered_text
 from chatstrata.operators.links import chat_messages
 from chatstrata.schemas import CHAT_KEY, MESSAGE_KEY
 from chatstrata.session import parallelism
 from chatstrata.sinks.scratch import materialize, materialize_counting
 
-# Each training step looks at about this many chats, so its cost does not grow with the input.
-_CHATS_PER_STEP = 1024
-_STEPS = 30
+# Each training step draws this share of all chats, however many there are, so every chat is seen about six times.
+_STEPS, _SHARE_PER_STEP = 24, 0.25
+_LABEL_WORDS = 8
 
+_LINK = r"(?:https?://|www\.)\S+"
+# Scripts written without spaces have no words to find. Pairs of neighbouring characters stand in for them.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_SPACED_WORD = rf"([a-z[\p{{L}}&&[^{_UNSPACED}]]][a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]*)"
+_CHARACTER_PAIR = rf"(?=[^\x00-\x7F])(?=([{_UNSPACED}]{{2}}|(?<![{_UNSPACED}])[{_UNSPACED}]))"
+_CONTRACTION_ENDS = ["d", "ll", "m", "re", "ve"]
 
-def chat_topics(archives: Archives, topics: int = 16, vocabulary_size: int = 2000, seed: int = 0) -> DataFrame:
+
+def chat_topics(archives: Archives, topics: int = 16, features: int = 1 << 15, seed: int = 0) -> DataFrame:
     """Every chat's mix of topics, by latent Dirichlet allocation over the words of its recovered text.
 
     One row per chat and ``topic``, with the topic's ``weight`` in the chat and its leading ``topic_words``.
-    A chat's weights add up to 1. Chats that use no word of the vocabulary have no rows.
+    A chat's weights add up to 1. All words count: they are hashed into ``features`` columns, which bounds the
+    model. A chat with no word but stop words, numbers and links has ``has_words`` false and the model's prior mix.
     """
-    usage = materialize(_word_usage(archives))
-    vocabulary = _vocabulary(usage, vocabulary_size)
-    if not vocabulary:
-        columns = {"topic": F.lit(0), "weight": F.lit(1.0), "topic_words": F.lit("")}
-        return usage.select(CHAT_KEY).withColumns(columns).where(F.lit(False))
-
-    # Counts are damped by their logarithm. No chat drowns out the rest, and none can outgrow the vocabulary.
-    repeats = F.array_repeat("word", F.log2("count").cast("int") + 1)
-    known = F.broadcast(usage.sparkSession.createDataFrame(pa.table({"word": vocabulary})))
-    documents = usage.join(known, "word").groupBy(CHAT_KEY).agg(F.flatten(F.collect_list(repeats)))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    chats, chat_count = materialize_counting(counter.transform(documents.toDF(*CHAT_KEY, "words")).drop("words"))
-    chats = chats.repartition(parallelism(chats.sparkSession), *CHAT_KEY)
-
-    share = min(1.0, _CHATS_PER_STEP / chat_count)
-    model = LDA(k=topics, maxIter=_STEPS, subsamplingRate=share, learningOffset=1.0, seed=seed).fit(chats)
-    leading = model.describeTopics(8).orderBy("topic").take(topics)
-    labels = F.lit([" ".join(vocabulary[index] for index in topic["termIndices"]) for topic in leading])
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
-    return model.transform(chats).select(*CHAT_KEY, mix).withColumn("topic_words", labels[F.col("topic")])
+    usage, usage_count = materialize_counting(_word_usage(archives, features))
+    chats = archives.chats.select(CHAT_KEY)
+    if usage_count:
+        vectors = _vectors(usage, features)
+        learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1.0, seed=seed)
+        model = learner.fit(vectors)
+        mixes = model.transform(vectors).select(*CHAT_KEY, vector_to_array(F.col("topicDistribution")).alias("mix"))
+        chats, labels = chats.join(mixes, CHAT_KEY, "left"), _labels(model, usage)
+        prior = model.estimatedDocConcentration().toArray().tolist()
+    else:
+        chats, labels, prior = chats.withColumn("mix", F.lit(None).cast("array<double>")), [""] * topics, [1.0] * topics
+    mix = F.coalesce("mix", F.lit([weight / sum(prior) for weight in prior]))
+    return chats.select("*", F.posexplode(mix).alias("topic", "weight")).select(
+        *CHAT_KEY,
+        "topic",
+        "weight",
+        F.lit(labels)[F.col("topic")].alias("topic_words"),
+        F.col("mix").isNotNull().alias("has_words"),
+    )
 
 
-def _word_usage(archives: Archives) -> DataFrame:
-    """How often each chat uses each word. Links, numbers and very short words say nothing about a topic."""
-    texts = archives.messages.select(*MESSAGE_KEY, recovered_text().alias("text"))
-    word = F.explode(words(F.regexp_replace("text", r"https?://\S+", " "))).alias("word")
+def _word_usage(archives: Archives, features: int) -> DataFrame:
+    """How often each chat uses each word. ``feature`` is the column that ``HashingTF`` gives to its ``term``."""
+    text = F.regexp_replace(F.lower(recovered_text()), _LINK, " ")
+    found = F.concat(*(F.regexp_extract_all("text", F.lit(pattern), 1) for pattern in (_SPACED_WORD, _CHARACTER_PAIR)))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english") + _CONTRACTION_ENDS
     return (
-        chat_messages(archives, texts)
-        .select(*CHAT_KEY, word)
-        .where(F.col("word").rlike(r"^\p{L}{3,40}$"))
+        chat_messages(archives, archives.messages.select(*MESSAGE_KEY, text.alias("text")))
+        .select(*CHAT_KEY, F.explode(found).alias("word"))
+        .where(~F.col("word").isin(stop_words))
         .groupBy(*CHAT_KEY, "word")
         .count()
+        .withColumn("term", F.hash("word"))
+        .withColumn("feature", F.pmod(F.hash("term"), F.lit(features)))
     )
 
 
-def _vocabulary(usage: DataFrame, size: int) -> list[str]:
-    """At most ``size`` words: those in the most chats, but no stop words and none that only one chat uses."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    spread = usage.groupBy("word").agg(F.count("*").alias("chats"))
-    telling = spread.where((F.col("chats") > 1) & ~F.col("word").isin(stop_words))
-    return [row["word"] for row in telling.orderBy(F.desc("chats"), "word").take(size)]
+def _vectors(usage: DataFrame, features: int) -> DataFrame:
+    """Counts are damped by their logarithm. No chat drowns out the rest, and none can outgrow the features."""
+    repeats = F.array_repeat(F.min("term"), F.log2(F.sum("count")).cast("int") + 1)
+    per_feature = usage.groupBy(*CHAT_KEY, "feature").agg(repeats.alias("terms"))
+    per_chat = per_feature.groupBy(CHAT_KEY).agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    vectors = HashingTF(numFeatures=features, inputCol="terms", outputCol="features").transform(per_chat).drop("terms")
+    return materialize(vectors).repartition(parallelism(usage.sparkSession), *CHAT_KEY).sortWithinPartitions(CHAT_KEY)
+
+
+def _labels(model: LDAModel, usage: DataFrame) -> list[str]:
+    """Each topic's leading features, each named after the word that the most chats put there."""
+    leading = [row["termIndices"] for row in model.describeTopics(_LABEL_WORDS).orderBy("topic").collect()]
+    spread = usage.where(F.col("feature").isin(set().union(*leading))).groupBy("feature", "word").count()
+    names = dict(spread.groupBy("feature").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(names[feature] for feature in topic if feature in names) for topic in leading]

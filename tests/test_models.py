@@ -146,3 +146,31 @@ def test_topics_tell_planted_subjects_apart(spark, tmp_path):
     assert mixes.groupby("chat_id")["weight"].sum().to_numpy() == pytest.approx(np.ones(60))
     for main in mixes.loc[mixes.groupby("chat_id")["weight"].idxmax()].itertuples():
         assert set(main.topic_words.split()[:5]) == set(subjects[main.chat_id % 3].split())
+
+
+def test_every_shared_chat_gets_a_mix_of_real_topics(spark, data_dir):
+    mixes = learning.conversation_topics(spark, data_dir).toPandas()
+
+    totals = mixes.groupby(["archive_id", "chat_id"])["weight"].sum()
+    assert totals.to_numpy() == pytest.approx(np.ones(read_table(spark, data_dir, "chats").count()))
+    assert not {word for words in set(mixes["topic_words"]) for word in words.split()} & {"http", "https", "www"}
+
+
+def test_chats_count_as_wordless_only_if_they_are(spark, tmp_path):
+    texts = {"ok": True, "x" * 50: True, "明天见": True, "好": True, "HTTPS://Example.org/a 12 the": False, None: False}
+
+    mixes = topics.chat_topics(direct_chats(spark, tmp_path, [[{"text": text}] for text in texts]), topics=2)
+
+    totals = mixes.groupBy("chat_id", "has_words").sum("weight")
+    assert_same_rows(totals, [(chat_id, has_words, 1.0) for chat_id, has_words in enumerate(texts.values())])
+
+
+def test_reply_model_learns_up_to_the_last_moment_before_the_cutoff(spark, tmp_path):
+    later = {"text": "lunch?", "date": NEW_YEAR + 9000 * SECOND}
+    answered = [{"text": "coffee?", "date": NEW_YEAR - 2}, {"text": "yes", "date": NEW_YEAR - 1, "is_from_me": 1}]
+    chats = [answered, [{"text": "fine", "date": NEW_YEAR - 1}], [later], [{**later, "text": "bye"}]]
+
+    scores = replies.reply_scores(direct_chats(spark, tmp_path, chats), NEW_YEAR)
+
+    question, statement = tuples(scores.orderBy("chat_id").select("reply_score"))
+    assert question > statement
