@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatstrata.schemas import ARCHIVE_TABLES, CONTACT_KEY
+from chatstrata.scaling.joins import prefiltered, skew_join
+from chatstrata.schemas import ARCHIVE_KEY, ARCHIVE_TABLES, CHAT_KEY, CONTACT_KEY, MESSAGE_KEY
 
 # Up to this many archive ids are written into a filter on the scans.
 MAX_LISTED_ARCHIVES = 1000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Archives:
@@ -33,15 +36,43 @@ class Archives:
         return {name: getattr(self, name) for name in ARCHIVE_TABLES}
 
     def only_contacts(self, contacts: DataFrame) -> Archives:
-        """The same archives with just these contacts, which restricts every per-contact operator to them."""
-        return replace(self, handles=self.handles.join(contacts, CONTACT_KEY, "left_semi"))
+        """The same archives with just these contacts, which restricts every per-contact operator to them.
+
+        Messages outside their chats are dropped at the scan, before any is decoded or shuffled.
+        """
+        chats = self.chat_handle_join.join(contacts, CONTACT_KEY, "left_semi")
+        placements = skew_join(self.chat_message_join, chats, CHAT_KEY, "left_semi")
+        return replace(
+            self,
+            handles=self.handles.join(contacts, CONTACT_KEY, "left_semi"),
+            messages=prefiltered(self.messages, placements, MESSAGE_KEY),
+        )
 
     def only_archives(self, archive_ids: Iterable[str]) -> Archives:
         """Just the named archives. The filter reaches the scans, so the files of other archives are skipped."""
-        wanted = F.col("archive_id").isin(list(archive_ids))
-        return Archives(**{name: table.where(wanted) for name, table in self.tables().items()})
+        return self.narrowed_by(_listed(archive_ids))
 
     def narrowed_to(self, rows: DataFrame) -> Archives:
-        """At least the archives that these rows name. If the rows are few, all other archives stay unread."""
-        named = [row[0] for row in rows.select("archive_id").take(MAX_LISTED_ARCHIVES + 1)]
-        return self if len(named) > MAX_LISTED_ARCHIVES else self.only_archives(sorted(set(named) - {None}))
+        """The archives that these rows name, and hardly any other."""
+        return self.narrowed_by(archives_named_in(rows))
+
+    def narrowed_by(self, narrow: Narrowing) -> Archives:
+        """Each table after the same filter."""
+        return Archives(**{name: narrow(table) for name, table in self.tables().items()})
+
+
+def archives_named_in(rows: DataFrame) -> Narrowing:
+    """A filter for any table that keeps at least the archives of these rows, and never shuffles the table.
+
+    If the archives are few, the others stay unread. Otherwise their rows are dropped right after the scan.
+    """
+    named = rows.select(ARCHIVE_KEY).dropna().distinct()
+    listed = [row[0] for row in named.take(MAX_LISTED_ARCHIVES + 1)]
+    if len(listed) > MAX_LISTED_ARCHIVES:
+        return lambda table: prefiltered(table, named, ARCHIVE_KEY)
+    return _listed(sorted(listed))
+
+
+def _listed(archive_ids: Iterable[str]) -> Narrowing:
+    wanted = F.col("archive_id").isin(list(archive_ids))
+    return lambda table: table.where(wanted)

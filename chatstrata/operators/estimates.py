@@ -10,6 +10,7 @@ from chatstrata.functions.content import service_name
 from chatstrata.operators import links
 from chatstrata.scaling.joins import skew_join, with_group_size
 from chatstrata.schemas import CHAT_KEY, MESSAGE_KEY
+from chatstrata.session import parallelism
 from chatstrata.sinks.scratch import materialize
 
 # Sketch sizes. They give standard errors of 0.8% on distinct counts, under 0.1% on ranks and 0.02 on overlaps.
@@ -26,6 +27,9 @@ _BANDS, _BAND_SIZE = 24, 3
 # Archives that share a band are compared in blocks of about this many.
 _BLOCK_SIZE = 512
 
+# Archives with equal guid sets are paired up in blocks of about this many.
+_FAMILY_BLOCK_SIZE = 128
+
 
 def active_addresses(archives: Archives) -> DataFrame:
     """The exact number of paths and the estimated number of distinct addresses per month, year and ``all``."""
@@ -84,30 +88,40 @@ def receipt_delays(messages: DataFrame) -> DataFrame:
 def overlapping_archives(messages: DataFrame, min_overlap: float = 0.55) -> DataFrame:
     """Pairs of archives that share most of their message guids, with the estimated Jaccard overlap.
 
-    Archives with equal guid sets are folded into one before anything is compared. MinHash bands then propose
-    candidate pairs and theta sketches, which are exact for small archives, measure them.
+    Archives with equal guid sets are folded into one family before anything is compared. MinHash bands then
+    propose pairs of families and theta sketches, which are exact for small archives, measure them.
     """
     hashes = messages.where(F.col("guid").isNotNull()).select("archive_id", F.xxhash64("guid").alias("hash"))
     minima = [F.min(F.xxhash64(F.lit(seed), "hash")) for seed in range(_BANDS * _BAND_SIZE)]
     bands = [F.xxhash64(*minima[start : start + _BAND_SIZE]) for start in range(0, len(minima), _BAND_SIZE)]
     signatures = hashes.groupBy("archive_id").agg(F.array(bands).alias("bands"))
     sketches = hashes.groupBy("archive_id").agg(F.theta_sketch_agg("hash", _THETA_LOG_SIZE).alias("sketch"))
-    summaries = materialize(signatures.join(sketches, "archive_id").withColumn("kin", F.xxhash64("bands")))
+    kin = F.xxhash64("bands", F.theta_sketch_estimate(F.theta_union("sketch", "sketch", _THETA_LOG_SIZE)))
+    summaries = materialize(signatures.join(sketches, "archive_id").withColumn("kin", kin))
+    families = materialize(summaries.drop("archive_id").dropDuplicates(["kin"]))
 
     def side(name: str) -> DataFrame:
-        return summaries.select("kin", "archive_id", "sketch").toDF(f"kin_{name}", name, f"sketch_{name}")
+        return families.select("kin", "sketch").toDF(f"kin_{name}", f"sketch_{name}")
+
+    compared = skew_join(skew_join(_sharing_a_band(families), side("a"), ["kin_a"]), side("b"), ["kin_b"])
+    overlaps = compared.select("kin_a", "kin_b", _jaccard("sketch_a", "sketch_b").alias("overlap_estimate"))
+    related = overlaps.union(families.select("kin", "kin", F.lit(1.0))).where(F.col("overlap_estimate") >= min_overlap)
+    return _archive_pairs(related, summaries.select("kin", "archive_id"))
 
-    kin = summaries.select("kin", "bands").distinct()
-    related = _sharing_a_band(kin).union(kin.select("kin", "kin"))
-    pairs = skew_join(skew_join(side("a"), related, ["kin_a"]), side("b"), ["kin_b"])
+
+def _archive_pairs(related: DataFrame, members: DataFrame) -> DataFrame:
+    """Expand related families into their archives. Each pair of blocks of members can go to another task."""
+    block = F.pmod(F.xxhash64("archive_id"), F.ceil(F.col("family_size") / _FAMILY_BLOCK_SIZE))
+    sized = with_group_size(members, ["kin"], "family_size")
+    blocks = sized.groupBy("kin", block.alias("block")).agg(F.collect_list("archive_id"))
+    for name in "ab":
+        related = skew_join(related, blocks.toDF(f"kin_{name}", f"block_{name}", f"ids_{name}"), [f"kin_{name}"])
     return (
-        pairs.where((F.col("kin_a") != F.col("kin_b")) | (F.col("a") < F.col("b")))
-        .select(
-            F.least("a", "b").alias("archive_a"),
-            F.greatest("a", "b").alias("archive_b"),
-            _jaccard("sketch_a", "sketch_b").alias("overlap_estimate"),
-        )
-        .where(F.col("overlap_estimate") >= min_overlap)
+        related.repartition(parallelism(members.sparkSession), "kin_a", "kin_b", "block_a", "block_b")
+        .withColumn("a", F.explode("ids_a"))
+        .withColumn("b", F.explode("ids_b"))
+        .where((F.col("kin_a") != F.col("kin_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("archive_a"), F.greatest("a", "b").alias("archive_b"), "overlap_estimate")
     )
 
 

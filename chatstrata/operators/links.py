@@ -56,7 +56,7 @@ def chat_messages(archives: Archives, messages: DataFrame) -> DataFrame:
 
 def to_members(archives: Archives, placements: DataFrame, members: DataFrame) -> DataFrame:
     """Copy each of these placements to every member of its chat. The busiest chats are spread over many tasks."""
-    return salted_join(placements, members, hot_keys(archives.chat_message_join, CHAT_KEY), salt="message_id")
+    return salted_join(placements, members, _busiest_chats(archives), salt="message_id")
 
 
 def paths(archives: Archives) -> DataFrame:
@@ -116,7 +116,12 @@ def contact_totals(
         .groupBy(*_AUDIENCE_KEY, *by)
         .agg(*totals)
     )
-    handed_out = skew_join(per_audience, _listeners(archives, audiences), _AUDIENCE_KEY)
+    listeners = _listeners(archives, audiences)
+    if by:
+        busiest = _busiest_chats(archives).select("archive_id", F.lit(False), "chat_id", "ways")
+        handed_out = salted_join(per_audience, listeners, busiest.toDF(*_AUDIENCE_KEY, "ways"), salt=next(iter(by)))
+    else:
+        handed_out = skew_join(per_audience, listeners, _AUDIENCE_KEY)
     return handed_out.groupBy(*CONTACT_KEY, *by).agg(*totals)
 
 
@@ -125,6 +130,11 @@ def counting(condition: Column | None = None) -> Measure:
     return Measure(F.sum, (F.lit(1) if condition is None else condition).cast("long"))
 
 
+def _busiest_chats(archives: Archives) -> DataFrame:
+    """The chats with the most messages times members."""
+    return hot_keys(archives.chat_message_join, CHAT_KEY, partners=archives.chat_handle_join)
+
+
 def _audiences(archives: Archives) -> DataFrame:
     """The audience of each placed message."""
     is_shared = F.min("chat_id") != F.max("chat_id")

@@ -63,8 +63,10 @@ def earliest_messages(archives: Archives, messages: DataFrame, limit: int | None
     placements = placements if count_repeats else placements.distinct()
     dated = skew_join(placements, messages.select(*MESSAGE_KEY, "date"), MESSAGE_KEY)
     if limit is not None and limit <= MAX_EARLY_LIMIT:
-        dated = top_per_group(dated, CHAT_KEY, MESSAGE_ORDER, limit).drop("rank")
-    reached = skew_join(members, dated, CHAT_KEY).drop("chat_id")
+        oldest = top_per_group(dated, CHAT_KEY, MESSAGE_ORDER, limit).drop("rank")
+        reached = skew_join(members, oldest, CHAT_KEY).drop("chat_id")
+    else:
+        reached = links.to_members(archives, dated, members).drop("chat_id")
     chosen = leading_rows(reached if count_repeats else reached.distinct(), CONTACT_KEY, MESSAGE_ORDER, limit, "seq")
     return skew_join(chosen.drop("date"), messages.drop("handle_id"), MESSAGE_KEY)
 
@@ -76,10 +78,10 @@ def preview_lines(entries: DataFrame, zone: str = "UTC") -> DataFrame:
     return entries.select(*CONTACT_KEY, F.col("seq").cast("int"), "message_id", line.alias("line"))
 
 
-def previews(archives: Archives, length: int = PREVIEW_LENGTH) -> DataFrame:
+def previews(archives: Archives, length: int = PREVIEW_LENGTH, zone: str = "UTC") -> DataFrame:
     """The first few messages of every contact as readable lines."""
     shown = archives.messages.withColumn("display_text", content.display_text())
-    return preview_lines(earliest_messages(archives, shown, length, count_repeats=False))
+    return preview_lines(earliest_messages(archives, shown, length, count_repeats=False), zone)
 
 
 def requested_messages(archives: Archives, requests: DataFrame) -> DataFrame:

@@ -11,9 +11,12 @@ from chatstrata.session import MAX_BROADCAST_ROWS, MIN_SPLIT_ROWS, parallelism
 ROUTE = "_route"
 
 # Only this many of the hottest keys are salted, which bounds their broadcast. Adaptive execution splits the rest.
-_MAX_SALTED_KEYS = 100
+_MAX_SALTED_KEYS = 20_000
 _SAMPLES_PER_SPLIT = 32
 
+# A Bloom filter has at most this many words of 64 bits. It stays selective up to some ten million keys.
+_FILTER_WORDS = 1 << 21
+
 
 def broadcast_if_small(narrow_rows: DataFrame, count: int) -> DataFrame:
     """Ask for a broadcast if the counted rows are few enough. Otherwise a join shuffles them as usual."""
@@ -39,14 +42,35 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return with_route(left, keys).join(with_route(right, keys), [ROUTE, *keys], how).drop(ROUTE)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hottest keys, found from a sample, each with the number of ``ways`` it is worth splitting."""
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    The wanted keys are broadcast as a Bloom filter of bounded size, in which each key sets three bits of one word.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 32), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], partners: DataFrame | None = None) -> DataFrame:
+    """The hottest keys, found from a sample, each with the number of ``ways`` it is worth splitting.
+
+    With ``partners``, a key's rows count once for each partner that a join will copy them to.
+    """
     spark = rows.sparkSession
     split_rows = MIN_SPLIT_ROWS.read(spark)
     stride = math.ceil(split_rows / _SAMPLES_PER_SPLIT)
-    sizes = rows.where(F.xxhash64(*rows.columns) % stride == 0).groupBy(*keys).count()
-    ways = F.least(F.floor(F.col("count") * stride / split_rows), F.lit(2 * parallelism(spark)))
-    hottest = sizes.where(ways > 1).orderBy(F.desc("count"), *keys).limit(_MAX_SALTED_KEYS)
+    sampled = rows.where(F.xxhash64(*rows.columns) % stride == 0).select(*keys, F.lit(True).alias("is_row"))
+    if partners is not None:
+        sampled = sampled.union(partners.select(*keys, F.lit(False)))
+    made = F.count_if("is_row") * stride * F.greatest(F.count_if(~F.col("is_row")), F.lit(1))
+    sizes = sampled.groupBy(*keys).agg(made.alias("made"))
+    ways = F.least(F.floor(F.col("made") / split_rows), F.lit(2 * parallelism(spark)))
+    hottest = sizes.where(ways > 1).orderBy(F.desc("made"), *keys).limit(_MAX_SALTED_KEYS)
     return hottest.select(*keys, ways.alias("ways"))
 
 

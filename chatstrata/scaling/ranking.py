@@ -1,7 +1,8 @@
 """The first few rows of every group.
 
 Spark applies a small rank limit on both sides of the shuffle. A group therefore reaches its task with at
-most ``limit`` rows per input partition, however large it is.
+most ``limit`` rows per input partition, however large it is. For a larger limit, a first pass over
+parts of each group does the same.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chatstrata.functions.basics import ColumnOrName
 from chatstrata.scaling.joins import ROUTE, with_route
+from chatstrata.session import parallelism
 
 # Spark's default for spark.sql.optimizer.windowGroupLimitThreshold: larger limits are not applied early.
 MAX_EARLY_LIMIT = 1000
@@ -21,11 +23,16 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``."""
     if limit > MAX_EARLY_LIMIT:
-        raise ValueError(f"a limit above {MAX_EARLY_LIMIT} needs scaling.ordering.leading_rows")
-    place = F.row_number().over(Window.partitionBy(ROUTE, *keys).orderBy(*order))
-    return with_route(rows, keys).withColumn(rank, place).where(F.col(rank) <= limit).drop(ROUTE)
+        in_parts = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parallelism(rows.sparkSession))))
+        rows = _ranked(in_parts, [*keys, "_part"], order, limit, rank).drop("_part", rank)
+    return _ranked(rows, keys, order, limit, rank)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(ROUTE, *keys).orderBy(*order))
+    return with_route(rows, keys).withColumn(rank, place).where(F.col(rank) <= limit).drop(ROUTE)

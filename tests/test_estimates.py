@@ -71,6 +71,15 @@ def test_overlap_of_large_copies_and_of_archives_sharing_one_guid(spark):
     }
 
 
+def test_the_pairs_of_many_equal_archives_are_made_by_many_tasks(spark):
+    messages = spark.range(6000).selectExpr("string(id div 3) AS archive_id", "string(id % 3) AS guid")
+
+    pairs = overlapping_archives(messages).where("archive_a < archive_b AND overlap_estimate = 1")
+
+    per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < sum(per_task) / 4
+
+
 def test_sample_fills_every_stratum_and_repeats(spark, scaled_out, folder):
     population = set(tuples(run_sql(folder, "unreadable_messages")))
 

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from chatstrata.archives import MAX_LISTED_ARCHIVES
+from chatstrata.operators import links
 from chatstrata.operators.search import search_contacts
 from chatstrata.plans import named_queries
+from chatstrata.schemas import CONTACT_KEY, MESSAGE_KEY
 from chatstrata.sources.tables import read_archives
-from tests.support import table
+from tests.support import assert_same_rows, table
 
 QUERIES = named_queries()
 
@@ -50,9 +53,30 @@ def test_scans_read_only_what_is_used(spark, data_dir, plan_of, name, unread):
     assert "date" in schemas and unread not in schemas
 
 
-def test_a_single_request_filters_every_scan_to_its_archive(spark, data_dir, plan_of):
-    request = table(spark, "search_requests", [{"request_id": 1, "archive_id": "wanted", "term": "555"}])
+@pytest.mark.parametrize("count", [1, 5000])
+def test_requests_for_one_archive_filter_every_scan_to_it(spark, data_dir, plan_of, count):
+    rows = [{"request_id": number, "archive_id": "wanted", "term": "555"} for number in range(count)]
 
-    filters = re.findall("PushedFilters: .*", plan_of(search_contacts(read_archives(spark, data_dir), request)))
+    hits = search_contacts(read_archives(spark, data_dir), table(spark, "search_requests", rows))
 
+    filters = re.findall("PushedFilters: .*", plan_of(hits))
     assert len(filters) == 5 and all("EqualTo(archive_id,wanted)" in pushed for pushed in filters)
+
+
+def test_too_many_archives_for_a_list_are_still_told_from_the_rest(scaled_out, awkward_dir):
+    named = scaled_out.range(MAX_LISTED_ARCHIVES + 5).selectExpr("if(id = 0, 'hot', string(id)) AS archive_id")
+    archives = read_archives(scaled_out, awkward_dir)
+
+    assert_same_rows(archives.narrowed_to(named).messages, archives.only_archives(["hot"]).messages)
+
+
+def test_only_the_messages_of_chosen_contacts_go_on_and_none_is_shuffled_for_it(scaled_out, data_dir, plan_of):
+    archives = read_archives(scaled_out, data_dir)
+    chosen = archives.handles.where("handle_id % 40 = 7")
+    needed = links.paths(archives).join(chosen, CONTACT_KEY).select(MESSAGE_KEY).distinct()
+
+    messages = archives.only_contacts(chosen).messages
+
+    assert needed.exceptAll(messages.select(MESSAGE_KEY)).isEmpty()
+    assert 0 < messages.count() < archives.messages.count() / 4
+    assert "attributedbody" not in " ".join(re.findall(r"Exchange\nInput .*", plan_of(messages)))

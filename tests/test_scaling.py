@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chatstrata.scaling import ordering
 from chatstrata.scaling.components import connected_components
 from chatstrata.scaling.forests import find_roots
-from chatstrata.scaling.joins import hot_keys, salted_join, skew_join
+from chatstrata.scaling.joins import hot_keys, prefiltered, salted_join, skew_join
 from chatstrata.scaling.ranking import MAX_EARLY_LIMIT, top_per_group
 from chatstrata.scaling.substrings import join_containing
 from chatstrata.session import MIN_SPLIT_ROWS
@@ -92,8 +92,33 @@ def test_small_limits_apply_before_the_shuffle(spark, capsys):
     top_per_group(rows, ["key"], ORDER, MAX_EARLY_LIMIT).explain()
 
     assert "Partial" in capsys.readouterr().out
-    with pytest.raises(ValueError, match="leading_rows"):
-        top_per_group(rows, ["key"], ORDER, MAX_EARLY_LIMIT + 1)
+
+
+def test_a_limit_too_large_to_apply_early_gives_the_same_ranks(spark):
+    rows = skewed_rows(spark, "id")
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(ORDER)))
+
+    found = top_per_group(rows, ["key"], ORDER, MAX_EARLY_LIMIT + 1)
+
+    assert_same_rows(found, ranked.where(F.col("rank") <= MAX_EARLY_LIMIT + 1))
+
+
+def test_prefiltering_keeps_the_wanted_rows_and_hardly_any_other(spark):
+    rows = spark.range(400_000)
+
+    kept = prefiltered(rows, rows.where("id % 4 = 0"), ["id"])
+
+    assert kept.where("id % 4 = 0").count() == 100_000 > 0.999 * kept.count()
+
+
+def test_keys_are_hot_by_rows_times_partners(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SPLIT_ROWS.name, "32")
+    rows = session.range(3000).select((F.col("id") % 300).alias("key"), "id")
+
+    hot = hot_keys(rows, ["key"], partners=rows.where("key < 150"))
+
+    assert_same_rows(hot, [(key, 3) for key in range(150)])
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys):
