@@ -1,57 +1,61 @@
 """Readable content from the payloads of app messages."""
 
-import json
-import plistlib
-from typing import Any
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.functions.basics import is_filled
 from chatstrata.functions.content import placeholder
+from chatstrata.functions.plists import is_plist, plist_as_json
 from chatstrata.functions.text import blob_text, is_rich_text
 from chatstrata.schemas import MESSAGE_KEY
 
-PLIST_MAGIC = b"bplist00"
+_SIGNATURE_BYTES = 8
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """One row per app message with what its payload says.
 
-    ``payload_format`` is ``plist``, ``json``, ``rich_text``, ``text``, ``opaque`` or ``empty``, and
-    ``fields_json`` holds a structured payload whole. ``content_type`` follows from the fields: ``link_preview``,
-    ``poll``, ``payment``, ``card`` (other structured data), ``text`` or ``unknown``. ``readable_text`` sums
-    the payload up in a line and falls back on the message's placeholder.
+    ``payload_format`` is ``plist`` (binary, XML or a keyed archive), ``json``, ``rich_text``, ``text``, ``opaque``
+    or ``empty``, and ``fields_json`` holds a structured payload whole. ``content_type`` follows from the fields:
+    ``link_preview``, ``poll``, ``payment``, ``card`` (other structured data), ``text`` or ``unknown``.
+    ``readable_text`` sums the payload up in a line and falls back on the message's placeholder. Even an opaque
+    payload has its size, and its first bytes in hex as ``signature``. Only property lists reach Python.
     """
     payload = F.col("payload_data")
-    plist_json = F.udf(_plist_as_json, "string", useArrow=True)
-    is_plist = F.startswith(payload, F.lit(PLIST_MAGIC))
-    text = F.when(~is_plist, blob_text(payload))
+    apps = messages.where(is_filled("balloon_bundle_id")).select(
+        *MESSAGE_KEY, F.col("balloon_bundle_id").alias("app"), payload, placeholder().alias("placeholder")
+    )
     is_json = F.col("text").rlike(r"^\s*[\[{]") & F.try_parse_json("text").isNotNull()
-    decoded = messages.where(is_filled("balloon_bundle_id")).withColumns(
-        {"plist": plist_json(F.when(is_plist, payload)), "text": text}
+    plists = apps.where(is_plist(payload)).withColumn("fields_json", plist_as_json(payload))
+    others = apps.where(~is_plist(payload)).withColumn("text", blob_text(payload))
+    others = others.withColumn("fields_json", F.when(is_json, F.col("text")))
+    decoded = (
+        others.unionByName(plists, allowMissingColumns=True)
+        .withColumn("payload_bytes", F.coalesce(F.length(payload), F.lit(0)).cast("long"))
+        .withColumn("top", _entries(F.col("fields_json")))
+        .withColumn("all", F.concat(_entries(_field("top", "detail")), "top"))
     )
-    decoded = decoded.withColumn("fields_json", F.coalesce("plist", F.when(is_json, F.col("text"))))
 
     payload_format = (
-        F.when(F.coalesce(F.length(payload), F.lit(0)) == 0, "empty")
-        .when(F.col("plist").isNotNull(), "plist")
-        .when(F.col("fields_json").isNotNull(), "json")
+        F.when(F.col("payload_bytes") == 0, "empty")
+        .when(F.col("fields_json").isNotNull(), F.when(is_plist(payload), "plist").otherwise("json"))
         .when(is_rich_text(payload), "rich_text")
         .when(F.col("text").isNotNull(), "text")
         .otherwise("opaque")
     )
     fields = {
-        "title": _field("title", "question", "caption"),
-        "url": _field("url"),
-        "amount": _field("detail.amount", "amount").try_cast("double"),
-        "note": _field("detail.note", "note"),
-        "votes": _field("votes").try_cast("long"),
+        "title": _scalar(_field("top", "title", "question", "caption")),
+        "url": _scalar(_field("top", "url")),
+        "amount": _scalar(_field("all", "amount")).try_cast("double"),
+        "note": _scalar(_field("all", "note")),
+        "votes": _scalar(_field("top", "votes")).try_cast("long"),
     }
     content_type = (
         F.when(F.col("url").isNotNull(), "link_preview")
-        .when(F.col("votes").isNotNull(), "poll")
-        .when(F.col("amount").isNotNull() & F.col("balloon_bundle_id").rlike("(?i)pay"), "payment")
+        .when(_field("top", "votes", "question").isNotNull(), "poll")
+        .when(F.col("amount").isNotNull() & F.col("app").rlike("(?i)pay"), "payment")
         .when(F.col("fields_json").isNotNull(), "card")
         .when(F.col("text").isNotNull(), "text")
         .otherwise("unknown")
@@ -60,42 +64,39 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
         " - ",
         "title",
         "url",
-        F.concat(F.lit("amount "), _field("detail.amount", "amount")),
+        F.concat(F.lit("amount "), _scalar(_field("all", "amount"))),
         "note",
         F.concat(F.col("votes").cast("string"), F.lit(" votes")),
     )
     return decoded.withColumns(fields).select(
         *MESSAGE_KEY,
-        F.col("balloon_bundle_id").alias("app"),
+        "app",
         payload_format.alias("payload_format"),
+        "payload_bytes",
+        F.hex(F.substring(payload, 1, _SIGNATURE_BYTES)).alias("signature"),
         content_type.alias("content_type"),
         *fields,
         "fields_json",
-        F.coalesce(F.nullif(summary, F.lit("")), "fields_json", "text", placeholder()).alias("readable_text"),
+        F.coalesce(F.nullif(summary, F.lit("")), "fields_json", "text", "placeholder").alias("readable_text"),
     )
 
 
-def _field(*paths: str) -> Column:
-    """The first of these fields that the payload has."""
-    return F.coalesce(*(F.get_json_object("fields_json", f"$.{path}") for path in paths))
+def _entries(json: Column) -> Column:
+    """The keys and values of a JSON object, or of all objects in a list. Nested values stay JSON."""
+    listed = F.when(json.rlike(r"^\s*\["), json).otherwise(F.concat(F.lit("["), json, F.lit("]")))
+    objects = F.array_compact(F.from_json(listed, "array<map<string, string>>"))
+    return F.coalesce(F.flatten(F.transform(objects, F.map_entries)), F.array())
+
+
+def _field(entries: str, *names: str) -> Column:
+    """The value of the first of these names that the entries have, in any case."""
 
+    def named(name: str) -> Column:
+        return F.filter(entries, lambda entry: F.lower(entry["key"]) == name)
 
-def _plist_as_json(payload: bytes | None) -> str | None:
-    """A binary property list as JSON; None if it is damaged, contains itself or unfolds out of all proportion."""
-    if payload is None:
-        return None
-    pieces, room = [], 1000 * len(payload)
-    try:
-        for piece in json.JSONEncoder(ensure_ascii=False, default=_describe).iterencode(plistlib.loads(payload)):
-            room -= len(piece)
-            if room < 0:
-                return None
-            pieces.append(piece)
-    except (ValueError, TypeError, RecursionError, MemoryError):
-        return None
-    return "".join(pieces)
+    return F.get(reduce(F.concat, map(named, names)), 0)["value"]
 
 
-def _describe(value: Any) -> str:
-    """What stands in JSON for the values it lacks: embedded data such as icons, dates and object ids."""
-    return f"<{len(value)} bytes>" if isinstance(value, bytes) else str(value)
+def _scalar(value: Column) -> Column:
+    """The value itself or, if an app wrapped it in an object of its own, what is inside."""
+    return F.coalesce(F.when(value.startswith("{"), F.get(_entries(value), 0)["value"]), value)

@@ -4,16 +4,21 @@ A blob names its classes, holds the text as a length-prefixed UTF-8 string, and
 of that text, each with a dictionary of attributes.
 """
 
+import itertools
 import re
 from contextlib import suppress
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
-from chatstrata.functions.text import is_rich_text, longest_printable_run, stripped
-from chatstrata.schemas import MESSAGE_KEY
+from chatstrata.functions.content import display_text
+from chatstrata.functions.text import BLOB_COLUMNS, is_rich_text, longest_printable_run, stripped
+from chatstrata.schemas import INTEGER, MESSAGE_KEY, TEXT, schema_of
 
 # The class name and the type tag that come before the text, and the size of the little-endian length that
 # each escape byte announces. A first byte below 0x80 is the length itself.
@@ -33,6 +38,9 @@ _ATTACHMENT_MARK = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 # The first run is tagged in full and later ones by one byte. A string is tagged by its class and type.
 _RUN_OR_STRING = re.compile(rb"(?P<run>\x84\x02iI|\x86\x86[\x93-\xff])|\x92\x84[\x92-\xff]{2}")
+_NEW_OBJECT, _END = b"\x92", b"\x86\x86\x86"
+
+_ATTRIBUTE = schema_of(kind=TEXT, value=TEXT, span_start=INTEGER, span_text=TEXT, run_text=TEXT)
 
 
 def with_decoded_text(messages: DataFrame) -> DataFrame:
@@ -40,6 +48,17 @@ def with_decoded_text(messages: DataFrame) -> DataFrame:
 
     The status is ``ok``, or ``no_string``, ``truncated`` or ``invalid`` (not UTF-8) with a null text.
     """
+    return _with_decoding(messages.where(is_rich_text("attributedbody")))
+
+
+def with_complete_text(messages: DataFrame) -> DataFrame:
+    """Add ``complete_text``: the display text, but with a rich-text body decoded whole wherever that can be done."""
+    decoded = F.when(is_rich_text("attributedbody"), F.nullif("decoded_text", F.lit("")))
+    complete = F.coalesce(stripped("text"), decoded, display_text())
+    return _with_decoding(messages).select(*messages.columns, complete.alias("complete_text"))
+
+
+def _with_decoding(messages: DataFrame) -> DataFrame:
     blob, at = F.col("attributedbody"), F.col("_length_at")
 
     def byte(position: Column) -> Column:
@@ -63,8 +82,7 @@ def with_decoded_text(messages: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        messages.where(is_rich_text(blob))
-        .withColumn("_latin", F.decode(blob, "ISO-8859-1"))
+        messages.withColumn("_latin", F.decode(blob, "ISO-8859-1"))
         .withColumn("_length_at", F.nullifzero(tag_at) + len(STRING_TAG))
         .withColumn("_span", span)
         .withColumn("decoded_text", decoded)
@@ -100,44 +118,70 @@ def loss_audit(messages: DataFrame) -> DataFrame:
 
 
 def attributes(messages: DataFrame) -> DataFrame:
-    """The links, mentions and attachments inside rich text, each with its ``value`` and its place in the text.
+    """The links, mentions and attachments in the rich text of both blob columns, with their ``value`` and place.
 
     ``run_text`` is the run that carries the attribute. ``span_text`` narrows that to the link, the name or
-    the attachment mark where the run shows it; ``span_start`` is its position in code points from 1.
-    Only blobs that name one of these attributes reach Python.
+    the attachment mark where the run shows it; ``span_start`` is its position in code points from 1. All three
+    are null where damage leaves the place in doubt, and ``value`` is null if it is not UTF-8. Only blobs that
+    name one of these attributes reach Python.
     """
-    fields = "kind string, value string, span_start long, span_text string, run_text string"
-    read = F.udf(_read_attributes, f"array<struct<{fields}>>", useArrow=True)
-    names_attribute = reduce(or_, (F.contains("attributedbody", F.lit(key.encode())) for key in ATTRIBUTE_KINDS))
+
+    @F.arrow_udf(ArrayType(_ATTRIBUTE))
+    def read(blobs: pa.Array) -> pa.Array:
+        return pa.array(map(_read_attributes, blobs.to_pylist()), to_arrow_type(ArrayType(_ATTRIBUTE)))
+
+    named = [F.struct(F.lit(name).alias("blob_column"), F.col(name).alias("blob")) for name in BLOB_COLUMNS]
+    names_attribute = reduce(or_, (F.contains("blob", F.lit(key.encode())) for key in ATTRIBUTE_KINDS))
     return (
-        messages.where(is_rich_text("attributedbody") & names_attribute)
-        .select(*MESSAGE_KEY, F.posexplode(read("attributedbody")).alias("place", "attribute"))
-        .select(*MESSAGE_KEY, (F.col("place") + 1).alias("attribute_no"), "attribute.*")
+        messages.select(*MESSAGE_KEY, F.inline(F.array(named)))
+        .where(is_rich_text("blob") & names_attribute)
+        .select(*MESSAGE_KEY, "blob_column", F.posexplode(read("blob")).alias("place", "attribute"))
+        .select(*MESSAGE_KEY, "blob_column", (F.col("place") + 1).alias("attribute_no"), "attribute.*")
     )
 
 
-def _read_attributes(blob: bytes) -> list[tuple[str, str, int, str, str]]:
-    """The attributes of one blob, as far as it is intact."""
-    found = []
-    with suppress(ValueError):
-        text, at = _read_string(blob, blob.index(STRING_TAG, blob.index(STRING_CLASS)) + len(STRING_TAG))
-        # Run lengths count UTF-16 units.
-        units, offset, position = text.encode("utf-16-le"), 0, 1
-        for length, pairs in _read_runs(blob, at):
-            run = units[offset : offset + 2 * length].decode("utf-16-le")
-            for kind, value in pairs:
-                shown = _ATTACHMENT_MARK if kind == "attachment" else value
-                span = shown if shown and shown in run else run
-                found.append((kind, value, position + run.index(span), span, run))
-            offset, position = offset + 2 * length, position + len(run)
+def _read_attributes(blob: bytes) -> list[tuple[str, str | None, int | None, str | None, str | None]]:
+    """The attributes of one blob, as far as it goes."""
+    try:
+        stored, at = _read_string(blob, blob.index(STRING_TAG, blob.index(STRING_CLASS)) + len(STRING_TAG))
+    except ValueError:
+        return []
+    text, runs, found = _decoded(stored), _read_runs(blob, at), []
+    bounds = _run_bounds(text, [length for length, _ in runs], is_cut=not blob.endswith(_END))
+    for (_, pairs), (start, end) in zip(runs, itertools.pairwise(bounds), strict=True):
+        for kind, value in pairs:
+            if start is None or end is None:
+                found.append((kind, value, None, None, None))
+                continue
+            run, shown = text[start:end], _ATTACHMENT_MARK if kind == "attachment" else value
+            span = shown if shown and shown in run else run
+            found.append((kind, value, start + 1 + run.index(span), span, run))
     return found
 
 
-def _read_runs(blob: bytes, at: int) -> list[tuple[int, list[tuple[str, str]]]]:
+def _run_bounds(text: str | None, lengths: list[int], is_cut: bool) -> list[int | None]:
+    """Where the runs begin and end, in code points; None where that is unknown.
+
+    Some writers count UTF-16 units and others code points: the right unit is the one in which the lengths add up
+    to the text. If a blob has lost its last runs, a place is known only where both units agree.
+    """
+    bounds = [0, *itertools.accumulate(lengths)]
+    if text is None:
+        return [None] * len(bounds)
+    if bounds[-1] == len(text):
+        return bounds
+    units = itertools.accumulate((1 + (ord(character) > 0xFFFF) for character in text), initial=0)
+    point_at = {unit: point for point, unit in enumerate(units)}
+    if point_at.get(bounds[-1]) == len(text):
+        return [point_at.get(bound) for bound in bounds]
+    return [bound if is_cut and point_at.get(bound) == bound else None for bound in bounds]
+
+
+def _read_runs(blob: bytes, at: int) -> list[tuple[int, list[tuple[str, str | None]]]]:
     """The length and the (kind, value) pairs of each run. A run can reuse an earlier dictionary by number."""
-    dictionaries: dict[int, list[tuple[str, str]]] = {}
-    runs: list[tuple[int, list[tuple[str, str]]]] = []
-    kind = None
+    dictionaries: dict[int, list[tuple[str, str | None]]] = {}
+    runs: list[tuple[int, list[tuple[str, str | None]]]] = []
+    kind, value_at = None, None
     with suppress(ValueError):
         while token := _RUN_OR_STRING.search(blob, at):
             at = token.end()
@@ -145,14 +189,17 @@ def _read_runs(blob: bytes, at: int) -> list[tuple[int, list[tuple[str, str]]]]:
             if not is_run:
                 string, at = _read_string(blob, at)
                 if kind and runs:
-                    runs[-1][1].append((kind, string))
-                kind = ATTRIBUTE_KINDS.get(string)
+                    runs[-1][1].append((kind, _decoded(string)))
+                is_value = kind or token.start() == value_at
+                kind, value_at = (None, None) if is_value else (ATTRIBUTE_KINDS.get(_decoded(string)), at + 1)
             while is_run:
                 number, at = _read_length(blob, at)
                 length, at = _read_length(blob, at)
+                if number not in dictionaries or blob.startswith(_NEW_OBJECT, at):
+                    dictionaries[number] = []
+                runs.append((length, dictionaries[number]))
                 # After a reused dictionary, the tag of the next run follows at once.
-                is_run = number in dictionaries and blob[at : at + 1] > b"\x92"
-                runs.append((length, dictionaries.setdefault(number, [])))
+                kind, is_run = None, blob[at : at + 1] > _NEW_OBJECT
                 at += is_run
     return runs
 
@@ -164,9 +211,16 @@ def _read_length(blob: bytes, at: int) -> tuple[int, int]:
     return (int.from_bytes(blob[at + 1 : at + 1 + width], "little") if width else first), at + 1 + width
 
 
-def _read_string(blob: bytes, at: int) -> tuple[str, int]:
+def _read_string(blob: bytes, at: int) -> tuple[bytes, int]:
     """The length-prefixed string at a position, and the position after it."""
     length, start = _read_length(blob, at)
     if start + length > len(blob):
         raise ValueError("the blob ends inside a string")
-    return blob[start : start + length].decode(), start + length
+    return blob[start : start + length], start + length
+
+
+def _decoded(string: bytes) -> str | None:
+    try:
+        return string.decode()
+    except UnicodeDecodeError:
+        return None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatstrata.functions.text import stripped
 from chatstrata.operators import payloads, recovery, rich_text
-from chatstrata.schemas import MESSAGE_KEY
+from chatstrata.schemas import MESSAGE_KEY, TABLES
 from chatstrata.sources.tables import read_table
 
 
@@ -52,11 +52,11 @@ def rich_text_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rich_text.loss_audit(read_table(spark, data_dir, "messages"))
 
 
-def rich_text_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rich_text_attributes(spark: SparkSession, data_dir: str, table: str = "messages") -> DataFrame:
     """The links, mentions and attachments inside rich text, with the stretch of text each applies to."""
-    return rich_text.attributes(read_table(spark, data_dir, "messages"))
+    return rich_text.attributes(read_table(spark, data_dir, table))
 
 
-def app_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_payload_decode(spark: SparkSession, data_dir: str, table: str = "messages") -> DataFrame:
     """The link previews, payments, polls and other app messages as readable content."""
-    return payloads.decode_payloads(read_table(spark, data_dir, "messages"))
+    return payloads.decode_payloads(read_table(spark, data_dir, table).to(TABLES["messages"]))

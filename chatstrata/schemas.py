@@ -68,6 +68,10 @@ TABLES = {
         archive_id=TEXT, owner_id=INTEGER, owner_address=TEXT, copied_at=TIMESTAMP, time_zone=TEXT
     ),
     "archive_files": schema_of(archive_id=TEXT, source_path=TEXT, copied_at=TIMESTAMP, content=BLOB),
+    "live_archives": schema_of(archive_id=TEXT, source_path=TEXT, copied_at=TIMESTAMP, content=BLOB, wal_content=BLOB),
+    "rich_messages": schema_of(
+        archive_id=TEXT, message_id=INTEGER, attributedbody=BLOB, payload_data=BLOB, balloon_bundle_id=TEXT
+    ),
     "message_updates": schema_of(
         update_id=INTEGER,
         archive_id=TEXT,

@@ -1,7 +1,12 @@
 """Text recovery, rich-text decoding and app payloads. The damaged blobs are made up for the tests."""
 
+import json
 import plistlib
+import re
+from collections import Counter
+from xml.parsers.expat import ExpatError
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -126,7 +131,7 @@ def test_attributes_point_at_their_stretch_of_text(spark):
     ]
 
     assert_same_rows(
-        rich.attributes(messages_with(spark, "attributedbody", blobs)).drop("archive_id"),
+        rich.attributes(messages_with(spark, "attributedbody", blobs)).drop("archive_id", "blob_column"),
         [
             (1, 1, "mention", "Ann", 3, "Ann", "Ann"),
             (1, 2, "link", "https://example.org/a", 11, "this", "this"),
@@ -144,6 +149,60 @@ def test_attributes_of_a_blob_cut_anywhere_are_whole_or_absent(spark):
     assert set(tuples(found.select("value", "span_start"))) == {("https://example.org", 4)}
 
 
+@pytest.mark.parametrize("unit", ["utf-16-le", "utf-32-le"])
+@pytest.mark.parametrize("column", ["attributedbody", "payload_data"])
+def test_run_lengths_may_count_either_unit(spark, unit, column):
+    mention = {"__kIMMentionAttributeName": "Ann"}
+    blobs = [
+        rich_text(("🙏🙏 ", {}), ("Ann", mention), (" hi", {}), unit=unit),
+        rich_text(("hi ", {}), ("A🙏n", mention), ("Ann", mention), unit=unit),
+        rich_text(("did Ann send it? 🙏", mention), unit=unit),
+    ]
+
+    found = rich.attributes(messages_with(spark, column, blobs)).where(f"blob_column = '{column}'")
+
+    assert_same_rows(
+        found.select("message_id", "span_start", "span_text"),
+        [(1, 4, "Ann"), (2, 4, "A🙏n"), (2, 7, "Ann"), (3, 5, "Ann")],
+    )
+
+
+def test_attributes_survive_damage_around_them(spark):
+    link, mention = "__kIMLinkAttributeName", "__kIMMentionAttributeName"
+    blob = rich_text(("here", {link: "url"}), ("Ann", {mention: "+155"}))
+    blobs = [
+        blob.replace(b"iI\x01\x04", b"iI\x01\x05"),
+        blob.replace(b"url", b"\xffrl"),
+        blob.replace(b"here", b"h\xffre"),
+        rich_text(("x", {"other": link, link: mention, "last": "y"})),
+    ]
+
+    found = rich.attributes(messages_with(spark, "attributedbody", blobs))
+
+    assert_same_rows(
+        found.select("message_id", "value", "span_text"),
+        [(number, value, None) for number in (1, 3) for value in ("url", "+155")]
+        + [(2, None, "here"), (2, "+155", "Ann"), (4, mention, "x")],
+    )
+
+
+@pytest.mark.parametrize("name", ["messages", "rich_messages"])
+def test_every_attribute_of_the_intact_shared_blobs_is_found(spark, data_dir, name):
+    named = re.compile(rb"\x86\x92\x84\x96\x96.(%s)\x86\x92\x84\x96\x96" % "|".join(rich.ATTRIBUTE_KINDS).encode())
+    expected = Counter(
+        (row["archive_id"], row["message_id"], column, rich.ATTRIBUTE_KINDS[key.decode()])
+        for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        for column in ("attributedbody", "payload_data")
+        if b"AttributedString" in (blob := row[column] or b"") and blob.endswith(b"\x86\x86\x86")
+        for key in named.findall(blob)
+    )
+
+    found = plans.rich_text_attributes(spark, data_dir, name).collect()
+
+    assert expected and expected <= Counter((*row[:3], row.kind) for row in found)
+    assert sum(row.span_start is None for row in found) < 0.06 * len(found) < 0.065 * expected.total()
+
+
 def plist(value):
     return plistlib.dumps(value, fmt=plistlib.FMT_BINARY)
 
@@ -151,9 +210,17 @@ def plist(value):
 def test_app_payloads_become_readable(spark):
     preview = {"title": "Menu", "url": "https://example.org", "icon": b"\x00\x01"}
     payment = {"caption": "Rent", "detail": {"amount": 12, "note": "May"}}
+    ref = plistlib.UID
+    root = {"NS.keys": [ref(2), ref(3), ref(7)], "NS.objects": [ref(4), ref(5), ref(0)]}
+    objects = ["$null", root, "title", "URL", "Menu", {"NS.relative": ref(6)}, "https://example.org", "icon"]
+    keyed = {"$archiver": "NSKeyedArchiver", "$top": {"root": ref(1)}, "$objects": objects}
     fallback = "[App Message: com.example.pay]"
     cases = {
         plist(preview): ("plist", "link_preview", "Menu - https://example.org"),
+        plistlib.dumps(preview): ("plist", "link_preview", "Menu - https://example.org"),
+        plist(keyed): ("plist", "link_preview", "Menu - https://example.org"),
+        plist([{"Title": {"title": "Menu"}, "votes": 2**63}]): ("plist", "poll", "Menu"),
+        plistlib.dumps(preview)[:-9]: ("opaque", "unknown", fallback),
         plist(payment): ("plist", "payment", "Rent - amount 12 - May"),
         plist({"move": [1, b"abc"]}): ("plist", "card", '{"move": [1, "<3 bytes>"]}'),
         b'{"question": "Tea?", "votes": 3}': ("json", "poll", "Tea? - 3 votes"),
@@ -172,13 +239,37 @@ def test_app_payloads_become_readable(spark):
 
 
 @pytest.mark.parametrize("levels", [60, 0])
-def test_payloads_that_unfold_without_end_are_opaque(spark, levels):
+def test_payloads_that_would_unfold_without_end_keep_their_fields(spark, levels):
     nested = ["leaf"]
     for _ in range(levels):
         nested = [nested, nested]
     if not levels:
         nested.append(nested)
 
-    decoded = payloads.decode_payloads(messages_with(spark, "payload_data", [plist(nested)], balloon_bundle_id="app"))
-
-    assert in_message_order(decoded, "payload_format") == ["opaque"]
+    note = "long " * 2000
+    payload = plist({"a": [note] * 5000, "b": nested, "detail": {"note": note}, "title": "Menu"})
+
+    row = payloads.decode_payloads(messages_with(spark, "payload_data", [payload], balloon_bundle_id="app")).first()
+
+    assert (row.payload_format, row.title, row.note) == ("plist", "Menu", note)
+    assert len(row.fields_json) < 10 * len(payload)
+
+
+@pytest.mark.parametrize("name", ["messages", "rich_messages"])
+def test_every_intact_shared_payload_is_decoded(spark, data_dir, name):
+    found = {row[:2]: row for row in plans.app_payload_decode(spark, data_dir, name).collect()}
+
+    apps = [row for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() if row["balloon_bundle_id"]]
+    assert len(found) == len(apps) > 0
+    for message in apps:
+        payload, row = message["payload_data"] or b"", found[message["archive_id"], message["message_id"]]
+        assert (row.payload_bytes, row.signature or "") == (len(payload), payload[:8].hex().upper())
+        try:
+            value = json.loads(payload) if payload.startswith(b'{"') else plistlib.loads(payload)
+        except (ValueError, ExpatError):
+            continue
+        assert row.payload_format in ("plist", "json") and "$objects" not in row.fields_json
+        if "$objects" in value:
+            assert (row.url is not None) >= ("url" in value["$objects"] and "source" not in value["$objects"])
+        elif isinstance(value, dict):
+            assert all(row[key] == value[key] for key in ("title", "url") if isinstance(value.get(key), str))
