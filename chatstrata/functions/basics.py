@@ -38,6 +38,11 @@ def div(dividend: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def floor_div(dividend: ColumnOrName, divisor: int) -> Column:
+    """Exact integer division, rounding down, so that the results cover equal ranges on both sides of zero."""
+    return div(dividend, divisor) - (as_column(dividend) % divisor < 0).cast("long")
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """The string with A-Z lowered and nothing else; ``lower`` would also fold accented capitals."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

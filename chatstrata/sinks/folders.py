@@ -30,6 +30,14 @@ class Location:
         """Whether what exists here is a folder."""
         return self._file_system.getFileStatus(self._path).isDirectory()
 
+    def changed_us(self) -> int:
+        """When the file here was last changed, in Unix microseconds."""
+        return 1000 * self._file_system.getFileStatus(self._path).getModificationTime()
+
+    def size(self) -> int:
+        """The bytes of the file here, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to the folder and sorted."""
         matches = self._file_system.globStatus((self / pattern)._path) or []

@@ -59,8 +59,10 @@ def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counting(
+    rows: DataFrame, condition: Column | None = None, *partition_columns: str
+) -> tuple[DataFrame, int]:
     """``materialize`` the rows and, in the same pass, count those that meet a condition, or all."""
     seen = Observation()
-    table = materialize(rows.observe(seen, F.count_if(F.lit(True) if condition is None else condition).alias("rows")))
-    return table, seen.get["rows"]
+    observed = rows.observe(seen, F.count_if(F.lit(True) if condition is None else condition).alias("rows"))
+    return materialize(observed, *partition_columns), seen.get["rows"]

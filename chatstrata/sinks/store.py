@@ -6,6 +6,7 @@ it with a marker file::
     output/000001-run/messages.parquet          the whole table
     output/000001-run/_PUBLISHED
     output/000002-batch-7/messages.changes      rows appended or upserted since
+    output/000019-batch-24/inbox.since-3        the changes of commits 3 to 19, merged
 
 Readers ignore folders without the marker, so a job can stop anywhere and simply be run again. Nothing is
 overwritten or deleted. One job writes to a store at a time.
@@ -13,7 +14,8 @@ overwritten or deleted. One job writes to a store at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +27,10 @@ from chatstrata.sinks.folders import Location
 
 _COMMITS = "[0-9]*-*"
 _MARKER = "_PUBLISHED"
-_WHOLE, _CHANGES = "parquet", "changes"
+_WHOLE, _CHANGES, _SINCE = "parquet", "changes", "since-"
 _VERSION, _REMOVED = "_version", "_removed"
 
-# Upserts are merged when a table is read. After this many, the merged table is written out whole.
+# A table that is looked up by key has at most this many parts. Beyond that, its newest parts are merged.
 MAX_PENDING_UPSERTS = 16
 
 
@@ -38,18 +40,27 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+        self._remembered: list[str] | None = None
+
+    def as_sole_writer(self) -> Store:
+        """The same store for a job that makes many commits. It lists the folder once and then keeps track itself."""
+        store = Store(self.spark, self.folder.uri)
+        store._remembered = self._contents()
+        return store
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator[Commit]:
         """Collect writes that become visible together when the block ends without an error."""
-        number = max(map(_commit_number, self.folder.find(_COMMITS)), default=0) + 1
-        commit = Commit(self, number, self.folder / f"{number:06d}-{label}")
-        yield commit
-        (commit.folder / _MARKER).touch()
+        number = max(map(_commit_number, self._contents()), default=0) + 1
+        name = f"{number:06d}-{label}"
+        yield Commit(self, number, self.folder / name)
+        (self.folder / name / _MARKER).touch()
+        if self._remembered is not None:
+            self._remembered += self.folder.find(f"{name}/*")
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label was published."""
-        return bool(self.folder.find(f"[0-9]*-{label}/{_MARKER}"))
+        return any(path.partition("-")[2] == f"{label}/{_MARKER}" for path in self._contents())
 
     def has_table(self, table: str) -> bool:
         """Whether any published commit wrote to the table."""
@@ -57,12 +68,14 @@ class Store:
 
     def parts(self, table: str) -> list[str]:
         """Where a table's rows are: its newest whole version and the changes published since."""
-        published = {path.split("/")[0] for path in self.folder.find(f"{_COMMITS}/{_MARKER}")}
-        found = self.folder.find(f"{_COMMITS}/{table}.{{{_WHOLE},{_CHANGES}}}")
+        contents = set(self._contents())
+        is_part = re.compile(rf"([^/]+)/{re.escape(table)}\.(?:{_WHOLE}|{_CHANGES}|{_SINCE}\d+)").fullmatch
+        found = [part[0] for part in map(is_part, contents) if part and f"{part[1]}/{_MARKER}" in contents]
         parts: list[str] = []
-        for path in sorted(found, key=lambda path: (_commit_number(path), path.endswith(_WHOLE))):
-            if path.split("/")[0] in published:
-                parts = [path] if path.endswith(_WHOLE) else [*parts, path]
+        for path in sorted(found, key=lambda path: (_commit_number(path), -_first_commit(path))):
+            while parts and _commit_number(parts[-1]) >= _first_commit(path):
+                parts.pop()
+            parts.append(path)
         return [f"{self.folder.uri}/{path}" for path in parts]
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
@@ -76,8 +89,11 @@ class Store:
     def read_current(self, table: str, keys: Sequence[str]) -> DataFrame:
         """The current row per key of a table that is upserted."""
         rows = self.read(table)
-        rows = _newest(rows, keys) if len(self.parts(table)) > 1 else rows.where(~F.col(_REMOVED))
-        return rows.drop(_VERSION, _REMOVED)
+        rows = _newest(rows, keys) if len(self.parts(table)) > 1 else rows
+        return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+
+    def _contents(self) -> list[str]:
+        return self.folder.find(f"{_COMMITS}/*") if self._remembered is None else self._remembered
 
 
 class Commit:
@@ -92,8 +108,13 @@ class Commit:
         """Make these rows the whole table. Returns them as written."""
         return self._write(f"{table}.{_WHOLE}", rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table. Returns them as written."""
+    def append(self, table: str, rows: DataFrame, lookup_keys: Sequence[str] = ()) -> DataFrame:
+        """Add rows to the table. Returns them as written.
+
+        With ``lookup_keys``, the table is kept in a few sorted parts, so that a filter on them skips most of it.
+        """
+        if lookup_keys:
+            return self._append_sorted(table, rows, lookup_keys, lambda merged: merged)
         return self._write(f"{table}.{_CHANGES}", rows)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
@@ -101,11 +122,23 @@ class Commit:
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.select(*keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        changes = self.append(table, changes.withColumn(_VERSION, F.lit(self.number)))
-        if len(self.store.parts(table)) >= MAX_PENDING_UPSERTS:
-            self.replace(table, _newest(self.store.read(table).unionByName(changes), keys))
+        changes = changes.withColumn(_VERSION, F.lit(self.number))
+        changes = self._append_sorted(table, changes, keys, lambda merged: _newest(merged, keys))
         return changes.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
 
+    def _append_sorted(
+        self, table: str, rows: DataFrame, keys: Sequence[str], condense: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """A part is merged only with later ones that outweigh it, so each row is rewritten only a few times."""
+        written = self._write(f"{table}.{_CHANGES}", rows.sortWithinPartitions(*keys))
+        parts = self.store.parts(table)
+        if len(parts) >= MAX_PENDING_UPSERTS:
+            sizes = [Location(self.store.spark, part).size() for part in parts]
+            first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(parts) - 1)
+            merged = self.store.spark.read.schema(rows.schema).parquet(*parts[first:]).unionByName(written)
+            self._write(f"{table}.{_SINCE}{_first_commit(parts[first])}", condense(merged).orderBy(*keys))
+        return written
+
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         path = f"{self.folder.uri}/{name}"
         rows.write.parquet(path)
@@ -113,8 +146,16 @@ class Commit:
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return first_per_group(versions, keys, [F.desc(_VERSION)]).where(~F.col(_REMOVED))
+    return first_per_group(versions, keys, [F.desc(_VERSION)])
 
 
 def _commit_number(path: str) -> int:
-    return int(path.split("-")[0])
+    return int(path.split("/")[-2].split("-")[0])
+
+
+def _first_commit(part: str) -> int:
+    """The earliest commit whose rows a part stands for."""
+    kind = part.rpartition(".")[2]
+    if kind.startswith(_SINCE):
+        return int(kind.removeprefix(_SINCE))
+    return 0 if kind == _WHOLE else _commit_number(part)

@@ -26,13 +26,11 @@ def read_archives(spark: SparkSession, data_dir: str) -> Archives:
     return Archives(**{table: read_table(spark, data_dir, table) for table in ARCHIVE_TABLES})
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream that picks up the files added to ``<table>.parquet``."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 256) -> DataFrame:
+    """One input table as a stream that picks up the files added to ``<table>.parquet``, some at a time."""
     location = Location(spark, f"{data_dir}/{table}.parquet")
     if not location.exists():
         raise FileNotFoundError(f"no table '{table}' in {data_dir}")
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches only that path.
     return reader.parquet(re.sub(r"parquet$", "{parquet}", location.uri))

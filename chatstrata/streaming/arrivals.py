@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatstrata.archives import Archives
+from chatstrata.archives import Archives, archives_named_in
 from chatstrata.functions import content
 from chatstrata.functions.dates import readable_date
 from chatstrata.jobs.ingest import land
@@ -80,12 +80,13 @@ def maintain_inbox(
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         arrived = materialize(batch)
-        concerned = archives.narrowed_to(arrived.select(ARCHIVE_KEY).distinct())
+        narrow = archives_named_in(arrived)
+        concerned = archives.narrowed_by(narrow)
         per_chat = fold(links.placed(concerned, arrived), CHAT_KEY)
         news = fold(skew_join(links.memberships(concerned), per_chat, CHAT_KEY), CONTACT_KEY)
-        if store.has_table(INBOX):
+        if commit.store.has_table(INBOX):
             news = materialize(news)
-            known = store.read_current(INBOX, CONTACT_KEY).join(news, CONTACT_KEY, "left_semi")
+            known = narrow(commit.store.read_current(INBOX, CONTACT_KEY)).join(news, CONTACT_KEY, "left_semi")
             news = fold(news.unionByName(known), CONTACT_KEY)
         commit.upsert(INBOX, news, CONTACT_KEY)
 
@@ -119,5 +120,5 @@ def pair_placements(
 
 def _concerned_with(arrived: DataFrame, archives: Archives) -> Archives:
     """The archives cut down to the placements of a batch, so that no others are copied to chat members."""
-    archives = archives.narrowed_to(arrived.select(ARCHIVE_KEY).distinct())
+    archives = archives.narrowed_to(arrived)
     return replace(archives, chat_message_join=skew_join(archives.chat_message_join, arrived, MESSAGE_KEY, "left_semi"))

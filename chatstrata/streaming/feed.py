@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatstrata.functions.basics import div
+from chatstrata.archives import archives_named_in
+from chatstrata.functions.basics import floor_div
 from chatstrata.functions.content import display_text
 from chatstrata.functions.dates import timestamp_to_unix_micros
 from chatstrata.functions.text import BLOB_COLUMNS
@@ -12,7 +13,7 @@ from chatstrata.operators.activity import with_session_no
 from chatstrata.operators.keywords import phrase_hits
 from chatstrata.operators.recovery import with_text
 from chatstrata.operators.updates import is_put, rejected_updates, rejection_reason, valid_updates
-from chatstrata.scaling.joins import skew_join
+from chatstrata.scaling.joins import prefiltered, skew_join
 from chatstrata.schemas import CHAT_KEY, MESSAGE_KEY
 from chatstrata.sinks.scratch import materialize
 from chatstrata.sinks.store import Commit, Store
@@ -89,9 +90,11 @@ def raise_alerts(updates: DataFrame, phrases: DataFrame, store: Store, interval:
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
         alerts = phrase_hits(batch, phrases, [*MESSAGE_KEY, "update_id"]).select(*ALERT_KEY, "term").distinct()
-        if store.has_table(ALERTS):
-            alerts = alerts.join(store.read(ALERTS), ALERT_KEY, "left_anti")
-        commit.append(ALERTS, alerts)
+        if commit.store.has_table(ALERTS):
+            alerts = materialize(alerts)
+            raised = prefiltered(archives_named_in(alerts)(commit.store.read(ALERTS)), alerts, MESSAGE_KEY)
+            alerts = alerts.join(raised, ALERT_KEY, "left_anti")
+        commit.append(ALERTS, alerts, lookup_keys=MESSAGE_KEY)
 
     puts = updates.where(is_put()).select(*MESSAGE_KEY, "update_id", "date", "text", *BLOB_COLUMNS)
     return start(puts, store, write_batch, interval)
@@ -105,14 +108,17 @@ def track_sessions(updates: DataFrame, store: Store, interval: str | None = None
     """
 
     def write_batch(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(_SESSION_EVENTS, batch)
-        if not store.has_table(SESSIONS):
+        arrived = commit.append(_SESSION_EVENTS, batch, lookup_keys=[*CHAT_KEY, "captured_us"])
+        if not commit.store.has_table(SESSIONS):
             commit.upsert(SESSIONS, _sessions(arrived), SESSION_KEY)
             return
         reach = arrived.groupBy(CHAT_KEY).agg((F.min("captured_us") - SESSION_GAP_US).alias("reach_us"))
-        current = skew_join(store.read_current(SESSIONS, SESSION_KEY), reach, CHAT_KEY)
+        narrow = archives_named_in(arrived)
+        known = prefiltered(narrow(commit.store.read_current(SESSIONS, SESSION_KEY)), arrived, CHAT_KEY)
+        current = skew_join(known, reach, CHAT_KEY)
         reopened = materialize(current.where(F.col("end_us") >= F.col("reach_us")).select(SESSION_KEY))
-        rebuilt = materialize(_sessions(arrived.unionByName(_events_of(reopened, store.read(_SESSION_EVENTS)))))
+        log = prefiltered(narrow(commit.store.read(_SESSION_EVENTS)), reopened, CHAT_KEY)
+        rebuilt = materialize(_sessions(arrived.unionByName(_events_of(reopened, log))))
         commit.upsert(SESSIONS, rebuilt, SESSION_KEY, removed=reopened.join(rebuilt, SESSION_KEY, "left_anti"))
 
     events = updates.where(is_put() & F.col("chat_id").isNotNull()).select(
@@ -130,7 +136,7 @@ def _events_of(reopened: DataFrame, log: DataFrame) -> DataFrame:
 
 def _sessions(events: DataFrame) -> DataFrame:
     bucket_key = [*CHAT_KEY, "bucket"]
-    events = events.withColumn("bucket", div("captured_us", SESSION_GAP_US))
+    events = events.withColumn("bucket", floor_div("captured_us", SESSION_GAP_US))
     spans = events.groupBy(bucket_key).agg(F.min("captured_us").alias("first"), F.max("captured_us").alias("last"))
     numbers = with_session_no(spans, CHAT_KEY, "first", "last", SESSION_GAP_US)
     return (

@@ -31,6 +31,7 @@ def start(
     Spark replays a batch if it stopped before noting it as done. The commit carries the batch's number, so a
     replay of a published batch writes nothing. It is still computed, because that is what saves its state.
     """
+    store = store.as_sole_writer()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from chatstrata.session import run_together
@@ -13,7 +14,8 @@ from tests.support import tuples
 
 
 def pairs(spark, **values):
-    return spark.createDataFrame(list(values.items()), "key string, value int")
+    rows = pa.table({"key": pa.array(values, pa.string()), "value": pa.array(values.values(), pa.int32())})
+    return spark.createDataFrame(rows)
 
 
 def test_an_interrupted_commit_stays_invisible(spark, store):
@@ -52,6 +54,23 @@ def test_upserts_keep_one_row_per_key_across_compaction(spark, store, monkeypatc
         assert len(store.parts("table")) <= 2
 
 
+def test_small_commits_neither_rewrite_nor_list_a_long_history(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PENDING_UPSERTS", 4)
+    with store.commit() as commit:
+        commit.upsert("table", spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"), ["key"])
+    (history,), writer, find, patterns = store.parts("table"), store.as_sole_writer(), Location.find, []
+    monkeypatch.setattr(Location, "find", lambda folder, pattern: patterns.append(pattern) or find(folder, pattern))
+
+    for number in range(50):
+        with writer.commit(f"batch-{number}") as commit:
+            changed, removed = pairs(spark, **{str(number): 1}), pairs(spark, **{str(100 + number): 0})
+            commit.upsert("table", changed.coalesce(1), ["key"], removed.coalesce(1))
+        assert writer.parts("table")[0] == history and len(writer.parts("table")) <= 4
+
+    assert patterns == [f"{number + 2:06d}-batch-{number}/*" for number in range(50)]
+    assert tuples(store.read_current("table", ["key"]).selectExpr("count(*)", "sum(value)")) == [(49_950, 50)]
+
+
 def test_reading_an_absent_table_fails(store):
     with pytest.raises(FileNotFoundError, match="no table 'absent'"):
         store.read("absent")

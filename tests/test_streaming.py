@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from chatstrata.jobs import ingest
 from chatstrata.operators.updates import rejected_updates
 from chatstrata.plans import streams
+from chatstrata.sinks import store as stores
 from chatstrata.sinks.folders import Location
 from chatstrata.sources.tables import read_table, stream_table
 from chatstrata.streaming import feed
@@ -32,6 +33,7 @@ def run_in_three_parts(spark, store, tmp_path, monkeypatch):
     The first run dies just after publishing its batch, so that Spark replays it; the second dies just before.
     """
     publish = Location.touch
+    monkeypatch.setattr(stores, "MAX_PENDING_UPSERTS", 2)
 
     def die_after_publishing(marker):
         publish(marker)
@@ -97,3 +99,11 @@ def test_a_late_update_bridges_two_sessions_of_a_running_query(spark, store, tmp
         assert sessions() == [(1, 3, 3), (9, 9, 1)]
     finally:
         query.stop()
+
+
+def test_sessions_on_both_sides_of_1970_stay_apart(spark, tmp_path):
+    times = [datetime(1969, 12, 31, 23, 10), datetime(1970, 1, 1, 0, 50)]
+    put = {"change_kind": "put", "chat_id": 1, "message_id": 1}
+    rows = [{**put, "update_id": number, "captured_at": time} for number, time in enumerate(times)]
+
+    assert streams.stream_chat_sessions(spark, write_tables(tmp_path, {"message_updates": rows})).count() == 2
