@@ -6,16 +6,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatstrata.archives import Archives
+from chatstrata.archives import Archives, archives_named_in
 from chatstrata.functions.basics import or_zero
+from chatstrata.operators.snapshots import log_effects
+from chatstrata.scaling.joins import broadcast_if_small
 from chatstrata.schemas import ARCHIVE_KEY, TABLES
 from chatstrata.session import run_together
-from chatstrata.sinks.scratch import scratch_scope
+from chatstrata.sinks.scratch import materialize, materialize_counting, scratch_scope
 from chatstrata.sinks.store import Commit, Store
 from chatstrata.sources.archive_files import scan_files
 
 REPORT = "ingest_report"
 QUARANTINE = "quarantine"
+LOG_EFFECTS = "log_effects"
 
 # The column of the report that counts the rows of each landed table.
 ROW_COUNTS = {
@@ -38,38 +41,61 @@ class Landed:
 def ingest(files: DataFrame, store: Store) -> DataFrame:
     """Land the files that the store does not know yet, and return the report on all files it knows.
 
-    The store then serves as a data folder for every other job. A file lands whole or not at all; rejected
-    ones go to the ``quarantine`` table with their reason and content.
+    The store then serves as a data folder for every other job. A file lands whole, with all that its
+    write-ahead log commits, or not at all. Rejected ones go to the ``quarantine`` table with their reason.
     """
     with store.commit("ingest") as commit:
         land(files, commit)
     return store.read_current(REPORT, ARCHIVE_KEY)
 
 
+def ingest_live(files: DataFrame, store: Store) -> DataFrame:
+    """``ingest`` databases that were copied while in use, and return what their logs did to each message.
+
+    That is kept as the table ``log_effects``. It shows what a reader of the main files alone would get wrong.
+    """
+    with scratch_scope(store.spark), store.commit("ingest") as commit:
+        new_files = _not_seen(files, store)
+        landed = _land_new(new_files, commit)
+        accepted = landed.report.where(F.col("status") == "ok")
+        earlier = scan_files(new_files, with_log=False).archives.messages
+        commit.append(LOG_EFFECTS, log_effects(earlier, landed.archives.messages, accepted))
+    return store.read(LOG_EFFECTS)
+
+
 def land(files: DataFrame, commit: Commit) -> Landed:
     """Add the new files among ``files`` to a commit."""
-    spark = commit.store.spark
-    with scratch_scope(spark):
-        scanned = scan_files(_not_seen(files, commit.store))
-        is_ok = F.col("status") == "ok"
-        tables = {
-            **scanned.archives.tables(),
-            "archive_list": scanned.verdicts.where(is_ok).to(TABLES["archive_list"]),
-            QUARANTINE: scanned.verdicts.where(~is_ok),
-        }
-        written = run_together(spark, *(partial(commit.append, name, rows) for name, rows in tables.items()))
-        archives = Archives(*written[: len(ROW_COUNTS)])
-        report = commit.upsert(REPORT, _report(scanned.verdicts, archives), ARCHIVE_KEY)
-    return Landed(archives, report)
+    with scratch_scope(commit.store.spark):
+        return _land_new(_not_seen(files, commit.store), commit)
+
+
+def _land_new(files: DataFrame, commit: Commit) -> Landed:
+    scanned = scan_files(files)
+    is_ok = F.col("status") == "ok"
+    tables = {
+        # Sorted by archive and id, so that a job on a few archives skips the files of all others.
+        **{name: rows.orderBy(rows.columns[:2]) for name, rows in scanned.archives.tables().items()},
+        "archive_list": scanned.verdicts.where(is_ok).to(TABLES["archive_list"]),
+        QUARANTINE: scanned.verdicts.where(~is_ok),
+    }
+    written = run_together(commit.store.spark, *(partial(commit.append, name, rows) for name, rows in tables.items()))
+    archives = Archives(*written[: len(ROW_COUNTS)])
+    return Landed(archives, commit.upsert(REPORT, _report(scanned.verdicts, archives), ARCHIVE_KEY))
 
 
 def _not_seen(files: DataFrame, store: Store) -> DataFrame:
-    """Leave out archives that have landed and copies that were rejected. A corrected copy gets another try."""
+    """Leave out archives that have landed and copies that were rejected. A corrected copy gets another try.
+
+    Only ids are compared, so the content of what is left out is neither opened nor shuffled.
+    """
     if not store.has_table(REPORT):
         return files
-    known = store.read_current(REPORT, ARCHIVE_KEY)
-    is_settled = (known["status"] == "ok") | (known["copied_at"] >= files["copied_at"])
-    return files.join(known, (files["archive_id"] == known["archive_id"]) & is_settled, "left_anti")
+    offered = materialize(files.select("archive_id", "copied_at"))
+    known = archives_named_in(offered)(store.read_current(REPORT, ARCHIVE_KEY))
+    is_settled = (known["status"] == "ok") | (known["copied_at"] >= offered["copied_at"])
+    unseen = offered.join(known, (offered["archive_id"] == known["archive_id"]) & is_settled, "left_anti")
+    unseen, count = materialize_counting(unseen.select(ARCHIVE_KEY))
+    return archives_named_in(unseen)(files).join(broadcast_if_small(unseen, count), ARCHIVE_KEY, "left_semi")
 
 
 def _report(verdicts: DataFrame, written: Archives) -> DataFrame:

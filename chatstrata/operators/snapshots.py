@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatstrata.functions.text import recovered_text
 from chatstrata.scaling.joins import skew_join
 from chatstrata.scaling.ordering import previous_row, slice_large_groups, with_running
-from chatstrata.schemas import ARCHIVE_KEY, MESSAGE_KEY
+from chatstrata.schemas import ARCHIVE_KEY, MESSAGE_CONTENT, MESSAGE_KEY
 
 COPY_ORDER = ["copied_at", "archive_id"]
 
@@ -68,3 +68,29 @@ def diff_snapshots(messages: DataFrame, archive_list: DataFrame) -> DataFrame:
         )
         .where(F.col("difference").isNotNull())
     )
+
+
+def log_effects(earlier: DataFrame, current: DataFrame, archives: DataFrame) -> DataFrame:
+    """The messages of these archives before and after their write-ahead logs, within which ids do not change.
+
+    ``log_effect`` is ``added``, ``deleted``, ``changed`` or ``none``. The other columns are the current row's, or the
+    earlier one's if it was deleted. Rows are compared by a digest of all their columns, so no blob is shuffled.
+    """
+
+    def state(messages: DataFrame, name: str) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*MESSAGE_CONTENT)), 256)).alias("digest")
+        shown = F.struct("guid", "date", "date_read", recovered_text().alias("extracted_text"), digest)
+        return messages.select(*MESSAGE_KEY, shown.alias(name))
+
+    before = skew_join(state(earlier, "before"), archives, ARCHIVE_KEY, "left_semi")
+    effect = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("after").isNull(), "deleted")
+        .when(F.col("before.digest") != F.col("after.digest"), "changed")
+        .otherwise("none")
+    )
+    return (
+        before.join(state(current, "after"), MESSAGE_KEY, "full")
+        .withColumn("shown", F.coalesce("after", "before").dropFields("digest"))
+        .select(*MESSAGE_KEY, effect.alias("log_effect"), "shown.*")
+    )

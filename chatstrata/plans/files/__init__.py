@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatstrata.jobs.ingest import ROW_COUNTS, ingest
+from chatstrata.jobs.ingest import ROW_COUNTS, ingest, ingest_live
 from chatstrata.operators.layouts import column_drift
 from chatstrata.plans import output_store
 from chatstrata.sources.archive_files import find_archive_files, message_columns
@@ -14,6 +14,11 @@ def archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report.select("archive_id", "status", *ROW_COUNTS.values(), "detail")
 
 
+def live_archive_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land databases with their write-ahead logs, and show which messages each log adds, changes or deletes."""
+    return ingest_live(find_archive_files(spark, data_dir, table="live_archives"), output_store(spark, output_dir))
+
+
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and declared type of every message column in every intact file."""
     return message_columns(find_archive_files(spark, data_dir))

@@ -1,30 +1,32 @@
 """Raw SQLite archives as a Spark source.
 
-A table of files has the columns of ``archive_files``. A file is either held whole in ``content``, or, if it
-is too large for one task, named by ``mounted_path`` on storage that every executor can open. Such a file is
-split into ranges of rows that different tasks read.
+A table of files either holds each database in ``content``, perhaps with its write-ahead log in ``wal_content``, or
+lists loose files. A large loose file on a mounted path is split into ranges of rows that different tasks read.
+Neither a file's size nor where it lies changes what lands or what is said about it.
 """
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from chatstrata.archives import Archives
-from chatstrata.scaling.joins import skew_join
+from chatstrata.scaling.joins import broadcast_if_small, skew_join
 from chatstrata.scaling.ranking import first_per_group
 from chatstrata.schemas import ARCHIVE_KEY, ARCHIVE_TABLES, BLOB, INTEGER, TABLES, TEXT, TIMESTAMP, schema_of
 from chatstrata.session import parallelism
 from chatstrata.sinks.folders import Location
-from chatstrata.sinks.scratch import materialize
+from chatstrata.sinks.scratch import materialize_counting
+from chatstrata.sinks.task_files import Row
+from chatstrata.sources.loose_files import list_databases, pieces_of, reassembled
 from chatstrata.sources.sqlite import (
     SOURCE_TABLES,
     Rejected,
@@ -35,20 +37,22 @@ from chatstrata.sources.sqlite import (
     row_ranges,
 )
 
-MAX_INLINE_BYTES = 128 * 1024 * 1024
+MAX_WHOLE_BYTES = 128 * 1024 * 1024
 ROWS_PER_RANGE = 250_000
 
 _FILE = {"archive_id": TEXT, "source_path": TEXT, "copied_at": TIMESTAMP}
-_VERDICT = {**_FILE, "status": TEXT, "detail": TEXT, "bad_row_id": INTEGER, "content": BLOB}
-_RANGES = schema_of(**_FILE, mounted_path=TEXT, only_table=TEXT, first_row=INTEGER, last_row=INTEGER)
+_VERDICT = {**_FILE, "status": TEXT, "detail": TEXT, "bad_row_id": INTEGER, "content": BLOB, "wal_content": BLOB}
+# A verdict is provisional if it covers only a range, or if rows had left the task before the file was rejected.
+_PIECE_VERDICT = {**_VERDICT, "range_no": INTEGER, "provisional": BooleanType()}
+_RANGES = schema_of(**_FILE, mounted_path=TEXT, range_no=INTEGER, only_table=TEXT, first_row=INTEGER, last_row=INTEGER)
 _COLUMNS = schema_of(archive_id=TEXT, position=IntegerType(), column_name=TEXT, declared_type=TEXT)
 
 # A file is opened once, so the rows of all its tables and its verdict leave the task as one tagged table.
 _TAGGED = schema_of(
-    **{field.name: field.dataType for schema in ARCHIVE_TABLES.values() for field in schema} | _VERDICT, tag=TEXT
+    **{field.name: field.dataType for schema in ARCHIVE_TABLES.values() for field in schema} | _PIECE_VERDICT, tag=TEXT
 )
 _TAGGED_ARROW = to_arrow_schema(_TAGGED)
-_VERDICT_ARROW = to_arrow_schema(schema_of(**_VERDICT))
+_VERDICT_ARROW = to_arrow_schema(schema_of(**_PIECE_VERDICT))
 _VERDICT_TAG = "verdicts"
 _BATCH_BYTES = 8 * 1024 * 1024
 
@@ -57,8 +61,8 @@ _BATCH_BYTES = 8 * 1024 * 1024
 class ScannedFiles:
     """The tables of the accepted files, and one verdict per file.
 
-    A verdict has a ``status`` and, unless that is ``ok``, a ``detail``, the file's ``content`` if it was held
-    inline, and the ``bad_row_id`` of a bad cell.
+    A verdict has a ``status`` and, unless that is ``ok``, a ``detail`` and the ``bad_row_id`` of the first bad
+    cell. A rejected file from a table keeps its ``content`` and ``wal_content``; a loose one is at ``source_path``.
     """
 
     archives: Archives
@@ -66,87 +70,78 @@ class ScannedFiles:
 
 
 def find_archive_files(
-    spark: SparkSession, path: str, pattern: str = "*.db", max_inline_bytes: int = MAX_INLINE_BYTES
+    spark: SparkSession, path: str, pattern: str = "*.db", table: str = "archive_files"
 ) -> DataFrame:
     """The table of files at a path: a Parquet table of them, a data folder, one database or a folder of them.
 
-    The id of a loose file follows from its path and modification time, so a fresh copy is a new archive.
-    Spark does not list loose files of zero bytes. Raises ``FileNotFoundError`` if there is nothing to read.
+    A loose database is paired with the ``-wal`` file beside it. Raises ``FileNotFoundError`` if there is none.
     """
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"no archive files at {path}")
-    if location.is_folder() and (location / "archive_files.parquet").exists():
-        location /= "archive_files.parquet"
+    if location.is_folder() and (location / f"{table}.parquet").exists():
+        location /= f"{table}.parquet"
     if location.uri.endswith(".parquet"):
-        return spark.read.schema(TABLES["archive_files"]).parquet(location.uri)
-
-    reader = spark.read.format("binaryFile")
-    if location.is_folder():
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    listed = reader.load(location.uri)
-    if listed.isEmpty():
-        raise FileNotFoundError(f"no archive files like {pattern} at {path}")
-    modified_us = F.unix_micros("modificationTime")
-    described = [
-        F.substring(F.sha2(F.concat_ws("@", "path", modified_us), 256), 1, 24).alias("archive_id"),
-        F.col("path").alias("source_path"),
-        F.timestamp_add("MICROSECOND", modified_us, F.lit("1970-01-01").cast(TIMESTAMP)).alias("copied_at"),
-    ]
-    if not location.uri.startswith("file:"):
-        return listed.select(*described, "content")
-    inline = listed.where(F.col("length") <= max_inline_bytes).select(*described, "content")
-    mounted = listed.where(F.col("length") > max_inline_bytes).select(
-        *described, F.regexp_replace("path", "^file:/*", "/").alias("mounted_path")
-    )
-    return inline.unionByName(mounted, allowMissingColumns=True)
-
-
-def scan_files(files: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> ScannedFiles:
-    """Open and check every file once, and keep what it holds in a scratch table."""
-    has_mounted = "mounted_path" in files.columns
-    inline = files.where(F.col("mounted_path").isNull()) if has_mounted else files
-    pieces = _spread(inline.select(*_FILE, "content"))
-    if has_mounted:
-        mounted = _spread(files.where(F.col("mounted_path").isNotNull()).select(*_FILE, "mounted_path"))
-        ranges = mounted.mapInArrow(partial(_split_files, rows_per_range=rows_per_range), _RANGES)
-        ranges = ranges.repartition(parallelism(files.sparkSession), "archive_id", "only_table", "first_row")
-        pieces = pieces.unionByName(ranges, allowMissingColumns=True)
-
-    tagged = materialize(pieces.mapInArrow(_read_pieces, _TAGGED), "tag")
-    verdicts = tagged.where(F.col("tag") == _VERDICT_TAG).select(*_VERDICT)
+        return spark.read.schema(TABLES["live_archives"]).parquet(location.uri)
+    return list_databases(location, pattern)
+
+
+def scan_files(
+    files: DataFrame,
+    with_log: bool = True,
+    rows_per_range: int = ROWS_PER_RANGE,
+    max_whole_bytes: int = MAX_WHOLE_BYTES,
+) -> ScannedFiles:
+    """Open and check every file once, as its log leaves it or on its own, and keep its rows in a scratch table."""
+    read = partial(_read_pieces, with_log=with_log)
+    if "mounted_path" in files.columns:
+        split = partial(_split_files, with_log=with_log, rows_per_range=rows_per_range, max_whole_bytes=max_whole_bytes)
+        ranges = _map_files(files, split, _RANGES)
+        ranges = ranges.repartition(parallelism(files.sparkSession), "archive_id", "range_no")
+        tagged = ranges.mapInArrow(lambda batches: read(_one_by_one(batches)), _TAGGED)
+    else:
+        tagged = _map_files(files, read, _TAGGED)
+
+    tagged, provisional = materialize_counting(tagged, F.col("provisional"), "tag")
+    verdicts = tagged.where(F.col("tag") == _VERDICT_TAG).select(*_PIECE_VERDICT)
     tables = {name: tagged.where(F.col("tag") == name).select(schema.names) for name, schema in ARCHIVE_TABLES.items()}
-    if has_mounted:
-        # Every range has a verdict of its own, and one bad cell rejects the rows of the other ranges too.
-        verdicts = first_per_group(verdicts, ARCHIVE_KEY, [F.col("status") == "ok", "bad_row_id", "detail"])
-        rejected = verdicts.where(F.col("status") != "ok")
+    if provisional:
+        verdicts = first_per_group(verdicts, ARCHIVE_KEY, [F.col("status") == "ok", "range_no"])
+        rejected = verdicts.where(F.col("provisional") & (F.col("status") != "ok")).select(ARCHIVE_KEY)
+        rejected = broadcast_if_small(rejected, provisional)
         tables = {name: skew_join(rows, rejected, ARCHIVE_KEY, "left_anti") for name, rows in tables.items()}
-    return ScannedFiles(Archives(**tables), verdicts)
+    return ScannedFiles(Archives(**tables), verdicts.select(*_VERDICT))
 
 
 def message_columns(files: DataFrame) -> DataFrame:
     """The position, name and declared type of each column of the message table in every intact file."""
-    readable = files.select([name for name in ("archive_id", "content", "mounted_path") if name in files.columns])
-    return _spread(readable).mapInArrow(_list_columns, _COLUMNS)
+    return _map_files(files, _list_columns, _COLUMNS)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Databases compress so well that a few Parquet files can hold thousands. Only then are they shuffled."""
+def _map_files(
+    files: DataFrame, step: Callable[[Iterator[Row]], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """Hand the files to ``step`` one at a time, each with its ``content`` or a ``mounted_path``."""
+    if not {"content", "mounted_path"} & set(files.columns):
+        return pieces_of(files).mapInArrow(lambda batches: step(reassembled(batches)), schema)
+    # Databases compress so well that a few Parquet files can hold thousands. Only then is content shuffled.
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(tasks, "archive_id") if len(files.inputFiles()) < tasks else files
+    if "content" not in files.columns or len(files.inputFiles()) < tasks:
+        files = files.repartition(tasks, "archive_id")
+    return files.mapInArrow(lambda batches: step(_one_by_one(batches)), schema)
 
 
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
     for batch in batches:
         for place in range(batch.num_rows):
             yield batch.slice(place, 1).to_pylist()[0]
 
 
-def _list_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_columns(files: Iterator[Row]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_COLUMNS)
-    for file in _one_by_one(batches):
+    for file in files:
         try:
-            with open_archive(file.get("content"), file.get("mounted_path")) as database:
+            with open_archive(file) as database:
                 columns = declared_columns(database, SOURCE_TABLES["messages"])
         except Rejected:
             continue
@@ -154,26 +149,32 @@ def _list_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def _split_files(batches: Iterator[pa.RecordBatch], rows_per_range: int) -> Iterator[pa.RecordBatch]:
-    """The row ranges of each mounted file. A file that is rejected stays whole and gets its verdict later."""
-    for file in _one_by_one(batches):
+def _split_files(
+    files: Iterator[Row], with_log: bool, rows_per_range: int, max_whole_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The numbered row ranges of each large file. One that is rejected or has a log to apply stays whole."""
+    for file in files:
         pieces = []
-        try:
-            with open_archive(None, file["mounted_path"]) as database:
-                for table in check_layout(database):
-                    for row_range in row_ranges(database, table, rows_per_range):
-                        first, last = row_range or (None, None)
-                        pieces.append({**file, "only_table": table, "first_row": first, "last_row": last})
-        except Rejected:
-            pieces = [file]
-        yield pa.RecordBatch.from_pylist(pieces, to_arrow_schema(_RANGES))
+        if file["size"] > max_whole_bytes and not (with_log and file["log_size"]):
+            with suppress(Rejected):
+                pieces = list(_ranges(file, rows_per_range))
+        numbered = [{**file, **piece, "range_no": number} for number, piece in enumerate(pieces)]
+        yield pa.RecordBatch.from_pylist(numbered or [file], to_arrow_schema(_RANGES))
+
 
+def _ranges(file: Row, rows_per_range: int) -> Iterator[Row]:
+    with open_archive(file, with_log=False) as database:
+        for table in check_layout(database):
+            for row_range in row_ranges(database, table, rows_per_range):
+                first, last = row_range or (None, None)
+                yield {"only_table": table, "first_row": first, "last_row": last}
 
-def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _read_pieces(pieces: Iterator[Row], with_log: bool) -> Iterator[pa.RecordBatch]:
     """The tagged rows and verdicts of all pieces. Most files are tiny, so many share one batch per tag."""
     waiting, size = defaultdict(list), 0
-    for piece in _one_by_one(batches):
-        for tag, rows in _examine(piece):
+    for piece in pieces:
+        for tag, rows in _examine(piece, with_log):
             waiting[tag].append(rows)
             size += rows.get_total_buffer_size()
             if size >= _BATCH_BYTES:
@@ -182,20 +183,28 @@ def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from itertools.starmap(_tagged, waiting.items())
 
 
-def _examine(piece: dict[str, Any]) -> list[tuple[str, pa.RecordBatch]]:
-    """A piece's verdict and, only if the whole piece passes, its rows."""
+def _examine(piece: Row, with_log: bool) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """A piece's rows and then its verdict. Rows are held back while they are few, so a small bad file gives none."""
+    held, size, provisional = [], 0, piece.get("range_no") is not None
     try:
-        found, verdict = list(_read_piece(piece)), {"status": "ok", "content": None}
+        for table, rows in _read_piece(piece, with_log):
+            held.append((table, rows))
+            size += rows.get_total_buffer_size()
+            if size >= _BATCH_BYTES:
+                yield from held
+                held, size, provisional = [], 0, True
+        yield from held
+        verdict = {"status": "ok", "content": None, "wal_content": None}
     except Rejected as reason:
-        found, verdict = [], {"status": reason.status, "detail": str(reason), "bad_row_id": reason.row_id}
-    return [*found, (_VERDICT_TAG, pa.RecordBatch.from_pylist([piece | verdict], _VERDICT_ARROW))]
+        verdict = {"status": reason.status, "detail": str(reason), "bad_row_id": reason.row_id}
+    yield _VERDICT_TAG, pa.RecordBatch.from_pylist([{**piece, **verdict, "provisional": provisional}], _VERDICT_ARROW)
 
 
-def _read_piece(piece: dict[str, Any]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _read_piece(piece: Row, with_log: bool) -> Iterator[tuple[str, pa.RecordBatch]]:
     only_table = piece.get("only_table")
     row_range = None if piece.get("first_row") is None else (piece["first_row"], piece["last_row"])
     archive_id = pa.scalar(piece["archive_id"], pa.string())
-    with open_archive(piece["content"], piece.get("mounted_path"), verify=only_table is None) as database:
+    with open_archive(piece, with_log, verify=only_table is None) as database:
         for table, expressions in check_layout(database).items():
             if only_table in (None, table):
                 for rows in read_rows(database, table, expressions, row_range):

@@ -1,11 +1,14 @@
 """Opening and checking one SQLite archive inside a task. Files are never changed."""
 
 import os
+import shutil
 import sqlite3
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager, suppress
 from functools import partial
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,10 +27,18 @@ SOURCE_TABLES = {
 # The landed column that takes the ROWID. The other columns of these tables are optional; join tables need all.
 _ID_COLUMNS = {"messages": "message_id", "handles": "handle_id", "chats": "chat_id"}
 
+# What a write-ahead log is called, and how it begins: a magic number for either byte order, and the format version.
+LOG_SUFFIX = "-wal"
+_LOG_HEADERS = (bytes.fromhex("377f0682 002de218"), bytes.fromhex("377f0683 002de218"))
+
+# These say nothing about the file. They fail the task, so that it is tried again.
+_MACHINE_ERRORS = ("SQLITE_FULL", "SQLITE_IOERR_READ", "SQLITE_IOERR_WRITE")
+
 _FIELDS = {table: to_arrow_schema(schema).remove(0) for table, schema in ARCHIVE_TABLES.items()}
 _ACCEPTED_CELLS = {pa.int64(): (int,), pa.string(): (str,), pa.binary(): (bytes, str)}
 _STORAGE_CLASSES = {int: "an integer", float: "a real number", str: "text", bytes: "a blob"}
 _BATCH_ROWS = 10_000
+_HEADER_BYTES = 100
 
 RowRange = tuple[int, int]
 
@@ -42,28 +53,58 @@ class Rejected(Exception):
 
 
 @contextmanager
-def open_archive(content: bytes | None, path: str | None, verify: bool = True) -> Iterator[sqlite3.Connection]:
-    """Open a database from its bytes or, read-only, from a mounted path.
+def open_archive(file: Mapping[str, Any], with_log: bool = True, verify: bool = True) -> Iterator[sqlite3.Connection]:
+    """Open a database from its ``content`` or, read-only, from its ``mounted_path``.
 
-    Raises ``Rejected`` if it is not an intact database, also when that only shows inside the block.
+    What its write-ahead log commits counts as well: the log is ``wal_content`` or lies beside the path. Raises
+    ``Rejected`` if the result is not an intact database, also when that only shows inside the block.
     """
+    content, path = file.get("content"), file.get("mounted_path")
     size = os.path.getsize(path) if path else len(content or b"")
     if not size:
         raise Rejected("missing", "the file has no content")
-    location = f"{Path(path).absolute().as_uri()}?immutable=1" if path else ":memory:"
-    with closing(sqlite3.connect(location, uri=True)) as database:
-        database.text_factory = partial(str, encoding="utf-8", errors="surrogateescape")
+    if size < _HEADER_BYTES:
+        raise Rejected("unreadable", "the file is too short to be a database")
+    with ExitStack() as resources:
         try:
+            if with_log and _has_log(file):
+                path = _copy_with_log_applied(file, resources.enter_context(tempfile.TemporaryDirectory()))
+            location = f"{Path(path).absolute().as_uri()}?immutable=1" if path else ":memory:"
+            database = resources.enter_context(closing(sqlite3.connect(location, uri=True)))
+            database.text_factory = partial(str, encoding="utf-8", errors="surrogateescape")
             if not path:
                 database.deserialize(_without_write_ahead_log(content))
             database.execute("PRAGMA trusted_schema = OFF")
             if verify:
-                _verify(database, size)
+                _verify(database, os.path.getsize(path) if path else len(content))
             yield database
         except (sqlite3.DatabaseError, UnicodeDecodeError) as error:
+            if getattr(error, "sqlite_errorname", "").startswith(_MACHINE_ERRORS):
+                raise
             raise Rejected("unreadable", str(error)) from error
 
 
+def _has_log(file: Mapping[str, Any]) -> bool:
+    header = file.get("wal_content") or b""
+    if file.get("mounted_path"):
+        with suppress(FileNotFoundError), open(file["mounted_path"] + LOG_SUFFIX, "rb") as log:
+            header = log.read(len(_LOG_HEADERS[0]))
+    return header.startswith(_LOG_HEADERS)
+
+
+def _copy_with_log_applied(file: Mapping[str, Any], folder: str) -> str:
+    """SQLite writes while it recovers a log, so it does that on a copy that lasts only while the task reads it."""
+    copy = f"{folder}/archive"
+    for suffix, column in (("", "content"), (LOG_SUFFIX, "wal_content")):
+        if file.get("mounted_path"):
+            shutil.copyfile(file["mounted_path"] + suffix, copy + suffix)
+        else:
+            Path(copy + suffix).write_bytes(file[column])
+    with closing(sqlite3.connect(copy)) as database:
+        database.executescript("PRAGMA locking_mode = EXCLUSIVE; PRAGMA synchronous = OFF; PRAGMA wal_checkpoint;")
+    return copy
+
+
 def _without_write_ahead_log(content: bytes) -> bytes:
     """Header bytes 18 and 19 are 2 if the device used a write-ahead log, which an in-memory copy cannot have."""
     return content[:18] + b"\x01\x01" + content[20:] if content[18:20] == b"\x02\x02" else content
@@ -140,25 +181,37 @@ def read_rows(
     query = f"SELECT CAST({row_id} AS INTEGER), {', '.join(expressions)} FROM {source} NOT INDEXED {within}"
     cursor = database.execute(query, row_range or ())
     while rows := cursor.fetchmany(_BATCH_ROWS):
-        row_ids, *columns = zip(*rows, strict=True)
-        arrays = [_to_array(table, field, cells, row_ids) for field, cells in zip(_FIELDS[table], columns, strict=True)]
+        _, *columns = zip(*rows, strict=True)
+        try:
+            arrays = [_to_array(table, field, cells) for field, cells in zip(_FIELDS[table], columns, strict=True)]
+        except ValueError:
+            _reject_first_bad_cell(table, rows)
+            raise
         yield pa.record_batch(arrays, schema=_FIELDS[table])
 
 
-def _to_array(table: str, field: pa.Field, cells: tuple, row_ids: tuple) -> pa.Array:
+def _to_array(table: str, field: pa.Field, cells: tuple) -> pa.Array:
+    """Raises ``ValueError``, naming what a cell holds, if one does not fit."""
     accepted = set(_ACCEPTED_CELLS[field.type])
     if field.name != _ID_COLUMNS.get(table):
         accepted.add(type(None))
-    if set(map(type, cells)) <= accepted:
-        try:
-            return pa.array(cells, field.type)
-        except UnicodeEncodeError as error:
-            place, problem = cells.index(error.object), "undecodable text"
-    else:
-        place = next(place for place, cell in enumerate(cells) if type(cell) not in accepted)
-        problem = _STORAGE_CLASSES.get(type(cells[place]), "null")
-    where = f"{SOURCE_TABLES[table]}.{field.name} of ROWID {row_ids[place]}"
-    raise Rejected("bad_cell", f"{where} holds {problem}", row_ids[place])
+    if wrong := set(map(type, cells)) - accepted:
+        raise ValueError(_STORAGE_CLASSES.get(wrong.pop(), "null"))
+    try:
+        return pa.array(cells, field.type)
+    except UnicodeEncodeError as error:
+        raise ValueError("undecodable text") from error
+
+
+def _reject_first_bad_cell(table: str, rows: list[tuple]) -> None:
+    """Going row by row names the same cell however the table was cut into ranges and batches."""
+    for row_id, *cells in rows:
+        for field, cell in zip(_FIELDS[table], cells, strict=True):
+            try:
+                _to_array(table, field, (cell,))
+            except ValueError as problem:
+                where = f"{SOURCE_TABLES[table]}.{field.name} of ROWID {row_id}"
+                raise Rejected("bad_cell", f"{where} holds {problem}", row_id) from None
 
 
 def _printable(text: str) -> str:

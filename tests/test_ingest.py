@@ -12,6 +12,7 @@ from chatstrata.operators.layouts import NEEDED_COLUMNS, column_drift
 from chatstrata.plans import diagnostics, files
 from chatstrata.schemas import ARCHIVE_TABLES
 from chatstrata.sinks.store import Store
+from chatstrata.sources import archive_files
 from chatstrata.sources.archive_files import find_archive_files, message_columns, scan_files
 from chatstrata.sources.sqlite import SOURCE_TABLES
 from chatstrata.sources.tables import read_archives
@@ -56,6 +57,14 @@ REJECTED = {
     "blob-in-text": (sqlite_file("UPDATE message SET text = x'6869' WHERE ROWID = 2;"), "bad_cell", 2),
     "text-in-date": (sqlite_file("UPDATE message SET date = 'noon' WHERE ROWID = 1;"), "bad_cell", 1),
     "real-in-link": (sqlite_file("UPDATE chat_message_join SET chat_id = 1.5 WHERE ROWID = 4;"), "bad_cell", 4),
+    "several-bad-cells": (
+        sqlite_file(
+            "UPDATE message SET text = x'00' WHERE ROWID > 2; UPDATE message SET date = 'noon' WHERE ROWID = 2;"
+            "UPDATE handle SET id = x'00';"
+        ),
+        "bad_cell",
+        2,
+    ),
     "undecodable": (sqlite_file("UPDATE handle SET id = CAST(x'ff' AS TEXT) WHERE ROWID = 2;"), "bad_cell", 2),
 }
 CONTENTS = ACCEPTED | {name: content for name, (content, _, _) in REJECTED.items()}
@@ -124,27 +133,63 @@ def test_each_archive_lands_once_across_a_crash_and_reruns(spark, store, monkeyp
     assert tuples(store.read(ingest.QUARANTINE).select("archive_id", "status")) == [("two", "missing")]
 
 
-@pytest.mark.parametrize("max_inline_bytes", [0, 1 << 20], ids=["in-ranges", "whole"])
-def test_loose_files_are_read_without_being_changed(spark, tmp_path, max_inline_bytes):
-    folder = tmp_path / "in" / "a+b (é) 100%"
+@pytest.mark.parametrize("way", ["in-ranges", "whole", "remote"])
+def test_loose_files_get_the_verdicts_of_a_table_and_stay_unchanged(spark, landing, tmp_path, way):
+    folder = tmp_path / "in" / "a+b (é) [1] 100%"
     folder.mkdir(parents=True)
-    contents = {f"{name}.db": content for name, content in CONTENTS.items() if content} | {"notes.txt": b"skipped"}
+    contents = {f"{name}.db": content or b"" for name, content in CONTENTS.items()} | {"notes.txt": b"skipped"}
     for name, content in contents.items():
         (folder / name).write_bytes(content)
+    root = f"viewfs://remote/files/{tmp_path.name}" if way == "remote" else f"file:{tmp_path}"
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000" if way == "remote" else "128m")
 
-    found = find_archive_files(spark, str(tmp_path / "in"), max_inline_bytes=max_inline_bytes)
-    scanned = scan_files(found, rows_per_range=2)
+    found = find_archive_files(session, f"{root}/in")
+    scanned = scan_files(found, rows_per_range=1, max_whole_bytes=0 if way == "in-ranges" else 1 << 20)
 
+    reasons = tuples(landing.read(ingest.QUARANTINE).select("archive_id", "status", "detail", "bad_row_id"))
+    verdicts = [*reasons, *((name, "ok", None, None) for name in ACCEPTED)]
+    assert "content" not in found.columns
     assert_same_rows(
-        scanned.verdicts.select("source_path", "status", "bad_row_id"),
-        [(f"file:{folder}/{name}.db", "ok", None) for name in ACCEPTED]
-        + [(f"file:{folder}/{name}.db", *verdict) for name, (content, *verdict) in REJECTED.items() if content],
+        scanned.verdicts.select("source_path", "status", "detail", "bad_row_id", "content"),
+        [(f"{root}/in/{folder.name}/{name}.db", *verdict, None) for name, *verdict in verdicts],
     )
     assert_same_rows(scanned.archives.messages.select("message_id", "text", "attributedbody"), MESSAGES * len(ACCEPTED))
     assert scanned.archives.chat_message_join.count() == ROW_COUNTS[-1] * len(ACCEPTED)
     assert {path.name: path.read_bytes() for path in folder.iterdir()} == contents
 
 
+def test_rows_that_left_their_task_before_a_bad_cell_do_not_land(spark, monkeypatch):
+    monkeypatch.setattr(archive_files, "_BATCH_BYTES", 1)
+
+    scanned = scan_files(file_table(spark, CONTENTS))
+
+    assert_same_rows(scanned.archives.messages.select("archive_id").distinct(), [(name,) for name in ACCEPTED])
+    assert scanned.verdicts.count() == len(CONTENTS)
+
+
+def test_a_rerun_opens_no_landed_file(spark, store, tmp_path, monkeypatch):
+    def refuse(*_, **__):
+        raise PermissionError
+
+    (tmp_path / "phone.db").write_bytes(PLAIN)
+    sources = [str(tmp_path / "phone.db"), f"viewfs://remote/files/{tmp_path.name}/phone.db"]
+    for source in sources:
+        ingest.ingest(find_archive_files(spark, source), store)
+    monkeypatch.setattr(archive_files, "open_archive", refuse)
+
+    for source in sources:
+        assert tuples(ingest.ingest(find_archive_files(spark, source), store).select("status")) == [("ok",)] * 2
+
+
+def test_landed_files_hold_ranges_of_archives(landing):
+    paths = sorted(landing.read("messages").inputFiles())
+
+    keys = [key for path in paths for key in tuples(pq.read_table(path, columns=["archive_id", "message_id"]))]
+
+    assert keys == sorted(keys)
+
+
 def test_columns_are_listed_as_declared_for_every_intact_file(spark):
     columns = message_columns(file_table(spark, CONTENTS)).toPandas()
 
