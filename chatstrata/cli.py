@@ -5,15 +5,16 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chatstrata.archives import Archives
-from chatstrata.jobs import export, ingest, reports
-from chatstrata.operators import search
+from chatstrata.jobs import export, ingest, maintenance, reports
+from chatstrata.operators import diagnostics, search, timeline
 from chatstrata.operators.contacts import DEFAULT_HIT_LIMIT
 from chatstrata.plans import named_queries
 from chatstrata.session import build_session
-from chatstrata.sinks.scratch import scratch_scope
+from chatstrata.sinks.scratch import materialize, scratch_scope
 from chatstrata.sinks.store import Store
 from chatstrata.sources.archive_files import find_archive_files
 from chatstrata.sources.tables import read_archives
@@ -23,6 +24,8 @@ _ARGUMENTS = {
     "data": {"help": "a data folder: Parquet tables, or the OUTPUT of ingest"},
     "output": {"help": "the folder to write to; created if absent"},
     "term": {"help": "a piece of an address, in which %% is any run of characters and _ any one"},
+    "address": {"nargs": "+", "help": "a whole phone number or email address, in any spelling"},
+    "--length": {"type": int, "default": timeline.PREVIEW_LENGTH, "help": "messages to show (default: %(default)s)"},
     "--term": {"help": "a piece of the address of the contact to export"},
     "--selection": {"type": int, "default": 1, "help": "which match to take, counted from the busiest (default: 1)"},
     "--limit": {"type": int, "default": DEFAULT_HIT_LIMIT, "help": "matches per archive (default: %(default)s)"},
@@ -45,6 +48,16 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return hits.drop("request_id").orderBy("archive_id", "rank")
 
 
+def _preview(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show the first messages of one matching contact per archive, without writing anything."""
+    return timeline.previews(_selected(spark, arguments), arguments.length, arguments.zone).orderBy("archive_id", "seq")
+
+
+def _empty(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show the earliest messages without stored text of one matching contact per archive."""
+    return diagnostics.empty_message_report(_selected(spark, arguments)).orderBy("archive_id", "seq")
+
+
 def _analyze(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Report how readable the busiest match in each archive is, with diagnostics of its empty messages."""
     archives = _archives(spark, arguments)
@@ -72,6 +85,18 @@ def _export_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFra
     return store.read(export.ARCHIVE_REPORT).join(manifest.select("archive_id", "file_path"), "archive_id", "left")
 
 
+def _transcripts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Export every chat as a JSON Lines transcript with true authors, replies and reactions."""
+    manifest = export.export_transcripts(_archives(spark, arguments), Store(spark, arguments.output), arguments.zone)
+    return manifest.select("archive_id", "chat_id", "display_name", "record_count", "file_path")
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Write a copy of all archives without the people at these addresses."""
+    terms = spark.createDataFrame(pa.table({"term": arguments.address}))
+    return maintenance.erase_contacts(read_archives(spark, arguments.data), terms, Store(spark, arguments.output))
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a named query."""
     query = named_queries()[arguments.name]
@@ -88,6 +113,12 @@ def _archives(spark: SparkSession, arguments: argparse.Namespace) -> Archives:
     return archives.only_archives(arguments.archive) if arguments.archive else archives
 
 
+def _selected(spark: SparkSession, arguments: argparse.Namespace) -> Archives:
+    archives = _archives(spark, arguments)
+    requests = _requests(archives, arguments.term, arguments.selection)
+    return archives.only_contacts(materialize(search.select_contacts(archives, requests)))
+
+
 def _requests(archives: Archives, term: str, selection: int = 1) -> DataFrame:
     return search.same_request(archives.handles.select("archive_id").distinct(), term, selection)
 
@@ -95,9 +126,13 @@ def _requests(archives: Archives, term: str, selection: int = 1) -> DataFrame:
 _COMMANDS = {
     "ingest": (_ingest, ["input", "output", "--pattern"]),
     "search": (_search, ["data", "term", "--limit", "--archive"]),
+    "preview": (_preview, ["data", "term", "--selection", "--length", "--zone", "--archive"]),
+    "empty": (_empty, ["data", "term", "--selection", "--archive"]),
     "analyze": (_analyze, ["data", "term", "output", "--archive"]),
     "export": (_export, ["data", "output", "--term", "--selection", "--zone", "--archive"]),
     "export-files": (_export_files, ["input", "output", "--term", "--selection", "--zone", "--pattern"]),
+    "transcripts": (_transcripts, ["data", "output", "--zone", "--archive"]),
+    "erase": (_erase, ["data", "output", "address"]),
     "query": (_query, ["name", "data", "--output"]),
 }
 

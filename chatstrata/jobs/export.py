@@ -1,6 +1,6 @@
-"""Exporting conversations as CSV files.
+"""Exporting conversations as CSV files, and chats as JSON transcripts.
 
-An export is a store with a ``files`` folder and a ``manifest`` table. Files are named by archive and handle,
+An export is a store with a ``files`` folder and a ``manifest`` table. Files are named by archive and id,
 so they never collide; the manifest gives each its readable name and says which files belong to the export.
 """
 
@@ -18,22 +18,25 @@ from chatstrata.functions import content
 from chatstrata.functions.basics import or_zero
 from chatstrata.functions.csv_format import csv_record, export_file_name
 from chatstrata.functions.text import TEXT_SOURCES
-from chatstrata.operators import diagnostics, links, timeline, updates
+from chatstrata.operators import diagnostics, links, timeline, transcripts, updates
 from chatstrata.operators.export import export_values
 from chatstrata.operators.recovery import with_display_text
 from chatstrata.operators.search import same_request, select_contacts
 from chatstrata.scaling.ordering import SLICE, slice_large_groups
 from chatstrata.scaling.ranking import top_per_group
-from chatstrata.schemas import ARCHIVE_KEY, CONTACT_KEY, MESSAGE_KEY, MESSAGE_ORDER
+from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, CONTACT_KEY, MESSAGE_KEY, MESSAGE_ORDER
 from chatstrata.session import run_together
-from chatstrata.sinks import csv_files
+from chatstrata.sinks import csv_files, json_files
 from chatstrata.sinks.scratch import materialize, scratch_scope
 from chatstrata.sinks.store import Commit, Store
 from chatstrata.sources.archive_files import scan_files
 
 MANIFEST = "manifest"
+TRANSCRIPT_MANIFEST = "transcript_manifest"
 ARCHIVE_REPORT = "archive_report"
 
+_FILES, _STAGING = "files", "_staging"
+
 # The small message columns that the files and the reports show.
 _SHOWN = ("date", "is_from_me", "service", "cache_has_attachments", "balloon_bundle_id", "associated_message_type")
 
@@ -93,6 +96,16 @@ def export_from_files(files: DataFrame, term: str, selection: int, store: Store,
         return _export(materialize(entries.drop("undecoded")), commit, options)
 
 
+def export_transcripts(archives: Archives, store: Store, zone: str = "UTC") -> DataFrame:
+    """Export every chat that has messages as a JSON Lines file. Returns the manifest, with names and members."""
+    entries = transcripts.transcripts(archives, zone)
+    with scratch_scope(store.spark), store.commit("transcripts") as commit:
+        with (store.folder / _STAGING).temporary_folder() as staging:
+            files = json_files.write_files(entries, transcripts.ENTRY, (store.folder / _FILES).uri, staging.uri)
+            written = materialize(files)
+        return commit.replace(TRANSCRIPT_MANIFEST, transcripts.chat_descriptions(archives).join(written, CHAT_KEY))
+
+
 def refresh_export(archives: Archives, feed: DataFrame, store: Store, zone: str = "UTC") -> DataFrame:
     """Bring an export of ``archives``, made in ``zone``, up to date with the update feed.
 
@@ -142,9 +155,9 @@ def _slice_of(rows: DataFrame) -> list[str]:
 @contextmanager
 def _written_files(records: DataFrame, store: Store) -> Iterator[DataFrame]:
     """The list of these records' files. They are written when the block saves the list."""
-    with (store.folder / "_staging").temporary_folder() as staging:
+    with (store.folder / _STAGING).temporary_folder() as staging:
         sliced = slice_large_groups(records, CONTACT_KEY, MESSAGE_ORDER)
-        yield csv_files.write_files(sliced, (store.folder / "files").uri, staging.uri)
+        yield csv_files.write_files(sliced, (store.folder / _FILES).uri, staging.uri)
 
 
 def _export(entries: DataFrame, commit: Commit, options: ExportOptions) -> DataFrame:

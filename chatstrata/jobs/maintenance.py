@@ -1,12 +1,12 @@
 """Keeping stored tables correct and current. Sources are only read; results go to a store."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
-from chatstrata.operators import snapshots, updates
+from chatstrata.operators import erasure, snapshots, updates
 from chatstrata.operators.contacts import STAT_COLUMNS, contact_stats
 from chatstrata.operators.recovery import with_repaired_dates
 from chatstrata.schemas import CONTACT_KEY
@@ -45,6 +45,29 @@ def upsert_messages(messages: DataFrame, feed: DataFrame, store: Store) -> DataF
         )[0]
 
 
+def erase_contacts(archives: Archives, terms: DataFrame, store: Store) -> DataFrame:
+    """Write a copy of the five tables without the people whose address is a ``term``. It serves as a data folder.
+
+    ``erased_handles``, ``erased_chats`` and ``erased_messages`` record the ids that were left out. Returns the
+    table ``erasure_report``, which counts the kept and the erased rows per archive and table.
+    """
+    with scratch_scope(store.spark), store.commit("erasure") as commit:
+        erased = erasure.find_erased(archives, terms)
+        tables = erasure.without_erased(archives, erased).tables()
+        tables |= {f"erased_{name}": keys for name, keys in vars(erased).items()}
+        writes = (partial(commit.replace, name, rows) for name, rows in tables.items())
+        written = dict(zip(tables, run_together(store.spark, *writes), strict=True))
+        counted = [
+            rows.select("archive_id", F.lit(name).alias("table_name"), F.lit(is_copy).alias("is_copy"))
+            for name, source in archives.tables().items()
+            for rows, is_copy in ((source, False), (written[name], True))
+        ]
+        kept, given = F.count_if("is_copy"), F.count_if(~F.col("is_copy"))
+        per_table = reduce(DataFrame.union, counted).groupBy("archive_id", "table_name")
+        report = per_table.agg(kept.alias("kept_rows"), (given - kept).alias("erased_rows"))
+        return commit.replace("erasure_report", report)
+
+
 def record_text_history(messages: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Write the versions of every updated message's text as ``text_history`` and return them."""
     with scratch_scope(store.spark), store.commit("history") as commit:

@@ -20,17 +20,20 @@ def _first_with_guid(messages: DataFrame, guid: str, message_id: str) -> DataFra
     return messages.groupBy("archive_id", F.col("guid").alias(guid)).agg(F.min("message_id").alias(message_id))
 
 
+def reply_parents(messages: DataFrame) -> DataFrame:
+    """Every reply with the ``parent_id`` of the message it answers; null if that is unknown."""
+    replies = messages.where(F.col("reply_to_guid").isNotNull()).select(*MESSAGE_KEY, "reply_to_guid")
+    parents = _first_with_guid(messages, "reply_to_guid", "parent_id")
+    return skew_join(replies, parents, ["archive_id", "reply_to_guid"], "left").select(*MESSAGE_KEY, "parent_id")
+
+
 def reply_threads(messages: DataFrame) -> DataFrame:
     """Trace every reply to the message that started its thread.
 
     A reply to an unknown message starts a thread itself. If the chain of replies runs into a cycle,
     ``root_id``, ``depth`` and ``thread_size`` are null.
     """
-    replies = messages.where(F.col("reply_to_guid").isNotNull()).select(*MESSAGE_KEY, "reply_to_guid")
-    parents = _first_with_guid(messages, "reply_to_guid", "parent_id")
-    replies = skew_join(replies, parents, ["archive_id", "reply_to_guid"], "left")
-    replies = materialize(replies.select(*MESSAGE_KEY, "parent_id"))
-
+    replies = materialize(reply_parents(messages))
     roots = find_roots(replies.dropna().toDF("scope", "node", "parent")).toDF(*MESSAGE_KEY, "root_id", "depth")
     dangles = F.col("parent_id").isNull()
     traced = replies.join(roots, MESSAGE_KEY, "left").withColumns(
@@ -47,6 +50,13 @@ def reply_threads(messages: DataFrame) -> DataFrame:
 
 
 def reaction_tally(messages: DataFrame) -> DataFrame:
+    """The ``standing_reactions`` with the text of the message that they are on."""
+    texts = messages.select(*MESSAGE_KEY, display_text()).toDF("archive_id", "target_message_id", "target_text")
+    standing = standing_reactions(messages)
+    return skew_join(standing, texts, texts.columns[:2], "left").select(*standing.columns, "target_text")
+
+
+def standing_reactions(messages: DataFrame) -> DataFrame:
     """Count the reactions that still stand on each message. Only a person's last reaction to it counts."""
     target_key = ["archive_id", "target_guid"]
     kind = F.col("associated_message_type")
@@ -62,8 +72,4 @@ def reaction_tally(messages: DataFrame) -> DataFrame:
         .groupBy(*target_key, "reaction_type")
         .agg(F.count("*").alias("reaction_count"))
     )
-    resolved = standing.join(_first_with_guid(messages, "target_guid", "message_id"), target_key, "left")
-    texts = messages.select(*MESSAGE_KEY, display_text().alias("target_text"))
-    return skew_join(resolved, texts, MESSAGE_KEY, "left").select(
-        *target_key, "reaction_type", "reaction_count", F.col("message_id").alias("target_message_id"), "target_text"
-    )
+    return standing.join(_first_with_guid(messages, "target_guid", "target_message_id"), target_key, "left")

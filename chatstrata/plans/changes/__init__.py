@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatstrata.functions.text import recovered_text
 from chatstrata.jobs import maintenance
+from chatstrata.operators.keywords import watched
 from chatstrata.operators.snapshots import diff_snapshots
 from chatstrata.plans import output_store
 from chatstrata.schemas import MESSAGE_KEY
@@ -41,3 +42,9 @@ def contact_stats_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     """Bring the stored contact statistics up to date with the update feed and report what changed."""
     feed = read_table(spark, data_dir, "message_updates")
     return maintenance.refresh_contact_stats(read_archives(spark, data_dir), feed, output_store(spark, output_dir))
+
+
+def contact_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a copy of all archives without the people at the watched addresses, and count what was left out."""
+    terms = watched(read_table(spark, data_dir, "watch_terms"), "address")
+    return maintenance.erase_contacts(read_archives(spark, data_dir), terms, output_store(spark, output_dir))

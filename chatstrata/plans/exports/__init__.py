@@ -1,14 +1,16 @@
-"""Queries that export conversations as CSV."""
+"""Queries that export conversations as CSV or JSON."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatstrata.jobs import export as jobs
 from chatstrata.jobs.export import ExportOptions
-from chatstrata.operators import export, timeline
+from chatstrata.operators import export, timeline, transcripts
 from chatstrata.plans import output_store
 from chatstrata.schemas import CONTACT_KEY
+from chatstrata.sinks import json_files
 from chatstrata.sinks.csv_files import read_files
 from chatstrata.sources.archive_files import find_archive_files
 from chatstrata.sources.tables import read_archives, read_table
@@ -69,3 +71,10 @@ def incremental_export(
         jobs.export_requested(archives, read_table(spark, data_dir, "search_requests"), store, options, reports=False)
     feed = read_table(spark, data_dir, "message_updates")
     return jobs.refresh_export(archives, feed, store, options.zone).drop("file_path")
+
+
+def chat_json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, zone: str = "UTC") -> DataFrame:
+    """Export every chat as a JSON transcript with true authors, and return the lines read back from the files."""
+    manifest = jobs.export_transcripts(read_archives(spark, data_dir), output_store(spark, output_dir), zone)
+    pairs = F.transform("reactions", lambda reaction: F.concat_ws(":", reaction["type"], reaction["count"]))
+    return json_files.read_files(manifest, transcripts.ENTRY).withColumn("reactions", F.array_join(pairs, ","))

@@ -1,193 +1,32 @@
-"""One ordered CSV file per contact, written and read back by the executors.
-
-Spark renders, partitions and sorts the records; tasks only stream the bytes into files. A file is written
-under a private name and renamed when complete, so retried and speculative tasks do no harm. A very long
-conversation is sorted and written in slices by many tasks. Joining those segments into one file is a plain
-copy of bytes, the only step that a single file forces to be sequential.
-"""
+"""One ordered CSV file per contact."""
 
 import csv
-import hashlib
 import io
-import itertools
-import re
 import sys
-import uuid
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
-from functools import partial
-from operator import itemgetter
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
 from chatstrata.functions.csv_format import EXPORT_COLUMNS, RECORD_END
-from chatstrata.scaling.ordering import SLICE, has_slices
-from chatstrata.schemas import CONTACT_KEY, INTEGER, MESSAGE_ORDER, TEXT, schema_of
-from chatstrata.session import parallelism
-from chatstrata.sinks.task_files import Row, Storage, batches_of, rows_of
+from chatstrata.schemas import TEXT
+from chatstrata.sinks import ordered_files
 
 HEADER = (",".join(EXPORT_COLUMNS) + RECORD_END).encode()
 
-_CONTACT = {"archive_id": TEXT, "handle_id": INTEGER, "contact_identifier": TEXT}
-_SEGMENTS = ArrayType(schema_of(byte_offset=INTEGER, first_seq=INTEGER, record_count=INTEGER))
-_WRITTEN = schema_of(
-    **_CONTACT, part=INTEGER, file_path=TEXT, record_count=INTEGER, byte_count=INTEGER, sha256=TEXT, segments=_SEGMENTS
-)
-_RECORDS = schema_of(archive_id=TEXT, handle_id=INTEGER, seq=INTEGER, **dict.fromkeys(EXPORT_COLUMNS, TEXT))
-_BATCH_ROWS = 2048
+_LAYOUT = ordered_files.Layout("handle_id", "csv", labels=("contact_identifier",), header=HEADER, quote=b'"')
 
 
 def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
-    """Write each contact's ``record`` strings in message order to ``<folder>/<archive>/<handle_id>.csv``.
-
-    ``records`` must be sliced by contact, and ``staging`` be a new folder on the same file system. Returns
-    each file's path, measures and segments. The files are written when the result is evaluated, so save it
-    once. A file that already has the right bytes is left untouched.
-    """
-    writer = partial(_Writer, folder.removeprefix("file:"), staging)
-    written = (
-        records.repartition(*CONTACT_KEY, SLICE)
-        .sortWithinPartitions(*CONTACT_KEY, SLICE, *MESSAGE_ORDER)
-        .select(*_CONTACT, F.col(SLICE).alias("part"), F.col("record").cast("binary"))
-        .mapInArrow(lambda batches: batches_of(writer().write_parts(batches), _WRITTEN), _WRITTEN)
-    )
-    if has_slices(records):
-        parts = F.sort_array(F.collect_list(F.struct(*_WRITTEN.names[len(_CONTACT) :])))
-        written = (
-            written.repartition(parallelism(records.sparkSession), *CONTACT_KEY)
-            .groupBy(*_CONTACT)
-            .agg(parts.alias("parts"))
-            .mapInArrow(lambda batches: batches_of(map(writer().join_parts, rows_of(batches)), _WRITTEN), _WRITTEN)
-        )
-    return written.drop("part")
+    """Write each contact's ``record`` strings to ``<folder>/<archive>/<handle_id>.csv``; see ``ordered_files``."""
+    return ordered_files.write_files(records, _LAYOUT, folder, staging)
 
 
 def read_files(files: DataFrame) -> DataFrame:
     """The records of the files that ``write_files`` listed, with ``seq`` as their place after the header."""
-    segments = files.select(*CONTACT_KEY, "file_path", F.inline("segments"))
-    spread = segments.repartition(parallelism(files.sparkSession), "file_path", "first_seq")
-    return spread.mapInArrow(_read_segments, _RECORDS)
-
-
-@dataclass(frozen=True)
-class _Measures:
-    record_count: int
-    byte_count: int
-    sha256: str
-
-
-class _Storage(Storage):
-    def measure(self, uri: str, header_lines: int) -> _Measures:
-        """Read a file to count its records, which end at the line feeds outside quotes, and to hash it."""
-        digest, size, lines, quoted = hashlib.sha256(), 0, 0, 0
-        for block in self.blocks(uri):
-            digest.update(block)
-            size += len(block)
-            stretches = block.split(b'"')
-            lines += b"".join(stretches[quoted::2]).count(b"\n")
-            quoted = (quoted + len(stretches) - 1) % 2
-        return _Measures(lines - header_lines, size, digest.hexdigest())
-
-
-class _Writer:
-    """What a task does with sorted records. Part 0 is a whole conversation; other parts are its slices."""
-
-    def __init__(self, folder: str, staging: str):
-        self._folder = folder
-        self._storage = _Storage()
-        # Tasks that create files in the same folder would wait for its lock.
-        self._staging = f"{staging}/{uuid.uuid4().hex}"
-        system, path = self._storage.resolve(self._staging)
-        system.create_dir(path)
-
-    def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-        """Publish each whole conversation, and stage each slice."""
-        part_of = itemgetter(*CONTACT_KEY, "part")
-        for _, stretches in itertools.groupby(_stretches(batches), key=lambda stretch: part_of(stretch[0])):
-            contact, first = next(stretches)
-            data = itertools.chain([first], map(itemgetter(1), stretches))
-            if contact["part"] == 0:
-                yield self._publish(contact, data, [])
-            else:
-                staged = self._stage(data)
-                yield {**contact, "file_path": staged, **asdict(self._storage.measure(staged, header_lines=0))}
+    return ordered_files.read_files(files, _LAYOUT, _parse, dict.fromkeys(EXPORT_COLUMNS, TEXT))
 
-    def join_parts(self, contact: Row) -> Row:
-        """Publish a contact's staged slices as one file. A whole conversation is published already."""
-        parts = contact.pop("parts")
-        if parts[0]["part"] == 0:
-            return {**contact, **parts[0]}
-        data = (block for part in parts for block in self._storage.blocks(part["file_path"]))
-        return self._publish(contact, data, parts)
 
-    def _stage(self, data: Iterable[bytes]) -> str:
-        uri = f"{self._staging}/{uuid.uuid4().hex}"
-        system, path = self._storage.resolve(uri)
-        with system.open_output_stream(path) as file:
-            for block in data:
-                file.write(block)
-        return uri
-
-    def _publish(self, contact: Row, data: Iterable[bytes], parts: list[Row]) -> Row:
-        """Stage the header and the data, and move them to the contact's file unless it has those bytes."""
-        staged = self._stage(itertools.chain([HEADER], data))
-        measures = self._storage.measure(staged, header_lines=1)
-        uri = f"{self._folder}/{_folder_name(contact['archive_id'])}/{contact['handle_id']}.csv"
-        system, path = self._storage.resolve(uri)
-        _, staged_path = self._storage.resolve(staged)
-        has_size = system.get_file_info(path).size == measures.byte_count
-        if has_size and self._storage.measure(uri, header_lines=1) == measures:
-            system.delete_file(staged_path)
-        else:
-            system.create_dir(path.rpartition("/")[0])
-            system.move(staged_path, path)
-
-        segments, offset, seq = [], len(HEADER), 1
-        for part in parts or [asdict(measures)]:
-            segments.append({"byte_offset": offset, "first_seq": seq, "record_count": part["record_count"]})
-            offset, seq = offset + part["byte_count"], seq + part["record_count"]
-        return {**contact, "part": 0, "file_path": uri, **asdict(measures), "segments": segments}
-
-
-def _folder_name(archive_id: str) -> str:
-    """The id itself if it is safe on every file system, else its hash. Two ids never share a folder."""
-    if re.fullmatch(r"[a-z0-9][a-z0-9_-]{0,62}", archive_id):
-        return archive_id
-    return hashlib.sha256(archive_id.encode()).hexdigest()
-
-
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Row, pa.Buffer]]:
-    """For each run of rows with the same contact and part in a batch, that contact and the joined records."""
-    for batch in filter(len, batches):
-        borders = np.zeros(batch.num_rows + 1, dtype=bool)
-        borders[[0, -1]] = True
-        for name in (*CONTACT_KEY, "part"):
-            borders[1:-1] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-        offsets = np.flatnonzero(borders).astype(np.int32)
-        records = batch["record"]
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, records), pa.scalar(b"", records.type))
-        contacts = batch.drop_columns("record").take(offsets[:-1]).to_pylist()
-        yield from zip(contacts, (data.as_buffer() for data in joined), strict=True)
-
-
-def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_RECORDS)
-    storage = _Storage()
+def _parse(file: pa.NativeFile) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    records = itertools.chain.from_iterable(_read_segment(storage, segment) for segment in rows_of(batches))
-    while chunk := list(itertools.islice(records, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
-
-
-def _read_segment(storage: _Storage, segment: Row) -> Iterator[tuple]:
-    with storage.open(segment["file_path"]) as file:
-        file.seek(segment["byte_offset"])
-        records = csv.reader(io.TextIOWrapper(file, encoding="utf-8", newline=""))
-        for seq, record in enumerate(itertools.islice(records, segment["record_count"]), segment["first_seq"]):
-            yield segment["archive_id"], segment["handle_id"], seq, *record
+    return csv.reader(io.TextIOWrapper(file, encoding="utf-8", newline=""))

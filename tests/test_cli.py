@@ -48,6 +48,21 @@ def test_search_prints_the_matches(landing, capsys):
     assert "+15550100002" in printed and "ann@example.com" not in printed
 
 
+def test_preview_and_empty_print_one_contacts_messages(landing, capsys):
+    assert main(["preview", landing, "", "--selection", "2", "--zone", "Asia/Tokyo"]) == 0
+    assert main(["empty", landing, "555"]) == 0
+
+    printed = capsys.readouterr().out
+    assert "[2024-01-01 09:00:01] Me: hello" in printed and "6869" in printed and "+15550100002" not in printed
+
+
+def test_transcripts_of_an_erased_copy_lack_the_person(landing, tmp_path):
+    assert main(["erase", landing, str(tmp_path / "copy"), "+1 (555) 010-0002"]) == 0
+    assert main(["transcripts", str(tmp_path / "copy"), str(tmp_path / "chats")]) == 0
+
+    assert [path.name for path in tmp_path.glob("chats/files/*/*")] == ["1.jsonl"]
+
+
 def test_export_of_one_contact_or_all(landing, tmp_path):
     assert main(["export", landing, str(tmp_path / "one"), "--term", "", "--selection", "2"]) == 0
     assert main(["export", landing, str(tmp_path / "all")]) == 0
