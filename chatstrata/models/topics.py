@@ -1,6 +1,9 @@
 """The topics that chats are about."""
 
-from pyspark.ml.clustering import LDA, LDAModel
+import itertools
+
+import numpy as np
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,6 +18,7 @@ from chatstrata.sinks.scratch import materialize, materialize_counting
 
 # Each training step draws this share of all chats, however many there are, so every chat is seen about six times.
 _STEPS, _SHARE_PER_STEP = 24, 0.25
+_SPARE_TOPICS = 16
 _LABEL_WORDS = 8
 
 _LINK = r"(?:https?://|www\.)\S+"
@@ -35,12 +39,8 @@ def chat_topics(archives: Archives, topics: int = 16, features: int = 1 << 15, s
     usage, usage_count = materialize_counting(_word_usage(archives, features))
     chats = archives.chats.select(CHAT_KEY)
     if usage_count:
-        vectors = _vectors(usage, features)
-        learner = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1.0, seed=seed)
-        model = learner.fit(vectors)
-        mixes = model.transform(vectors).select(*CHAT_KEY, vector_to_array(F.col("topicDistribution")).alias("mix"))
-        chats, labels = chats.join(mixes, CHAT_KEY, "left"), _labels(model, usage)
-        prior = model.estimatedDocConcentration().toArray().tolist()
+        mixes, word_weights, prior = _fit(_vectors(usage, features), topics, seed)
+        chats, labels = chats.join(mixes, CHAT_KEY, "left"), _labels(word_weights, usage)
     else:
         chats, labels, prior = chats.withColumn("mix", F.lit(None).cast("array<double>")), [""] * topics, [1.0] * topics
     mix = F.coalesce("mix", F.lit([weight / sum(prior) for weight in prior]))
@@ -78,9 +78,40 @@ def _vectors(usage: DataFrame, features: int) -> DataFrame:
     return materialize(vectors).repartition(parallelism(usage.sparkSession), *CHAT_KEY).sortWithinPartitions(CHAT_KEY)
 
 
-def _labels(model: LDAModel, usage: DataFrame) -> list[str]:
+def _fit(vectors: DataFrame, topics: int, seed: int) -> tuple[DataFrame, np.ndarray, list[float]]:
+    """Each chat's ``mix``, each topic's weight per feature, and the prior mix.
+
+    From a random start, two subjects often get stuck in one topic while another stays empty. So spare topics are
+    learned too, and the most alike are merged afterwards.
+    """
+    learner = LDA(k=topics + _SPARE_TOPICS, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1.0)
+    model = learner.setSeed(seed).fit(vectors)
+    learned = model.topicsMatrix().toArray().T
+    learned = np.maximum(learned - np.median(learned, axis=1, keepdims=True), 0)
+    groups, prior = _merged(learned, topics), model.estimatedDocConcentration().toArray()
+
+    shares = model.transform(vectors).select(*CHAT_KEY, vector_to_array(F.col("topicDistribution")).alias("shares"))
+    mix = F.array(*(sum(F.col("shares")[topic] for topic in group) for group in groups))
+    word_weights = np.array([learned[group].sum(axis=0) for group in groups])
+    return shares.select(*CHAT_KEY, mix.alias("mix")), word_weights, [float(prior[group].sum()) for group in groups]
+
+
+def _merged(weights: np.ndarray, count: int) -> list[list[int]]:
+    """Groups of topics by Ward's criterion on the Hellinger distance: light and similar ones are merged first."""
+    groups = [[topic] for topic in range(len(weights))]
+    while len(groups) > count:
+        totals = np.array([weights[group].sum(axis=0) for group in groups])
+        masses = totals.sum(axis=1, keepdims=True)
+        roots = np.sqrt(totals / masses)
+        costs = masses * masses.T / (masses + masses.T) * (1 - roots @ roots.T)
+        first, second = min(itertools.combinations(range(len(groups)), 2), key=costs.__getitem__)
+        groups[first] += groups.pop(second)
+    return groups
+
+
+def _labels(word_weights: np.ndarray, usage: DataFrame) -> list[str]:
     """Each topic's leading features, each named after the word that the most chats put there."""
-    leading = [row["termIndices"] for row in model.describeTopics(_LABEL_WORDS).orderBy("topic").collect()]
+    leading = np.argsort(-word_weights)[:, :_LABEL_WORDS].tolist()
     spread = usage.where(F.col("feature").isin(set().union(*leading))).groupBy("feature", "word").count()
     names = dict(spread.groupBy("feature").agg(F.max(F.struct("count", "word"))["word"]).collect())
     return [" ".join(names[feature] for feature in topic if feature in names) for topic in leading]
