@@ -69,7 +69,8 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGH
 
     ``n_blocks`` and ``n_content_blocks`` count the blocks seen and kept. Null or empty html, and a page without
     content, give an empty text. Of equally cheap labellings, the one that keeps least wins. Each row is handled on
-    its own, so ids, repeated rows and empty tables need no rule.
+    its own, whatever its id and however often it occurs, and an empty table gives no rows. Other columns stay
+    unless a result has their name.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

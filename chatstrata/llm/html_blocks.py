@@ -187,7 +187,8 @@ def _region_of(tag: str, attributes: str, around: int) -> int:
     if attributes and tag not in ("html", "body"):
         named = _named_region(attributes)
         own = max(own, named) if tag in _BLOCK_TAGS or named >= FURNITURE else own
-    return own if around == FURNITURE and tag in ("article", "main") else max(own, around)
+    escapes = (around, tag) in ((FURNITURE, "article"), (FURNITURE, "main"), (APART, "main"))
+    return own if escapes else max(own, around)
 
 
 def _named_region(attributes: str) -> int:

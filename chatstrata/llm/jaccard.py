@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatstrata.llm.columns import stow, unstow
+from chatstrata.llm.columns import stow, stowed_name, unstow
 from chatstrata.llm.shingles import ShingleSets
 from chatstrata.llm.texts import map_texts
 from chatstrata.scaling.components import connected_components
@@ -76,10 +76,18 @@ def jaccard_components(
 
 
 def keep_representatives(documents: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of its component. Rows that share an id stay or go together."""
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    dropped, count = materialize_counting(components.groupBy("doc_id").agg(leads).where(~F.col("leads")).drop("leads"))
-    kept = stow(documents, doc_id=F.col("doc_id")).join(broadcast_if_small(dropped, count), "doc_id", "left_anti")
+    """The documents whose id is the smallest of its component, with all their columns.
+
+    Rows with a null id stay. Rows that share an id stay or go together, but each of their texts stays only once.
+    """
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    by_id = components.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("rows")).dropna()
+    exceptions, count = materialize_counting(by_id.where(~F.col("leads") | (F.col("rows") > 1)))
+    rows, repeated = stow(documents, doc_id=F.col("doc_id")), exceptions.where("leads")
+    kept = rows.join(broadcast_if_small(exceptions, count), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        namesakes = rows.join(broadcast_if_small(repeated, count), "doc_id", "left_semi")
+        kept = kept.union(namesakes.dropDuplicates(["doc_id", stowed_name(documents, "text")]))
     return unstow(kept, documents)
 
 

@@ -31,6 +31,7 @@ _SPACE = ord(" ")
 # Below the unigrams lies an even distribution over about as many letters as Unicode has.
 _ALPHABET_SIZE = 1 << 17
 _DEFAULT_DISCOUNT = 0.75
+_STRETCH_CHARS = 1 << 21
 
 # Every tenth text calibrates, unless that would leave its language with too few to count.
 _CALIBRATION_STRIDE = 10
@@ -94,7 +95,8 @@ def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame
 
     Only the whole ``text`` is read, row by row. A rejected text still names its closest language. A text that is
     null or has no letter is ``und``, with score 0, and is rejected; so is every text if no language was learned.
-    Ties go to the language that sorts first.
+    Ties go to the language that sorts first. Repeated rows get the same answer, and an empty table gives no rows.
+    Other columns stay unless a result has their name.
     """
     scored = stow(documents, fit=_fit("text", models))
     lowest = F.array_min("fit.entropies")
@@ -113,8 +115,9 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
-                for texts in slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    distinct, occurrences, _ = _ngrams(texts, order)
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                stretches = (stretch for some in slices(texts) for stretch in _ngrams(*_normalise(some), order))
+                for distinct, occurrences, _ in stretches:
                     grams = pa.array(distinct.view(f"<U{order}").ravel(), pa.string())
                     columns = [pa.repeat(lang, len(grams)), grams, np.bincount(occurrences)]
                     yield pa.record_batch(columns, ["lang", "gram", "seen"])
@@ -216,10 +219,12 @@ def _fit(text: str, models: LanguageModels) -> Column:
     """A text's length after normalising, and its cross-entropy under each model; none if it has no letter."""
 
     def score(texts: pa.Array) -> pa.Array:
-        distinct, occurrences, lengths = _ngrams(texts, models.order)
-        offsets = offsets_of(lengths)
-        totals = [sum_runs(costs[occurrences], offsets) for costs in _surprisals(distinct, models.tables.value)]
-        entropies = (np.reshape(totals, (-1, len(texts))) / np.maximum(lengths, 1)).T[lengths > 0]
+        symbols, lengths = _normalise(texts)
+        totals = np.zeros((len(models.languages), len(texts)))
+        for distinct, occurrences, offsets in _ngrams(symbols, lengths, models.order):
+            for total, costs in zip(totals, _surprisals(distinct, models.tables.value), strict=True):
+                total += sum_runs(costs[occurrences], offsets)
+        entropies = (totals / np.maximum(lengths, 1)).T[lengths > 0]
         by_text = pa.ListArray.from_arrays(offsets_of((lengths > 0) * len(totals)), entropies.ravel())
         return pa.StructArray.from_arrays([lengths, by_text], ["length", "entropies"])
 
@@ -246,17 +251,22 @@ def _look_up(table: Lookup, hashes: np.ndarray, default: float) -> np.ndarray:
     return np.where(keys[places] == hashes, values[places], default)
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams as rows of code points, which of them ends at each character, and the texts' lengths."""
-    symbols, lengths = _normalise(texts)
-    padded = np.insert(symbols, np.repeat(offsets_of(lengths), order - 1), _SPACE)
-    windows = sliding_window_view(padded, order)
-    starts = np.arange(len(symbols)) + np.repeat(np.arange(len(texts)) * (order - 1), lengths)
-    encoded = pa.array(hash_rows(windows)[starts]).dictionary_encode()
-    occurrences = encoded.indices.to_numpy().astype(np.intp)
-    examples = np.empty(len(encoded.dictionary), np.intp)
-    examples[occurrences] = starts
-    return windows[examples], occurrences, lengths
+def _ngrams(symbols: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The n-grams of normalised texts, a bounded stretch at a time however long a text is.
+
+    Gives the distinct ones as rows of code points, which of them ends at each character, and where the texts begin.
+    """
+    offsets = offsets_of(lengths)
+    padded = np.insert(symbols, np.repeat(offsets, order - 1), _SPACE)
+    for first in range(0, len(symbols), _STRETCH_CHARS):
+        within = np.clip(offsets - first, 0, _STRETCH_CHARS)
+        starts = np.arange(within[-1]) + np.repeat(np.arange(len(lengths)) * (order - 1), np.diff(within))
+        windows = sliding_window_view(padded[first : first + starts[-1] + order], order)
+        encoded = pa.array(hash_rows(windows)[starts]).dictionary_encode()
+        occurrences = encoded.indices.to_numpy().astype(np.intp)
+        examples = np.empty(len(encoded.dictionary), np.intp)
+        examples[occurrences] = starts
+        yield windows[examples], occurrences, within
 
 
 def _normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

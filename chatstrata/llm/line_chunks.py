@@ -29,7 +29,8 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_bytes: int
 
     Null, empty and one-line texts are unchanged, long texts are processed whole, and a text that loses all its
     lines becomes empty. Null ids come first. Rows that are equal in all columns count as one document; other rows
-    that share an id are ordered by a hash. An empty table gives no rows.
+    that share an id are ordered by a hash. An empty table gives no rows. Other columns stay unless a result has
+    their name.
     """
     if not 1 <= window < 64:
         raise ValueError("window must be between 1 and 63")
@@ -119,7 +120,7 @@ def _without_spans(text: Column) -> Column:
     def gap_before(lines: Column, place: Column) -> Column:
         previous = F.get("spans", place - 1)
         first = F.coalesce(previous["first_line"] + previous["n_lines"], F.lit(0))
-        return F.slice(lines, first + 1, F.coalesce(F.get("spans", place)["first_line"], F.size(lines)) - first)
+        return _stretch(lines, first, F.coalesce(F.get("spans", place)["first_line"], F.size(lines)) - first)
 
     places = F.sequence(F.lit(0), F.size("spans"))
     gaps = bind(F.split(text, "\n"), lambda lines: F.transform(places, lambda place: gap_before(lines, place)))
@@ -127,4 +128,9 @@ def _without_spans(text: Column) -> Column:
 
 
 def _joined(lines: Column, first: Column, count: Column) -> Column:
-    return F.concat_ws("\n", F.slice(lines, first + 1, count))
+    return F.concat_ws("\n", _stretch(lines, first, count))
+
+
+def _stretch(lines: Column, first: Column, count: Column) -> Column:
+    """Like ``slice``, but that copies the whole array on every call, which is quadratic for a text of many lines."""
+    return F.transform(F.array_repeat(first, count), lambda start, step: lines[start + step])

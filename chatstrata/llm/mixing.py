@@ -48,7 +48,8 @@ def mix_sources(
     never cut, so a long one reaches into later blocks, which count against its source all the same.
 
     Null is a source like any other, and a null text is empty. Rows with null or repeated ids are scheduled like any
-    other; equal rows follow each other. An empty table gives no rows.
+    other; equal rows follow each other. An empty table gives no rows. Other columns stay unless a result has
+    their name.
     """
     if block_bytes < 1 or not 0 < budget <= 1 or min((weights or {}).values(), default=0) < 0:
         raise ValueError("block_bytes must be positive, budget above 0 and at most 1, and no weight negative")

@@ -45,8 +45,13 @@ def pack_documents(
         totals = [len(ids) // id_type.itemsize for ids in encoded]
         return pa.StructArray.from_arrays([totals, pieces], ["doc_tokens", "pieces"])
 
-    def pack(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity, id_type)
+    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_sequence = key[0].as_py() << 32
+        # Only a row that is repeated very often can make a group so large that it is packed in several goes.
+        for pieces in _gathered(batches, 4 * group_pieces):
+            packed = _pack_pieces(pieces, first_sequence, capacity, id_type)
+            first_sequence = pc.max(packed["sequence_id"]).as_py() + 1
+            yield from packed.to_batches()
 
     return (
         texts.select("doc_id", map_texts("text", cut, "doc_tokens long, pieces array<binary>").alias("cut"))
@@ -94,7 +99,15 @@ def first_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]
             room[node] = max(room[2 * node], room[2 * node + 1])
 
 
-def _pack_group(group: pa.Table, capacity: int, id_type: np.dtype) -> pa.Table:
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    for first in batches:
+        waiting = [first]
+        while sum(map(len, waiting)) < rows and (more := next(batches, None)):
+            waiting.append(more)
+        yield pa.Table.from_batches(waiting)
+
+
+def _pack_pieces(group: pa.Table, first_sequence: int, capacity: int, id_type: np.dtype) -> pa.Table:
     lengths = pc.divide(pc.binary_length(group["packed"]).cast(pa.int64()), id_type.itemsize)
     order = [("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "doc_tokens", "packed"))]
     pieces = group.append_column("length", lengths).sort_by(order)
@@ -105,7 +118,7 @@ def _pack_group(group: pa.Table, capacity: int, id_type: np.dtype) -> pa.Table:
             "start": pieces["piece"].to_numpy().astype(np.int64) * capacity,
             "length": pieces["length"],
             "doc_tokens": pieces["doc_tokens"],
-            "sequence_id": (group["group"][0].as_py() << 32) + bins,
+            "sequence_id": first_sequence + bins,
             "offset": offsets,
             "token_ids": [widen(packed, id_type) for packed in pieces["packed"].to_pylist()],
         }

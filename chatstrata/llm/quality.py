@@ -62,7 +62,8 @@ def with_measures(documents: DataFrame) -> DataFrame:
     Words are the runs between ASCII white space, and lines count if they have a word. ``n_repeat_words`` counts the
     words inside any eight-word window that the text has twice, ``n_dup_lines`` the lines equal to an earlier one and
     ``n_doubled_words`` the words equal to the one before. A null or empty text has only zeros, and fails.
-    Each row is measured on its own, so ids, repeated rows and empty tables need no rule.
+    Each row is measured on its own, whatever its id and however often it occurs, and an empty table gives no rows.
+    Other columns stay unless a result has their name.
     """
     measured = stow(documents, found=map_texts("text", _measure, ", ".join(f"{name} long" for name in MEASURES)))
     found = {name: F.col("found")[name] for name in MEASURES}
@@ -128,7 +129,10 @@ def choose_cutoffs(
 
 
 def with_verdicts(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: Rules = RULES) -> DataFrame:
-    """Add ``failed_rules`` and ``kept`` to every row. In a stratum without cutoffs only the base rules apply."""
+    """Add ``failed_rules`` and ``kept`` to every row.
+
+    A ratio that ties with its cutoff passes. In a stratum without cutoffs only the base rules apply.
+    """
     limits = F.array(*(F.round(F.col("cutoffs")[rule] * _GRID) for rule in rules))
     by_stratum = cutoffs.select(F.col("stratum").alias("certified"), limits.alias("limits"))
     rows = stow(measured, stratum=_stratum(stratum), grades=_grades(rules), base_failed=F.col("base_failed"))

@@ -32,6 +32,7 @@ PAGES_AND_TEXTS = {
     f'<p hidden>{ASIDE}<p>{TWO}<button>Like</button><ul>{LINKS}</ul></article><div class="x1">{ASIDE}</div>': TEXT,
     f'<body class="sidebar"><form><div class="has-sidebar"><article>{BODY}</article></div>{ASIDE}</form>': TEXT,
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>&copy; 2020</table>": TEXT,
+    f"<nav>{ASIDE}<main>{BODY}": TEXT,
     f"<nav>{ASIDE}</nav>": "",
 }
 

@@ -112,6 +112,6 @@ def test_odd_rows_get_a_component(spark):
 
     components = [None, 5, 5, 5, 5, 7, 7, 9, 10]
     assert_same_rows(found, [(n, int(bool(text)), own) for (n, text), own in zip(rows, components, strict=True)])
-    assert_same_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] not in (6, 8)])
+    assert_same_rows(kept.select("doc_id", "text"), {row for row in rows if row[0] not in (6, 8)})
     assert kept.columns == given.columns
     assert jaccard_components(frame(spark, [])).count() == 0

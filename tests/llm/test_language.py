@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from chatstrata.llm import queries
+from chatstrata.llm import language, queries
 from chatstrata.llm.language import identify_language, train_language_models
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -47,7 +47,8 @@ def corpus(chance, size, alphabets=ALPHABETS):
 
 
 @pytest.mark.parametrize("order", [2, 4])
-def test_cross_entropy_is_that_of_a_plain_model(scaled_out, order):
+def test_cross_entropy_is_that_of_a_plain_model(scaled_out, monkeypatch, order):
+    monkeypatch.setattr(language, "_STRETCH_CHARS", 100)
     chance = random.Random(1)
     training = corpus(chance, 24)
     texts = ["Abé, 12 ABBA!", "a", "unseen 世界", *(text for _, text, _ in corpus(chance, 3))]

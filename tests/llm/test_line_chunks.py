@@ -53,7 +53,7 @@ def documents():
     chance = random.Random(1)
     passages = [lines(chance, count) for count in (1, 2, 5, 12, 30)] + ["", "\n\n", "}\n}", "é\r"]
     mixed = ["\n".join(chance.sample([*passages, lines(chance, 4)], 4)) for _ in range(80)]
-    texts = [*ODD_TEXTS * 2, *mixed, *[passages[3]] * 50, "the same long line again\n" * 50, lines(chance, 20_000)]
+    texts = [*ODD_TEXTS * 2, *mixed, *[passages[3]] * 50, "the same long line again\n" * 50, lines(chance, 100_000)]
     return list(zip(chance.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 

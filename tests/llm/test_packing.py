@@ -76,6 +76,13 @@ def test_odd_rows_are_all_packed(spark, encoder):
     assert pack_documents(frame(spark, []), encoder).count() == 0
 
 
+def test_a_row_that_is_repeated_very_often_is_packed_in_bounded_goes(scaled_out, encoder):
+    pieces = pack_documents(frame(scaled_out, [(1, "a b")] * 500), encoder, capacity=10, group_pieces=10).collect()
+
+    assert len(pieces) == 500
+    assert max(map(len, laid_end_to_end(pieces, "sequence_id", "offset").values())) == 3
+
+
 def test_sample_corpus_is_packed_with_little_padding(spark, data_dir, sample_documents):
     pieces = queries.packed_pieces(spark, data_dir).collect()
 

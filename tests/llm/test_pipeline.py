@@ -51,7 +51,8 @@ def test_every_stage_takes_odd_rows(spark, data_dir, name):
     found = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(frame(spark, rows)), data_dir)
 
     firsts = found.where("start = 0") if name == "packing" else found
-    assert_same_rows(firsts.select("doc_id"), [] if name == "quality_rules" else [(n,) for n, _ in rows])
+    expected = {"quality_rules": [], "jaccard_join": rows[: len(ODD_TEXTS) + 1]}.get(name, rows)
+    assert_same_rows(firsts.select("doc_id"), [(n,) for n, _ in expected])
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
@@ -61,7 +62,9 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
-def test_most_of_the_sample_corpus_is_packed(spark, data_dir, sample_documents):
-    packed = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, data_dir).select("doc_id"))}
+def test_most_of_the_sample_corpus_is_packed(spark, data_dir, sample_documents, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
 
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    packed = {doc_id for (doc_id,) in tuples(sequences.select(F.explode("doc_ids")))}
     assert len({sample_documents[doc_id]["text"] for doc_id in packed}) == len(packed) > len(sample_documents) / 2
