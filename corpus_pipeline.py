@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences, with the operators of ``chatstrata.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
-it kept. All but the last return the columns they were given.
+it kept. All but the last return the columns they were given, whatever those are called. Texts are always read whole,
+null is a language and a source like any other, and an empty table gives an empty result.
+
+Run it as ``python corpus_pipeline.py DATA OUTPUT`` to save the sequences as Parquet.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +16,18 @@ from chatstrata.llm.columns import stow, stowed_name, unstow
 from chatstrata.llm.jaccard import jaccard_components, keep_representatives
 from chatstrata.llm.line_chunks import remove_repeated_chunks
 from chatstrata.llm.mixing import mix_sources
-from chatstrata.llm.packing import pack_documents
+from chatstrata.llm.packing import assemble_sequences, pack_documents
 from chatstrata.llm.quality import MIN_WORDS, choose_cutoffs, with_measures, with_verdicts
 from chatstrata.llm.queries import corpus_encoder, read_corpus_table
-from chatstrata.sinks.scratch import materialize
+from chatstrata.session import build_session
+from chatstrata.sinks.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules, as null and empty ones do, or the cutoffs from ``labels``."""
+    """Drop the documents that fail the base rules, as null and empty ones do, or the cutoffs from ``labels``.
+
+    A tie with a cutoff passes. Rows with null or repeated ids are each judged by their text.
+    """
     measured = with_measures(_with_inputs(docs, "doc_id", "text", "lang"))
     cutoffs = choose_cutoffs(measured, read_corpus_table(spark, sf_dir, "labels"))
     return unstow(with_verdicts(measured, cutoffs).where("kept"), docs)
@@ -27,7 +36,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out chunks of lines that occurred before and update ``n_chars``.
 
-    A document that this leaves too short for the quality rules, as it does with a copy, goes altogether.
+    A document that this leaves too short for the quality rules, as it does with a copy, goes altogether. Null
+    and empty texts pass unchanged. The smaller id keeps a chunk, null being the smallest, and equal rows fare alike.
     """
     inputs = _with_inputs(docs, "doc_id", "text").drop(stowed_name(docs, "text"))
     long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
@@ -36,18 +46,28 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts whose five-word shingles are at least 80% alike, keep the one with the smallest id."""
+    """Of each group of texts whose five-word shingles are at least 80% alike, keep the one with the smallest id.
+
+    Texts without a word and rows without an id belong to no group. A repeated row with an id is kept once.
+    """
     return keep_representatives(docs, jaccard_components(docs, width=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the most even mix of sources that uses three quarters of the corpus, in the mix's order."""
+    """The documents of the most even mix of sources that uses three quarters of the corpus, in the mix's order.
+
+    Only sources that are larger than their share lose documents, drawn by lot. Null and empty texts, null ids and
+    repeated rows are scheduled like any other.
+    """
     scheduled = mix_sources(_with_inputs(docs, "doc_id", "text", "source"))
     return unstow(scheduled.where("selected").orderBy("slot", "position"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in sequences of 4096 tokens."""
+    """The pieces of all documents, with their token ids and their places in sequences of 4096 tokens.
+
+    Every row is packed, whatever its id. A null or empty text is just the end id; ties in length go to the smaller id.
+    """
     return pack_documents(docs, corpus_encoder(spark)).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -68,6 +88,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, save one row per padded sequence and clear the intermediate tables."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="a folder with the tables documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, arguments.data)).write.parquet(arguments.output)
+
+
 def _with_inputs(docs: DataFrame, *names: str) -> DataFrame:
     """The columns that an operator reads, with the whole row beside them where its results cannot replace any."""
     return stow(docs, **{name: F.col(name) for name in names})
+
+
+if __name__ == "__main__":
+    main()
