@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatstrata.functions.text import stripped
-from chatstrata.operators import payloads, recovery, rich_text
+from chatstrata.operators import mentions, payloads, recovery, rich_text
 from chatstrata.schemas import MESSAGE_KEY, TABLES
 from chatstrata.sources.tables import read_table
 
@@ -60,3 +60,18 @@ def rich_text_attributes(spark: SparkSession, data_dir: str, table: str = "messa
 def app_payload_decode(spark: SparkSession, data_dir: str, table: str = "messages") -> DataFrame:
     """The link previews, payments, polls and other app messages as readable content."""
     return payloads.decode_payloads(read_table(spark, data_dir, table).to(TABLES["messages"]))
+
+
+def mentioned_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is mentioned in each archive's rich text, how often and by what name, with their handle if they have one."""
+    return mentions.mentioned_contacts(_all_blobs(spark, data_dir), read_table(spark, data_dir, "handles"))
+
+
+def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web hosts that rich-text links lead to, and how often a label or another host's address hides them."""
+    return mentions.link_targets(_all_blobs(spark, data_dir))
+
+
+def _all_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    further = read_table(spark, data_dir, "rich_messages")
+    return read_table(spark, data_dir, "messages").select(further.columns).union(further)

@@ -189,6 +189,27 @@ def test_spellings_of_a_host_count_together(run):
     assert_same_rows(found, [("example.org", 2, 1, 1, None), ("www.example.org", 1, 1, 1, 7)])
 
 
+def test_mentions_give_an_address_its_usual_name(run):
+    def mentioning(*pairs):
+        return {"attributedbody": rich_text(*((name, {"__kIMMentionAttributeName": who}) for name, who in pairs))}
+
+    found = run(
+        "mentioned_contacts",
+        [mentioning(("Annie", "+1 555"), ("Ann", "1555"), ("?", ""))],
+        rich_messages=numbered([mentioning(("@Annie ", "+1555"), ("", "Bo@example.com"))]),
+        handles=[{"handle_id": number, "id": "+1555"} for number in (4, 3)],
+    )
+
+    assert_same_rows(found, [("a", "1555", 3, "Annie", 3), ("a", "bo@example.com", 1, None, None)])
+
+
+def test_links_are_plain_labelled_or_disguised(run):
+    texts = ["HTTP://example.org", "click here", "", "https://bank.example"]
+    blob = rich_text(*((text, {"__kIMLinkAttributeName": "https://www.example.org/a"}) for text in texts))
+
+    assert_same_rows(run("link_targets", [{"payload_data": blob}]), [("example.org", 1, 2, 1, 1)])
+
+
 def test_history_skips_unchanged_text_and_keeps_versions_of_no_length(run):
     changes = [(1, "put", "old "), (2, "put", "new"), (2, "delete", None), (3, "put", None), (4, "PUT", "ignored")]
     feed = [
