@@ -23,9 +23,7 @@ class ShingleSets:
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
         """The distinct runs of ``width`` words with A-Z lowered. Fewer words make one shingle, and no words none."""
         words = Words.of(pc.ascii_lower(texts))
-        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        padded = np.insert(word_hashes[words.ids], np.repeat(words.offsets[1:], width), 0)
+        padded = np.insert(words.hashes()[words.ids], np.repeat(words.offsets[1:], width), 0)
         windows = hash_rows(sliding_window_view(padded, width))
 
         starts = words.offsets[:-1] + np.arange(len(texts)) * width

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,6 +85,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each vocabulary entry."""
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
     def total(self, value_by_word: pa.Array) -> np.ndarray:
         """For each text, the sum over its words of a value that is given per vocabulary entry."""
         return sum_runs(value_by_word.to_numpy(zero_copy_only=False)[self.ids], self.offsets)

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a published vocabulary of the ``tokenizers`` library."""
 
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,8 +17,7 @@ from chatstrata.llm.texts import Words, offsets_of
 # Results hold ids as little-endian unsigned 32-bit integers. Shuffles and files use 16 bits where that is enough.
 WIDE_ID = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 1_000_000
-_MAX_CACHED_LENGTH = 32
+_MAX_CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 128
 
 
@@ -46,35 +46,56 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each whole text and the end id, as packed integers of ``id_type``."""
-        tokenizer, known = self.worker_state.value
+        tokenizer, kept = self.worker_state.value
         end = self._packed([self.end_id])
         if not self.word_by_word:
             return [self._packed(_ids(tokenizer, text)) + end for text in texts.to_pylist()]
 
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = list(map(known.get, vocabulary))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = vocabulary[places].tolist()
-            for place, word, ids in zip(places, new_words, self._encode_words(tokenizer, new_words), strict=True):
-                encoded[place] = ids
-                if len(known) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_LENGTH:
-                    known[word] = ids
-        by_text = pa.LargeListArray.from_arrays(words.offsets, pa.array(encoded, pa.binary()).take(words.ids))
+        words, cache = Words.of(texts), kept.setdefault("cache", _WordCache())
+        encoded = cache.complete(words, lambda unknown: self._encode_words(tokenizer, unknown))
+        by_text = pa.LargeListArray.from_arrays(words.offsets, encoded.take(words.ids))
         return [ids + end for ids in pc.binary_join(by_text, b"").to_pylist()]
 
-    def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        packed = self._packed(encoding.ids)
-        return [packed[start:end] for start, end in pairwise((offsets_of(counts) * self.id_type.itemsize).tolist())]
+    def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)) * self.id_type.itemsize
+            packed = self._packed(encoding.ids)
+            yield from [packed[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
 
 
+class _WordCache:
+    """The packed ids of the first words that a worker met, which include the frequent ones, in order of their hash."""
+
+    def __init__(self) -> None:
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._words, self._encoded = pa.array([""]), pa.array([b""])
+
+    def complete(self, words: Words, encode: Callable[[list[str]], Iterator[bytes]]) -> pa.Array:
+        """The packed ids of a whole vocabulary. A hash only says where to look; the word itself must match."""
+        hashes = words.hashes()
+        by_hash = np.argsort(hashes)
+        hashes, vocabulary = hashes[by_hash], words.vocabulary.take(by_hash).cast(pa.string())
+        places = np.searchsorted(self._hashes, hashes, "right")
+        rows = self._rows[places - 1]
+        is_new = pc.not_equal(self._words.take(rows), vocabulary).to_numpy(zero_copy_only=False)
+
+        new_words = vocabulary.filter(is_new)
+        new_ids = pa.array(encode(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        encoded = pa.concat_arrays([self._encoded, new_ids])
+        rows[is_new] = np.arange(len(self._encoded), len(encoded))
+        if sum(part.nbytes for part in (self._hashes, self._rows, self._words, new_words, encoded)) < _MAX_CACHE_BYTES:
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+            self._rows = np.insert(self._rows, places[is_new], rows[is_new])
+            self._words, self._encoded = pa.concat_arrays([self._words, new_words]), encoded
+        rows[by_hash] = rows.copy()
+        return encoded.take(rows)
+
+
 def widen(packed: bytes, id_type: np.dtype) -> bytes:
     """Packed ids as little-endian unsigned 32-bit integers."""
     return np.frombuffer(packed, id_type).astype(WIDE_ID).tobytes()

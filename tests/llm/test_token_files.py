@@ -42,15 +42,15 @@ def folder(spark, encoder, documents, tmp_path_factory):
     ("name", "end_id", "word_by_word"), [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)]
 )
 def test_encoding_equals_one_call_on_the_whole_text(spark, monkeypatch, name, end_id, word_by_word):
-    monkeypatch.setattr(tokens, "_MAX_CACHED_WORDS", 300)
+    monkeypatch.setattr(tokens, "_MAX_CACHE_BYTES", 150_000)
     chance = random.Random(2)
     pieces = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 'sStΣaJ1.é世🎉\u0301\u030c", "<|endoftext|>", "'ll"]
     texts = [*ODD_TEXTS[1:], *("".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000))]
     encoder = Encoder.from_file(spark, tokenizer_path(name), end_id)
 
-    for _ in range(2):
-        found = [widen(ids, encoder.id_type) for ids in encoder.encode(pa.array(["skipped", *texts])[1:])]
-        assert found == [ids_of(text, name, end_id) for text in texts]
+    for start in range(0, len(texts), 250):
+        found = [widen(ids, encoder.id_type) for ids in encoder.encode(pa.array(texts)[start : start + 500])]
+        assert found == [ids_of(text, name, end_id) for text in texts[start : start + 500]]
     assert encoder.word_by_word == word_by_word
 
 
