@@ -27,7 +27,7 @@ from chatstrata.llm.columns import stow, stowed_name, unstow
 from chatstrata.llm.shingles import ShingleSets
 from chatstrata.llm.texts import map_texts
 from chatstrata.scaling.components import connected_components
-from chatstrata.scaling.joins import broadcast_if_small, skew_join
+from chatstrata.scaling.joins import broadcast_if_small, prefiltered, skew_join
 from chatstrata.sinks.scratch import materialize, materialize_counting
 
 # A side of a tile has about this many sets at most, and a matrix product about this many columns.
@@ -60,7 +60,7 @@ def jaccard_components(
     sets = materialize(_segmented(named, _without_loners(named, distinct, width, least), width, fragments))
     members = materialize(_neighbourhoods(sets, least))
     stars = materialize(_links_to_pivots(members, sets, least))
-    others = _links_in_tiles(_open_blocks(members, stars, tile_shingles), sets, least, fragments)
+    others = _links_in_tiles(materialize(_open_blocks(members, stars, tile_shingles)), sets, least, fragments)
     links = materialize(stars.unionByName(others))
 
     nodes = connected_components(links.select(F.col("a").cast("string"), F.col("b").cast("string")))
@@ -145,16 +145,18 @@ def _segmented(texts: DataFrame, chosen: DataFrame, width: int, fragments: int)
 
 def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per ``pivot`` and member ``set``. Any two sets that link are members of some pivot together."""
-    postings = sets.select("set", "size", F.explode(F.flatten("segments")).alias("shingle"))
+    postings = sets.select("set", F.explode(F.flatten("segments")).alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     by_set = (
         skew_join(postings, frequencies, ["shingle"])
         .repartition("set")
-        .groupBy("set", "size")
+        .groupBy("set")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shared"),
-            (F.sum(F.log2("frequency")) / F.col("size")).alias("typicality"),
+            F.sum(F.log2("frequency")).alias("commonness"),
         )
+        .join(sets.select("set", "size"), "set")
+        .withColumn("typicality", F.col("commonness") / F.col("size"))
     )
     # If a shingle is the rarest that two sets have in common, they overlap in at most the ones from there on.
     onward = (F.size("shared") - F.col("place")).cast("long")
@@ -179,11 +181,11 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _links_to_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets ``a`` that link with the most typical of their pivots, ``b``."""
     best = F.max(F.struct("typicality", "pivot"))["pivot"].alias("b")
-    pairs = members.where(F.col("set") != F.col("pivot")).groupBy(F.col("set").alias("a")).agg(best)
+    pairs = materialize(members.where(F.col("set") != F.col("pivot")).groupBy(F.col("set").alias("a")).agg(best))
 
     def segments_of(side: str) -> DataFrame:
-        columns = sets.select("set", F.posexplode("segments"))
-        return columns.toDF(side, "fragment", f"in_{side}")
+        paired = prefiltered(sets.withColumnRenamed("set", side), pairs, [side])
+        return paired.select(side, F.posexplode("segments").alias("fragment", f"in_{side}"))
 
     sides = skew_join(pairs.join(segments_of("a"), "a"), segments_of("b"), ["b", "fragment"])
     totals = sides.groupBy("a", "b").agg(
@@ -210,7 +212,7 @@ def _open_blocks(members: DataFrame, stars: DataFrame, tile_shingles: int) -> Da
     lot = F.xxhash64("set")
     block = F.when(settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open"))
     partners = F.col("open") + F.when(settled, 0).otherwise(F.col("closed"))
-    placed = skew_join(marked, materialize(counts.where(F.col("open") > 0)), ["pivot"])
+    placed = skew_join(marked, counts.where(F.col("open") > 0), ["pivot"])
     return placed.select("pivot", "set", block.alias("block"), partners.alias("partners"))
 
 
@@ -221,7 +223,7 @@ def _links_in_tiles(blocks: DataFrame, sets: DataFrame, threshold: Fraction, fra
         return _tile_links(tile, threshold, fragments)
 
     return (
-        blocks.join(sets.select("set", "size", "segments"), "set")
+        blocks.join(prefiltered(sets, blocks, ["set"]).select("set", "size", "segments"), "set")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .groupBy("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
         .applyInArrow(link, "a long, b long")
