@@ -47,7 +47,7 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 
     The wanted keys are broadcast as a Bloom filter of bounded size, in which each key sets three bits of one word.
     """
-    code = F.xxhash64(*keys)
+    code = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     word = F.pmod(F.shiftright(code, 32), F.lit(_FILTER_WORDS))
     places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
