@@ -24,7 +24,7 @@ from chatstrata.scaling.ranking import first_per_group
 from chatstrata.schemas import ARCHIVE_KEY, ARCHIVE_TABLES, BLOB, INTEGER, TABLES, TEXT, TIMESTAMP, schema_of
 from chatstrata.session import parallelism
 from chatstrata.sinks.folders import Location
-from chatstrata.sinks.scratch import materialize_counting
+from chatstrata.sinks.scratch import materialize_counting, scratch_path
 from chatstrata.sinks.task_files import Row
 from chatstrata.sources.loose_files import list_databases, pieces_of, reassembled
 from chatstrata.sources.sqlite import (
@@ -44,7 +44,8 @@ _FILE = {"archive_id": TEXT, "source_path": TEXT, "copied_at": TIMESTAMP}
 _VERDICT = {**_FILE, "status": TEXT, "detail": TEXT, "bad_row_id": INTEGER, "content": BLOB, "wal_content": BLOB}
 # A verdict is provisional if it covers only a range, or if rows had left the task before the file was rejected.
 _PIECE_VERDICT = {**_VERDICT, "range_no": INTEGER, "provisional": BooleanType()}
-_RANGES = schema_of(**_FILE, mounted_path=TEXT, range_no=INTEGER, only_table=TEXT, first_row=INTEGER, last_row=INTEGER)
+_MOUNTED = {**_FILE, "mounted_path": TEXT, "log_size": INTEGER, "shared_folder": TEXT}
+_RANGES = schema_of(**_MOUNTED, range_no=INTEGER, only_table=TEXT, first_row=INTEGER, last_row=INTEGER)
 _COLUMNS = schema_of(archive_id=TEXT, position=IntegerType(), column_name=TEXT, declared_type=TEXT)
 
 # A file is opened once, so the rows of all its tables and its verdict leave the task as one tagged table.
@@ -121,7 +122,10 @@ def message_columns(files: DataFrame) -> DataFrame:
 def _map_files(
     files: DataFrame, step: Callable[[Iterator[Row]], Iterator[pa.RecordBatch]], schema: StructType
 ) -> DataFrame:
-    """Hand the files to ``step`` one at a time, each with its ``content`` or a ``mounted_path``."""
+    """Hand the files to ``step`` one at a time, as ``open_archive`` takes them."""
+    shared = Location(files.sparkSession, scratch_path(files.sparkSession, "copies")).uri
+    mounted = shared.removeprefix("file:") if shared.startswith("file:") else None
+    files = files.withColumn("shared_folder", F.lit(mounted).cast("string"))
     if not {"content", "mounted_path"} & set(files.columns):
         return pieces_of(files).mapInArrow(lambda batches: step(reassembled(batches)), schema)
     # Databases compress so well that a few Parquet files can hold thousands. Only then is content shuffled.

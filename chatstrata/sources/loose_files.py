@@ -1,14 +1,12 @@
 """Databases that lie in a folder, each perhaps with its write-ahead log, on any file system that Spark can read.
 
-Listing them reads no content. SQLite needs a real file, so files on a mounted path are opened where they are. All
-others are streamed through Spark in small pieces to the task that opens them, and are never held in one cell.
+Listing them reads no content. Files on a mounted path are opened where they are. All others are
+streamed through Spark in small pieces to the task that opens them, and are never held in one cell.
 """
 
 import itertools
 import re
-import tempfile
 from collections.abc import Iterator
-from pathlib import Path
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,7 +18,8 @@ from chatstrata.scaling.joins import broadcast_if_small
 from chatstrata.schemas import TIMESTAMP
 from chatstrata.sinks.folders import Location
 from chatstrata.sinks.task_files import Row
-from chatstrata.sources.sqlite import LOG_SUFFIX
+from chatstrata.sources.sqlite import private_file
+from chatstrata.sources.write_ahead_log import LOG_SUFFIX
 
 _SEPARATOR = b"\n"
 
@@ -82,18 +81,15 @@ def pieces_of(databases: DataFrame) -> DataFrame:
 
 
 def reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-    """Inside a task, each database of ``pieces_of`` with a private ``mounted_path`` that lasts until the next one."""
+    """Inside a task, each database of ``pieces_of`` with a ``copy`` and a ``log_copy`` that last until the next."""
     for _, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]["archive_id"]):
         database, _ = next(runs)
-        with tempfile.TemporaryDirectory() as folder:
-            path = f"{folder}/archive"
-            Path(path).touch()
+        with private_file(database["shared_folder"]) as main, private_file(database["shared_folder"]) as log:
             for first, lines in runs:
-                with open(path + first["suffix"], "ab") as copy:
-                    # The last line of a file may have had no line feed.
-                    room = database["log_size" if first["suffix"] else "size"] - copy.tell()
-                    copy.write(_SEPARATOR.join([*lines.to_pylist(), b""])[:room])
-            yield {**database, "mounted_path": path}
+                copy, size = (log, database["log_size"]) if first["suffix"] else (main, database["size"])
+                # The last line of a file may have had no line feed.
+                copy.write(_SEPARATOR.join([*lines.to_pylist(), b""])[: size - copy.tell()])
+            yield {**database, "copy": main, "log_copy": log}
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Row, pa.Array]]:

@@ -1,19 +1,21 @@
 """Opening and checking one SQLite archive inside a task. Files are never changed."""
 
+import io
 import os
 import shutil
 import sqlite3
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager
 from functools import partial
 from pathlib import Path
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chatstrata.schemas import ARCHIVE_TABLES
+from chatstrata.sources.write_ahead_log import LOG_SUFFIX, apply_log
 
 # The name that each landed table has inside a file.
 SOURCE_TABLES = {
@@ -27,13 +29,6 @@ SOURCE_TABLES = {
 # The landed column that takes the ROWID. The other columns of these tables are optional; join tables need all.
 _ID_COLUMNS = {"messages": "message_id", "handles": "handle_id", "chats": "chat_id"}
 
-# What a write-ahead log is called, and how it begins: a magic number for either byte order, and the format version.
-LOG_SUFFIX = "-wal"
-_LOG_HEADERS = (bytes.fromhex("377f0682 002de218"), bytes.fromhex("377f0683 002de218"))
-
-# These say nothing about the file. They fail the task, so that it is tried again.
-_MACHINE_ERRORS = ("SQLITE_FULL", "SQLITE_IOERR_READ", "SQLITE_IOERR_WRITE")
-
 _FIELDS = {table: to_arrow_schema(schema).remove(0) for table, schema in ARCHIVE_TABLES.items()}
 _ACCEPTED_CELLS = {pa.int64(): (int,), pa.string(): (str,), pa.binary(): (bytes, str)}
 _STORAGE_CLASSES = {int: "an integer", float: "a real number", str: "text", bytes: "a blob"}
@@ -52,57 +47,59 @@ class Rejected(Exception):
         self.row_id = row_id
 
 
+def private_file(shared_folder: str | None) -> BinaryIO:
+    """An empty file that vanishes when closed: in the cluster's shared folder if that is mounted, else in memory."""
+    if shared_folder is None:
+        return io.BytesIO()
+    os.makedirs(shared_folder, exist_ok=True)
+    return tempfile.NamedTemporaryFile(dir=shared_folder)
+
+
 @contextmanager
 def open_archive(file: Mapping[str, Any], with_log: bool = True, verify: bool = True) -> Iterator[sqlite3.Connection]:
-    """Open a database from its ``content`` or, read-only, from its ``mounted_path``.
+    """Open a database from its ``content``, from a private ``copy`` or, read-only, from its ``mounted_path``.
 
-    What its write-ahead log commits counts as well: the log is ``wal_content`` or lies beside the path. Raises
-    ``Rejected`` if the result is not an intact database, also when that only shows inside the block.
+    What its write-ahead log commits counts as well: the log is ``wal_content`` or ``log_copy``, or lies beside the
+    path. Raises ``Rejected`` if the result is not an intact database, also when that only shows inside the block.
     """
-    content, path = file.get("content"), file.get("mounted_path")
-    size = os.path.getsize(path) if path else len(content or b"")
-    if not size:
-        raise Rejected("missing", "the file has no content")
-    if size < _HEADER_BYTES:
-        raise Rejected("unreadable", "the file is too short to be a database")
     with ExitStack() as resources:
+        main, log = _open_pair(file, with_log, resources)
+        if not main.seek(0, io.SEEK_END):
+            raise Rejected("missing", "the file has no content")
+        if with_log:
+            apply_log(log, main)
+        main.flush()
+        size, in_memory = main.seek(0, io.SEEK_END), isinstance(main, io.BytesIO)
+        if size < _HEADER_BYTES:
+            raise Rejected("unreadable", "the file is too short to be a database")
+
+        location = ":memory:" if in_memory else f"{Path(main.name).absolute().as_uri()}?immutable=1"
+        database = resources.enter_context(closing(sqlite3.connect(location, uri=True)))
+        database.text_factory = partial(str, encoding="utf-8", errors="surrogateescape")
         try:
-            if with_log and _has_log(file):
-                path = _copy_with_log_applied(file, resources.enter_context(tempfile.TemporaryDirectory()))
-            location = f"{Path(path).absolute().as_uri()}?immutable=1" if path else ":memory:"
-            database = resources.enter_context(closing(sqlite3.connect(location, uri=True)))
-            database.text_factory = partial(str, encoding="utf-8", errors="surrogateescape")
-            if not path:
-                database.deserialize(_without_write_ahead_log(content))
+            if in_memory:
+                database.deserialize(_without_write_ahead_log(main.getvalue()))
             database.execute("PRAGMA trusted_schema = OFF")
             if verify:
-                _verify(database, os.path.getsize(path) if path else len(content))
+                _verify(database, size)
             yield database
         except (sqlite3.DatabaseError, UnicodeDecodeError) as error:
-            if getattr(error, "sqlite_errorname", "").startswith(_MACHINE_ERRORS):
-                raise
             raise Rejected("unreadable", str(error)) from error
 
 
-def _has_log(file: Mapping[str, Any]) -> bool:
-    header = file.get("wal_content") or b""
-    if file.get("mounted_path"):
-        with suppress(FileNotFoundError), open(file["mounted_path"] + LOG_SUFFIX, "rb") as log:
-            header = log.read(len(_LOG_HEADERS[0]))
-    return header.startswith(_LOG_HEADERS)
-
-
-def _copy_with_log_applied(file: Mapping[str, Any], folder: str) -> str:
-    """SQLite writes while it recovers a log, so it does that on a copy that lasts only while the task reads it."""
-    copy = f"{folder}/archive"
-    for suffix, column in (("", "content"), (LOG_SUFFIX, "wal_content")):
-        if file.get("mounted_path"):
-            shutil.copyfile(file["mounted_path"] + suffix, copy + suffix)
-        else:
-            Path(copy + suffix).write_bytes(file[column])
-    with closing(sqlite3.connect(copy)) as database:
-        database.executescript("PRAGMA locking_mode = EXCLUSIVE; PRAGMA synchronous = OFF; PRAGMA wal_checkpoint;")
-    return copy
+def _open_pair(file: Mapping[str, Any], with_log: bool, resources: ExitStack) -> tuple[BinaryIO, BinaryIO]:
+    """The database and its log, which may be empty. Where there is a log to apply, the database is a private copy."""
+    if "copy" in file:
+        file["log_copy"].seek(0)
+        return file["copy"], file["log_copy"]
+    if "mounted_path" not in file:
+        return io.BytesIO(file["content"]), io.BytesIO(file.get("wal_content"))
+    original = resources.enter_context(open(file["mounted_path"], "rb"))
+    if not (with_log and file["log_size"]):
+        return original, io.BytesIO()
+    copy = resources.enter_context(private_file(file["shared_folder"]))
+    shutil.copyfileobj(original, copy)
+    return copy, resources.enter_context(open(file["mounted_path"] + LOG_SUFFIX, "rb"))
 
 
 def _without_write_ahead_log(content: bytes) -> bytes:

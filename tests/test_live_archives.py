@@ -10,6 +10,7 @@ import pytest
 from chatstrata.jobs import ingest
 from chatstrata.plans.files import live_archive_recovery
 from chatstrata.schemas import MESSAGE_CONTENT
+from chatstrata.sources import archive_files
 from tests.support import SQLITE_LAYOUT, assert_same_rows, live_files, sqlite_file, tuples, write_tables
 
 EDITS = "UPDATE message SET is_from_me = NULL WHERE ROWID = 1; DELETE FROM message WHERE ROWID = 2;"
@@ -37,8 +38,10 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("source", ["table", "folder", "remote"])
-def test_what_a_log_commits_lands_once(spark, store, tmp_path, source):
+@pytest.mark.parametrize("source", ["table", "folder", "remote", "remote-unmounted"])
+def test_what_a_log_commits_lands_once(spark, store, tmp_path, monkeypatch, source):
+    if source.endswith("unmounted"):
+        monkeypatch.setattr(archive_files, "scratch_path", lambda *_: "viewfs://remote/files/shared")
     folder = tmp_path / "in"
     folder.mkdir()
     for name, (content, log, _) in CASES.items():
@@ -55,7 +58,7 @@ def test_what_a_log_commits_lands_once(spark, store, tmp_path, source):
         "table": write_tables(tmp_path / "data", {"live_archives": rows}),
         "folder": str(folder),
         "remote": f"viewfs://remote/files/{tmp_path.name}/in",
-    }[source]
+    }[source.removesuffix("-unmounted")]
 
     live_archive_recovery(spark, path, store.folder.uri)
     effects = live_archive_recovery(spark, path, store.folder.uri)
