@@ -12,13 +12,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from chatstrata.llm.texts import Words, offsets_of
+from chatstrata.llm.texts import Words
 
 # Results hold ids as little-endian unsigned 32-bit integers. Shuffles and files use 16 bits where that is enough.
 WIDE_ID = np.dtype("<u4")
 
 _MAX_CACHE_BYTES = 64 << 20
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 500
+_SEPARATORS = "\x01~"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Encoder:
     worker_state: Broadcast
     id_type: np.dtype
     end_id: int
-    word_by_word: bool
+    separator: str | None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> "Encoder":
@@ -42,7 +43,13 @@ class Encoder:
         tokenizer.no_padding()
         id_type = np.dtype("<u2") if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else WIDE_ID
         state = spark.sparkContext.broadcast((tokenizer, {}))
-        return cls(state, id_type, end_id, _ignores_white_space(tokenizer))
+        separator = next((mark for mark in _SEPARATORS if len(_ids(tokenizer, mark)) == 1), None)
+        return cls(state, id_type, end_id, separator if _ignores_white_space(tokenizer) else None)
+
+    @property
+    def word_by_word(self) -> bool:
+        """Whether texts are encoded through their words."""
+        return self.separator is not None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each whole text and the end id, as packed integers of ``id_type``."""
@@ -57,12 +64,15 @@ class Encoder:
         return [ids + end for ids in pc.binary_join(by_text, b"").to_pylist()]
 
     def _encode_words(self, tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+        """One call encodes many words with a separator after each, unless one of them holds that token itself."""
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)) * self.id_type.itemsize
-            packed = self._packed(encoding.ids)
-            yield from [packed[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
+            ids = np.array(_ids(tokenizer, f" {self.separator} ".join([*some, ""])), self.id_type)
+            ends, packed = (np.flatnonzero(ids == ids[-1]) * ids.itemsize).tolist(), ids.tobytes()
+            if len(ends) == len(some):
+                yield from [packed[last + ids.itemsize : end] for last, end in pairwise([-ids.itemsize, *ends])]
+            else:
+                yield from [self._packed(_ids(tokenizer, word)) for word in some]
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
@@ -102,7 +112,7 @@ def widen(packed: bytes, id_type: np.dtype) -> bytes:
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:

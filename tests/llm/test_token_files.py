@@ -45,7 +45,7 @@ def test_encoding_equals_one_call_on_the_whole_text(spark, monkeypatch, name, en
     monkeypatch.setattr(tokens, "_MAX_CACHE_BYTES", 150_000)
     chance = random.Random(2)
     pieces = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 'sStΣaJ1.é世🎉\u0301\u030c", "<|endoftext|>", "'ll"]
-    texts = [*ODD_TEXTS[1:], *("".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000))]
+    texts = [*ODD_TEXTS[1:], "\x01 a~", *("".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000))]
     encoder = Encoder.from_file(spark, tokenizer_path(name), end_id)
 
     for start in range(0, len(texts), 250):
