@@ -26,12 +26,19 @@ from chatstrata.sinks.scratch import materialize, scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What ``near_duplicate_groups`` returns, written for DuckDB with no regard for scale.
 NEAR_DUPLICATE_GROUPS_SQL = resources.files(__package__).joinpath("near_duplicate_groups.sql").read_text()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table ``documents``, ``labels``, ``pages`` or ``embeddings`` of a data folder."""
+    """The table ``documents``, ``labels``, ``pages`` or ``embeddings`` of a data folder.
+
+    Its rows are long, so the session is told to hand them to Python in small batches, unless it has its own limit.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
