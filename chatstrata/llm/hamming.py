@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chatstrata.functions.basics import ColumnOrName
@@ -24,6 +24,7 @@ from chatstrata.sinks.scratch import materialize_counting
 
 _MAX_SEGMENT_BITS = 20
 _SMALLEST_SHARD_ROWS = 2048
+_CELL = ("shard", "block", "width")
 
 
 def sign_code(vector: ColumnOrName) -> Column:
@@ -54,11 +55,14 @@ def nearest_codes(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k)
 
-    cell = ("shard", "block", F.length("code"))
+    def in_cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        # A cell has few bytes for its work, so left to itself Spark would put many into one task.
+        placed = rows.withColumns({"shard": shard, "block": block, "width": F.length("code")})
+        return placed.repartition(shards * blocks, *_CELL).groupBy(*_CELL)
+
     found = (
-        stored.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
-        .groupBy(*cell)
-        .cogroup(asked.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)}).groupBy(*cell))
+        in_cells(stored, _one_of(shards), _each_of(blocks))
+        .cogroup(in_cells(asked, _each_of(shards), _one_of(blocks)))
         .applyInArrow(search, "query_id long, query binary, ids array<long>, distances array<long>")
         .select("query_id", "query", F.inline(F.arrays_zip("ids", "distances")).alias("id", "distance"))
     )
