@@ -19,6 +19,7 @@ from chatstrata.llm.mixing import mix_sources
 from chatstrata.llm.packing import assemble_sequences, pack_documents
 from chatstrata.llm.quality import MIN_WORDS, choose_cutoffs, with_measures, with_verdicts
 from chatstrata.llm.queries import corpus_encoder, read_corpus_table
+from chatstrata.scaling.joins import prefiltered
 from chatstrata.session import build_session
 from chatstrata.sinks.scratch import materialize, scratch_scope
 
@@ -28,9 +29,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A tie with a cutoff passes. Rows with null or repeated ids are each judged by their text.
     """
-    measured = with_measures(_with_inputs(docs, "doc_id", "text", "lang"))
-    cutoffs = choose_cutoffs(measured, read_corpus_table(spark, sf_dir, "labels"))
-    return unstow(with_verdicts(measured, cutoffs).where("kept"), docs)
+    inputs, labels = _with_inputs(docs, "doc_id", "text", "lang"), read_corpus_table(spark, sf_dir, "labels")
+    cutoffs = choose_cutoffs(with_measures(prefiltered(inputs, labels, ["doc_id"])), labels)
+    return unstow(with_verdicts(with_measures(inputs), cutoffs).where("kept"), docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
