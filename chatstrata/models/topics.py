@@ -1,6 +1,7 @@
 """The topics that chats are about."""
 
 import itertools
+from string import ascii_lowercase
 
 import numpy as np
 from pyspark.ml.clustering import LDA
@@ -26,7 +27,8 @@ _LINK = r"(?:https?://|www\.)\S+"
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _SPACED_WORD = rf"([a-z[\p{{L}}&&[^{_UNSPACED}]]][a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]*)"
 _CHARACTER_PAIR = rf"(?=[^\x00-\x7F])(?=([{_UNSPACED}]{{2}}|(?<![{_UNSPACED}])[{_UNSPACED}]))"
-_CONTRACTION_ENDS = ["d", "ll", "m", "re", "ve"]
+# What is left of contractions and codes.
+_FRAGMENTS = [*ascii_lowercase, "ll", "re", "ve"]
 
 
 def chat_topics(archives: Archives, topics: int = 16, features: int = 1 << 15, seed: int = 0) -> DataFrame:
@@ -57,7 +59,7 @@ def _word_usage(archives: Archives, features: int) -> DataFrame:
     """How often each chat uses each word. ``feature`` is the column that ``HashingTF`` gives to its ``term``."""
     text = F.regexp_replace(F.lower(recovered_text()), _LINK, " ")
     found = F.concat(*(F.regexp_extract_all("text", F.lit(pattern), 1) for pattern in (_SPACED_WORD, _CHARACTER_PAIR)))
-    stop_words = StopWordsRemover.loadDefaultStopWords("english") + _CONTRACTION_ENDS
+    stop_words = StopWordsRemover.loadDefaultStopWords("english") + _FRAGMENTS
     return (
         chat_messages(archives, archives.messages.select(*MESSAGE_KEY, text.alias("text")))
         .select(*CHAT_KEY, F.explode(found).alias("word"))
