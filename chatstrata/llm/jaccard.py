@@ -153,13 +153,14 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("set")
         .agg(
             F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shared"),
+            F.count("*").alias("n_shared"),
             F.sum(F.log2("frequency")).alias("commonness"),
         )
         .join(sets.select("set", "size"), "set")
         .withColumn("typicality", F.col("commonness") / F.col("size"))
     )
     # If a shingle is the rarest that two sets have in common, they overlap in at most the ones from there on.
-    onward = (F.size("shared") - F.col("place")).cast("long")
+    onward = F.col("n_shared") - F.col("place")
     band = F.floor(F.log("size") / (0.01 - math.log(threshold)))
     buckets = materialize(
         by_set.select("*", F.posexplode("shared").alias("place", "shingle"))
