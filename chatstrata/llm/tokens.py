@@ -17,7 +17,7 @@ from chatstrata.llm.texts import Words
 # Results hold ids as little-endian unsigned 32-bit integers. Shuffles and files use 16 bits where that is enough.
 WIDE_ID = np.dtype("<u4")
 
-_MAX_CACHE_BYTES = 64 << 20
+_MAX_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 500
 _SEPARATORS = "\x01~"
 
