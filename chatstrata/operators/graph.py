@@ -5,6 +5,8 @@ algorithms take *arcs*: the columns ``address`` and ``neighbour``, with each edg
 """
 
 import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from chatstrata.operators import links
 from chatstrata.scaling.components import connected_components
 from chatstrata.scaling.joins import skew_join
 from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, MESSAGE_KEY
+from chatstrata.session import MIN_SPLIT_ROWS, parallelism
 from chatstrata.sinks.scratch import materialize, materialize_counting
 
 _PAIR = ["owner_address", "contact_address"]
@@ -109,24 +112,45 @@ def mutual_contacts(arcs: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def walking(arcs: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A step for loops: it joins rows of ``address`` and ``neighbour_count`` to the arcs that leave them.
+
+    ``nodes`` are the ``degrees``, and each arc carries that of its end as ``end_degree``. The arcs are shuffled and
+    sorted once for all steps, with those of a hub dealt into parts of bounded size. Whatever an executor loses is
+    rebuilt from a written table. Save the results inside the block.
+    """
+    spark, key = arcs.sparkSession, ["address", "part"]
+    parts = F.ceil(F.col("neighbour_count") / MIN_SPLIT_ROWS.read(spark))
+    dealt = _at_both_ends(arcs, nodes, "neighbour_count", "end_degree").select(
+        "address", F.pmod(F.xxhash64("neighbour"), parts).alias("part"), "neighbour", "end_degree"
+    )
+    placed = materialize(dealt).repartition(parallelism(spark), *key).sortWithinPartitions(key).persist()
+    try:
+        # The planner only relies on the partitioning of a cache that is filled.
+        placed.count()
+        yield lambda rows: placed.join(rows.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), key)
+    finally:
+        placed.unpersist()
+
+
 def page_rank(arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of every address after a fixed number of iterations. Scores add up to 1."""
     nodes, node_count = materialize_counting(degrees(arcs))
     even_share = 1 / max(node_count, 1)
-    # Each arc carries the degree of its end, so an iteration is one join and one aggregation.
-    arcs = materialize(skew_join(arcs, nodes.toDF("neighbour", "end_degree"), ["neighbour"]))
     received = F.sum(F.col("score") / F.col("neighbour_count"))
 
     scores = nodes.withColumn("score", F.lit(even_share))
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_TABLE == 0:
-            scores = materialize(scores)
-        scores = (
-            skew_join(arcs, scores, ["address"])
-            .groupBy("neighbour", "end_degree")
-            .agg((1 - damping) * even_share + damping * received)
-            .toDF("address", "neighbour_count", "score")
-        )
+    with walking(arcs, nodes) as step:
+        for done in range(1, iterations + 1):
+            scores = (
+                step(scores)
+                .groupBy("neighbour", "end_degree")
+                .agg((1 - damping) * even_share + damping * received)
+                .toDF("address", "neighbour_count", "score")
+            )
+            if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
+                scores = materialize(scores)
     return scores
 
 
@@ -135,21 +159,23 @@ def hops_from(arcs: DataFrame, watched: DataFrame) -> DataFrame:
 
     This is a breadth-first search. Of several equally near starting points the smallest is reported.
     """
-    starts = skew_join(arcs, watched.select(address("term").alias("address")), ["address"], "left_semi")
-    start_rows = starts.select("address", F.lit(0).alias("hops"), F.col("address").alias("nearest_watched"))
-    frontier, size = materialize_counting(start_rows.distinct())
+    nodes = materialize(degrees(arcs))
+    starts = nodes.join(watched.select(address("term").alias("address")), "address", "left_semi")
+    frontier, size = materialize_counting(starts.withColumns({"hops": F.lit(0), "nearest_watched": F.col("address")}))
     levels = [frontier]
-    while size:
-        reached = (
-            skew_join(arcs, frontier, ["address"])
-            .groupBy(F.col("neighbour").alias("address"))
-            .agg(F.lit(len(levels)).alias("hops"), F.min("nearest_watched").alias("nearest_watched"))
-        )
-        # In an undirected graph a step can only lead back into the last two levels.
-        recent = reduce(DataFrame.unionByName, levels[-2:])
-        frontier, size = materialize_counting(reached.join(recent, "address", "left_anti"))
-        levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+    with walking(arcs, nodes) as step:
+        while size:
+            reached = (
+                step(frontier)
+                .groupBy("neighbour", "end_degree")
+                .agg(F.lit(len(levels)), F.min("nearest_watched"))
+                .toDF(*frontier.columns)
+            )
+            # In an undirected graph a step can only lead back into the last two levels.
+            recent = reduce(DataFrame.unionByName, levels[-2:])
+            frontier, size = materialize_counting(reached.join(recent, "address", "left_anti"))
+            levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels).drop("neighbour_count")
 
 
 def communities(arcs: DataFrame, min_gain: float = 0.02) -> DataFrame:

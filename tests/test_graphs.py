@@ -6,9 +6,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chatstrata.operators import graph as operators
 from chatstrata.plans import graphs
+from chatstrata.sinks.scratch import materialize
 from tests.brute_force import adjacency, components_of, distances
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -57,6 +59,19 @@ def test_hops_from_watched_addresses(case):
     assert_same_rows(graphs.watched_contact_hops(*case), nearest.values())
 
 
+def test_a_step_leaves_the_arcs_in_place_and_spreads_a_hub(scaled_out):
+    arcs = arcs_of(scaled_out, [("hub", f"rim-{number}") for number in range(2000)])
+    nodes = materialize(operators.degrees(arcs))
+
+    with operators.walking(arcs, nodes) as step:
+        walked = step(nodes).select("address", F.spark_partition_id())
+        plan = walked._jdf.queryExecution().executedPlan().toString()
+        tasks = Counter(task for start, task in walked.collect() if start == "hub")
+
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and "Broadcast" not in plan
+    assert tasks.total() == 2000 and max(tasks.values()) < 1000
+
+
 def test_identities(case):
     spellings, edges = {}, []
     for handle in pq.read_table(f"{case[1]}/handles.parquet").to_pylist():
