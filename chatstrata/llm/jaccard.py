@@ -11,6 +11,8 @@ rule out pairs that cannot link or are known to be connected, so that no group o
 4. Each set is compared with one pivot. That settles a group of near copies with one comparison per member.
 5. The members that are still not connected to their pivot are compared with their whole neighbourhood, in tiles of
    bounded size. A tile reports only enough links to connect what it found.
+
+Counting every text's links can skip no connected pair. It goes through all tiles, which report sums instead of pairs.
 """
 
 import math
@@ -20,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chatstrata.llm.columns import stow, stowed_name, unstow
@@ -36,7 +38,12 @@ _PRODUCT_COLUMNS = 2048
 
 
 def jaccard_components(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, fragments: int = 8, tile_shingles: int = 1 << 19
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    fragments: int = 8,
+    tile_shingles: int = 1 << 19,
+    count_links: bool = False,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -45,7 +52,10 @@ def jaccard_components(
     one shingle, and a long one is read whole. Shingles are compared as 64-bit hashes. ``fragments`` and
     ``tile_shingles`` shape the work and never the result.
 
-    A text that is null or has no word is its own component. So is a row with a null id, whose component is null.
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with, copies included. Unlike the
+    components, it takes work that grows with the square of the different texts in a group of near copies.
+
+    A text that is null or has no word links with nothing. Nor does a row with a null id, whose component is null.
     Rows that share an id are each judged by their own text. Other columns are ignored; an empty table gives no rows.
     """
     if min(width, fragments, tile_shingles) < 1 or not 0 < threshold <= 1:
@@ -68,11 +78,17 @@ def jaccard_components(
     smallest = skew_join(linked, linked.groupBy("component").agg(F.min("doc_id").alias("reached")), ["component"])
     labels = distinct.join(smallest.select("digest", "reached"), "digest", "left")
     labels = labels.select("digest", F.coalesce("reached", "doc_id").alias("label"))
-    return skew_join(profiles, labels, ["digest"], "left").select(
+    results = [
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(linkable, F.col("label")).otherwise(F.col("doc_id")).alias("component_id"),
-    )
+    ]
+    if count_links:
+        copies = materialize(profiles.where(linkable).groupBy("digest").agg(F.count("*").alias("copies")))
+        blocks = _open_blocks(members, None, tile_shingles)
+        labels = labels.join(_link_counts(materialize(blocks), sets, copies, least, fragments), "digest")
+        results.append(F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links"))
+    return skew_join(profiles, labels, ["digest"], "left").select(results)
 
 
 def keep_representatives(documents: DataFrame, components: DataFrame) -> DataFrame:
@@ -196,11 +212,13 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -
     return totals.where(_reaches(F.col("overlap"), F.col("sizes") - F.col("overlap"), threshold)).select("a", "b")
 
 
-def _open_blocks(members: DataFrame, stars: DataFrame, tile_shingles: int) -> DataFrame:
-    """The members of the neighbourhoods that are not settled, each with its ``block`` and number of ``partners``."""
-    hubs = skew_join(members, stars.toDF("set", "hub"), ["set"], "left")
-    hubs = skew_join(hubs, stars.toDF("pivot", "pivot_hub"), ["pivot"], "left")
-    settled = F.coalesce(F.arrays_overlap(F.array("set", "hub"), F.array("pivot", "pivot_hub")), F.lit(False))
+def _open_blocks(members: DataFrame, stars: DataFrame | None, tile_shingles: int) -> DataFrame:
+    """The members of the neighbourhoods that no ``stars`` settle, with their ``block`` and number of ``partners``."""
+    hubs, settled = members, F.lit(False)
+    if stars is not None:
+        hubs = skew_join(members, stars.toDF("set", "hub"), ["set"], "left")
+        hubs = skew_join(hubs, stars.toDF("pivot", "pivot_hub"), ["pivot"], "left")
+        settled = F.coalesce(F.arrays_overlap(F.array("set", "hub"), F.array("pivot", "pivot_hub")), settled)
     load = F.greatest(F.col("size") / tile_shingles, F.lit(1 / _TILE_SETS))
     marked = materialize(hubs.select("pivot", "set", settled.alias("settled"), load.alias("load")))
 
@@ -223,26 +241,64 @@ def _links_in_tiles(blocks: DataFrame, sets: DataFrame, threshold: Fraction, fra
     def link(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, threshold, fragments)
 
+    return _tiles(blocks, sets.select("set", "size", "segments")).applyInArrow(link, "a long, b long")
+
+
+def _link_counts(
+    blocks: DataFrame, sets: DataFrame, copies: DataFrame, threshold: Fraction, fragments: int
+) -> DataFrame:
+    """For each ``digest``, the ``n_links`` of a row that has it."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return _tile_counts(tile, threshold, fragments)
+
+    # A set has at most two pivots for each of its shingles.
+    pivots = blocks.groupBy("set").agg(F.collect_list("pivot").alias("pivots"))
+    earlier = F.filter("pivots", lambda other: other < F.col("pivot"))
+    placed = blocks.join(pivots, "set").withColumn("earlier", earlier).drop("pivots")
+    weighted = sets.join(copies, "digest").select("set", "size", "segments", "digest", "copies")
+    others = _tiles(placed, weighted).applyInArrow(count, "digest binary, links long")
+    own = copies.select("digest", (F.col("copies") - 1).alias("links"))
+    return own.unionByName(others).groupBy("digest").agg(F.sum("links").alias("n_links"))
+
+
+def _tiles(blocks: DataFrame, sets: DataFrame) -> GroupedData:
     return (
-        blocks.join(prefiltered(sets, blocks, ["set"]).select("set", "size", "segments"), "set")
+        blocks.join(prefiltered(sets, blocks, ["set"]), "set")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .groupBy("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
-        .applyInArrow(link, "a long, b long")
     )
 
 
-def _tile_links(tile: pa.Table, threshold: Fraction, fragments: int) -> pa.Table:
+def _compare(tile: pa.Table, threshold: Fraction, fragments: int) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """The two sides of a tile, which are the same within one block, and which of their sets link."""
     left = tile.filter(pc.less_equal(tile["block"], tile["partner"]))
     right = tile.filter(pc.greater_equal(tile["block"], tile["partner"]))
     overlap = np.zeros((len(left), len(right)), np.int64)
     for fragment in range(fragments if overlap.size else 0):
         overlap += _partial_overlaps(*(pc.list_element(side["segments"], fragment) for side in (left, right)))
     union = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy()) - overlap
-    rows, columns = np.array(list(_spanning_cells(_reaches(overlap, union, threshold))), np.int64).reshape(-1, 2).T
+    return left, right, _reaches(overlap, union, threshold)
+
+
+def _tile_links(tile: pa.Table, threshold: Fraction, fragments: int) -> pa.Table:
+    left, right, linked = _compare(tile, threshold, fragments)
+    rows, columns = np.array(list(_spanning_cells(linked)), np.int64).reshape(-1, 2).T
     a, b = left["set"].to_numpy()[rows], right["set"].to_numpy()[columns]
     return pa.table({"a": a[a != b], "b": b[a != b]})
 
 
+def _tile_counts(tile: pa.Table, threshold: Fraction, fragments: int) -> pa.Table:
+    """Two sets can meet in several neighbourhoods. Their link counts in the one with the smallest pivot."""
+    left, right, linked = _compare(tile, threshold, fragments)
+    if linked.any():
+        linked &= _partial_overlaps(left["earlier"], right["earlier"]) == 0
+    if tile["block"][0] == tile["partner"][0]:
+        linked = np.triu(linked, 1)
+    links = np.concatenate([linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked])
+    return pa.table({"digest": pa.concat_tables([left, right])["digest"], "links": links}).filter(links > 0)
+
+
 def _partial_overlaps(*sides: pa.ChunkedArray) -> np.ndarray:
     """The sizes of the intersections of the segments of two sides, as a product of their incidence matrices."""
     shingles = [pc.list_flatten(side).to_numpy() for side in sides]

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import duckdb
@@ -14,11 +15,16 @@ from tests.llm.support import ODD_TEXTS, frame, prose, with_clashing_columns, wo
 from tests.support import assert_same_rows
 
 
-def plain_components(rows, width, threshold):
+def plain_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = [word.encode().lower() for word in words_of(text)]
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1)) if words}
+    return sets
+
+
+def plain_components(rows, width, threshold):
+    sets = plain_sets(rows, width)
     label, least = {doc_id: doc_id for doc_id in sets}, Fraction(str(threshold))
     for (a, first), (b, second) in itertools.combinations(sets.items(), 2):
         if label[a] != label[b] and (common := len(first & second)):
@@ -74,6 +80,19 @@ def test_components_equal_brute_force(request, documents, session, width, thresh
     assert_same_rows(found, plain_components(documents, width, threshold))
 
 
+@pytest.mark.parametrize(("session", "width", "threshold"), [("spark", 3, 0.9), ("scaled_out", 2, 0.5)])
+def test_link_counts_equal_brute_force(request, documents, session, width, threshold):
+    sets, least, links = plain_sets(documents, width), Fraction(str(threshold)), Counter()
+    for (a, first), (b, second) in itertools.combinations(sets.items(), 2):
+        if (common := len(first & second)) and common >= least * (len(first) + len(second) - common):
+            links.update([a, b])
+    given = frame(request.getfixturevalue(session), [*documents, (None, documents[-1][1])])
+
+    found = jaccard_components(given, width, threshold, tile_shingles=4000, count_links=True)
+
+    assert_same_rows(found.select("doc_id", "n_links"), [(doc_id, links[doc_id]) for doc_id in [*sets, None]])
+
+
 def test_large_groups_of_near_copies_and_near_misses_make_few_rows(spark, monkeypatch):
     chance = random.Random(2)
     alike, unlike = prose(chance, 100), prose(chance, 100)
@@ -115,3 +134,4 @@ def test_odd_rows_get_a_component(spark):
     assert_same_rows(kept.select("doc_id", "text"), {row for row in rows if row[0] not in (6, 8)})
     assert kept.columns == given.columns
     assert jaccard_components(frame(spark, [])).count() == 0
+    assert jaccard_components(frame(spark, []), count_links=True).collect() == []
