@@ -5,6 +5,9 @@ then stored in sorted arrays of n-gram hashes and sent to the tasks. A text gets
 cross-entropy per character is lowest. Texts kept out of the counts calibrate two things: how that margin becomes a
 probability, and how poor a fit may be before the text is rejected as being in none of the languages.
 
+Models that are too large to send stay in their table, and lose nothing. The tasks then get the surprisals of the
+most common n-grams only, and the other n-grams of each text are scored by joins.
+
 Texts are lower-cased, and every run of characters that are neither letters nor marks becomes one space.
 """
 
@@ -18,19 +21,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.llm.columns import bind, stow, unstow
+from chatstrata.llm.kneser_ney import (
+    as_lookups,
+    code_points,
+    find,
+    joined_surprisals,
+    smooth,
+    sorted_lookup,
+    spelled,
+    surprisals,
+)
 from chatstrata.llm.texts import hash_rows, map_texts, offsets_of, slices, sum_runs, whole_text
-from chatstrata.sinks.scratch import materialize
+from chatstrata.scaling.joins import skew_join
+from chatstrata.sinks.scratch import materialize, materialize_counting
 
 MAX_LANGUAGES = 2000
 
 _SPACE = ord(" ")
-# Below the unigrams lies an even distribution over about as many letters as Unicode has.
-_ALPHABET_SIZE = 1 << 17
-_DEFAULT_DISCOUNT = 0.75
 _STRETCH_CHARS = 1 << 21
 
 # Every tenth text calibrates, unless that would leave its language with too few to count.
@@ -40,34 +51,33 @@ _SHARPNESS_CHOICES = [0.125, 0.25, 0.5, 1.0, 2.0, 4.0]
 # Beyond about this many characters, a text's cross-entropy varies by subject rather than by chance.
 _SETTLED_LENGTH = 500
 
-# Sorted hashes, and the value for each.
-Lookup = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class LanguageModels:
     """What ``train_language_models`` learns.
 
     Per language, ``tables`` holds the discounted probability of each n-gram and the share that each context leaves
-    to the next shorter one. ``typical`` is the mean cross-entropy of its calibration texts, if it has any.
+    to the next shorter one. If those are too many, they stay in ``ngrams``, and ``tables`` holds the surprisals of
+    the most common n-grams instead. ``typical`` is the mean cross-entropy of a language's calibration texts, if any.
     """
 
     languages: list[str]
     order: int
     tables: Broadcast
     typical: list[float | None]
+    ngrams: DataFrame | None = None
     sharpness: float = 1.0
     max_misfit: float = math.inf
 
 
 def train_language_models(
-    documents: DataFrame, order: int = 4, false_rejection: float = 0.01, max_ngrams: int = 4_000_000
+    documents: DataFrame, order: int = 4, false_rejection: float = 0.01, max_broadcast_ngrams: int = 4_000_000
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row with a ``lang``; ``doc_id`` only picks the calibration texts.
 
     About ``false_rejection`` of texts like these will be rejected, or none if they are too few to tell. Counts always
-    cover all texts. ``max_ngrams`` bounds the broadcast: beyond it, the rarest n-grams of each language hand their
-    probability to the next shorter context.
+    cover all texts and the models keep every n-gram. ``max_broadcast_ngrams`` bounds the pairs of n-gram and language
+    that are sent to the tasks, down to one per language. It shapes the work and never the result.
 
     Rows with a null language or without a letter teach nothing, and repeated rows count as often as they occur.
     Other columns are ignored. An empty table gives models of no language.
@@ -82,11 +92,7 @@ def train_language_models(
     calibrates = F.col("drawn") & F.col("lang").isin([lang for lang, count in sizes if count >= _MIN_COUNTED_TEXTS])
 
     counts = materialize(_count_ngrams(labelled.where(~calibrates), order))
-    ngrams = _most_frequent(materialize(_kneser_ney(counts, order)), max_ngrams).toArrow()
-    languages = sorted(ngrams["lang"].unique().to_pylist())
-    tables = [_lookups(ngrams.filter(pc.field("lang") == lang), order) for lang in languages]
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
-    models = LanguageModels(languages, order, shared, [None] * len(languages))
+    models = _from_counts(counts, order, max_broadcast_ngrams)
     return _calibrate(models, labelled.where(calibrates), false_rejection)
 
 
@@ -98,7 +104,7 @@ def identify_language(documents: DataFrame, models: LanguageModels) -> DataFrame
     Ties go to the language that sorts first. Repeated rows get the same answer, and an empty table gives no rows.
     Other columns stay unless a result has their name.
     """
-    scored = stow(documents, fit=_fit("text", models))
+    scored = _with_fit(stow(documents, text=F.col("text")), models)
     lowest = F.array_min("fit.entropies")
     best = F.array_position("fit.entropies", lowest).cast("int") - 1
     return unstow(
@@ -118,7 +124,7 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 stretches = (stretch for some in slices(texts) for stretch in _ngrams(*_normalise(some), order))
                 for distinct, occurrences, _ in stretches:
-                    grams = pa.array(distinct.view(f"<U{order}").ravel(), pa.string())
+                    grams = spelled(distinct)
                     columns = [pa.repeat(lang, len(grams)), grams, np.bincount(occurrences)]
                     yield pa.record_batch(columns, ["lang", "gram", "seen"])
 
@@ -128,56 +134,33 @@ def _count_ngrams(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("gram", "lang").agg(F.sum("seen").alias("seen"))
 
 
-def _kneser_ney(counts: DataFrame, order: int) -> DataFrame:
-    """The discounted probability of every n-gram of every length, and how rare it is in its language.
-
-    The longest n-grams count their occurrences. A shorter one counts the different characters that precede it.
-    """
-    endings = counts.withColumn("n", F.explode(F.sequence(F.lit(2), F.lit(order))))
-    shorter = (
-        endings.groupBy(F.right("gram", "n").alias("longer"), "lang")
-        .agg(F.sum("seen").alias("seen"))
-        .groupBy(F.substring("longer", 2, order).alias("gram"), "lang")
-        .agg(F.sum("seen").alias("seen"), F.count("*").alias("count"))
-    )
-    grams = counts.withColumn("count", F.col("seen")).unionByName(shorter).withColumn("n", F.length("gram"))
-
-    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
-    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(_DEFAULT_DISCOUNT)
-    # One row per language and length.
-    levels = grams.groupBy("lang", "n").agg(discount.alias("discount"), F.sum("seen").alias("total"))
-    # A context has at most one row per letter.
-    context = Window.partitionBy(F.left("gram", F.col("n") - 1), "lang")
-    return grams.join(F.broadcast(levels), ["lang", "n"]).select(
-        "lang",
-        "gram",
-        ((F.col("count") - F.col("discount")) / F.sum("count").over(context)).alias("probability"),
-        F.floor(8 * F.log2(F.col("total") / F.col("seen"))).alias("rarity"),
-    )
+def _from_counts(counts: DataFrame, order: int, max_broadcast_ngrams: int) -> LanguageModels:
+    ngrams, size = materialize_counting(smooth(counts, order))
+    languages = sorted(lang for (lang,) in counts.select("lang").distinct().collect())
+    share, typical = counts.sparkSession.sparkContext.broadcast, [None] * len(languages)
+    if size <= max_broadcast_ngrams:
+        whole = ngrams.toArrow()
+        tables = [as_lookups(whole.filter(pc.field("lang") == lang), order) for lang in languages]
+        return LanguageModels(languages, order, share(tables), typical)
 
+    wanted = _most_common(counts, max(max_broadcast_ngrams // len(languages), 1))
+    common = joined_surprisals(wanted, ngrams, languages, order).toArrow()
+    costs = pc.list_flatten(common["surprisals"]).to_numpy().reshape(-1, len(languages))
+    table = sorted_lookup(code_points(common["gram"], order), costs)
+    return LanguageModels(languages, order, share(table), typical, ngrams)
 
-def _most_frequent(ngrams: DataFrame, limit: int) -> DataFrame:
-    kept = 0
-    for rarity, count in sorted(ngrams.groupBy("rarity").count().collect()):
-        kept += count
-        if kept > limit:
-            return ngrams.where(F.col("rarity") < rarity).drop("rarity")
-    return ngrams.drop("rarity")
 
-
-def _lookups(ngrams: pa.Table, order: int) -> tuple[Lookup, Lookup]:
-    """One language's probabilities by n-gram and back-off weights by context. Leading zeros leave a hash unchanged."""
-    padded = "".join(pc.utf8_lpad(ngrams["gram"], order, "\0").to_pylist())
-    symbols = np.frombuffer(padded.encode("utf-32-le"), "<u4").reshape(-1, order)
-    by_hash = np.argsort(hash_rows(symbols))
-    symbols, probabilities = symbols[by_hash], ngrams["probability"].to_numpy()[by_hash]
-    contexts, context_of = np.unique(hash_rows(symbols[:, :-1]), return_inverse=True)
-    return (hash_rows(symbols), probabilities), (contexts, 1 - np.bincount(context_of, probabilities))
+def _most_common(counts: DataFrame, limit: int) -> DataFrame:
+    """Between one and ``limit`` n-grams. A histogram finds the cut, so that no task has to sort them all."""
+    ranked = materialize(counts.groupBy("gram").agg(F.floor(8 * F.log2(F.sum("seen"))).alias("level")))
+    levels, sizes = zip(*sorted(ranked.groupBy("level").count().collect(), reverse=True), strict=True)
+    fitting = np.searchsorted(np.cumsum(sizes), limit, "right")
+    return ranked.where(F.col("level") >= levels[max(fitting - 1, 0)]).limit(limit)
 
 
 def _calibrate(models: LanguageModels, labelled: DataFrame, false_rejection: float) -> LanguageModels:
     own = (F.array_position(_names(models), F.col("lang")).cast("int") - 1).alias("own")
-    fits = labelled.select(own, _fit("text", models).alias("fit")).withColumn("entropy", F.get("fit.entropies", "own"))
+    fits = _with_fit(labelled.select(own, "text"), models).withColumn("entropy", F.get("fit.entropies", "own"))
     fits = materialize(fits.where(F.col("entropy").isNotNull()))
     means = dict(fits.groupBy("own").agg(F.round(F.avg("entropy"), 6)).collect())
     if not means:
@@ -215,14 +198,39 @@ def _misfit(language: Column, models: LanguageModels) -> Column:
     return F.round(excess * F.sqrt(F.col("fit.length") * _SETTLED_LENGTH / (F.col("fit.length") + _SETTLED_LENGTH)), 1)
 
 
-def _fit(text: str, models: LanguageModels) -> Column:
-    """A text's length after normalising, and its cross-entropy under each model; none if it has no letter."""
+def _with_fit(rows: DataFrame, models: LanguageModels) -> DataFrame:
+    """Add ``fit``: the length of ``text`` after normalising and, if it has a letter, its cross-entropy per model."""
+    if models.ngrams is None:
+        return rows.withColumn("fit", _fit_in_tasks("text", models))
+
+    named = rows.withColumn("digest", F.unhex(F.sha2(whole_text("text"), 256)))
+    distinct = named.select("digest", "text").dropDuplicates(["digest"])
+    begun = materialize(distinct.select("digest", _common_part("text", models).alias("part")))
+    rare = begun.select("digest", F.inline("part.rare"))
+    costs = joined_surprisals(rare, models.ngrams, models.languages, models.order)
+    common = begun.select("digest", F.lit(1).alias("seen"), "part.surprisals")
+    # Decimals add up to the same in any order, so that ties stay ties.
+    cost = (F.col("seen") * F.col("surprisal")).cast("decimal(28,14)")
+    totals = (
+        common.unionByName(skew_join(rare, materialize(costs), ["gram"]).drop("gram"))
+        .select("digest", "seen", F.posexplode("surprisals").alias("language", "surprisal"))
+        .groupBy("digest", "language")
+        .agg(F.sum(cost).cast("double").alias("total"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("language", "total")))["total"].alias("totals"))
+    )
+    entropies = F.transform(F.coalesce("totals", F.array()), lambda total: total / F.col("length"))
+    fits = begun.select("digest", "part.length").join(totals, "digest", "left")
+    fits = fits.select("digest", F.struct("length", entropies.alias("entropies")).alias("fit"))
+    return skew_join(named, materialize(fits), ["digest"])
+
 
+def _fit_in_tasks(text: str, models: LanguageModels) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         symbols, lengths = _normalise(texts)
         totals = np.zeros((len(models.languages), len(texts)))
         for distinct, occurrences, offsets in _ngrams(symbols, lengths, models.order):
-            for total, costs in zip(totals, _surprisals(distinct, models.tables.value), strict=True):
+            for total, costs in zip(totals, surprisals(distinct, models.tables.value), strict=True):
                 total += sum_runs(costs[occurrences], offsets)
         entropies = (totals / np.maximum(lengths, 1)).T[lengths > 0]
         by_text = pa.ListArray.from_arrays(offsets_of((lengths > 0) * len(totals)), entropies.ravel())
@@ -231,24 +239,28 @@ def _fit(text: str, models: LanguageModels) -> Column:
     return map_texts(text, score, "length long, entropies array<double>")
 
 
-def _surprisals(ngrams: np.ndarray, tables: list[tuple[Lookup, Lookup]]) -> Iterator[np.ndarray]:
-    """Per language, minus the log probability of each n-gram's last character after the others."""
-    levels = [
-        [np.unique(hash_rows(part), return_inverse=True) for part in (ngrams[:, start:], ngrams[:, start:-1])]
-        for start in reversed(range(ngrams.shape[1]))
-    ]
-    for discounted, back_off in tables:
-        probability = 1 / _ALPHABET_SIZE
-        for (grams, gram_of), (contexts, context_of) in levels:
-            passed_on = _look_up(back_off, contexts, 1.0)[context_of] * probability
-            probability = _look_up(discounted, grams, 0.0)[gram_of] + passed_on
-        yield -np.log(np.maximum(probability, np.finfo(float).tiny))
-
-
-def _look_up(table: Lookup, hashes: np.ndarray, default: float) -> np.ndarray:
-    keys, values = table
-    places = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[places] == hashes, values[places], default)
+def _common_part(text: str, models: LanguageModels) -> Column:
+    """A text's ``length``, the summed ``surprisals`` of its common n-grams, and the ``rare`` ones with their counts."""
+    order, table = models.order, models.tables
+
+    def score(texts: pa.Array) -> pa.Array:
+        (keys, costs), (symbols, lengths) = table.value, _normalise(texts)
+        totals = np.zeros((costs.shape[1], len(texts)))
+        missed = [(np.empty(0, np.int64), np.empty((0, order), symbols.dtype), np.empty(0, np.int64))]
+        for distinct, occurrences, offsets in _ngrams(symbols, lengths, order):
+            places, found = find(keys, hash_rows(distinct))
+            for total, of_language in zip(totals, costs.T, strict=True):
+                total += sum_runs((of_language[places] * found)[occurrences], offsets)
+            cells = np.repeat(np.arange(len(texts)), np.diff(offsets)) * len(distinct) + occurrences
+            cells, seen = np.unique(cells[~found[occurrences]], return_counts=True)
+            missed.append((cells // len(distinct), distinct[cells % len(distinct)], seen))
+        owners, grams, seen = map(np.concatenate, zip(*missed, strict=True))
+        rare = pa.StructArray.from_arrays([spelled(grams), seen], ["gram", "seen"])
+        rare = pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), rare)
+        sums = pa.ListArray.from_arrays(offsets_of((lengths > 0) * len(totals)), totals.T[lengths > 0].ravel())
+        return pa.StructArray.from_arrays([lengths, sums, rare], ["length", "surprisals", "rare"])
+
+    return map_texts(text, score, "length long, surprisals array<double>, rare array<struct<gram string, seen long>>")
 
 
 def _ngrams(symbols: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -6,9 +6,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from chatstrata.llm import language, queries
+from chatstrata.llm import kneser_ney, language, queries
 from chatstrata.llm.language import identify_language, train_language_models
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -46,14 +48,14 @@ def corpus(chance, size, alphabets=ALPHABETS):
     return [(n, prose(chance, chance.randint(8, 90), alphabets[lang]), lang) for n, lang in enumerate(languages)]
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_cross_entropy_is_that_of_a_plain_model(scaled_out, monkeypatch, order):
+@pytest.mark.parametrize(("order", "bound"), [(2, 1_000_000), (4, 1_000_000), (4, 300)])
+def test_cross_entropy_is_that_of_a_plain_model(scaled_out, monkeypatch, order, bound):
     monkeypatch.setattr(language, "_STRETCH_CHARS", 100)
     chance = random.Random(1)
     training = corpus(chance, 24)
     texts = ["Abé, 12 ABBA!", "a", "unseen 世界", *(text for _, text, _ in corpus(chance, 3))]
 
-    models = train_language_models(frame(scaled_out, training), order)
+    models = train_language_models(frame(scaled_out, training), order, max_broadcast_ngrams=bound)
 
     for row in identify_language(frame(scaled_out, enumerate(texts)), models).collect():
         entropy, lang = min(
@@ -63,20 +65,38 @@ def test_cross_entropy_is_that_of_a_plain_model(scaled_out, monkeypatch, order):
         assert (row.cross_entropy, row.lang_pred) == (pytest.approx(entropy), lang)
 
 
-@pytest.mark.parametrize("max_ngrams", [1_000_000, 600])
-def test_known_languages_are_named_and_unknown_ones_rejected(spark, max_ngrams):
+def test_known_languages_are_named_and_unknown_ones_rejected(spark):
     chance = random.Random(2)
-    models = train_language_models(frame(spark, corpus(chance, 3000)), false_rejection=0.05, max_ngrams=max_ngrams)
+    models = train_language_models(frame(spark, corpus(chance, 3000)), false_rejection=0.05)
 
     known = identify_language(frame(spark, corpus(chance, 1000)), models).toPandas()
     unknown = identify_language(frame(spark, corpus(chance, 100, {"dd": "abcdefgh", "ee": "xyz"})), models).toPandas()
 
-    assert sum(len(hashes) for (hashes, _), _ in models.tables.value) <= max_ngrams
     assert (known["lang_pred"] == known["lang"]).all() and known["score"].between(0.9, 1).all()
     assert 0.01 < known["rejected"].mean() < 0.09
     assert unknown["rejected"].all()
 
 
+def test_models_beyond_the_broadcast_bound_give_the_same_answers(spark):
+    chance = random.Random(2)
+    training = frame(spark, corpus(chance, 3000))
+    texts = [text for _, text, _ in corpus(chance, 1000) + corpus(chance, 100, {"dd": "abcdefgh", "ee": "xyz"})]
+    given = frame(spark, enumerate([*texts, *texts[:50], *ODD_TEXTS]))
+    whole = train_language_models(training, false_rejection=0.05)
+    bounded = train_language_models(training, false_rejection=0.05, max_broadcast_ngrams=600)
+
+    expected, found = (sorted(identify_language(given, models).drop("text").collect()) for models in (whole, bounded))
+
+    assert whole.ngrams is None and 0 < bounded.tables.value[1].size <= 600 < bounded.ngrams.count()
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), abs=1e-9) for row in expected]
+
+
+def test_millions_of_wide_ngrams_are_spelled_as_one_array():
+    grams = kneser_ney.spelled(np.full((1 << 21, 4), ord("世"), "<u4"))
+
+    assert isinstance(grams, pa.Array) and grams.unique().to_pylist() == ["世世世世"]
+
+
 def test_held_out_sample_documents_get_their_language(spark, data_dir, sample_documents):
     found = queries.language_predictions(spark, data_dir).collect()
 
@@ -86,12 +106,14 @@ def test_held_out_sample_documents_get_their_language(spark, data_dir, sample_do
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_odd_rows_teach_nothing_wrong_and_get_an_answer(spark):
+@pytest.mark.parametrize("bound", [1_000_000, 1])
+def test_odd_rows_teach_nothing_wrong_and_get_an_answer(spark, bound):
     texts = [*ODD_TEXTS, "12 + 3 = 🎉", "\u0301"]
     training = [(None, text, lang) for text in texts for lang in ("twin", "first twin", None)] + [(1, "42", "digits")]
     rows = with_clashing_columns(frame(spark, [(None, text) for text in texts * 2]))
+    models = train_language_models(with_clashing_columns(frame(spark, training)), max_broadcast_ngrams=bound)
 
-    found = identify_language(rows, train_language_models(with_clashing_columns(frame(spark, training))))
+    found = identify_language(rows, models)
     untaught = identify_language(rows, train_language_models(frame(spark, [])))
 
     answers = {True: ("first twin", 0.5, False), False: ("und", 0.0, True)}
