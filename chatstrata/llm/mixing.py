@@ -5,27 +5,26 @@ Each source is shuffled and cut into blocks of equal size, and the mix is a row
 Earliest-deadline-first meets all those deadlines, so after any number of slots every source is less than one block
 away from its share.
 
-With weights that are ratios of whole numbers, the schedule repeats. One period of it is worked out once, and every
-document then finds its slot by arithmetic.
+Weights are taken as exact ratios of whole numbers, so the schedule repeats. Tasks work out one period of it, or as
+much as the mix uses, and every document finds its slot by a join to that.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstrata.llm.columns import stow, unstow
+from chatstrata.llm.pfair import schedule
+from chatstrata.scaling.joins import broadcast_if_small
 from chatstrata.session import parallelism
 from chatstrata.sinks.scratch import materialize
 
-# These two bound the schedule that is broadcast. Weights that need a longer period are rounded to this one.
+# This bounds the list of sources that is sent to the tasks.
 MAX_SOURCES = 100_000
-MAX_PERIOD = 250_000
 
 Source = str | None
 
@@ -44,8 +43,8 @@ def mix_sources(
     ignored. By default the weights are the most even ones that still use the share ``budget`` of the corpus.
 
     Adds ``weight``, ``size`` (bytes of text, plus one), ``position`` (the sizes before it in its shuffled source),
-    the ``block`` that this position lies in, and that block's ``release``, ``deadline`` and ``slot``. Documents are
-    never cut, so a long one reaches into later blocks, which count against its source all the same.
+    the ``block`` that this position lies in, and, if selected, its ``release``, ``deadline`` and ``slot``. Documents
+    are never cut, so a long one reaches into later blocks, which count against its source all the same.
 
     Null is a source like any other, and a null text is empty. Rows with null or repeated ids are scheduled like any
     other; equal rows follow each other. An empty table gives no rows. Other columns stay unless a result has
@@ -65,37 +64,35 @@ def mix_sources(
     supply = {source: math.ceil(size / block_bytes) for source, size in sizes.items()}
     shares = _normalised(even_allotments(supply, budget) if weights is None else weights, supply)
     length = math.floor(min((supply[source] / share for source, share in shares.items()), default=0))
-    quotas = _quotas(list(shares.values()))
-    period = max(sum(quotas), 1)
+    period = math.lcm(*(share.denominator for share in shares.values()))
+    quotas = {source: int(share * period) for source, share in shares.items()}
+    span = min(period, length)
 
-    keys = pa.array([[source] for source in shares], pa.list_(pa.string()))
-    sources = pa.table({"source": keys, "number": _longs(range(len(keys))), "quota": _longs(quotas)})
-    served = list(islice(earliest_deadline_first(quotas), length))
-    turns = pa.table(
+    sources = pa.table(
         {
-            "number": _longs([number for number, _ in served]),
-            "turn": _longs([turn for _, turn in served]),
-            "phase": _longs(range(len(served))),
+            "source": pa.array([[source] for source in shares], pa.list_(pa.string())),
+            "number": pa.array(range(len(shares)), pa.int64()),
+            "weight": pa.array(map(float, shares.values()), pa.float64()),
+            # A quota beyond the supply is never reached, and may not fit into 64 bits.
+            "quota": pa.array([min(quota, supply[source]) for source, quota in quotas.items()], pa.int64()),
         }
     )
     scheduled = (
         placed.join(F.broadcast(spark.createDataFrame(sources)), "source", "left")
         .withColumn("block", F.expr(f"position div {block_bytes}"))
-        .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(spark.createDataFrame(turns)), ["number", "turn"], "left")
+        # Sources without a weight keep their blocks as turns, so that the join spreads them too.
+        .withColumn("turn", F.coalesce(F.col("block") % F.col("quota"), "block"))
+        .join(broadcast_if_small(schedule(spark, list(quotas.values()), span), span), ["number", "turn"], "left")
     )
-    slot = F.expr(f"block div quota * {period} + phase")
+    elapsed = F.expr(f"block div quota * {span}")
+    selected = F.coalesce(elapsed + F.col("slot") < length, F.lit(False))
     return unstow(
         scheduled,
         documents,
-        weight=F.coalesce(F.col("quota") / period, F.lit(0.0)),
-        size=F.col("size"),
-        position=F.col("position"),
-        block=F.col("block"),
-        release=F.expr(f"block * {period} div quota"),
-        deadline=F.expr(f"((block + 1) * {period} + quota - 1) div quota"),
-        slot=F.when(slot < length, slot),
-        selected=F.coalesce(slot < length, F.lit(False)),
+        weight=F.coalesce("weight", F.lit(0.0)),
+        **{name: F.col(name) for name in ("size", "position", "block")},
+        **{name: F.when(selected, elapsed + F.col(name)) for name in ("release", "deadline", "slot")},
+        selected=selected,
     )
 
 
@@ -113,23 +110,6 @@ def even_allotments(supply: Mapping[Source, int], budget: float) -> dict[Source,
     return {source: min(blocks, level) for source, blocks in supply.items()}
 
 
-def earliest_deadline_first(quotas: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, the number of the source that fills it and which of its blocks that is.
-
-    Source ``n`` has ``quotas[n]`` blocks per period. Equal deadlines go to the smaller number.
-    """
-    period = sum(quotas)
-    waiting = [(0, number, 0) for number in range(len(quotas))]
-    released: list[tuple[int, int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, number, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // quotas[number]), number, block))
-        _, number, block = heapq.heappop(released)
-        yield number, block
-        heapq.heappush(waiting, ((block + 1) * period // quotas[number], number, block + 1))
-
-
 def _with_positions(rows: DataFrame) -> tuple[DataFrame, dict[Source, int]]:
     """Add the running size of each source in the order of ``lot``, and return each source's total.
 
@@ -153,13 +133,3 @@ def _normalised(weights: Mapping[Source, float], supply: Mapping[Source, int]) -
     exact = {source: Fraction(str(weights[source])) for source in supply if weights.get(source)}
     total = sum(exact.values())
     return {source: weight / total for source, weight in exact.items()}
-
-
-def _quotas(shares: Sequence[Fraction]) -> list[int]:
-    """Blocks per period. A source whose share is rounded up runs out early and leaves its last slots empty."""
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [max(round(share * period), 1) for share in shares]
-
-
-def _longs(values: Sequence[int]) -> pa.Array:
-    return pa.array(values, pa.int64())

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chatstrata.llm import mixing, queries
-from chatstrata.llm.mixing import earliest_deadline_first, even_allotments, mix_sources
+from chatstrata.llm import pfair, queries
+from chatstrata.llm.mixing import even_allotments, mix_sources
+from chatstrata.llm.pfair import earliest_deadline_first, free_slots, sources_ahead
 from tests.llm.support import ODD_TEXTS, frame, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
@@ -39,6 +40,20 @@ def test_every_source_stays_less_than_one_block_from_its_share(quotas):
     assert [served[number] for number in range(len(quotas))] == quotas
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.integers(1, 3) | st.integers(1, 90), min_size=1, max_size=12), st.integers(1, 60))
+def test_stretches_ordered_apart_make_the_order_of_one_pass(quotas, step):
+    starts = range(0, sum(quotas), step)
+    free = [slot for start, end in itertools.pairwise(starts) for slot in free_slots(quotas, start, end)]
+
+    stretches = [
+        itertools.islice(earliest_deadline_first(quotas, start, ahead), step)
+        for start, ahead in zip(starts, sources_ahead(quotas, starts, free), strict=True)
+    ]
+
+    assert list(itertools.chain(*stretches)) == list(earliest_deadline_first(quotas))
+
+
 def test_slots_are_those_of_a_plain_scheduler(spark, scaled_out):
     chance = random.Random(1)
     rows = [(n, "x" * chance.choice([0, 9, 30, 80, 700]), None, chance.choice("aaabbcd")) for n in range(900)]
@@ -65,13 +80,21 @@ def test_default_weights_are_even_up_to_each_supply():
     assert even_allotments({"a": 9, "b": 1}, 1) == {"a": 9, "b": 1}
 
 
-def test_weights_finer_than_the_longest_period_do_not_shorten_the_mix(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 50)
-    rows = [(n, "x" * 9, None, "rare" if n == 0 else "common") for n in range(1000)]
+@pytest.mark.parametrize(
+    "weights",
+    [None, {"rare": 1, "common": 999}, {"some": 10**21 + 1, "common": 3 * 10**21}],
+    ids=["everything", "fine", "period beyond 64 bits"],
+)
+def test_a_mix_of_many_stretches_is_exact_and_whole(scaled_out, monkeypatch, weights):
+    monkeypatch.setattr(pfair, "STRETCH_SLOTS", 50)
+    supply = {"rare": 1, "some": 331, "common": 999}
+    rows = [(n, "x" * 9, None, source) for n, source in enumerate(Counter(supply).elements())]
 
-    mixed = mix_sources(frame(spark, rows), {"rare": 0.001, "common": 0.999}, block_bytes=10).where("selected")
+    mixed = mix_sources(frame(scaled_out, rows), weights, budget=1, block_bytes=10).where("selected")
 
-    assert mixed.select("slot").distinct().count() == mixed.count() > 975
+    slots = plain_schedule(weights or supply, supply)
+    assert_same_rows(mixed.select("source", "block", "slot"), [(*block, slot) for block, slot in slots.items()])
+    assert len(slots) >= (1000 if weights else len(rows))
 
 
 def test_sample_corpus_is_mixed_evenly(spark, data_dir, sample_documents):
