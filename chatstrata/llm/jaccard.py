@@ -55,7 +55,7 @@ def jaccard_components(
     ``count_links`` adds ``n_links``, the exact number of other rows that a row links with, copies included. Unlike the
     components, it takes work that grows with the square of the different texts in a group of near copies.
 
-    A text that is null or has no word links with nothing. Nor does a row with a null id, whose component is null.
+    A text that is null or has no word links with nothing. So does a row with a null id, whose component is null.
     Rows that share an id are each judged by their own text. Other columns are ignored; an empty table gives no rows.
     """
     if min(width, fragments, tile_shingles) < 1 or not 0 < threshold <= 1:
