@@ -106,7 +106,7 @@ def _chunk_ends(rolling: Column) -> Column:
 
 def _spans_by_row(chunks: DataFrame) -> DataFrame:
     """The spans grow with the corpus, and the size of their files says little about that. They are never broadcast."""
-    spans = F.sort_array(F.collect_list(F.struct("first_line", "n_lines")))
+    spans = F.sort_array(F.collect_set(F.struct("first_line", "n_lines")))
     return chunks.groupBy(*_ROW).agg(spans.alias("spans")).hint("merge")
 
 

@@ -111,3 +111,13 @@ def test_odd_rows_keep_their_place(spark):
     assert_same_rows(cleaned.select("doc_id", "text"), [(None, a), (1, ""), *rows[2:4], (3, ""), *rows[5:]])
     assert cleaned.first()["spans"] == {"mine": "spans"}
     assert remove_repeated_chunks(frame(spark, [])).count() == 0
+
+
+def test_a_repeated_row_reports_each_removed_chunk_once(spark):
+    text = lines(random.Random(5), 9)
+
+    once, thrice = (remove_repeated_chunks(frame(spark, [(1, text), *[(2, text)] * n])) for n in (1, 3))
+
+    (expected,) = once.where("doc_id = 2").collect()
+    assert expected["n_removed_lines"] == 9
+    assert thrice.where("doc_id = 2").collect() == [expected] * 3
