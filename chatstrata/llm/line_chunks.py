@@ -1,15 +1,17 @@
 """Removing runs of lines that recur anywhere in a corpus, with built-in functions only.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends where it has a local minimum. That depends
-on the neighbouring lines alone, so a passage is cut the same way wherever it stands, apart from its edges. Minima
-are never adjacent: chunks have two lines or more, and three on average.
+A line that occurs only once is part of no repeat, so only the runs of recurring lines are cut into chunks. A rolling
+hash goes over the line hashes of a run, and a chunk ends where it has a local minimum. That depends on the
+neighbouring lines alone, so a passage is cut the same way wherever it stands. Minima are never adjacent: chunks have
+two lines or more, and three on average. A passage between lines of a text's own is found whole. Next to other
+recurring lines, its edges can fall into chunks that differ, and those stay.
 
-Fingerprints of all chunks are counted first. Only chunks whose fingerprint recurs have their bytes compared.
+Lines and chunks are counted as hashes. Only chunks whose fingerprint recurs have their bytes compared.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstrata.llm.columns import bind, stow, stowed_name, unstow
@@ -41,8 +43,8 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_bytes: int
     content = F.xxhash64(*(F.col(name).cast("string") for name in rows.columns))
     same_row = doc_id.eqNullSafe(F.col("chunk_doc")) & (content == F.col("chunk_row"))
 
-    identified = rows.select(doc_id.alias("chunk_doc"), content.alias("chunk_row"), text)
-    chunks = materialize(identified.select(*_ROW, F.inline(_chunks(text, window, min_bytes))))
+    identified = rows.select(doc_id.alias("chunk_doc"), content.alias("chunk_row"), text.alias("text"))
+    chunks = materialize(_chunks(_recurring_lines(identified), window, min_bytes))
     recurring = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
     suspects = materialize(skew_join(chunks, recurring, ["fingerprint"]).select(*_PLACE, "n_lines"))
 
@@ -60,53 +62,51 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_bytes: int
     )
 
 
-def _chunks(text: Column, window: int, min_bytes: int) -> Column:
-    """The span and the fingerprint of each chunk that could be removed."""
-
-    def of_lines(lines: Column) -> Column:
-        def chunk(first: Column, end: Column) -> Column:
-            span = first.alias("first_line"), (end - first).alias("n_lines")
-            return bind(
-                _joined(lines, first, end - first),
-                lambda joined: F.when(
-                    (end - first > 1) & (F.octet_length(joined) >= min_bytes),
-                    F.struct(*span, F.xxhash64(joined).alias("fingerprint")),
-                ),
-            )
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        ends = bind(bind(hashes, lambda known: _rolling_hashes(known, window)), _chunk_ends)
-        return bind(ends, lambda at: F.transform(at, lambda end, k: chunk(F.coalesce(F.get(at, k - 1), F.lit(0)), end)))
-
-    return F.array_compact(bind(F.split(text, "\n"), of_lines))
-
-
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """The cyclic polynomial hash of the ``window`` line hashes that end at each line."""
-
-    def rotated(place: Column, age: int) -> Column:
-        earlier = F.coalesce(F.get(hashes, place - age), F.lit(0))
-        return F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age))
-
-    def rolled(newest: Column, place: Column) -> Column:
-        return reduce(lambda mixed, age: mixed.bitwiseXOR(rotated(place, age)), range(1, window), newest)
-
-    return F.transform(hashes, rolled)
-
-
-def _chunk_ends(rolling: Column) -> Column:
-    """How many lines precede each cut, the end of the text included. No cut leaves a single line at either end."""
+def _recurring_lines(texts: DataFrame) -> DataFrame:
+    """The number, ``hash`` and ``size`` of each ``line`` that also stands somewhere else, once per distinct row."""
+
+    def measured(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.octet_length(line).alias("size"))
+
+    numbered = F.posexplode(F.transform(F.split("text", "\n"), measured)).alias("line", "measured")
+    lines = materialize(texts.select(*_ROW, numbered).select(*_ROW, "line", "measured.*"))
+    place = F.xxhash64("chunk_row", "line")
+    recurring = lines.groupBy("hash").agg((F.min(place) != F.max(place)).alias("recurs")).where("recurs")
+    return skew_join(lines, recurring, ["hash"], "left_semi").distinct()
+
+
+def _chunks(lines: DataFrame, window: int, min_bytes: int) -> DataFrame:
+    """The span and the fingerprint of each chunk that could be removed. All steps share one shuffle by row."""
+    line, rolling = F.col("line"), F.col("rolling")
+    in_row, in_run = Window.partitionBy(*_ROW).orderBy(line), Window.partitionBy(*_ROW, "run").orderBy(line)
+    before, last = (F.lag(rolling, steps).over(in_run) for steps in (2, 1))
+    # No cut leaves a single line at either end of a run.
+    follows_cut = (last < before) & (last <= rolling) & F.lead(line).over(in_run).isNotNull()
+    return (
+        lines.withColumn("run", line - F.row_number().over(in_row))
+        .withColumn("rolling", _rolling_hash([F.lag("hash", age, 0).over(in_run) for age in range(1, window)]))
+        .withColumn("begins", last.isNull() | follows_cut)
+        .withColumn("first_line", F.max(F.when(F.col("begins"), line)).over(in_run))
+        .groupBy(*_PLACE)
+        .agg(
+            F.count("*").cast("int").alias("n_lines"),
+            (F.sum(F.col("size") + 1) - 1).alias("n_bytes"),
+            F.bit_xor(F.xxhash64(line - F.col("first_line"), "hash")).alias("fingerprint"),
+        )
+        .where((F.col("n_lines") > 1) & (F.col("n_bytes") >= min_bytes))
+        .drop("n_bytes")
+    )
 
-    def is_cut(end: Column) -> Column:
-        before, here, after = (F.get(rolling, end + step) for step in (-2, -1, 0))
-        return (end == F.size(rolling)) | (end.between(2, F.size(rolling) - 2) & (here < before) & (here <= after))
 
-    return F.filter(F.sequence(F.lit(1), F.size(rolling)), is_cut)
+def _rolling_hash(earlier: list[Column]) -> Column:
+    """The cyclic polynomial hash of a line's ``hash`` and those of the ``earlier`` lines, nearest first."""
+    rotated = (F.shiftleft(h, age).bitwiseOR(F.shiftrightunsigned(h, 64 - age)) for age, h in enumerate(earlier, 1))
+    return reduce(lambda mixed, other: mixed.bitwiseXOR(other), rotated, F.col("hash"))
 
 
 def _spans_by_row(chunks: DataFrame) -> DataFrame:
     """The spans grow with the corpus, and the size of their files says little about that. They are never broadcast."""
-    spans = F.sort_array(F.collect_set(F.struct("first_line", "n_lines")))
+    spans = F.sort_array(F.collect_list(F.struct("first_line", "n_lines")))
     return chunks.groupBy(*_ROW).agg(spans.alias("spans")).hint("merge")
 
 

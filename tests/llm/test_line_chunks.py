@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -29,10 +30,12 @@ def plain_chunks(lines, window):
 
 
 def plain_removal(rows, window=2):
-    seen = set()
-    for doc_id, text in sorted(rows):
+    rows, seen = sorted(rows), set()
+    counts = Counter(line for _, text in rows if text is not None for line in text.split("\n"))
+    for doc_id, text in rows:
         lines, kept = (text or "").split("\n"), []
-        for chunk in plain_chunks(lines, window):
+        runs = [list(run) for _, run in itertools.groupby(lines, lambda line: counts[line] > 1)]
+        for chunk in (chunk for run in runs for chunk in plain_chunks(run, window)):
             joined = "\n".join(chunk).encode()
             if joined not in seen or len(chunk) < 2 or len(joined) < 32:
                 kept += chunk
@@ -66,7 +69,7 @@ def test_bytes_decide_even_if_all_fingerprints_collide(spark, documents, monkeyp
     chunks = line_chunks._chunks
 
     def colliding(*arguments):
-        return F.transform(chunks(*arguments), lambda chunk: chunk.withField("fingerprint", F.lit(0)))
+        return chunks(*arguments).withColumn("fingerprint", F.lit(0))
 
     monkeypatch.setattr(line_chunks, "_chunks", colliding)
 
@@ -86,6 +89,31 @@ def test_a_shifted_passage_is_found_and_its_surroundings_stay(spark):
         assert removed >= 48 and text.startswith(around[doc_id][0]) and text.endswith(around[doc_id][1])
 
 
+def test_passages_of_two_lines_or_more_go_whole_and_single_lines_stay(spark):
+    chance = random.Random(6)
+    rows, expected = [], []
+    for count in [1, 2, 3, 4, 5, 8, 13] * 10:
+        passage = lines(chance, count)
+        for copy in range(3):
+            before, after = lines(chance, chance.randint(1, 5)), lines(chance, 2)
+            text = f"{before}\n{passage}\n{after}"
+            expected.append((len(rows), f"{before}\n{after}", count) if copy and count > 1 else (len(rows), text, 0))
+            rows.append((len(rows), text))
+
+    assert_same_rows(removal(frame(spark, rows)), expected)
+
+
+def test_cuts_fall_into_step_inside_a_longer_run_of_recurring_lines(spark):
+    chance = random.Random(7)
+    passage, openings = lines(chance, 60), [lines(chance, shift) for shift in range(1, 9)]
+    texts = [f"{opening}\n{passage}" for opening in openings]
+
+    found = tuples(removal(frame(spark, enumerate([*texts, *openings]))).orderBy("doc_id"))
+
+    assert found[0] == (0, texts[0], 0)
+    assert all(removed >= 52 and text.startswith(openings[n]) for n, text, removed in found[1 : len(texts)])
+
+
 def test_sample_corpus_equals_the_plain_pass(spark, data_dir, sample_documents):
     found = queries.deduplicated_lines(spark, data_dir).drop("removed")
 
