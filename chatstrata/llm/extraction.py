@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.llm.columns import stow, unstow
-from chatstrata.llm.html_blocks import APART, ARTICLE, FURNITURE, LIKELY_CONTENT, UNMARKED, Block, read_blocks
+from chatstrata.llm.html_blocks import APART, ARTICLE, FURNITURE, HEADER, LIKELY_CONTENT, UNMARKED, Block, read_blocks
 from chatstrata.llm.texts import map_texts
 
 # For a constant, log2 of the length, tenths of link text, a sentence ending and a heading. Training starts here.
 DEFAULT_WEIGHTS = (-7.0, 1.0, -0.5, 1.0, 1.5)
 
-_MARKUP_ODDS = {UNMARKED: 0, LIKELY_CONTENT: 3, ARTICLE: 6, FURNITURE: -16, APART: -16}
+_MARKUP_ODDS = {UNMARKED: 0, LIKELY_CONTENT: 3, ARTICLE: 6, HEADER: -16, FURNITURE: -16, APART: -16}
 # Where the markup names the content of a page, and that is a fair share of its text, the rest is suspect.
 _OUTSIDE_ODDS, _FAIR_SHARE = -6, 0.15
 # Looks alone never outweigh explicit markup; only links can.
@@ -46,7 +46,7 @@ def fit_block_classifier(pages: DataFrame, sample_pages: int = 5000) -> tuple[fl
     """
 
     def labelled_blocks(batch: pa.Array) -> pa.Array:
-        labels = {ARTICLE: 1, FURNITURE: 0, APART: 0}
+        labels = {ARTICLE: 1, HEADER: 0, FURNITURE: 0, APART: 0}
         rows = [
             [[labels[block.region], *_features(block)] for block in read_blocks(page) if block.region in labels]
             for page in batch.to_pylist()

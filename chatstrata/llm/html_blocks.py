@@ -9,7 +9,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 # What the markup says about a part of the page. Furniture may be a wrapper around the article; what is apart is not.
-UNMARKED, LIKELY_CONTENT, ARTICLE, FURNITURE, APART, HIDDEN = range(6)
+UNMARKED, LIKELY_CONTENT, ARTICLE, HEADER, FURNITURE, APART, HIDDEN = range(7)
 
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -22,7 +22,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TAG_REGIONS = {
     "article": ARTICLE,
     "main": LIKELY_CONTENT,
-    **dict.fromkeys(["form", "header"], FURNITURE),
+    "header": HEADER,
+    "form": FURNITURE,
     **dict.fromkeys(["aside", "dialog", "footer", "menu", "nav"], APART),
     **dict.fromkeys(["audio", "button", "canvas", "datalist", "object", "select", "svg", "template", "video"], HIDDEN),
 }
@@ -43,10 +44,11 @@ _WORD_REGIONS = {
     ),
     FURNITURE: frozenset(
         "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies "
-        "copyright disclaimer foot footer gdpr header legal login masthead menu modal nav navbar newsletter notice "
+        "copyright disclaimer foot footer gdpr legal login masthead menu modal nav navbar newsletter notice "
         "pager pagination popup promo share sharing side sidebar signup social sponsor sponsored subscribe teaser "
         "toolbar topbar widget".split()
     ),
+    HEADER: frozenset(["header"]),
     LIKELY_CONTENT: frozenset("article content entry main post story".split()),
 }
 
@@ -57,8 +59,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class such as "has-sidebar" or "category-legal" describes the page, not the element.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|category|tag)-\S*")
+# A class such as "has-sidebar", "category-legal" or "comments-open" describes the page, not the element.
+_DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:has|with|without|no|category|tag)-\S*|\b(?:ads?|comments)-(?:open|closed|enabled|disabled|free)\b"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -186,8 +190,13 @@ def _region_of(tag: str, attributes: str, around: int) -> int:
     own = _TAG_REGIONS.get(tag, UNMARKED)
     if attributes and tag not in ("html", "body"):
         named = _named_region(attributes)
-        own = max(own, named) if tag in _BLOCK_TAGS or named >= FURNITURE else own
-    escapes = (around, tag) in ((FURNITURE, "article"), (FURNITURE, "main"), (APART, "main"))
+        own = max(own, named) if tag in _BLOCK_TAGS or named >= HEADER else own
+    # An article's own header holds its headline among bylines and dates. Any other header is furniture.
+    if own == HEADER and around not in (ARTICLE, HEADER):
+        own = FURNITURE
+    if tag in _HEADINGS and max(own, around) == HEADER:
+        return ARTICLE
+    escapes = (around in (HEADER, FURNITURE) and tag in ("article", "main")) or (around, tag) == (APART, "main")
     return own if escapes else max(own, around)
 
 

@@ -32,6 +32,12 @@ PAGES_AND_TEXTS = {
     f'<p hidden>{ASIDE}<p>{TWO}<button>Like</button><ul>{LINKS}</ul></article><div class="x1">{ASIDE}</div>': TEXT,
     f'<body class="sidebar"><form><div class="has-sidebar"><article>{BODY}</article></div>{ASIDE}</form>': TEXT,
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>&copy; 2020</table>": TEXT,
+    f"<header><h1>Site</h1></header><article><header><h1><b>Fl</b>ood</h1><p>By Ann, 3 May</header>"
+    f"{BODY}</article>": f"Flood\n\n{TEXT}",
+    f'<article><div class="entry-header"><div><h2>Flood</h2></div><div class="share"><h3>Share</h3></div></div>'
+    f"{BODY}<aside><header><h2>More</h2></header></aside></article>": f"Flood\n\n{TEXT}",
+    f'<div class="ad-free"><div class="post comments-open">{BODY}</div></div>'
+    f'<div class="comments comments-open">{ASIDE}</div>': TEXT,
     f"<nav>{ASIDE}<main>{BODY}": TEXT,
     f"<nav>{ASIDE}</nav>": "",
 }
