@@ -3,10 +3,13 @@
 A line that occurs only once is part of no repeat, so only the runs of recurring lines are cut into chunks. A rolling
 hash goes over the line hashes of a run, and a chunk ends where it has a local minimum. That depends on the
 neighbouring lines alone, so a passage is cut the same way wherever it stands. Minima are never adjacent: chunks have
-two lines or more, and three on average. A passage between lines of a text's own is found whole. Next to other
-recurring lines, its edges can fall into chunks that differ, and those stay.
+two lines or more, and three on average.
 
-Lines and chunks are counted as hashes. Only chunks whose fingerprint recurs have their bytes compared.
+Chunks settle the bulk of a long repeat, comparing each byte once. But cuts differ near the ends of a run, so they can
+miss a short passage or the edge of a long one. The lines they leave over are matched by overlapping probes: the
+shortest removable passages that begin or end at each line. Any repeated passage is covered by the probes inside it.
+
+Lines, chunks and probes are counted as hashes. Only those whose fingerprint recurs have their bytes compared.
 """
 
 from functools import reduce
@@ -15,19 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstrata.llm.columns import bind, stow, stowed_name, unstow
-from chatstrata.scaling.joins import skew_join
+from chatstrata.scaling.joins import prefiltered, skew_join
 from chatstrata.sinks.scratch import materialize
 
 _ROW = ("chunk_doc", "chunk_row")
 _PLACE = (*_ROW, "first_line")
+_SPAN = (*_PLACE, "n_lines")
 
 
 def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_bytes: int = 32) -> DataFrame:
-    """Remove every occurrence of a chunk but the first, by ``doc_id`` and then by line, from ``text``.
+    """Remove from ``text`` every passage of two lines or more that also begins earlier, by ``doc_id`` and then line.
 
-    Returns every row, with ``removed`` (the ``first_line``, from 0, and ``n_lines`` of each removed chunk) and
-    ``n_removed_lines``. Lines end at line feeds. The rolling hash covers ``window`` lines. Chunks shorter than
-    ``min_bytes`` recur by chance, and stay.
+    Returns every row, with ``removed`` (the ``first_line``, from 0, and ``n_lines`` of each unbroken stretch of
+    removed lines) and ``n_removed_lines``. Lines end at line feeds. The rolling hash covers ``window`` lines, which
+    does not affect the result. Passages shorter than ``min_bytes`` recur by chance, and stay.
 
     Null, empty and one-line texts are unchanged, long texts are processed whole, and a text that loses all its
     lines becomes empty. Null ids come first. Rows that are equal in all columns count as one document; other rows
@@ -39,18 +43,22 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_bytes: int
     rows = stow(documents)
     doc_id, text = (F.col(stowed_name(documents, name)) for name in ("doc_id", "text"))
 
-    # Both joins below use this key, which needs every column. So they share one shuffle of the documents.
+    # This key needs every column. So comparing the probes and cutting the texts share one shuffle of the documents.
     content = F.xxhash64(*(F.col(name).cast("string") for name in rows.columns))
     same_row = doc_id.eqNullSafe(F.col("chunk_doc")) & (content == F.col("chunk_row"))
 
-    identified = rows.select(doc_id.alias("chunk_doc"), content.alias("chunk_row"), text.alias("text"))
-    chunks = materialize(_chunks(_recurring_lines(identified), window, min_bytes))
-    recurring = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
-    suspects = materialize(skew_join(chunks, recurring, ["fingerprint"]).select(*_PLACE, "n_lines"))
+    def confirmed(suspects: DataFrame, holders: DataFrame) -> DataFrame:
+        occurrences = holders.join(_spans_by_row(suspects), same_row).select(*_ROW, F.inline(_span_bytes(text)))
+        firsts = occurrences.groupBy("bytes").agg(F.min(F.struct(*_SPAN)).alias("first")).select("first.*")
+        return suspects.join(firsts, ["chunk_row", "first_line", "n_lines"], "left_anti")
 
-    occurrences = rows.join(_spans_by_row(suspects), same_row).select(*_ROW, F.inline(_span_bytes(text)))
-    firsts = occurrences.groupBy("bytes").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
-    repeats = _spans_by_row(suspects.join(firsts, ["chunk_row", "first_line"], "left_anti"))
+    identified = rows.select(doc_id.alias("chunk_doc"), content.alias("chunk_row"), text.alias("text"))
+    lines = materialize(_recurring_lines(identified))
+    chunks = _suspects(_chunks(lines, window, min_bytes).withColumn("undecided", F.lit(True)))
+    with_chunks = prefiltered(rows.withColumn("chunk_row", content), chunks, ["chunk_row"]).drop("chunk_row")
+    repeated_chunks = materialize(confirmed(chunks, with_chunks))
+    probes = _suspects(_probes(_with_undecided(lines, repeated_chunks), min_bytes))
+    repeats = _spans_by_row(_merged(repeated_chunks.unionByName(confirmed(probes, rows))))
 
     removed = F.coalesce("spans", F.array())
     return unstow(
@@ -104,6 +112,71 @@ def _rolling_hash(earlier: list[Column]) -> Column:
     return reduce(lambda mixed, other: mixed.bitwiseXOR(other), rotated, F.col("hash"))
 
 
+def _with_undecided(lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """The lines, marked ``undecided`` unless they lie in one of the ``removed`` chunks."""
+    numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
+    gone = removed.select("chunk_row", F.explode(numbers).alias("line"), F.lit(False).alias("undecided"))
+    return lines.join(gone.hint("merge"), ["chunk_row", "line"], "left").fillna({"undecided": True})
+
+
+def _probes(lines: DataFrame, min_bytes: int) -> DataFrame:
+    """The span and the fingerprint of each probe, and whether any of its lines is ``undecided``."""
+    line, width = F.col("line"), F.col("size") + 1
+    in_row, run = Window.partitionBy(*_ROW).orderBy(line), Window.partitionBy(*_ROW, "run")
+    by_start, by_end = run.orderBy("start"), run.orderBy("end")
+    own, members = F.struct("line", "hash", "start", "end", "undecided"), F.col("members")
+    first, last = members[0], F.element_at(members, -1)
+
+    def two_or_more(reach: str, *pair: Column | str) -> Column:
+        return F.when(F.size(reach) > 1, F.col(reach)).otherwise(F.array_compact(F.array(*pair)))
+
+    shortest = F.array(two_or_more("ahead", own, "next"), two_or_more("behind", "previous", own))
+    return (
+        lines.withColumns({"run": line - F.row_number().over(in_row), "end": F.sum(width).over(in_row)})
+        .withColumn("start", F.col("end") - width)
+        .withColumns(
+            {
+                "ahead": F.collect_list(own).over(by_start.rangeBetween(0, max(min_bytes, 0))),
+                "next": F.lead(own).over(by_start),
+                "behind": F.collect_list(own).over(by_end.rangeBetween(-max(min_bytes, 0), 0)),
+                "previous": F.lag(own).over(by_end),
+            }
+        )
+        .select(*_ROW, F.explode(shortest).alias("members"))
+        .where((F.size(members) > 1) & (last["end"] - first["start"] - 1 >= min_bytes))
+        .select(
+            *_ROW,
+            first["line"].alias("first_line"),
+            F.size(members).alias("n_lines"),
+            F.xxhash64(members["hash"]).alias("fingerprint"),
+            F.array_contains(members["undecided"], True).alias("undecided"),
+        )
+        .distinct()
+    )
+
+
+def _suspects(spans: DataFrame) -> DataFrame:
+    """All spans of each fingerprint that has an ``undecided`` span after its first."""
+    spans, span = materialize(spans), F.struct(*_SPAN)
+    recurs = F.max(F.when(F.col("undecided"), span)) > F.min(span)
+    recurring = spans.groupBy("fingerprint").agg(recurs.alias("recurs")).where("recurs")
+    return materialize(skew_join(spans, recurring, ["fingerprint"], "left_semi").select(*_SPAN))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """One span for each stretch of spans that overlap or touch."""
+    first, end = F.col("first_line"), F.col("end")
+    in_row = Window.partitionBy(*_ROW).orderBy(first, end)
+    reached = F.max(end).over(in_row.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("end", first + F.col("n_lines"))
+        .withColumn("begins", F.coalesce(first > reached, F.lit(True)))
+        .withColumn("first_line", F.max(F.when(F.col("begins"), first)).over(in_row))
+        .groupBy(*_PLACE)
+        .agg((F.max(end) - first).alias("n_lines"))
+    )
+
+
 def _spans_by_row(chunks: DataFrame) -> DataFrame:
     """The spans grow with the corpus, and the size of their files says little about that. They are never broadcast."""
     spans = F.sort_array(F.collect_list(F.struct("first_line", "n_lines")))
@@ -113,7 +186,8 @@ def _spans_by_row(chunks: DataFrame) -> DataFrame:
 def _span_bytes(text: Column) -> Column:
     def occurrence(lines: Column, span: Column) -> Column:
         joined = _joined(lines, span["first_line"], span["n_lines"])
-        return F.struct(span["first_line"].alias("first_line"), joined.cast("binary").alias("bytes"))
+        place = (span[name].alias(name) for name in ("first_line", "n_lines"))
+        return F.struct(*place, joined.cast("binary").alias("bytes"))
 
     return bind(F.split(text, "\n"), lambda lines: F.transform("spans", lambda span: occurrence(lines, span)))
 

@@ -29,18 +29,29 @@ def plain_chunks(lines, window):
     return [lines[start:end] for start, end in itertools.pairwise([0, *cuts, len(lines)])]
 
 
-def plain_removal(rows, window=2):
-    rows, seen = sorted(rows), set()
+def plain_runs(rows):
+    """Each row in order, with the line numbers of each of its runs of recurring lines."""
+    rows = sorted(rows)
     counts = Counter(line for _, text in rows if text is not None for line in text.split("\n"))
     for doc_id, text in rows:
-        lines, kept = (text or "").split("\n"), []
-        runs = [list(run) for _, run in itertools.groupby(lines, lambda line: counts[line] > 1)]
-        for chunk in (chunk for run in runs for chunk in plain_chunks(run, window)):
-            joined = "\n".join(chunk).encode()
-            if joined not in seen or len(chunk) < 2 or len(joined) < 32:
-                kept += chunk
-            seen.add(joined)
-        yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
+        groups = itertools.groupby(enumerate((text or "").split("\n")), lambda numbered: counts[numbered[1]] > 1)
+        yield doc_id, text, [[number for number, _ in run] for recurs, run in groups if recurs]
+
+
+def plain_removal(rows, min_bytes=32):
+    """Tries every passage, of any length."""
+    seen = {}
+    for doc_id, text, runs in plain_runs(rows):
+        lines, gone = (text or "").split("\n"), set()
+        for first, end in ((first, run[-1] + 1) for run in runs for first in run):
+            passage, size, repeated_to = None, -1, first
+            for last in range(first, end):
+                size += len(lines[last].encode()) + 1
+                if (passage, lines[last]) in seen and last > first and size >= min_bytes:
+                    repeated_to = last + 1
+                passage = seen.setdefault((passage, lines[last]), len(seen))
+            gone.update(range(first, repeated_to))
+        yield doc_id, text and "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)
 
 
 def removal(rows, **options):
@@ -62,16 +73,33 @@ def documents():
 
 @pytest.mark.parametrize("window", [1, 2, 4])
 def test_removal_equals_a_plain_pass_over_the_corpus(scaled_out, documents, window):
-    assert_same_rows(removal(frame(scaled_out, documents), window=window), plain_removal(documents, window))
+    assert_same_rows(removal(frame(scaled_out, documents), window=window), plain_removal(documents))
 
 
-def test_bytes_decide_even_if_all_fingerprints_collide(spark, documents, monkeypatch):
-    chunks = line_chunks._chunks
+@pytest.mark.parametrize("window", [1, 2, 4])
+def test_chunks_end_at_the_minima_of_the_rolling_hash(spark, documents, window):
+    expected = []
+    for doc_id, text, runs in plain_runs(documents):
+        own = (text or "").split("\n")
+        for run in runs:
+            first = run[0]
+            for chunk in plain_chunks(own[first : run[-1] + 1], window):
+                if len(chunk) > 1 and len("\n".join(chunk).encode()) >= 32:
+                    expected.append((doc_id, first, len(chunk)))
+                first += len(chunk)
+    texts = frame(spark, documents).selectExpr("doc_id AS chunk_doc", "doc_id AS chunk_row", "text")
 
-    def colliding(*arguments):
-        return chunks(*arguments).withColumn("fingerprint", F.lit(0))
+    chunks = line_chunks._chunks(line_chunks._recurring_lines(texts), window, 32)
 
-    monkeypatch.setattr(line_chunks, "_chunks", colliding)
+    assert_same_rows(chunks.select("chunk_doc", "first_line", "n_lines"), expected)
+
+
+def test_bytes_decide_even_if_all_fingerprints_collide(spark, documents, monkeypatch):
+    def colliding(spans):
+        return lambda *arguments: spans(*arguments).withColumn("fingerprint", F.lit(0))
+
+    monkeypatch.setattr(line_chunks, "_chunks", colliding(line_chunks._chunks))
+    monkeypatch.setattr(line_chunks, "_probes", colliding(line_chunks._probes))
 
     assert_same_rows(removal(frame(spark, documents)), plain_removal(documents))
 
@@ -114,6 +142,27 @@ def test_cuts_fall_into_step_inside_a_longer_run_of_recurring_lines(spark):
     assert all(removed >= 52 and text.startswith(openings[n]) for n, text, removed in found[1 : len(texts)])
 
 
+def test_a_short_passage_goes_whole_when_its_first_document_has_a_copy(spark):
+    chance = random.Random(8)
+    rows, expected = [], []
+    for count in [2, 3, 4, 5, 8] * 6:
+        passage, before, after = lines(chance, count), lines(chance, 2), lines(chance, 2)
+        original, n = f"{lines(chance, 3)}\n{passage}\n{lines(chance, 3)}", len(rows)
+        rows += [(n, original), (n + 1, original), (n + 2, f"{before}\n{passage}\n{after}")]
+        expected += [(n, original, 0), (n + 1, "", count + 6), (n + 2, f"{before}\n{after}", count)]
+
+    assert_same_rows(removal(frame(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("min_bytes", [0, 32])
+def test_passages_of_short_and_blank_lines_go_whole(spark, min_bytes):
+    chance = random.Random(9)
+    choices = ["", "", "}", "é", "end", "x" * 9, "y" * 15, "z" * 30, "w" * 31, "v" * 32]
+    rows = [(n, "\n".join(chance.choices(choices, k=chance.randint(1, 14)))) for n in range(200)]
+
+    assert_same_rows(removal(frame(spark, rows), min_bytes=min_bytes), plain_removal(rows, min_bytes))
+
+
 def test_sample_corpus_equals_the_plain_pass(spark, data_dir, sample_documents):
     found = queries.deduplicated_lines(spark, data_dir).drop("removed")
 
