@@ -8,6 +8,7 @@ two lines or more, and three on average.
 Chunks settle the bulk of a long repeat, comparing each byte once. But cuts differ near the ends of a run, so they can
 miss a short passage or the edge of a long one. The lines they leave over are matched by overlapping probes: the
 shortest removable passages that begin or end at each line. Any repeated passage is covered by the probes inside it.
+A long line is also a probe on its own.
 
 Lines, chunks and probes are counted as hashes. Only those whose fingerprint recurs have their bytes compared.
 """
@@ -21,19 +22,24 @@ from chatstrata.llm.columns import bind, stow, stowed_name, unstow
 from chatstrata.scaling.joins import prefiltered, skew_join
 from chatstrata.sinks.scratch import materialize
 
+# A line of more words than this is a passage in itself. Shorter ones, such as headings, go only as part of one.
+MAX_SHORT_LINE_WORDS = 50
+
 _ROW = ("chunk_doc", "chunk_row")
 _PLACE = (*_ROW, "first_line")
 _SPAN = (*_PLACE, "n_lines")
 
 
 def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_bytes: int = 32) -> DataFrame:
-    """Remove from ``text`` every passage of two lines or more that also begins earlier, by ``doc_id`` and then line.
+    """Remove from ``text`` every passage that also begins earlier, by ``doc_id`` and then by line.
+
+    A passage is two lines or more, or one line of over ``MAX_SHORT_LINE_WORDS`` words between ASCII white space.
 
     Returns every row, with ``removed`` (the ``first_line``, from 0, and ``n_lines`` of each unbroken stretch of
     removed lines) and ``n_removed_lines``. Lines end at line feeds. The rolling hash covers ``window`` lines, which
     does not affect the result. Passages shorter than ``min_bytes`` recur by chance, and stay.
 
-    Null, empty and one-line texts are unchanged, long texts are processed whole, and a text that loses all its
+    Null and empty texts are unchanged, long texts are processed whole, and a text that loses all its
     lines becomes empty. Null ids come first. Rows that are equal in all columns count as one document; other rows
     that share an id are ordered by a hash. An empty table gives no rows. Other columns stay unless a result has
     their name.
@@ -71,10 +77,11 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_bytes: int
 
 
 def _recurring_lines(texts: DataFrame) -> DataFrame:
-    """The number, ``hash`` and ``size`` of each ``line`` that also stands somewhere else, once per distinct row."""
+    """The number, ``hash``, ``size`` and ``is_long`` of each ``line`` that recurs, once per distinct row."""
 
     def measured(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), F.octet_length(line).alias("size"))
+        is_long = line.rlike(rf"\A(?:\s*+\S++){{{MAX_SHORT_LINE_WORDS + 1}}}")
+        return F.struct(F.xxhash64(line).alias("hash"), F.octet_length(line).alias("size"), is_long.alias("is_long"))
 
     numbered = F.posexplode(F.transform(F.split("text", "\n"), measured)).alias("line", "measured")
     lines = materialize(texts.select(*_ROW, numbered).select(*_ROW, "line", "measured.*"))
@@ -130,7 +137,7 @@ def _probes(lines: DataFrame, min_bytes: int) -> DataFrame:
     def two_or_more(reach: str, *pair: Column | str) -> Column:
         return F.when(F.size(reach) > 1, F.col(reach)).otherwise(F.array_compact(F.array(*pair)))
 
-    shortest = F.array(two_or_more("ahead", own, "next"), two_or_more("behind", "previous", own))
+    shortest = F.array(two_or_more("ahead", own, "next"), two_or_more("behind", "previous", own), F.array(own))
     return (
         lines.withColumns({"run": line - F.row_number().over(in_row), "end": F.sum(width).over(in_row)})
         .withColumn("start", F.col("end") - width)
@@ -142,8 +149,8 @@ def _probes(lines: DataFrame, min_bytes: int) -> DataFrame:
                 "previous": F.lag(own).over(by_end),
             }
         )
-        .select(*_ROW, F.explode(shortest).alias("members"))
-        .where((F.size(members) > 1) & (last["end"] - first["start"] - 1 >= min_bytes))
+        .select(*_ROW, "is_long", F.explode(shortest).alias("members"))
+        .where(((F.size(members) > 1) | F.col("is_long")) & (last["end"] - first["start"] - 1 >= min_bytes))
         .select(
             *_ROW,
             first["line"].alias("first_line"),

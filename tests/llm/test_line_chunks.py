@@ -47,7 +47,8 @@ def plain_removal(rows, min_bytes=32):
             passage, size, repeated_to = None, -1, first
             for last in range(first, end):
                 size += len(lines[last].encode()) + 1
-                if (passage, lines[last]) in seen and last > first and size >= min_bytes:
+                is_passage = size >= min_bytes and (last > first or len(lines[last].encode().split()) > 50)
+                if is_passage and (passage, lines[last]) in seen:
                     repeated_to = last + 1
                 passage = seen.setdefault((passage, lines[last]), len(seen))
             gone.update(range(first, repeated_to))
@@ -163,6 +164,21 @@ def test_passages_of_short_and_blank_lines_go_whole(spark, min_bytes):
     assert_same_rows(removal(frame(spark, rows), min_bytes=min_bytes), plain_removal(rows, min_bytes))
 
 
+def test_a_single_line_of_over_fifty_words_goes_wherever_it_stands(spark):
+    long, short = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in (("a", 51), ("b", 50)))
+    cases = [
+        (f"{long}\nfirst\n{short}\nagain\n{long}", f"{long}\nfirst\n{short}\nagain", 1),
+        (long, "", 1),
+        (short, short, 0),
+        (f"before\n{long}\nafter", "before\nafter", 1),
+        (f"after\n{long}\nbefore", "after\nbefore", 1),
+    ]
+
+    found = removal(frame(spark, [(n, text) for n, (text, *_) in enumerate(cases)]))
+
+    assert_same_rows(found, [(n, *expected) for n, (_, *expected) in enumerate(cases)])
+
+
 def test_sample_corpus_equals_the_plain_pass(spark, data_dir, sample_documents):
     found = queries.deduplicated_lines(spark, data_dir).drop("removed")
 
