@@ -1,14 +1,15 @@
 """Raw SQLite archives as a Spark source.
 
 A table of files either holds each database in ``content``, perhaps with its write-ahead log in ``wal_content``, or
-lists loose files. A large loose file on a mounted path is split into ranges of rows that different tasks read.
+lists loose files. A large loose file is split into ranges of rows that different tasks read. If it is remote or has a
+log, they read a recovered copy in the cluster's shared folder; where that is not mounted, one task reads the file.
 Neither a file's size nor where it lies changes what lands or what is said about it.
 """
 
 import itertools
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +36,7 @@ from chatstrata.sources.sqlite import (
     open_archive,
     read_rows,
     row_ranges,
+    shared_copy,
 )
 
 MAX_WHOLE_BYTES = 128 * 1024 * 1024
@@ -45,7 +47,8 @@ _VERDICT = {**_FILE, "status": TEXT, "detail": TEXT, "bad_row_id": INTEGER, "con
 # A verdict is provisional if it covers only a range, or if rows had left the task before the file was rejected.
 _PIECE_VERDICT = {**_VERDICT, "range_no": INTEGER, "provisional": BooleanType()}
 _MOUNTED = {**_FILE, "mounted_path": TEXT, "log_size": INTEGER, "shared_folder": TEXT}
-_RANGES = schema_of(**_MOUNTED, range_no=INTEGER, only_table=TEXT, first_row=INTEGER, last_row=INTEGER)
+_COPY_VERDICT = {"copy_status": TEXT, "copy_detail": TEXT}
+_RANGES = schema_of(**_MOUNTED, **_COPY_VERDICT, range_no=INTEGER, only_table=TEXT, first_row=INTEGER, last_row=INTEGER)
 _COLUMNS = schema_of(archive_id=TEXT, position=IntegerType(), column_name=TEXT, declared_type=TEXT)
 
 # A file is opened once, so the rows of all its tables and its verdict leave the task as one tagged table.
@@ -94,16 +97,23 @@ def scan_files(
     max_whole_bytes: int = MAX_WHOLE_BYTES,
 ) -> ScannedFiles:
     """Open and check every file once, as its log leaves it or on its own, and keep its rows in a scratch table."""
-    read = partial(_read_pieces, with_log=with_log)
-    if "mounted_path" in files.columns:
-        split = partial(_split_files, with_log=with_log, rows_per_range=rows_per_range, max_whole_bytes=max_whole_bytes)
-        ranges = _map_files(files, split, _RANGES)
-        ranges = ranges.repartition(parallelism(files.sparkSession), "archive_id", "range_no")
-        tagged = ranges.mapInArrow(lambda batches: read(_one_by_one(batches)), _TAGGED)
-    else:
-        tagged = _map_files(files, read, _TAGGED)
-
-    tagged, provisional = materialize_counting(tagged, F.col("provisional"), "tag")
+    spark, read = files.sparkSession, partial(_read_pieces, with_log=with_log)
+    shared = Location(spark, scratch_path(spark, "copies"))
+    with ExitStack() as resources:
+        if "mounted_path" in files.columns or ("content" not in files.columns and _mounted_path(shared)):
+            split = partial(
+                _split_files,
+                with_log=with_log,
+                rows_per_range=rows_per_range,
+                max_whole_bytes=max_whole_bytes,
+                copies=_mounted_path(resources.enter_context(shared.temporary_folder())),
+            )
+            ranges = _map_files(files, split, _RANGES).repartition(parallelism(spark), "archive_id", "range_no")
+            tagged = ranges.mapInArrow(lambda batches: read(_one_by_one(batches)), _TAGGED)
+        else:
+            tagged = _map_files(files, read, _TAGGED)
+        tagged, provisional = materialize_counting(tagged, F.col("provisional"), "tag")
+
     verdicts = tagged.where(F.col("tag") == _VERDICT_TAG).select(*_PIECE_VERDICT)
     tables = {name: tagged.where(F.col("tag") == name).select(schema.names) for name, schema in ARCHIVE_TABLES.items()}
     if provisional:
@@ -123,8 +133,7 @@ def _map_files(
     files: DataFrame, step: Callable[[Iterator[Row]], Iterator[pa.RecordBatch]], schema: StructType
 ) -> DataFrame:
     """Hand the files to ``step`` one at a time, as ``open_archive`` takes them."""
-    shared = Location(files.sparkSession, scratch_path(files.sparkSession, "copies")).uri
-    mounted = shared.removeprefix("file:") if shared.startswith("file:") else None
+    mounted = _mounted_path(Location(files.sparkSession, scratch_path(files.sparkSession, "copies")))
     files = files.withColumn("shared_folder", F.lit(mounted).cast("string"))
     if not {"content", "mounted_path"} & set(files.columns):
         return pieces_of(files).mapInArrow(lambda batches: step(reassembled(batches)), schema)
@@ -135,6 +144,10 @@ def _map_files(
     return files.mapInArrow(lambda batches: step(_one_by_one(batches)), schema)
 
 
+def _mounted_path(folder: Location) -> str | None:
+    return folder.uri.removeprefix("file:") if folder.uri.startswith("file:") else None
+
+
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
     for batch in batches:
         for place in range(batch.num_rows):
@@ -154,18 +167,29 @@ def _list_columns(files: Iterator[Row]) -> Iterator[pa.RecordBatch]:
 
 
 def _split_files(
-    files: Iterator[Row], with_log: bool, rows_per_range: int, max_whole_bytes: int
+    files: Iterator[Row], with_log: bool, rows_per_range: int, max_whole_bytes: int, copies: str | None
 ) -> Iterator[pa.RecordBatch]:
-    """The numbered row ranges of each large file. One that is rejected or has a log to apply stays whole."""
-    for file in files:
-        pieces = []
-        if file["size"] > max_whole_bytes and not (with_log and file["log_size"]):
+    """The numbered row ranges of each large file. One stays whole if it is rejected, or has a log but no ``copies``."""
+    for given in files:
+        pieces, is_large = [], given["size"] > max_whole_bytes
+        needs_copy = "copy" in given or (is_large and with_log and given["log_size"])
+        file = _copied(given, with_log, copies) if copies and needs_copy else given
+        if is_large and "copy_status" not in file and not (with_log and file["log_size"]):
             with suppress(Rejected):
                 pieces = list(_ranges(file, rows_per_range))
         numbered = [{**file, **piece, "range_no": number} for number, piece in enumerate(pieces)]
         yield pa.RecordBatch.from_pylist(numbered or [file], to_arrow_schema(_RANGES))
 
 
+def _copied(file: Row, with_log: bool, folder: str) -> Row:
+    """The file as a mounted one without a log, or with the reason why it is rejected."""
+    described = {name: file[name] for name in _FILE}
+    try:
+        return {**described, "mounted_path": shared_copy(file, with_log, folder), "log_size": 0}
+    except Rejected as reason:
+        return {**described, "copy_status": reason.status, "copy_detail": str(reason)}
+
+
 def _ranges(file: Row, rows_per_range: int) -> Iterator[Row]:
     with open_archive(file, with_log=False) as database:
         for table in check_layout(database):
@@ -205,6 +229,8 @@ def _examine(piece: Row, with_log: bool) -> Iterator[tuple[str, pa.RecordBatch]]
 
 
 def _read_piece(piece: Row, with_log: bool) -> Iterator[tuple[str, pa.RecordBatch]]:
+    if piece.get("copy_status"):
+        raise Rejected(piece["copy_status"], piece["copy_detail"])
     only_table = piece.get("only_table")
     row_range = None if piece.get("first_row") is None else (piece["first_row"], piece["last_row"])
     archive_id = pa.scalar(piece["archive_id"], pa.string())

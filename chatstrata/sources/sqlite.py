@@ -63,12 +63,7 @@ def open_archive(file: Mapping[str, Any], with_log: bool = True, verify: bool =
     path. Raises ``Rejected`` if the result is not an intact database, also when that only shows inside the block.
     """
     with ExitStack() as resources:
-        main, log = _open_pair(file, with_log, resources)
-        if not main.seek(0, io.SEEK_END):
-            raise Rejected("missing", "the file has no content")
-        if with_log:
-            apply_log(log, main)
-        main.flush()
+        main = _open_recovered(file, with_log, resources)
         size, in_memory = main.seek(0, io.SEEK_END), isinstance(main, io.BytesIO)
         if size < _HEADER_BYTES:
             raise Rejected("unreadable", "the file is too short to be a database")
@@ -87,6 +82,60 @@ def open_archive(file: Mapping[str, Any], with_log: bool = True, verify: bool =
             raise Rejected("unreadable", str(error)) from error
 
 
+def shared_copy(file: Mapping[str, Any], with_log: bool, folder: str) -> str:
+    """The path of a new copy in ``folder`` that other tasks can open without a log. May raise ``Rejected``."""
+    os.makedirs(folder, exist_ok=True)
+    with ExitStack() as resources:
+        main = _open_recovered(file, with_log, resources)
+        copy = resources.enter_context(tempfile.NamedTemporaryFile(dir=folder, delete=False))
+        main.seek(0)
+        shutil.copyfileobj(main, copy)
+        return copy.name
+
+
+def _open_recovered(file: Mapping[str, Any], with_log: bool, resources: ExitStack) -> BinaryIO:
+    """The database as its log leaves it, or on its own."""
+    main, log = _open_pair(file, with_log, resources)
+    if not main.seek(0, io.SEEK_END):
+        raise Rejected("missing", "the file has no content")
+    main.flush()
+    if not (with_log and log.read(1)):
+        return main
+    log.seek(0)
+    # SQLite recovers only files, and would pad one that is cut short with zeros, which can hide the loss.
+    if isinstance(main, io.BytesIO) or _is_cut_short(main):
+        apply_log(log, main)
+        main.flush()
+        return main
+    _checkpoint(main.name, log)
+    return resources.enter_context(open(main.name, "rb"))
+
+
+def _is_cut_short(main: BinaryIO) -> bool:
+    """Whether a file ends before the pages that its header counts. A page size of 1 stands for 65,536."""
+    main.seek(0)
+    header = main.read(_HEADER_BYTES)
+    page_size, pages = int.from_bytes(header[16:18]), int.from_bytes(header[28:32])
+    return main.seek(0, io.SEEK_END) < max(_HEADER_BYTES, pages * (65_536 if page_size == 1 else page_size))
+
+
+def _checkpoint(private_path: str, log: BinaryIO) -> None:
+    """Have SQLite move the log's commits into a private copy. It clears away its copy of the log when it closes."""
+    with open(private_path + LOG_SUFFIX, "xb") as beside:
+        shutil.copyfileobj(log, beside)
+    with closing(sqlite3.connect(private_path)) as database:
+        try:
+            # An exclusive connection needs no shared memory, which network mounts lack.
+            database.execute("PRAGMA locking_mode = EXCLUSIVE")
+            database.execute("PRAGMA trusted_schema = OFF")
+            database.execute("PRAGMA wal_checkpoint(TRUNCATE)").fetchall()
+        except (sqlite3.DatabaseError, UnicodeDecodeError) as error:
+            # A full or failing disk is no fault of the archive.
+            if getattr(error, "sqlite_errorcode", 0) & 0xFF in (sqlite3.SQLITE_FULL, sqlite3.SQLITE_IOERR):
+                raise
+            raise Rejected("unreadable", str(error)) from error
+
+
 def _open_pair(file: Mapping[str, Any], with_log: bool, resources: ExitStack) -> tuple[BinaryIO, BinaryIO]:
     """The database and its log, which may be empty. Where there is a log to apply, the database is a private copy."""
     if "copy" in file:

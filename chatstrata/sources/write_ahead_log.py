@@ -1,6 +1,6 @@
 """Bringing a copy of a database up to date with its write-ahead log, as SQLite's file format describes it.
 
-SQLite itself does this only between two files that it may change. Here the copy can also be in memory.
+This serves the copies that SQLite cannot recover itself: those in memory, and those that are cut short.
 """
 
 import io

@@ -10,7 +10,7 @@ import pytest
 from chatstrata.jobs import ingest
 from chatstrata.plans.files import live_archive_recovery
 from chatstrata.schemas import MESSAGE_CONTENT
-from chatstrata.sources import archive_files
+from chatstrata.sources import archive_files, sqlite
 from tests.support import SQLITE_LAYOUT, assert_same_rows, live_files, sqlite_file, tuples, write_tables
 
 EDITS = "UPDATE message SET is_from_me = NULL WHERE ROWID = 1; DELETE FROM message WHERE ROWID = 2;"
@@ -76,6 +76,45 @@ def test_what_a_log_commits_lands_once(spark, store, tmp_path, monkeypatch, sour
     assert {path: path.read_bytes() for path in folder.iterdir()} == before
 
 
+@pytest.mark.parametrize("remote", [False, True])
+def test_a_large_database_with_a_log_is_read_by_many_tasks(spark, tmp_path, monkeypatch, remote):
+    monkeypatch.setattr(archive_files, "scratch_path", lambda *_: str(tmp_path / "shared"))
+    added = [(number, "new") for number in range(10, 50)]
+    main, log = live_files(EDITS, f"INSERT INTO message (ROWID, text) VALUES {', '.join(map(str, added))};")
+    (tmp_path / "chat.db").write_bytes(main)
+    (tmp_path / "chat.db-wal").write_bytes(log)
+    path = f"viewfs://remote/files/{tmp_path.name}" if remote else str(tmp_path)
+
+    scanned = archive_files.scan_files(archive_files.find_archive_files(spark, path), True, 3, max_whole_bytes=0)
+
+    messages = scanned.archives.messages
+    assert_same_rows(messages.select("message_id"), [(number,) for number, _ in [HELLO, BLOB, *added]])
+    assert tuples(scanned.verdicts.select("status")) == [("ok",)]
+    assert sum("tag=messages/" in file for file in messages.inputFiles()) > 1
+    assert sorted(file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()) == sorted([main, log])
+
+
+@pytest.mark.parametrize("name", [*CASES, "main-cut-short"])
+def test_sqlite_recovers_a_mounted_copy_to_what_a_copy_in_memory_holds(tmp_path, monkeypatch, name):
+    def outcome(**file):
+        try:
+            with sqlite.open_archive(file) as database:
+                return list(database.iterdump())
+        except sqlite.Rejected as reason:
+            return reason.status, str(reason)
+
+    main, log, *_ = CASES.get(name, (MAIN[:-1], LOG))
+    path = tmp_path / "chat.db"
+    path.write_bytes(main)
+    log_size = (tmp_path / "chat.db-wal").write_bytes(log or b"")
+    expected = outcome(content=main, wal_content=log)
+    if name in CASES:
+        monkeypatch.delattr(sqlite, "apply_log")
+
+    assert outcome(mounted_path=str(path), log_size=log_size, shared_folder=str(tmp_path / "shared")) == expected
+    assert not list(tmp_path.glob("shared/*"))
+
+
 def test_shared_archives_differ_from_their_main_files_as_sqlite_says(spark, data_dir, tmp_path):
     def messages_in(name, content, log):
         (tmp_path / name).write_bytes(content)
