@@ -4,14 +4,13 @@ import itertools
 from string import ascii_lowercase
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
 from chatstrata.functions.text import recovered_text
+from chatstrata.models import lda
 from chatstrata.operators.links import chat_messages
 from chatstrata.schemas import CHAT_KEY, MESSAGE_KEY
 from chatstrata.session import parallelism
@@ -86,13 +85,12 @@ def _fit(vectors: DataFrame, topics: int, seed: int) -> tuple[DataFrame, np.ndar
     From a random start, two subjects often get stuck in one topic while another stays empty. So spare topics are
     learned too, and the most alike are merged afterwards.
     """
-    learner = LDA(k=topics + _SPARE_TOPICS, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1.0)
-    model = learner.setSeed(seed).fit(vectors)
-    learned = model.topicsMatrix().toArray().T
+    model = lda.fit(vectors, topics + _SPARE_TOPICS, _STEPS, _SHARE_PER_STEP, seed)
+    learned, prior = model
     learned = np.maximum(learned - np.median(learned, axis=1, keepdims=True), 0)
-    groups, prior = _merged(learned, topics), model.estimatedDocConcentration().toArray()
+    groups = _merged(learned, topics)
 
-    shares = model.transform(vectors).select(*CHAT_KEY, vector_to_array(F.col("topicDistribution")).alias("shares"))
+    shares = lda.with_shares(vectors, model)
     mix = F.array(*(sum(F.col("shares")[topic] for topic in group) for group in groups))
     word_weights = np.array([learned[group].sum(axis=0) for group in groups])
     return shares.select(*CHAT_KEY, mix.alias("mix")), word_weights, [float(prior[group].sum()) for group in groups]

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
 from chatstrata.functions.dates import raw_date_of
-from chatstrata.models import forecast, junk, replies, segments, topics
+from chatstrata.models import forecast, junk, lda, replies, segments, topics
 from chatstrata.plans import learning
 from chatstrata.sources.tables import read_archives, read_table
 from tests.support import NEW_YEAR, SECOND, assert_same_rows, numbered, run_sql, table, tuples, write_tables
@@ -165,6 +167,35 @@ def test_chats_count_as_wordless_only_if_they_are(spark, tmp_path):
     assert_same_rows(totals, [(chat_id, has_words, 1.0) for chat_id, has_words in enumerate(texts.values())])
 
 
+def test_chats_are_scored_in_batches_not_one_by_one(spark, tmp_path, capsys):
+    chats = [[{"text": "oven flour dough"}], [{"text": "flight hotel visa"}]]
+
+    topics.chat_topics(direct_chats(spark, tmp_path, chats), topics=2).explain()
+
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+
+
+@pytest.mark.parametrize(("documents", "partitions"), [(2, 3), (400, 40)])
+def test_topic_model_equals_that_of_mllib(spark, documents, partitions):
+    session, chance = spark.newSession(), random.Random(7)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    lengths = [1, 600, *(chance.randint(1, 40) for _ in range(documents - 2))]
+    bags = [{word: chance.randint(1, 9) for word in chance.sample(range(length + 50), length)} for length in lengths]
+    rows = [(number, Vectors.sparse(700, bag)) for number, bag in enumerate(bags)]
+    vectors = session.createDataFrame(rows, ["id", "features"]).repartition(partitions, "id").sortWithinPartitions("id")
+    expected = LDA(k=5, maxIter=6, subsamplingRate=0.25, learningOffset=1.0, seed=3).fit(vectors)
+
+    model = lda.fit(vectors, topics=5, steps=6, share=0.25, seed=3)
+
+    assert model.word_weights == pytest.approx(expected.topicsMatrix().toArray().T)
+    assert model.prior == pytest.approx(expected.estimatedDocConcentration().toArray())
+    scored = expected.transform(lda.with_shares(vectors, model)).collect()
+    assert len(scored) == documents
+    for row in scored:
+        assert row.shares == pytest.approx(row.topicDistribution.toArray())
+
+
 def test_reply_model_learns_up_to_the_last_moment_before_the_cutoff(spark, tmp_path):
     later = {"text": "lunch?", "date": NEW_YEAR + 9000 * SECOND}
     answered = [{"text": "coffee?", "date": NEW_YEAR - 2}, {"text": "yes", "date": NEW_YEAR - 1, "is_from_me": 1}]
