contact_top_words: shuffle single words less often

Symptom: contact_top_words shuffled 562 MB for 76 MB of input.
Evidence: Eight shuffles carried one row per word, 482 MB in all. Messages were split into words before they reached their chat, and the counts per contact were then dealt out by word, by archive and by word again.
Fix: Group the rows first and do the work on words in place. Messages move to their chat whole, and one shuffle by archive serves to count a word's contacts, drop common words and cut each list short. Very long chats and very large archives are split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1232 -> 1041 s, shuffle 6.57 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.05 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 872 -> 742 MB; at 6 GB of input CPU 6464 -> 4655 s, shuffle 41.91 -> 23.31 GB, spill 10.18 -> 4.75 GB, read 7.53 -> 7.70 GB, longest task 50 -> 21 s, peak JVM execution memory of a task 1180 -> 1180 MB; with hot keys, at 1 GB of input CPU 917 -> 804 s, shuffle 4.49 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.74 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 772 -> 541 MB.

@@ -1,6 +1,6 @@
 """Phrases, words and links in the recovered text of messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
@@ -9,10 +9,11 @@ from chatstrata.functions.basics import ascii_lower, is_filled
 from chatstrata.functions.text import link_hosts, recovered_text, words
 from chatstrata.operators import links
 from chatstrata.scaling import ordering
-from chatstrata.scaling.joins import skew_join
+from chatstrata.scaling.joins import SALT, hot_keys, with_every_salt, with_salt
 from chatstrata.scaling.ranking import top_per_group
 from chatstrata.scaling.substrings import join_containing
 from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, CONTACT_KEY, MESSAGE_KEY, MESSAGE_ORDER
+from chatstrata.session import parallelism
 from chatstrata.sinks.scratch import materialize
 
 
@@ -70,18 +71,24 @@ def passages(archives: Archives, phrases: DataFrame, context: int = 2) -> DataFr
 
 
 def typical_words(archives: Archives, limit: int = 5) -> DataFrame:
-    """Each contact's most used words, leaving out those that over half of the archive's contacts use."""
+    """Each contact's most used words, leaving out those that over half of the archive's contacts use.
+
+    The counts per contact are shuffled once, by archive, and large archives are split by word. That one shuffle
+    serves to count each word's contacts, to drop the common words and to cut each contact's list short.
+    """
     texts = archives.messages.select(*MESSAGE_KEY, recovered_text().alias("extracted_text"))
-    usage = materialize(
-        links.contact_totals(
-            archives, texts, by={"word": F.explode(words("extracted_text"))}, occurrences=links.counting()
-        )
-    )
-    word_key = ["archive_id", "word"]
+    by_word = {"word": F.explode(words("extracted_text"))}
+    usage = materialize(links.contact_totals(archives, texts, by_word, explodes=True, occurrences=links.counting()))
     speakers = usage.groupBy(ARCHIVE_KEY).agg(F.count_distinct("handle_id").alias("speakers"))
-    spread = usage.groupBy(word_key).agg(F.count("*").alias("contact_count"))
-    telling = skew_join(spread, speakers, ARCHIVE_KEY).where(2 * F.col("contact_count") <= F.col("speakers"))
-    ranked = top_per_group(skew_join(usage, telling, word_key), CONTACT_KEY, [F.desc("occurrences"), "word"], limit)
+    largest, part = hot_keys(usage, ARCHIVE_KEY), [*ARCHIVE_KEY, SALT]
+    telling = (
+        with_salt(usage, largest, "word")
+        .repartition(parallelism(usage.sparkSession), *part)
+        .withColumn("contact_count", F.count("*").over(Window.partitionBy(*part, "word")))
+        .join(with_every_salt(speakers, largest), part)
+        .where(2 * F.col("contact_count") <= F.col("speakers"))
+    )
+    ranked = top_per_group(telling, CONTACT_KEY, [F.desc("occurrences"), "word"], limit)
     return ranked.select(*CONTACT_KEY, "rank", "word", "occurrences", "contact_count")
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
 from chatstrata.functions.basics import ColumnOrName
-from chatstrata.scaling.joins import hot_keys, salted_join, skew_join
+from chatstrata.scaling.joins import SALT, hot_keys, salted_join, skew_join, with_salt
 from chatstrata.schemas import CHAT_KEY, CONTACT_KEY, MESSAGE_KEY
+from chatstrata.session import parallelism
 
 PATH_COLUMNS = ["archive_id", "handle_id", "chat_id", "message_id"]
 
@@ -98,28 +99,39 @@ def contact_messages(archives: Archives, messages: DataFrame, *contact_columns:
 
 
 def contact_totals(
-    archives: Archives, messages: DataFrame, by: Mapping[str, Column] | None = None, **measures: Measure
+    archives: Archives,
+    messages: DataFrame,
+    by: Mapping[str, Column] | None = None,
+    explodes: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Aggregate each contact's distinct messages, optionally split ``by`` expressions over them.
 
     This equals grouping ``contact_messages``, but a group chat's messages are not copied for each member.
     Messages are totalled per *audience* first and only those totals are handed out. The audience of a
     message is its chat; the rare message that is in several chats is an audience of its own.
+
+    Set ``explodes`` if ``by`` makes many rows of a message, such as one per word. Messages then move to their
+    audience whole, which is far less to shuffle than those rows. A very long chat is totalled in parts.
     """
     by = dict(by or {})
     inputs = {**by, **{name: measure.value for name, measure in measures.items()}}
     totals = [measure.aggregate(name).alias(name) for name, measure in measures.items()]
     audiences = _audiences(archives)
+    addressed, part = messages.join(audiences.hint("merge"), _ID_FIRST), _AUDIENCE_KEY
+    if explodes:
+        longest, part = _as_audiences(hot_keys(archives.chat_message_join, CHAT_KEY)), [*_AUDIENCE_KEY, SALT]
+        # Left to choose, Spark would size the tasks by the messages and not by the rows that they turn into.
+        addressed = with_salt(addressed, longest, "message_id").repartition(parallelism(messages.sparkSession), *part)
     per_audience = (
-        messages.join(audiences.hint("merge"), _ID_FIRST)
-        .select(*_AUDIENCE_KEY, *(value.alias(name) for name, value in inputs.items()))
-        .groupBy(*_AUDIENCE_KEY, *by)
+        addressed.select(*part, *(value.alias(name) for name, value in inputs.items()))
+        .groupBy(*part, *by)
         .agg(*totals)
+        .drop(SALT)
     )
     listeners = _listeners(archives, audiences)
     if by:
-        busiest = _busiest_chats(archives).select("archive_id", F.lit(False), "chat_id", "ways")
-        handed_out = salted_join(per_audience, listeners, busiest.toDF(*_AUDIENCE_KEY, "ways"), salt=next(iter(by)))
+        handed_out = salted_join(per_audience, listeners, _as_audiences(_busiest_chats(archives)), salt=next(iter(by)))
     else:
         handed_out = skew_join(per_audience, listeners, _AUDIENCE_KEY)
     return handed_out.groupBy(*CONTACT_KEY, *by).agg(*totals)
@@ -135,6 +147,11 @@ def _busiest_chats(archives: Archives) -> DataFrame:
     return hot_keys(archives.chat_message_join, CHAT_KEY, partners=archives.chat_handle_join)
 
 
+def _as_audiences(hot_chats: DataFrame) -> DataFrame:
+    """Hot chats and their ``ways`` under the key of their audience."""
+    return hot_chats.select("archive_id", F.lit(False), "chat_id", "ways").toDF(*_AUDIENCE_KEY, "ways")
+
+
 def _audiences(archives: Archives) -> DataFrame:
     """The audience of each placed message."""
     is_shared = F.min("chat_id") != F.max("chat_id")

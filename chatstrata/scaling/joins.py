@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chatstrata.session import MAX_BROADCAST_ROWS, MIN_SPLIT_ROWS, parallelism
 
 ROUTE = "_route"
+SALT = "_salt"
 
 # Only this many of the hottest keys are salted, which bounds their broadcast. Adaptive execution splits the rest.
 _MAX_SALTED_KEYS = 20_000
@@ -74,18 +75,30 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], partners: DataFrame | None =
     return hottest.select(*keys, ways.alias("ways"))
 
 
+def with_salt(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
+    """Add ``SALT``, which splits each key of ``hot`` into its ``ways`` by the column ``salt``. Other keys get 0."""
+    return _with_ways(rows, hot).withColumn(SALT, F.pmod(F.xxhash64(salt), "ways")).drop("ways")
+
+
+def with_every_salt(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Each row once for every ``SALT`` that ``with_salt`` can give its key."""
+    return _with_ways(rows, hot).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("ways") - 1))).drop("ways")
+
+
+def _with_ways(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    keys = hot.drop("ways").columns
+    return rows.join(F.broadcast(hot), keys, "left").withColumn("ways", F.coalesce("ways", F.lit(1)))
+
+
 def salted_join(left: DataFrame, right: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
     """An inner join on the keys of ``hot`` that spreads their ``left`` rows over tasks by the column ``salt``.
 
     Use it where the join multiplies rows. Adaptive execution measures skew by a join's input alone, and would
     leave a key of moderate size in one task however much output it makes.
     """
-    keys = hot.drop("ways").columns
-    ways = F.coalesce("ways", F.lit(1))
-    spread = left.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(salt), ways))
-    copied = right.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    keys = [*hot.drop("ways").columns, SALT]
     # Broadcasting the hot side, as Spark would if its files are small, would undo the salting.
-    return skew_join(spread.drop("ways").hint("merge"), copied.drop("ways"), [*keys, "_salt"]).drop("_salt")
+    return skew_join(with_salt(left, hot, salt).hint("merge"), with_every_salt(right, hot), keys).drop(SALT)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
