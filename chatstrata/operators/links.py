chat_json_export: bring each message's parts together once

Symptom: chat_json_export shuffled 481 MB for 76 MB of input.
Evidence: Each part of a line took its own route. Every guid was shuffled three times to find parents and reaction targets (170 MB), ids went to their chat and back just to be numbered (56 MB), and the finished JSON then went to the chat again (100 MB).
Fix: Look up the named guids once for both replies and reactions, join all details in one shuffle by message, and let numbering and writing share one shuffle and sort by chat. Long chats are still cut into slices, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1604 -> 1148 s, shuffle 5.18 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.76 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 389 -> 390 MB; at 6 GB of input CPU 7053 -> 4691 s, shuffle 33.44 -> 18.84 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 10.88 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1624 -> 1080 s, shuffle 4.75 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.63 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 389 -> 390 MB.

@@ -49,10 +49,14 @@ def placed(archives: Archives, messages: DataFrame) -> DataFrame:
     return skew_join(archives.chat_message_join, messages, MESSAGE_KEY)
 
 
-def chat_messages(archives: Archives, messages: DataFrame) -> DataFrame:
-    """These messages with their ``chat_id``, once per existing chat that holds them."""
+def chat_messages(archives: Archives, messages: DataFrame, in_place: bool = False) -> DataFrame:
+    """These messages with their ``chat_id``, once per existing chat that holds them.
+
+    With ``in_place``, messages that come from a join on their key are not shuffled again. Each then meets all
+    its chats in one task.
+    """
     placements = skew_join(archives.chat_message_join, archives.chats, CHAT_KEY, "left_semi").distinct()
-    return skew_join(placements, messages, MESSAGE_KEY)
+    return placements.join(messages, MESSAGE_KEY) if in_place else skew_join(placements, messages, MESSAGE_KEY)
 
 
 def to_members(archives: Archives, placements: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Messages that point at other messages: replies and reactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatstrata.functions.basics import is_filled
@@ -20,10 +20,27 @@ def _first_with_guid(messages: DataFrame, guid: str, message_id: str) -> DataFra
     return messages.groupBy("archive_id", F.col("guid").alias(guid)).agg(F.min("message_id").alias(message_id))
 
 
-def reply_parents(messages: DataFrame) -> DataFrame:
-    """Every reply with the ``parent_id`` of the message it answers; null if that is unknown."""
+def _target_guid() -> Column:
+    """The guid of the message that a reaction is on, without the prefix that names a part of it."""
+    return F.substring_index(F.substring_index("associated_message_guid", "/", -1), ":", -1)
+
+
+def pointed_at(messages: DataFrame) -> DataFrame:
+    """The key and ``guid`` of the messages that some reply or reaction names.
+
+    Saved and given as ``targets`` to several lookups, they spare each a shuffle of every message's guid.
+    """
+    named = messages.select("archive_id", F.explode(F.array("reply_to_guid", _target_guid())).alias("guid"))
+    return _first_with_guid(messages, "guid", "message_id").join(named.distinct(), ["archive_id", "guid"], "left_semi")
+
+
+def reply_parents(messages: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Every reply with the ``parent_id`` of the message it answers; null if that is unknown.
+
+    Parents are looked for among ``targets``, by default all messages.
+    """
     replies = messages.where(F.col("reply_to_guid").isNotNull()).select(*MESSAGE_KEY, "reply_to_guid")
-    parents = _first_with_guid(messages, "reply_to_guid", "parent_id")
+    parents = _first_with_guid(messages if targets is None else targets, "reply_to_guid", "parent_id")
     return skew_join(replies, parents, ["archive_id", "reply_to_guid"], "left").select(*MESSAGE_KEY, "parent_id")
 
 
@@ -56,15 +73,17 @@ def reaction_tally(messages: DataFrame) -> DataFrame:
     return skew_join(standing, texts, texts.columns[:2], "left").select(*standing.columns, "target_text")
 
 
-def standing_reactions(messages: DataFrame) -> DataFrame:
-    """Count the reactions that still stand on each message. Only a person's last reaction to it counts."""
+def standing_reactions(messages: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Count the reactions that still stand on each message. Only a person's last reaction to it counts.
+
+    The message is looked for among ``targets``, by default all messages.
+    """
     target_key = ["archive_id", "target_guid"]
     kind = F.col("associated_message_type")
-    target_guid = F.substring_index(F.substring_index("associated_message_guid", "/", -1), ":", -1)
     reactor = [is_outgoing().alias("by_owner"), F.when(~is_outgoing(), F.col("handle_id")).alias("reactor")]
     standing = (
         messages.where(kind.between(*ADDS_REACTION) | kind.between(*WITHDRAWS_REACTION))
-        .withColumn("target_guid", target_guid)
+        .withColumn("target_guid", _target_guid())
         .where(is_filled("target_guid"))
         .groupBy(*target_key, *reactor)
         .agg(F.max_by(kind, F.struct(*MESSAGE_ORDER)).alias("reaction_type"))
@@ -72,4 +91,5 @@ def standing_reactions(messages: DataFrame) -> DataFrame:
         .groupBy(*target_key, "reaction_type")
         .agg(F.count("*").alias("reaction_count"))
     )
-    return standing.join(_first_with_guid(messages, "target_guid", "target_message_id"), target_key, "left")
+    found = _first_with_guid(messages if targets is None else targets, "target_guid", "target_message_id")
+    return standing.join(found, target_key, "left")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chatstrata.archives import Archives
-from chatstrata.functions.content import sender
+from chatstrata.functions.content import is_outgoing, sender
 from chatstrata.functions.dates import readable_date
 from chatstrata.operators import links, threads
 from chatstrata.operators.rich_text import with_complete_text
-from chatstrata.scaling.joins import skew_join
-from chatstrata.scaling.ordering import SLICE, position, slice_large_groups, with_running
+from chatstrata.scaling.joins import ROUTE, skew_join, with_route
+from chatstrata.scaling.ordering import SLICE, materialize_if_sliced, position, slice_large_groups, with_running
 from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, CONTACT_KEY, INTEGER, MESSAGE_KEY, MESSAGE_ORDER, TEXT, schema_of
+from chatstrata.sinks.scratch import materialize
 
 ENTRY = schema_of(
     archive_id=TEXT,
@@ -31,31 +32,32 @@ def transcripts(archives: Archives, zone: str = "UTC") -> DataFrame:
 
     ``sender`` is ``Me`` or the address of the message's own handle, if that exists. ``parent_id`` is the message
     replied to, and ``reactions`` counts by type those that still stand. Reactions remain messages too.
-    Messages are numbered while they are bare ids; their text joins them afterwards.
+    A message is shuffled twice: by its key, to meet its details and chats, and by chat, to be numbered. The rows
+    keep their ``ROUTE``, so writing them to files needs no third shuffle.
     """
-    dated = slice_large_groups(archives.messages.select(*MESSAGE_KEY, "date"), ARCHIVE_KEY, MESSAGE_ORDER)
-    placed = slice_large_groups(links.chat_messages(archives, dated), CHAT_KEY, MESSAGE_ORDER)
-    numbered = with_running(placed, CHAT_KEY, MESSAGE_ORDER, seq=position())
+    messages = with_complete_text(slice_large_groups(archives.messages, ARCHIVE_KEY, MESSAGE_ORDER))
+    detailed = messages.select(*MESSAGE_KEY, SLICE, "date", "is_from_me", F.col("complete_text").alias("message"))
 
-    written = archives.messages.select(*MESSAGE_KEY, "handle_id", "is_from_me")
-    authors = skew_join(written, archives.handles.select(*CONTACT_KEY, "id"), CONTACT_KEY, "left")
+    incoming = archives.messages.where(~is_outgoing()).select(*MESSAGE_KEY, "handle_id")
+    authors = skew_join(incoming, archives.handles.select(*CONTACT_KEY, "id"), CONTACT_KEY).drop("handle_id")
+    targets = materialize(threads.pointed_at(archives.messages))
     reaction = F.struct(F.col("reaction_type").alias("type"), F.col("reaction_count").alias("count"))
     reactions = (
-        threads.standing_reactions(archives.messages)
+        threads.standing_reactions(archives.messages, targets)
         .dropna(subset="target_message_id")
         .groupBy("archive_id", F.col("target_message_id").alias("message_id"))
         .agg(F.sort_array(F.collect_list(reaction)).alias("reactions"))
     )
-    entries = numbered.join(with_complete_text(archives.messages).select(*MESSAGE_KEY, "complete_text"), MESSAGE_KEY)
-    for details in (authors, threads.reply_parents(archives.messages), reactions):
-        entries = entries.join(details, MESSAGE_KEY, "left")
-    shown = {
-        "readable_date": readable_date(zone=zone),
-        "sender": sender("id"),
-        "message": F.col("complete_text"),
-        "reactions": F.coalesce("reactions", F.array()),
-    }
-    return entries.withColumns(shown).select(*ENTRY.names, "date", SLICE)
+    # Few messages have either. Joined beforehand, they take one sort buffer instead of two beside the text.
+    threaded = threads.reply_parents(archives.messages, targets).join(reactions, MESSAGE_KEY, "full")
+    detailed = detailed.join(authors, MESSAGE_KEY, "left").join(threaded, MESSAGE_KEY, "left")
+    detailed = detailed.withColumn("sender", sender("id")).drop("is_from_me", "id")
+
+    placed = materialize_if_sliced(links.chat_messages(archives, detailed, in_place=True))
+    sliced = with_route(slice_large_groups(placed, CHAT_KEY, MESSAGE_ORDER), [*CHAT_KEY, SLICE])
+    numbered = with_running(sliced, CHAT_KEY, MESSAGE_ORDER, seq=position())
+    shown = {"readable_date": readable_date(zone=zone), "reactions": F.coalesce("reactions", F.array())}
+    return numbered.withColumns(shown).select(*ENTRY.names, "date", SLICE, ROUTE)
 
 
 def chat_descriptions(archives: Archives) -> DataFrame:

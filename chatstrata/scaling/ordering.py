@@ -199,12 +199,16 @@ def next_row(*columns: str) -> Running:
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add window columns to rows that ``slice_large_groups`` has sliced in the same order."""
+    """Add window columns to rows that ``slice_large_groups`` has sliced in the same order.
+
+    Rows that come with a ``ROUTE`` keep it. A next step that needs the same slices can then share the shuffle.
+    """
     slice_key = [*keys, SLICE]
+    own_route = [] if ROUTE in rows.columns else [ROUTE]
     window = Window.partitionBy(ROUTE, *slice_key).orderBy(*order)
     local = with_route(rows, slice_key).withColumns({name: column.within(window) for name, column in columns.items()})
     if not has_slices(rows):
-        return local.drop(ROUTE)
+        return local.drop(*own_route)
 
     summaries = (
         rows.where(F.col(SLICE) > 0)
@@ -216,7 +220,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     carries = with_route(summaries.select(*slice_key, F.struct(*carried).alias("_carried")), slice_key)
     corrected = {name: column.combine(F.col(name), F.col("_carried")[name]) for name, column in columns.items()}
     # The join has the window's keys, so it needs no second shuffle or sort of the rows.
-    return local.join(carries, [ROUTE, *slice_key], "left").withColumns(corrected).drop(ROUTE, "_carried")
+    return local.join(carries, [ROUTE, *slice_key], "left").withColumns(corrected).drop(*own_route, "_carried")
 
 
 def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int | None, name: str) -> DataFrame:

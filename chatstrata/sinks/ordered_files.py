@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType
 
+from chatstrata.scaling.joins import ROUTE
 from chatstrata.scaling.ordering import SLICE, has_slices
 from chatstrata.schemas import INTEGER, MESSAGE_ORDER, TEXT, schema_of
 from chatstrata.session import parallelism
@@ -67,13 +68,17 @@ def write_files(records: DataFrame, layout: Layout, folder: str, staging: str) -
     ``records`` must be sliced by conversation, and ``staging`` be a new folder on the same file system. Returns
     each file's path, measures and segments. The files are written when the result is evaluated, so save it
     once. A file that already has the right bytes is left untouched.
+
+    Records that bring their ``ROUTE`` from a window over the same slices are neither shuffled nor sorted again.
     """
     described = layout.key | dict.fromkeys(layout.labels, TEXT)
     schema = schema_of(**described, **_PART)
     writer = partial(_Writer, layout, folder.removeprefix("file:"), staging)
+    route = [ROUTE] if ROUTE in records.columns else []
+    part_key = [*route, *layout.key, SLICE] if has_slices(records) else [*route, *layout.key]
     written = (
-        records.repartition(*layout.key, SLICE)
-        .sortWithinPartitions(*layout.key, SLICE, *MESSAGE_ORDER)
+        records.repartition(*part_key)
+        .sortWithinPartitions(*part_key, *MESSAGE_ORDER)
         .select(*described, F.col(SLICE).alias("part"), F.col("record").cast("binary"))
         .mapInArrow(lambda batches: batches_of(writer().write_parts(batches), schema), schema)
     )

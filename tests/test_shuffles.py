@@ -7,8 +7,10 @@ import re
 
 import pytest
 
-from chatstrata.plans import keywords
-from tests.support import assert_same_rows, numbered, write_tables
+from chatstrata.operators import threads
+from chatstrata.plans import exports, keywords
+from chatstrata.sources.tables import read_table
+from tests.support import NEW_YEAR, assert_same_rows, numbered, write_tables
 
 
 @pytest.fixture
@@ -40,12 +42,20 @@ def odd_dir(tmp_path_factory):
     """Chat 3 is a group and chat 9 does not exist. Links repeat, dangle or are null; message 2 is in two chats."""
     members = [(1, 1), (1, 1), (2, 2), (3, 1), (3, 3), (4, 4), (5, 5), (9, 2), (1, None), (None, 1), (1, 8)]
     placements = [(1, 1), (1, 1), (1, 2), (3, 2), (2, 3), (4, 4), (5, 5), (5, 6), (9, 1), (1, None), (None, 3), (2, 8)]
+    messages = [
+        {"text": "Tea tea all", "guid": "twice", "handle_id": 1, "date": NEW_YEAR},
+        {"text": "cake all", "guid": "twice", "handle_id": 3, "reply_to_guid": "twice"},
+        {"text": "all jam", "handle_id": 2, "is_from_me": 1, "reply_to_guid": "gone"},
+        {"text": "tea", "guid": "unnamed", "handle_id": 8},
+        {"handle_id": 5, "associated_message_type": 2000, "associated_message_guid": "p:0/twice"},
+        {"text": ""},
+    ]
     tables = {
         "handles": pairs("handle_id", "id", (1, "ann"), (2, "b,b"), (3, None), (4, "dee"), (5, "eve")),
         "chats": [{"chat_id": chat_id} for chat_id in range(1, 6)],
         "chat_handle_join": pairs("chat_id", "handle_id", *members),
         "chat_message_join": pairs("chat_id", "message_id", *placements),
-        "messages": numbered([{"text": text} for text in ("Tea tea all", "cake all", "all jam", "tea", None, "")]),
+        "messages": numbered(messages),
     }
     return write_tables(tmp_path_factory.mktemp("odd"), tables)
 
@@ -64,3 +74,34 @@ def test_top_words_count_each_message_once_and_only_contacts_with_words(request,
         found.drop("archive_id"),
         [(1, 1, "tea", 2, 2), (1, 2, "cake", 1, 2), (2, 1, "jam", 1, 1), (3, 1, "cake", 1, 2), (4, 1, "tea", 1, 2)],
     )
+
+
+def test_transcripts_are_numbered_and_written_after_one_shuffle_by_chat(spark, odd_dir, shuffles_of):
+    shuffles = shuffles_of(exports.chat_json_export, spark, odd_dir)
+
+    assert sum({"chat_id", "date"} <= columns for columns in shuffles) == 1
+    assert not any("record" in columns for columns in shuffles)
+
+
+def test_only_the_first_message_with_a_named_guid_is_a_target(spark, odd_dir):
+    targets = threads.pointed_at(read_table(spark, odd_dir, "messages"))
+
+    assert_same_rows(targets.select("guid", "message_id"), [("twice", 1)])
+
+
+@pytest.mark.parametrize("session", ["spark", "scaled_out"])
+def test_transcripts_keep_messages_with_unknown_authors_parents_and_dates(request, odd_dir, session):
+    found = exports.chat_json_export(request.getfixturevalue(session), odd_dir)
+
+    assert_same_rows(
+        found.drop("archive_id"),
+        [
+            (1, 1, 2, "Unknown", None, "cake all", 1, ""),
+            (1, 2, 1, "2024-01-01 00:00:00", "ann", "Tea tea all", None, "2000:1"),
+            (2, 1, 3, "Unknown", "Me", "all jam", None, ""),
+            (3, 1, 2, "Unknown", None, "cake all", 1, ""),
+            (4, 1, 4, "Unknown", None, "tea", None, ""),
+            (5, 1, 5, "Unknown", "eve", "[Reaction/Effect]", None, ""),
+            (5, 2, 6, "Unknown", None, "[No text content]", None, ""),
+        ],
+    )
