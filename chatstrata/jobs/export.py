csv_export: move fewer and narrower rows on the way to the files

Symptom: csv_export shuffled 318 MB for 76 MB of input.
Evidence: Every contact and message pair was shuffled twice, to fold repeated links and then to meet its message (87 MB). That join left the rows in hash order, and they went to their files as finished CSV text, which compressed poorly (148 MB).
Fix: Fold repeated links in the shuffle and sort that the join needs anyway, which also keeps the rows in message order, and format the records after the last shuffle. Repeated placements are counted first, so one much-linked message cannot swamp a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1127 -> 789 s, shuffle 3.85 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 405 -> 268 MB; at 6 GB of input CPU 4340 -> 3108 s, shuffle 23.10 -> 17.08 GB, spill 1.56 -> 0.53 GB, read 4.19 -> 4.19 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 1082 -> 805 MB; with hot keys, at 1 GB of input CPU 721 -> 699 s, shuffle 2.47 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 304 -> 302 MB.

@@ -27,6 +27,7 @@ from chatstrata.scaling.ranking import top_per_group
 from chatstrata.schemas import ARCHIVE_KEY, CHAT_KEY, CONTACT_KEY, MESSAGE_KEY, MESSAGE_ORDER
 from chatstrata.session import run_together
 from chatstrata.sinks import csv_files, json_files
+from chatstrata.sinks.ordered_files import Renderer
 from chatstrata.sinks.scratch import materialize, scratch_scope
 from chatstrata.sinks.store import Commit, Store
 from chatstrata.sources.archive_files import scan_files
@@ -153,15 +154,15 @@ def _slice_of(rows: DataFrame) -> list[str]:
 
 
 @contextmanager
-def _written_files(records: DataFrame, store: Store) -> Iterator[DataFrame]:
+def _written_files(records: DataFrame, store: Store, render: Renderer | None = None) -> Iterator[DataFrame]:
     """The list of these records' files. They are written when the block saves the list."""
     with (store.folder / _STAGING).temporary_folder() as staging:
         sliced = slice_large_groups(records, CONTACT_KEY, MESSAGE_ORDER)
-        yield csv_files.write_files(sliced, (store.folder / _FILES).uri, staging.uri)
+        yield csv_files.write_files(sliced, (store.folder / _FILES).uri, staging.uri, render)
 
 
 def _export(entries: DataFrame, commit: Commit, options: ExportOptions) -> DataFrame:
-    with _written_files(_records(entries, options.zone), commit.store) as files:
+    with _written_files(entries, commit.store, partial(_records, zone=options.zone)) as files:
         named = files.withColumn("file_name", export_file_name("contact_identifier", options.run_time))
         return commit.replace(MANIFEST, named)
 

@@ -8,7 +8,7 @@ join rows multiply it. Contact statistics count paths; timelines hold each messa
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatstrata.archives import Archives
@@ -92,14 +92,21 @@ def coverage(archives: Archives) -> DataFrame:
 def contact_messages(archives: Archives, messages: DataFrame, *contact_columns: str) -> DataFrame:
     """These messages once per contact that reaches them. ``handle_id`` is the contact, not the author.
 
-    Repeated paths are folded into ``path_count`` while the rows are still bare ids.
+    Repeated paths are folded into ``path_count`` while the rows are still bare ids, by a window that shares the
+    join's shuffle and sort. Repeated placements are counted before they are copied to the members, so no message
+    has more rows than its archive has memberships.
     """
+    placements = archives.chat_message_join.groupBy(*CHAT_KEY, "message_id").agg(F.count("*").alias("repeats"))
+    same_contact = Window.partitionBy(*MESSAGE_KEY, "handle_id", *contact_columns).orderBy("handle_id")
+    all_paths = same_contact.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reached = (
-        to_members(archives, archives.chat_message_join, memberships(archives, *contact_columns))
-        .groupBy(*CONTACT_KEY, *contact_columns, "message_id")
-        .agg(F.count("*").alias("path_count"))
+        to_members(archives, placements, memberships(archives, *contact_columns))
+        .repartition(*MESSAGE_KEY)
+        .withColumns({"path_count": F.sum("repeats").over(all_paths), "place": F.row_number().over(same_contact)})
+        .where(F.col("place") == 1)
+        .select(*CONTACT_KEY, *contact_columns, "message_id", "path_count")
     )
-    return skew_join(reached, messages.drop("handle_id"), MESSAGE_KEY)
+    return reached.join(messages.drop("handle_id"), MESSAGE_KEY)
 
 
 def contact_totals(

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from chatstrata.functions.csv_format import EXPORT_COLUMNS, RECORD_END
 from chatstrata.schemas import TEXT
 from chatstrata.sinks import ordered_files
+from chatstrata.sinks.ordered_files import Renderer
 
 HEADER = (",".join(EXPORT_COLUMNS) + RECORD_END).encode()
 
 _LAYOUT = ordered_files.Layout("handle_id", "csv", labels=("contact_identifier",), header=HEADER, quote=b'"')
 
 
-def write_files(records: DataFrame, folder: str, staging: str) -> DataFrame:
+def write_files(records: DataFrame, folder: str, staging: str, render: Renderer | None = None) -> DataFrame:
     """Write each contact's ``record`` strings to ``<folder>/<archive>/<handle_id>.csv``; see ``ordered_files``."""
-    return ordered_files.write_files(records, _LAYOUT, folder, staging)
+    return ordered_files.write_files(records, _LAYOUT, folder, staging, render)
 
 
 def read_files(files: DataFrame) -> DataFrame:

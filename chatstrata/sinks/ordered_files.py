@@ -41,6 +41,7 @@ _PART = {
 _BATCH_ROWS = 2048
 
 Parser = Callable[[pa.NativeFile], Iterator[Sequence]]
+Renderer = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,9 @@ class Layout:
         return {"archive_id": TEXT, self.id_column: INTEGER}
 
 
-def write_files(records: DataFrame, layout: Layout, folder: str, staging: str) -> DataFrame:
+def write_files(
+    records: DataFrame, layout: Layout, folder: str, staging: str, render: Renderer | None = None
+) -> DataFrame:
     """Write each conversation's ``record`` strings in message order to ``<folder>/<archive>/<id>.<extension>``.
 
     ``records`` must be sliced by conversation, and ``staging`` be a new folder on the same file system. Returns
@@ -70,15 +73,16 @@ def write_files(records: DataFrame, layout: Layout, folder: str, staging: str) -
     once. A file that already has the right bytes is left untouched.
 
     Records that bring their ``ROUTE`` from a window over the same slices are neither shuffled nor sorted again.
+    ``render`` adds ``record`` row by row after the shuffle, so that only the shorter raw values are moved.
     """
     described = layout.key | dict.fromkeys(layout.labels, TEXT)
     schema = schema_of(**described, **_PART)
     writer = partial(_Writer, layout, folder.removeprefix("file:"), staging)
     route = [ROUTE] if ROUTE in records.columns else []
     part_key = [*route, *layout.key, SLICE] if has_slices(records) else [*route, *layout.key]
+    ordered = records.repartition(*part_key).sortWithinPartitions(*part_key, *MESSAGE_ORDER)
     written = (
-        records.repartition(*part_key)
-        .sortWithinPartitions(*part_key, *MESSAGE_ORDER)
+        (render(ordered) if render else ordered)
         .select(*described, F.col(SLICE).alias("part"), F.col("record").cast("binary"))
         .mapInArrow(lambda batches: batches_of(writer().write_parts(batches), schema), schema)
     )

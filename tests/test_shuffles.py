@@ -8,9 +8,9 @@ import re
 import pytest
 
 from chatstrata.operators import threads
-from chatstrata.plans import exports, keywords
+from chatstrata.plans import exports, keywords, links
 from chatstrata.sources.tables import read_table
-from tests.support import NEW_YEAR, assert_same_rows, numbered, write_tables
+from tests.support import NEW_YEAR, assert_same_rows, numbered, run_sql, write_tables
 
 
 @pytest.fixture
@@ -105,3 +105,23 @@ def test_transcripts_keep_messages_with_unknown_authors_parents_and_dates(reques
             (5, 2, 6, "Unknown", None, "[No text content]", None, ""),
         ],
     )
+
+
+def test_csv_export_shuffles_contact_message_pairs_once_and_no_finished_record(scaled_out, odd_dir, shuffles_of):
+    shuffles = shuffles_of(exports.csv_export, scaled_out, odd_dir)
+
+    of_pairs = [columns for columns in shuffles if {"handle_id", "message_id"} <= columns]
+    assert sum("date" not in columns for columns in of_pairs) == 1
+    assert not any("record" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("session", ["spark", "scaled_out"])
+def test_repeated_links_add_paths_but_no_records(request, odd_dir, session):
+    session = request.getfixturevalue(session)
+
+    reached, files = links.distinct_messages(session, odd_dir), exports.csv_export(session, odd_dir)
+
+    assert_same_rows(
+        reached.drop("archive_id"), [(1, 1, 4), (1, 2, 3), (2, 3, 1), (3, 2, 1), (4, 4, 1), (5, 5, 1), (5, 6, 1)]
+    )
+    assert_same_rows(files.drop("file_path"), run_sql(odd_dir, "file_measures"))
